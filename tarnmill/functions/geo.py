@@ -4,6 +4,7 @@ A point is a `struct<lng, lat>` in degrees and a line is an array of points. Lon
 comes first, and distances are in metres.
 """
 
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -68,10 +69,16 @@ def fixed_degrees(degrees: Column) -> Column:
     return degrees.try_cast("decimal(11, 8)")
 
 
+def degrees_text(degrees: Column) -> Column:
+    """Plain notation with exactly 8 decimals."""
+    fixed = fixed_degrees(degrees)
+    # The cast is much faster, but outside ANSI mode it writes tiny numbers with an exponent.
+    is_tiny = F.abs(fixed) < F.lit(Decimal("0.000001"))
+    return F.when(is_tiny, F.format_number(fixed, 8)).otherwise(fixed.cast("string"))
+
+
 def coord_pair(lng: Column, lat: Column, separator: str = " ") -> Column:
-    """Both coordinates in plain notation with exactly 8 decimals."""
-    lng_text, lat_text = (F.format_number(fixed_degrees(value), 8) for value in (lng, lat))
-    return F.concat(lng_text, F.lit(separator), lat_text)
+    return F.concat(degrees_text(lng), F.lit(separator), degrees_text(lat))
 
 
 def point_wkt(lng: Column, lat: Column) -> Column:
@@ -80,9 +87,9 @@ def point_wkt(lng: Column, lat: Column) -> Column:
 
 def box_wkt(west: Column, east: Column, south: Column, north: Column) -> Column:
     """A box as a closed WKT ring, clockwise from its north-west corner."""
-    corners = [(west, north), (east, north), (east, south), (west, south), (west, north)]
-    ring = [part for corner in corners for part in (F.lit(","), coord_pair(*corner))][1:]
-    return F.concat(F.lit("POLYGON(("), *ring, F.lit("))"))
+    ring = "POLYGON((%1$s %4$s,%2$s %4$s,%2$s %3$s,%1$s %3$s,%1$s %4$s))"
+    edges = [degrees_text(edge) for edge in (west, east, south, north)]
+    return F.when(F.concat(*edges).isNotNull(), F.format_string(ring, *edges))
 
 
 def wkt_positions(text: Column) -> Column:

@@ -1,16 +1,15 @@
 """Text expressions."""
 
 import re
-import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower the letters A to Z and leave every other character alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def sql_string(text: str) -> str:
+    """`text` as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def contains_ignoring_case(text: Column, *pieces: str) -> Column:

@@ -9,9 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnmill.operators.joins import hot_keys, lookup_join, split_join
+from tarnmill.operators.columns import hash_first
+from tarnmill.operators.joins import hot_keys, lookup_join, measured_bytes, split_join
 from tarnmill.sources.table import Table
-from tarnmill.workspace import cached
 
 Assignments = Mapping[str, Column]
 
@@ -31,18 +31,21 @@ def delete_where(table: Table, condition: Column) -> None:
 
 
 def merge_insert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
-    """Insert every source row whose key the table does not hold yet.
+    """Insert the source rows whose key the table lacks. Merging them again adds nothing."""
+    table.append(absent_rows(table, source, keys))
 
-    A null key equals a null key, so merging the same rows again adds nothing.
+
+def absent_rows(table: Table, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All source rows, repeats included, whose key the table lacks. Null equals null.
+
+    The source's keys are read beforehand, to find its partitions and its hot keys. If they are
+    costly to compute, cache the source.
     """
     if table.is_blank():
-        table.append(source)
-        return
-    with cached(source):
-        touched = table.partitions_of(source.select(*keys))
-        stored_keys = table.read(touched).select(*keys).distinct()
-        hot = hot_keys(source, keys)
-        table.append(split_join(source, stored_keys, keys, "left_anti", hot=hot, null_safe=True))
+        return source
+    stored_keys = table.read(table.partitions_of(source.select(*keys))).select(*keys).distinct()
+    hot = hot_keys(source, keys)
+    return split_join(source, stored_keys, keys, "left_anti", hot=hot, null_safe=True)
 
 
 def merge_update(
@@ -50,14 +53,16 @@ def merge_update(
     source: DataFrame,
     keys: Sequence[str],
     assignments: Assignments,
+    *,
     condition: Column | None = None,
+    latest_by: Sequence[str] = (),
 ) -> None:
     """Update the stored rows that match a source row; see `matched_rows` for the arguments."""
-    with cached(source):
-        touched = table.partitions_of(source.select(*keys))
-        if touched != set():
-            rows = matched_rows(table.read(touched), source, keys, assignments, condition)
-            table.replace(rows, touched)
+    touched = table.partitions_of(source.select(*keys))
+    if touched != set():
+        stored = table.read(touched)
+        rows = matched_rows(stored, source, keys, assignments, condition, latest_by)
+        table.replace(rows, touched)
 
 
 def matched_rows(
@@ -66,19 +71,25 @@ def matched_rows(
     keys: Sequence[str],
     assignments: Assignments,
     condition: Column | None = None,
+    latest_by: Sequence[str] = (),
 ) -> DataFrame:
     """All target rows after `WHEN MATCHED [AND condition] THEN UPDATE`, with a flag `matched`.
 
-    Expressions name target columns plainly, and source columns as `source.<name>`. A null key
-    matches nothing, and an assigned null overwrites. The job fails if a target row matches
-    several source rows; `latest_per_key` picks one beforehand.
+    Expressions name target columns plainly, and other source columns as `source.<name>`. A null
+    key matches nothing, and an assigned null overwrites. Of several matching source rows, the one
+    with the greatest `latest_by` columns counts; without such columns the job fails.
     """
-    one_per_key = source.groupBy(*keys).agg(
-        F.first(F.struct(*source.columns)).alias("source"), F.count("*").alias("_matches")
+    values = F.struct(*latest_by, *source.drop(*keys, *latest_by).columns)
+    one_per_key = (
+        source.groupBy(*hash_first(*keys))
+        .agg(F.max(values).alias("source"), F.count("*").alias("_matches"))
+        .select(*keys, "source", "_matches")
     )
-    joined = lookup_join(target, one_per_key, keys, "left")
-    ambiguous = F.raise_error("several source rows match one target row")
-    matched = F.when(F.col("_matches") > 1, ambiguous).otherwise(F.col("_matches").isNotNull())
+    joined = lookup_join(target, one_per_key, keys, "left", measured_bytes(source))
+    matched = F.col("_matches").isNotNull()
+    if not latest_by:
+        ambiguous = F.raise_error("several source rows match one target row")
+        matched = F.when(F.col("_matches") > 1, ambiguous).otherwise(matched)
     applies = F.col("matched") if condition is None else F.col("matched") & condition
     updated = _assign(joined.withColumn("matched", matched), applies, assignments)
     return updated.select(*target.columns, "matched")
@@ -96,8 +107,8 @@ def upserted_rows(
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest `order` columns for each key, reduced before the shuffle."""
-    others = [name for name in df.columns if name not in (*keys, *order)]
-    latest = df.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
+    values = F.struct(*order, *df.drop(*keys, *order).columns)
+    latest = df.groupBy(*hash_first(*keys)).agg(F.max(values).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*df.columns)
 
 

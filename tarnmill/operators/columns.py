@@ -1,4 +1,4 @@
-"""Control over how often a costly expression is evaluated."""
+"""Two small ways to make Spark do less work for the same result."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,12 @@ def with_computed(df: DataFrame, name: str, costly: Column) -> DataFrame:
     produces its input, and exploding one element keeps the rows as they are.
     """
     return df.withColumn(name, F.explode(F.array(costly)))
+
+
+def hash_first(*keys: Column | str) -> list[Column | str]:
+    """The same grouping with the keys' hash in front, for operators that sort by their keys.
+
+    Spark's sort settles most comparisons on the first eight bytes of the first key, which tell
+    nothing when many rows share a name or the start of one.
+    """
+    return [F.xxhash64(*keys), *keys]

@@ -83,13 +83,14 @@ def lookup_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    right_bytes: int | None = None,
 ) -> DataFrame:
-    """Broadcast `right` if it measures small enough, and otherwise salt the hot keys of `left`.
+    """Broadcast `right` if it is small enough, and otherwise salt the hot keys of `left`.
 
-    Deciding reads a side once more, so both should be stored, cached or cheap to compute.
+    `right` is measured, unless `right_bytes` gives a bound on its size. Deciding reads a side once
+    more, so both should be stored, cached or cheap to compute.
     """
-    if measured_bytes(right) <= broadcast_limit_bytes:
+    if (measured_bytes(right) if right_bytes is None else right_bytes) <= BROADCAST_LIMIT_BYTES:
         return split_join(left, F.broadcast(right), keys, how)
     return split_join(left, right, keys, how, hot=hot_keys(left, keys))
 

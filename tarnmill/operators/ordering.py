@@ -7,9 +7,10 @@ Rows meet only the rows of their own slice, and one row per slice carries the re
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tarnmill.operators.columns import hash_first
 from tarnmill.workspace import materialize
 
 # `monotonically_increasing_id` keeps the partition number above this many bits of row number.
@@ -22,14 +23,16 @@ def with_next(
 ) -> DataFrame:
     """Add `name`: a struct of the `order` columns of the key's next row, null on its last row."""
     row = F.struct(*order)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    in_slice = Window.partitionBy(*hash_first(*keys, "_slice")).orderBy(*order)
+    head = F.nth_value(row, 1).over(_so_far(in_slice))
     sliced = df.withColumn("_slice", slice_by).withColumns(
-        {name: F.lead(row).over(in_slice), "_head": F.first(row).over(in_slice)}
+        {name: F.lead(row).over(in_slice), "_head": head}
     )
     # Only each slice's last row lacks a successor. Those rows meet; all others stay apart.
     settled_in = F.when(F.col(name).isNotNull(), F.col("_slice"))
-    next_head = F.lead("_head").over(Window.partitionBy(*keys, settled_in).orderBy("_slice"))
-    return sliced.withColumn(name, F.coalesce(name, next_head)).drop("_slice", "_head")
+    across = Window.partitionBy(*hash_first(*keys, settled_in)).orderBy("_slice")
+    successor = F.coalesce(name, F.lead("_head").over(across))
+    return sliced.withColumn(name, successor).drop("_slice", "_head")
 
 
 def with_total_before(
@@ -43,12 +46,17 @@ def with_total_before(
     """Add `name`: the sum of `amount` over the key's earlier rows, 0 on its first row."""
     # A struct compares null keys as equal, and lets the join and the window share one shuffle.
     sliced = df.withColumn("_slice", F.struct(*keys, slice_by.alias("_number")))
-    totals = sliced.groupBy("_slice").agg(F.sum(amount).alias(amount))
-    across = Window.partitionBy(*(F.col("_slice")[key] for key in keys)).orderBy("_slice._number")
-    offsets = totals.select("_slice", sum_before(amount, across).alias("_offset"))
-    within = sum_before(amount, Window.partitionBy("_slice").orderBy(*order))
-    placed = sliced.join(offsets, "_slice").withColumn(name, F.col("_offset") + within)
-    return placed.drop("_slice", "_offset")
+    sliced = sliced.withColumn("_hash", F.xxhash64("_slice")).drop(*keys)
+    slice_id = ["_hash", "_slice"]
+    key_columns = {key: F.col("_slice")[key] for key in keys}
+
+    totals = sliced.groupBy(*slice_id).agg(F.sum(amount).alias(amount))
+    across = Window.partitionBy(*hash_first(*key_columns.values())).orderBy("_slice._number")
+    offsets = totals.select(*slice_id, sum_before(amount, across).alias("_offset"))
+
+    total = F.col("_offset") + sum_before(amount, Window.partitionBy(*slice_id).orderBy(*order))
+    placed = sliced.join(offsets, slice_id).withColumns({name: total, **key_columns})
+    return placed.select(*df.columns, name)
 
 
 def with_sequence(
@@ -87,7 +95,10 @@ def expand_sorted(df: DataFrame, copies: str, order: Sequence[Column | str]) ->
     return repeated.drop(copies, "_done", "_copy")
 
 
-def sum_before(amount: str, window: Window) -> Column:
+def sum_before(amount: str, window: WindowSpec) -> Column:
     """The sum of `amount` over the earlier rows of an ordered window, 0 on the first."""
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(amount).over(so_far) - F.col(amount)
+    return F.sum(amount).over(_so_far(window)) - F.col(amount)
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnmill.functions.geo import EARTH_RADIUS_M, great_circle, unit_vector
-from tarnmill.operators.joins import split_join, tiled_join
+from tarnmill.operators.joins import shuffle_partitions, split_join, tiled_join
 from tarnmill.workspace import materialize
 
 AXES = ("x", "y", "z")
@@ -37,7 +37,7 @@ def within_distance(points: DataFrame, key: str, sites: DataFrame, metres: float
     def cube(coordinate: Column) -> Column:
         return F.floor(coordinate / (2 * reach))
 
-    distinct_points = _with_vector(points.select(key, "lng", "lat").distinct())
+    distinct_points = _with_vector(materialize(points.select(key, *_as_doubles()).distinct()))
     placed = distinct_points.select(
         key, *AXES, F.xxhash64(*(cube(F.col(axis)) for axis in AXES)).alias("cube")
     )
@@ -81,14 +81,16 @@ def nearest(
     last = min((level for level in fullest if fullest[level] <= fan_out), default=DEEPEST_LEVEL)
     first = max((level for level in cubes if level <= last and cubes[level] <= fan_out), default=1)
 
-    frontier = _with_vector(origins.select(key, "lng", "lat"))
+    # The work is in the search, not in the origins' bytes, so the number of tasks is stated.
+    keyed = origins.select(F.xxhash64(key).alias("origin"), key, *_as_doubles())
+    frontier = _with_vector(keyed.repartition(shuffle_partitions(origins), "origin"))
     frontier = frontier.withColumn("cube", _ancestor(_smallest_cube(), DEEPEST_LEVEL))
     for above, level in pairwise([0, *range(first, last + 1)]):
         children = tree.where(F.col("level") == level).withColumnRenamed("cube", "child")
         children = children.withColumn("cube", _ancestor(F.col("child"), level - above))
         candidates = _join_cubes(frontier, children, cubes.get(level, 0))
         frontier = _promising(candidates, key, k).select(
-            key, "lng", "lat", *AXES, F.col("child").alias("cube")
+            *keyed.columns, *AXES, F.col("child").alias("cube")
         )
 
     leaves = placed.select(
@@ -98,7 +100,7 @@ def nearest(
         _ancestor(F.col("cube"), DEEPEST_LEVEL - last).alias("cube"),
     )
     distance = great_circle(*map(F.col, ("lng", "lat", "site_lng", "site_lat")))
-    nearness = F.row_number().over(Window.partitionBy(key).orderBy("distance_m", site_key))
+    nearness = F.row_number().over(Window.partitionBy("origin", key).orderBy("distance_m", site_key))
     return (
         _join_cubes(frontier, leaves, cubes.get(last, 0) * fullest.get(last, 0))
         .withColumn("distance_m", distance)
@@ -131,7 +133,7 @@ def _promising(candidates: DataFrame, key: str, k: int) -> DataFrame:
             "at_most": _norm(F.least(below, above) for below, above in gaps),
         }
     )
-    origin = Window.partitionBy(key)
+    origin = Window.partitionBy("origin", key)
     has_enough = F.sum("sites").over(origin.orderBy("at_most")) >= k
     bounded = measured.withColumn("sure", F.when(has_enough, F.col("at_most")).otherwise(math.inf))
     radius = F.min("sure").over(origin) + CHORD_SLACK
@@ -144,6 +146,10 @@ def _join_cubes(frontier: DataFrame, contents: DataFrame, most_rows: int) -> Dat
     return frontier.join(contents.hint("broadcast" if small else "merge"), "cube")
 
 
+def _as_doubles() -> list[Column]:
+    return [F.col(name).cast("double").alias(name) for name in ("lng", "lat")]
+
+
 def _with_vector(df: DataFrame, prefix: str = "") -> DataFrame:
     vector = unit_vector(F.col("lng"), F.col("lat"))
     return df.withColumns({prefix + axis: value for axis, value in zip(AXES, vector)})

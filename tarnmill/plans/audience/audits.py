@@ -9,12 +9,11 @@ from tarnmill.operators.changes import unique_violations
 from tarnmill.operators.columns import with_computed
 from tarnmill.operators.joins import split_join
 from tarnmill.operators.ranges import RangeIndex
-from tarnmill.plans.audience.enrichment import address_index, with_ipv4
+from tarnmill.plans.audience.enrichment import LOG_KEY, address_index, with_ipv4
 from tarnmill.plans.audience.loading import log_documents, log_fields
 from tarnmill.sources.json_files import with_elements
 from tarnmill.workspace import materialize
 
-LOG_KEY = ("user_login", "datetime_iso8601", "user_event")
 ROWS_PER_FILE = 10
 
 

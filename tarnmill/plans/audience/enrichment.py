@@ -17,7 +17,11 @@ ENRICHED_EVENTS = Layout(
     game_event_ltz timestamp_ntz, dow_name string, tod_name string""",
     partition_by="game_event_utc",
 )
+
+# What identifies an event, under the column names of the log table and of the enriched table.
+LOG_KEY = ("user_login", "datetime_iso8601", "user_event")
 EVENT_KEY = ("gamer_name", "game_event_utc", "game_event_name")
+
 PLACE_COLUMNS = ("city", "region", "country", "timezone")
 
 # The names of the times of day, each with the local hours that it covers.

@@ -6,9 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnmill.operators.changes import delete_where, latest_per_key, merge_insert, merge_update
-from tarnmill.plans.audience.audits import LOG_KEY
-from tarnmill.plans.audience.enrichment import EVENT_KEY, Enricher
+from tarnmill.operators.changes import absent_rows, delete_where, merge_update
+from tarnmill.plans.audience.enrichment import EVENT_KEY, LOG_KEY, Enricher
 from tarnmill.plans.audience.loading import LINEAGE
 from tarnmill.sources.inputs import local_rows
 from tarnmill.sources.table import Table
@@ -25,9 +24,15 @@ CANARY = {
 }
 
 
+def unmerged_logs(enriched: Table, logs: DataFrame) -> DataFrame:
+    """The log rows of the events that the enriched table lacks, however old they are."""
+    keyed = logs.withColumnsRenamed(dict(zip(LOG_KEY, EVENT_KEY)))
+    return absent_rows(enriched, keyed, EVENT_KEY).toDF(*logs.columns)
+
+
 def merge_new_events(enriched: Table, logs: DataFrame, enrich: Enricher) -> None:
-    """Enrich log rows and insert the events that the table lacks, however old they are."""
-    merge_insert(enriched, enrich(logs), EVENT_KEY)
+    """Insert the events that the table lacks. Known ones are dropped before they are enriched."""
+    enriched.append(enrich(unmerged_logs(enriched, logs)))
 
 
 def correct_addresses(enriched: Table, later_logs: DataFrame) -> None:
@@ -35,9 +40,8 @@ def correct_addresses(enriched: Table, later_logs: DataFrame) -> None:
     if "was_matched" not in enriched.schema.names:
         enriched.add_column("was_matched", "boolean", default="false")
     deliveries = later_logs.withColumnsRenamed(dict(zip(LOG_KEY, EVENT_KEY)))
-    latest = latest_per_key(deliveries, EVENT_KEY, ["load_ltz", *LINEAGE])
     corrections = {"ip_address": F.col("source.ip_address"), "was_matched": F.lit(True)}
-    merge_update(enriched, latest.select(*EVENT_KEY, "ip_address"), EVENT_KEY, corrections)
+    merge_update(enriched, deliveries, EVENT_KEY, corrections, latest_by=["load_ltz", *LINEAGE])
 
 
 def reload_with_backup(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnmill.functions.times import from_epoch_seconds, minute_number, minutes_between
+from tarnmill.operators.columns import hash_first
 from tarnmill.operators.ordering import expand_sorted, sum_before, with_next
 
 # The dashboard's labels for session lengths, in steps of ten minutes. The last is open-ended.
@@ -40,7 +41,7 @@ def length_histogram(minutes: DataFrame, *by: str) -> DataFrame:
     The input is `active_minutes`, so a gamer has at most 1,440 rows a day. Further columns named
     in `by` keep separate histories apart.
     """
-    gamer = Window.partitionBy("gamer_name", *by).orderBy("minute")
+    gamer = Window.partitionBy(*hash_first("gamer_name", *by)).orderBy("minute")
     gaps = minutes.withColumn("gap", F.lead("minute").over(gamer) - F.col("minute"))
     # Of the events in one minute, all but the last start a session of length 0.
     lengths = F.expr("stack(2, gap, 1L, 0L, events - 1) AS (minutes, sessions)")

@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnmill.functions.text import length_problem
-from tarnmill.operators.changes import (
-    latest_per_key,
-    merge_insert,
-    merge_update,
-    unique_violations,
-    update_where,
-)
+from tarnmill.operators.changes import merge_insert, merge_update, unique_violations, update_where
 from tarnmill.operators.ordering import with_sequence
 from tarnmill.sources.inputs import SCHEMAS
 from tarnmill.sources.table import Layout, Table
@@ -30,6 +24,7 @@ REFUSED_FORMS = Layout(
     problem string"""
 )
 
+EDIT_ORDER = ("submitted_at", "form_id")
 FIRST_UID = 1
 UID_STEP = 2
 MOST_PICKS = 5
@@ -87,17 +82,17 @@ def pending_orders(orders: DataFrame) -> DataFrame:
     return unfilled.select("order_uid", "ingredients", "name_on_order", "order_ts")
 
 
-def latest_edits(forms: DataFrame) -> DataFrame:
-    """The kitchen's last word on each order."""
+def kitchen_edits(forms: DataFrame) -> DataFrame:
+    """The forms by which the kitchen marks an order. Of several, the last by `EDIT_ORDER` counts."""
     edits = forms.where((F.col("form_kind") == "kitchen") & F.col("order_uid").isNotNull())
-    recency = ["submitted_at", "form_id"]
-    return latest_per_key(edits.select("order_uid", "order_filled", *recency), ["order_uid"], recency)
+    return edits.select("order_uid", "order_filled", *EDIT_ORDER)
 
 
 def fulfil_orders(book: Table, forms: DataFrame) -> None:
     """Set each edited order's flag to that of its latest edit, even to null or back to false."""
-    with scratch_table(latest_edits(forms), "kitchen_edits") as edits:
-        merge_update(book, edits, ["order_uid"], {"order_filled": F.col("source.order_filled")})
+    new_flag = {"order_filled": F.col("source.order_filled")}
+    with scratch_table(kitchen_edits(forms), "kitchen_edits") as edits:
+        merge_update(book, edits, ["order_uid"], new_flag, latest_by=EDIT_ORDER)
 
 
 def add_filled_flag(book: Table) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarnmill.functions.documents import array_at, id_at, json_at, text_at
 from tarnmill.functions.times import parse_leading_date
 from tarnmill.sources.json_files import with_document
+from tarnmill.workspace import materialize
 
 
 def parsed_posts(raw_posts: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def leading_hashtags(posts: DataFrame) -> DataFrame:
     """The first hashtag of each post that has one, earliest post first and undated ones last."""
     first = text_at(F.col("document"), "$.entities.hashtags[0].text").alias("first_hashtag")
     tagged = posts.select(tweet_id(), created_date(), first).dropna(subset="first_hashtag")
-    return tagged.orderBy(F.asc_nulls_last("created_date"), "tweet_id")
+    # A sort reads its input twice, first for a sample. The checkpoint spares parsing it twice.
+    return materialize(tagged).orderBy(F.asc_nulls_last("created_date"), "tweet_id")
 
 
 def entity_summaries(posts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnmill.functions.text import null_if_empty, replace_text
-from tarnmill.sources.delimited import COMMA, LINEAGE, TextFile, TextFormat
+from tarnmill.sources.delimited import COMMA, TextFile, TextFormat
 
 SIZES = TextFile("sizes.txt", TextFormat(None, ";", trimmed=True), "sizes_available string")
 BAND_LINES = TextFile(
@@ -28,13 +28,10 @@ class ProductFiles:
     """The four files as clean tables, from rows of `relative_path` and `body`."""
 
     def __init__(self, files: DataFrame):
-        def read(file: TextFile) -> DataFrame:
-            return file.read(files).drop(*LINEAGE)
-
-        self.sizes = _without_line_breaks(read(SIZES)).dropna("all")
-        self.band_lines = _without_line_breaks(read(BAND_LINES)).dropna("all")
-        self.band_coordination = read(BAND_COORDINATION).dropna("all")
-        self.upsell_mapping = read(UPSELL_MAPPING)
+        self.sizes = _without_line_breaks(SIZES.read(files)).dropna("all")
+        self.band_lines = _without_line_breaks(BAND_LINES.read(files)).dropna("all")
+        self.band_coordination = BAND_COORDINATION.read(files).dropna("all")
+        self.upsell_mapping = UPSELL_MAPPING.read(files)
 
     def create_views(self) -> None:
         self.sizes.createOrReplaceTempView("sweatsuit_sizes")

@@ -18,14 +18,18 @@ EXPORTED_POINTS = Layout(
 
 
 def typed_points(raw_points: DataFrame, *keep: str) -> DataFrame:
-    """The usable points with `lng`, `lat` and their text forms, plus the columns in `keep`."""
+    """The usable points as `point_id`, `trail_name`, `lng` and `lat`, plus the columns in `keep`."""
     lng, lat = map(fixed_degrees, _unswapped())
-    points = raw_points.where(_is_usable()).select(
-        F.col("sequence_1").alias("point_id"), "trail_name", lng.alias("lng"), lat.alias("lat"), *keep
-    )
-    position = F.col("lng"), F.col("lat")
+    point_id = F.col("sequence_1").alias("point_id")
+    usable = raw_points.where(_is_usable())
+    return usable.select(point_id, "trail_name", lng.alias("lng"), lat.alias("lat"), *keep)
+
+
+def with_text(points: DataFrame) -> DataFrame:
+    """Add the position as a `coord_pair`, and as the WKT `trail_point`."""
+    lng, lat = F.col("lng"), F.col("lat")
     return points.withColumns(
-        {"coord_pair": coord_pair(*position), "trail_point": point_wkt(*position)}
+        {"coord_pair": coord_pair(lng, lat), "trail_point": point_wkt(lng, lat)}
     )
 
 
@@ -84,7 +88,7 @@ def export_points(
     points: DataFrame, cafe: Position, location: str, user_name: str | None = None
 ) -> Table:
     """Store points with their distance, signed by `user_name` or else by the session's user."""
-    rows = with_cafe_distance(points, cafe)
+    rows = with_cafe_distance(with_text(points), cafe)
     if user_name is not None:
         rows = rows.withColumn("user_name", F.lit(user_name))
     return Table.create_as(rows, location, EXPORTED_POINTS)

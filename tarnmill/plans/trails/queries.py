@@ -15,7 +15,7 @@ def type_trail_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The usable trail points with true coordinates and WKT (view `typed_trail_points`)."""
     raw_points = read_input(spark, sf_dir, "trail_points")
     report(points.unusable_points(raw_points), new_folder(spark, "points"), "unusable trail points")
-    typed = points.typed_points(raw_points)
+    typed = points.with_text(points.typed_points(raw_points))
     typed.createOrReplaceTempView("typed_trail_points")
     return typed
 

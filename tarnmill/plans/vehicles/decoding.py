@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnmill.plans.vehicles.lookups import Lookups
-from tarnmill.sources.delimited import LINEAGE
 
 # The codes inside a vehicle number, by first character (from 1) and length.
 CODES = {"wmi": (1, 3), "vds": (4, 5), "model_year_code": (10, 1), "plant_code": (11, 1)}
@@ -63,7 +62,7 @@ def register_decoder(spark: SparkSession, lookups: Lookups) -> None:
     It decodes one number, or with `FROM stock, LATERAL decode_vin(stock.vin)` a whole table.
     """
     for name, lookup in lookups.items():
-        lookup.drop(*LINEAGE).createOrReplaceTempView(f"vin_{name}")
+        lookup.createOrReplaceTempView(f"vin_{name}")
     codes = [f"substring(number, {at}, {length}) AS {name}" for name, (at, length) in CODES.items()]
     joins = [f"JOIN vin_{lookup} USING ({', '.join(keys)})" for _, lookup, keys in STEPS]
     columns = [f"{name} STRING" for name in ("vin", *ATTRIBUTES)]
@@ -78,6 +77,6 @@ def register_decoder(spark: SparkSession, lookups: Lookups) -> None:
 def _join_lookups(coded: DataFrame, lookups: Lookups, how: str) -> DataFrame:
     """Follow the `STEPS`, flagging each hit. Spark broadcasts the lookups while they are small."""
     for step, lookup, keys in STEPS:
-        records = lookups[lookup].drop(*LINEAGE).withColumn(f"has_{step}", F.lit(True))
+        records = lookups[lookup].withColumn(f"has_{step}", F.lit(True))
         coded = coded.join(records, keys, how)
     return coded.withColumnRenamed("model_year_name", "model_year")

@@ -31,7 +31,7 @@ def preview(files: DataFrame, lines: int) -> DataFrame:
 
 def read_stock_files(stage: Stage) -> DataFrame:
     """The dealers' records under the inventory's columns, each file matched by its own header."""
-    records = delimited.scan_records(stage, delimited.COMMA)
+    records = delimited.read_records(stage, delimited.COMMA)
     return delimited.by_header(records, StructType.fromDDL(INVENTORY.columns).names)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnmill.reporting import report
-from tarnmill.sources.delimited import COMMA, TextFile
+from tarnmill.sources.delimited import COMMA, LINEAGE, TextFile
 from tarnmill.sources.table import Layout, Table
 
 Lookups = Mapping[str, DataFrame]
@@ -35,13 +35,14 @@ def read_lookups(files: DataFrame) -> Lookups:
 
 
 def load_lookups(files: DataFrame, location: str) -> Lookups:
-    """Store each lookup as a typed table, report the values that did not fit, and read them back."""
-    misfits = reduce(DataFrame.union, (file.misfits(files) for file in LOOKUP_FILES.values()))
-    report(misfits, f"{location}/misfits", "lookup values that do not fit their type")
-    stored = {}
-    for name, records in read_lookups(files).items():
-        layout = Layout(f"row_no bigint, {LOOKUP_COLUMNS[name]}")
+    """Store each lookup as a typed table with a `row_no`, and report values that did not fit."""
+    stored, misfits = {}, []
+    for name, file in LOOKUP_FILES.items():
+        records = file.read_checked(files)
+        misfits.append(records.select(*LINEAGE, F.explode("misfits").alias("column_name", "value")))
+        layout = Layout(f"row_no bigint, {file.columns}")
         stored[name] = Table.create_as(records, f"{location}/{name}", layout).read()
+    report(reduce(DataFrame.union, misfits), f"{location}/misfits", "values of the wrong type")
     return stored
 
 

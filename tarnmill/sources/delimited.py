@@ -1,23 +1,28 @@
 """Delimited text with any separators, read by position or by each file's own header.
 
-Reading has two steps. `split_records` (for files held as rows) or `scan_records` (for a folder,
-splitting large files over many tasks) gives one row per record with its `fields`. Then
-`by_position` or `by_header` names the fields.
+Reading has two steps. `read_records` (for a folder) or `split_records` (for files held as rows)
+gives one row per record with its `fields`. Then `by_position` or `by_header` names the fields.
+
+Spark's CSV reader cannot do this job: it takes one header for all files, skips at most one line,
+and does not number the records.
 """
 
 import re
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from tarnmill.functions.text import ascii_lower, null_if_empty, replace_text, whole_number
+from tarnmill.functions.text import sql_string, whole_number
 from tarnmill.operators.ordering import sum_before
 from tarnmill.sources.stage import Stage
+from tarnmill.workspace import materialize
 
 LINEAGE = ("relative_path", "row_no")
+LARGE_FILE_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -41,62 +46,120 @@ class TextFormat:
     quoted: bool = False
     trimmed: bool = False
 
-    def fields(self, line: Column) -> Column:
-        """The fields of one record as an array of text, with null for the empty ones."""
+    def lines_sql(self, body: str) -> str:
+        """SQL for the lines of a whole file."""
+        separator = re.escape(self.record_separator)
+        ending = rf"\r?{separator}|\r\z" if self.crlf else separator
+        return f"split({body}, {sql_string(ending)})"
+
+    def fields_sql(self, line: str) -> str:
+        """SQL for the fields of one line, with null for the empty ones."""
+        field = "trim(piece)" if self.trimmed else "piece"
+        if self.quoted:
+            inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+            field = f"""if({field} LIKE '"%"', {inside}, {field})"""
+        return f"transform({self._pieces_sql(line)}, piece -> nullif({field}, ''))"
+
+    def header_sql(self, first_line: str) -> str:
+        """SQL for the names in a header, with their ASCII letters in lower case."""
+        if not self.header_lines:
+            return "CAST(NULL AS array<string>)"
+        lowered = f"translate(name, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+        return f"transform({self.fields_sql(first_line)}, name -> {lowered})"
+
+    def _pieces_sql(self, line: str) -> str:
         if self.field_separator is None:
-            pieces = F.array(line)
-        elif self.quoted:
-            end, padding = re.escape(self.field_separator), " *+" if self.trimmed else ""
-            piece = rf'(?s)({padding}"[^"]*+(?:""[^"]*+)*+"{padding}|.*?){end}'
-            pieces = F.regexp_extract_all(F.concat(line, F.lit(self.field_separator)), F.lit(piece))
-        else:
-            pieces = F.split(line, re.escape(self.field_separator))
-        return F.transform(pieces, lambda piece: null_if_empty(self._unwrapped(piece)))
-
-    def _unwrapped(self, piece: Column) -> Column:
-        piece = F.trim(piece) if self.trimmed else piece
+            return f"array({line})"
+        end = re.escape(self.field_separator)
         if not self.quoted:
-            return piece
-        in_quotes = piece.startswith('"') & piece.endswith('"') & (F.length(piece) > 1)
-        inside = F.substr(piece, F.lit(2), F.length(piece) - 2)
-        return F.when(in_quotes, replace_text(inside, '""', '"')).otherwise(piece)
+            return f"split({line}, {sql_string(end)})"
+        padding = " *+" if self.trimmed else ""
+        piece = rf'(?s)({padding}"[^"]*+(?:""[^"]*+)*+"{padding}|.*?){end}'
+        closed_line = f"concat({line}, {sql_string(self.field_separator)})"
+        return f"regexp_extract_all({closed_line}, {sql_string(piece)})"
 
 
 COMMA = TextFormat(crlf=True, header_lines=1, quoted=True, trimmed=True)
 UNDECLARED = TextFormat(crlf=True)
 
 
+@dataclass(frozen=True)
+class TextFile:
+    """A delimited file with a known name, format and columns (as DDL text, by position)."""
+
+    name: str
+    text_format: TextFormat
+    columns: str
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """The file's typed records, from rows of `relative_path` and `body`."""
+        return self.read_checked(files).drop(*LINEAGE, "misfits")
+
+    def read_checked(self, files: DataFrame) -> DataFrame:
+        """The same with lineage, and a map of the `misfits`: the values that became null."""
+        schema = StructType.fromDDL(self.columns)
+        own = files.where(F.col("relative_path") == self.name)
+        text = by_position(split_records(own, self.text_format), schema.names)
+        typed = {c.name: _typed(c) for c in schema if not isinstance(c.dataType, StringType)}
+        lost = [F.when(value.isNull(), F.col(name)) for name, value in typed.items()]
+        by_column = F.map_from_arrays(F.lit(list(typed)), F.array(*lost))
+        misfits = F.map_filter(by_column.cast("map<string, string>"), lambda _, v: v.isNotNull())
+        return text.withColumns({**typed, "misfits": misfits})
+
+
 def split_records(files: DataFrame, text_format: TextFormat) -> DataFrame:
     """`relative_path`, `row_no`, `header` and `fields` for each record of each file's `body`."""
-    separator = re.escape(text_format.record_separator)
-    ending = rf"\r?{separator}|\r\z" if text_format.crlf else separator
-    lines = files.select("relative_path", F.split("body", ending).alias("lines"))
-    after_header = F.slice("lines", text_format.header_lines + 1, F.array_size("lines"))
-    headed = lines.select(
-        "relative_path",
-        _header_names(F.get("lines", 0), text_format).alias("header"),
-        F.array_remove(after_header, "").alias("records"),
+    after_header = f"slice(lines, {text_format.header_lines + 1}, array_size(lines))"
+    lines = files.selectExpr("relative_path", f"{text_format.lines_sql('body')} AS lines")
+    headed = lines.withColumn("header", F.expr(text_format.header_sql("lines[0]")))
+    records = headed.selectExpr(
+        "relative_path", "header", f"posexplode(array_remove({after_header}, '')) AS (place, line)"
     )
-    records = headed.select("relative_path", "header", F.posexplode_outer("records"))
-    return records.where(F.col("pos").isNotNull()).select(
+    return records.selectExpr(
         "relative_path",
-        (F.col("pos").cast("bigint") + 1).alias("row_no"),
+        "place + 1L AS row_no",
         "header",
-        text_format.fields(F.col("col")).alias("fields"),
+        f"{text_format.fields_sql('line')} AS fields",
     )
 
 
-def scan_records(stage: Stage, text_format: TextFormat) -> DataFrame:
-    """The same rows as `split_records`, for all files of a folder, however large one may be.
+def read_records(
+    stage: Stage, text_format: TextFormat, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """`split_records` for a folder. Small files are read whole, and large ones by many tasks."""
+    listing = materialize(stage.list())
+    is_large = (F.col("size_bytes") > large_file_bytes) & stage.is_scannable()
+    records = split_records(stage.read(listing.where(~is_large)), text_format)
+    if listing.where(is_large).isEmpty():
+        return records
+    return records.unionByName(_scan_large_files(stage, text_format, large_file_bytes))
+
+
+def by_position(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Name the leading fields. Missing ones are null and surplus ones are ignored."""
+    named = [f"get(fields, {position}) AS `{name}`" for position, name in enumerate(names)]
+    return records.selectExpr(*LINEAGE, *named)
+
+
+def by_header(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Pick fields by the names in each file's header, whatever their order and ASCII case."""
+    named = [
+        f"get(fields, int(array_position(header, {sql_string(name.lower())})) - 1) AS `{name}`"
+        for name in names
+    ]
+    return records.selectExpr(*LINEAGE, *named)
+
 
-    Records are numbered within each split of a file. One row per split then carries the header
-    and the number of earlier records across.
+def _scan_large_files(stage: Stage, text_format: TextFormat, larger_than: int) -> DataFrame:
+    """Number the records within each split of a file.
+
+    One row per split then carries the header and the number of earlier records across.
     """
     text = stage.spark.read.text(
         stage.url, lineSep=text_format.record_separator, recursiveFileLookup=True
     )
     line = F.regexp_replace("value", r"\r\z", "") if text_format.crlf else F.col("value")
-    lines = text.select(
+    lines = text.where(F.col("_metadata.file_size") > larger_than).select(
         stage.scanned_path(),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
@@ -107,79 +170,30 @@ def scan_records(stage: Stage, text_format: TextFormat) -> DataFrame:
     line_no = F.when(F.col("split") == 0, F.row_number().over(in_split))
     is_header = (F.col("line_no") <= text_format.header_lines).eqNullSafe(True)
     is_record = ~is_header & (F.col("line") != "")
-    numbered = lines.withColumn("line_no", line_no).withColumn(
-        "row_in_split", F.count_if(is_record).over(in_split)
-    )
+    numbered = lines.withColumn("line_no", line_no)
+    numbered = materialize(numbered.withColumn("so_far", F.count_if(is_record).over(in_split)))
 
     in_file = Window.partitionBy("relative_path").orderBy("split")
     splits = numbered.groupBy("relative_path", "split").agg(
-        F.max("row_in_split").alias("records"),
+        F.max("so_far").alias("records"),
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("first_line"),
     )
-    carried = splits.select(
+    carried = splits.withColumn("first_line", F.first("first_line").over(in_file)).select(
         "relative_path",
         "split",
         sum_before("records", in_file).alias("earlier"),
-        _header_names(F.first("first_line").over(in_file), text_format).alias("header"),
+        F.expr(text_format.header_sql("first_line")).alias("header"),
     )
-    return (
-        numbered.where(is_record)
-        .join(carried, ["relative_path", "split"])
-        .select(
-            "relative_path",
-            (F.col("earlier") + F.col("row_in_split")).alias("row_no"),
-            "header",
-            text_format.fields(F.col("line")).alias("fields"),
-        )
+    records = numbered.where(is_record).join(carried, ["relative_path", "split"])
+    return records.selectExpr(
+        "relative_path",
+        "earlier + so_far AS row_no",
+        "header",
+        f"{text_format.fields_sql('line')} AS fields",
     )
 
 
-def by_position(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Name the leading fields. Missing ones are null and surplus ones are ignored."""
-    named = [F.get("fields", position).alias(name) for position, name in enumerate(names)]
-    return records.select(*LINEAGE, *named)
-
-
-def by_header(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pick fields by the names in each file's header, whatever their order and ASCII case."""
-    positions = [F.array_position("header", name.lower()).cast("int") - 1 for name in names]
-    named = [F.get("fields", position).alias(name) for position, name in zip(positions, names)]
-    return records.select(*LINEAGE, *named)
-
-
-@dataclass(frozen=True)
-class TextFile:
-    """A delimited file with a known name, format and columns (as DDL text, by position)."""
-
-    name: str
-    text_format: TextFormat
-    columns: str
-
-    def read(self, files: DataFrame) -> DataFrame:
-        """The file's records with their lineage. A value that does not fit its type is null."""
-        schema = StructType.fromDDL(self.columns)
-        typed = [_typed(column).alias(column.name) for column in schema]
-        return self._text(files, schema).select(*LINEAGE, *typed)
-
-    def misfits(self, files: DataFrame) -> DataFrame:
-        """The `column_name` and `value` of everything that `read` turns into null."""
-        schema = StructType.fromDDL(self.columns)
-        lost = [F.when(_typed(c).isNull(), F.col(c.name)).alias(c.name) for c in schema]
-        cells = self._text(files, schema).select(*LINEAGE, *lost)
-        return cells.unpivot(list(LINEAGE), None, "column_name", "value").dropna(subset="value")
-
-    def _text(self, files: DataFrame, schema: StructType) -> DataFrame:
-        own = files.where(F.col("relative_path") == self.name)
-        return by_position(split_records(own, self.text_format), schema.names)
-
-
 def _typed(column: StructField) -> Column:
     text = F.col(column.name)
     value = whole_number(text) if isinstance(column.dataType, IntegralType) else text
     return value.try_cast(column.dataType)
-
-
-def _header_names(first_line: Column, text_format: TextFormat) -> Column:
-    if not text_format.header_lines:
-        return F.lit(None).cast("array<string>")
-    return F.transform(text_format.fields(first_line), ascii_lower)

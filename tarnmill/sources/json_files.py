@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnmill.functions.documents import value_at
 from tarnmill.operators.columns import with_computed
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_document(df: DataFrame, text: str, name: str = "document") -> DataFrame:
-    """Add the column `text` parsed as one document; null unless it is strictly valid."""
-    return _with_parsed(df, F.col(text), name, "variant")
+def with_document(df: DataFrame, text: str) -> DataFrame:
+    """Add `document`: the column `text` parsed as one value; null unless it is strictly valid."""
+    parsed = with_computed(df, "_sealed", F.try_parse_json(_sealed(text)))
+    value, seal = (value_at(F.col("_sealed"), path) for path in ("$[0]", "$[1][0]"))
+    return with_computed(parsed, "document", _if_intact(value, seal, text)).drop("_sealed")
 
 
 def with_elements(files: DataFrame) -> DataFrame:
@@ -18,7 +21,10 @@ def with_elements(files: DataFrame) -> DataFrame:
 
     Each element becomes a value of its own, so a file may be larger than a `variant` can be.
     """
-    return _with_parsed(files, F.col("body"), "elements", "array<variant>")
+    arrays = F.from_json(_sealed("body"), "array<array<variant>>", STRICT_OPTIONS)
+    elements = _if_intact(F.get("_sealed", 0), F.get(F.get("_sealed", 1), 0), "body")
+    parsed = with_computed(files, "_sealed", arrays)
+    return with_computed(parsed, "elements", elements).drop("_sealed")
 
 
 def array_documents(files: DataFrame) -> DataFrame:
@@ -43,12 +49,15 @@ def array_documents(files: DataFrame) -> DataFrame:
     return rows.select(*kept, row_no, "document", "problem")
 
 
-def _with_parsed(df: DataFrame, text: Column, name: str, data_type: str) -> DataFrame:
-    # Spark stops after the first value and ignores whatever follows it. So the text is parsed
-    # inside an array, followed by its own hash: only if that comes out as the second element
-    # was the text exactly one value.
-    seal = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
-    sealed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), seal, F.lit("]"))
-    parsed = with_computed(df, "_sealed", F.from_json(sealed, f"array<{data_type}>", STRICT_OPTIONS))
-    is_whole = F.to_json(F.get("_sealed", 1)) == seal
-    return with_computed(parsed, name, F.when(is_whole, F.get("_sealed", 0))).drop("_sealed")
+def _sealed(text: str) -> Column:
+    """The text inside an array, followed by its own hash.
+
+    Spark stops after the first value and ignores whatever follows it. Only if the hash comes out
+    in the second element was the text exactly one value.
+    """
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(",["), seal, F.lit("]]"))
+
+
+def _if_intact(value: Column, seal: Column, text: str) -> Column:
+    return F.when(F.try_variant_get(seal, "$", "bigint") == F.xxhash64(text), value)

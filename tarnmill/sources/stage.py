@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tarnmill.functions.text import percent_encode
+from tarnmill.functions.text import percent_encode, replace_text
 from tarnmill.sources import transfer
 from tarnmill.sources.paths import SharedPath
 from tarnmill.workspace import new_folder
@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(transfer)
 
 # Names that Spark's own readers would skip or misread, or that would lead out of the folder, are
 # stored percent-encoded behind a marker, and decoded again by every reader here.
-AWKWARD_NAME = r"(^|/)([_./]|\z)|:|\._COPYING_\z|^%~"
+UNSCANNABLE_NAME = r"(^|/)([_./]|\z)|:|\._COPYING_(/|\z)"
 ENCODED_MARKER = "%~"
 
 # Folder levels that are spread over the cluster before a task lists everything below its own.
@@ -69,15 +69,20 @@ class Stage:
 
     def stream(self, max_files_per_batch: int = 100_000) -> DataFrame:
         """`relative_path` and `body` of each file, as a stream in order of arrival."""
-        files = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).text(
+        reader = _small_file_session(self.spark).readStream
+        files = reader.option("maxFilesPerTrigger", max_files_per_batch).text(
             self.url, wholetext=True, recursiveFileLookup=True
         )
         return files.select(self.scanned_path(), F.col("value").alias("body"))
 
+    def is_scannable(self) -> Column:
+        """Whether Spark's own file sources can see a listed file."""
+        return ~self._stored_name().rlike(UNSCANNABLE_NAME)
+
     def scanned_path(self) -> Column:
         """The `relative_path` of a row that one of Spark's file sources read from this folder."""
         origin = r"^[\w+.-]+:(//[^/]*)?"
-        url = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        url = F.url_decode(replace_text(F.col("_metadata.file_path"), "+", "%2B"))
         start = F.length(F.regexp_replace(F.lit(self.url), origin, "")) + 2
         return _decoded(F.substr(F.regexp_replace(url, origin, ""), start)).alias("relative_path")
 
@@ -98,8 +103,10 @@ class Stage:
         than left to adaptive execution.
         """
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        name = F.substr("file_url", F.lit(len(self.url) + 2))
-        return listing.withColumn("name", name).repartition(tasks, "name")
+        return listing.withColumn("name", self._stored_name()).repartition(tasks, "name")
+
+    def _stored_name(self) -> Column:
+        return F.substr("file_url", F.lit(len(self.url) + 2))
 
     def _run(self, operation: Callable, rows: DataFrame) -> None:
         rows.mapInArrow(partial(operation, self.url), "name string").count()
@@ -118,10 +125,26 @@ class Inbox(Stage):
         self._run(transfer.remove_files, self._spread(done).select("name"))
 
 
+def _small_file_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that gives each task many small files.
+
+    By default, each batch of a file stream spends one task per file on looking it up, and one
+    task and one output file per 32 files on reading them.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+    session.conf.set("spark.sql.files.openCostInBytes", "128k")
+    return session
+
+
 def _encoded(path: Column) -> Column:
     escaped = F.concat(F.lit(ENCODED_MARKER), percent_encode(path))
-    hidden_ending = F.replace(escaped, F.lit("._"), F.lit(".%5F"))
-    return F.when(path.rlike(AWKWARD_NAME), hidden_ending).otherwise(path)
+    is_awkward = path.rlike(UNSCANNABLE_NAME) | path.startswith(ENCODED_MARKER)
+    return F.when(is_awkward, replace_text(escaped, "._", ".%5F")).otherwise(path)
 
 
 def _decoded(name: Column) -> Column:

@@ -23,6 +23,9 @@ from tarnmill.sources.paths import NumberedNotes, SharedPath
 IDS_PER_BLOCK = 10_000_000
 ID_BLOCKS = 1024
 
+# What Spark calls the folder of the rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -116,7 +119,9 @@ class Table:
         layout = self.layout
         if layout.partition_by not in rows.columns:
             return None
-        return {row[0] for row in rows.select(_partition(layout)).distinct().collect()}
+        distinct = rows.select(_partition(layout).alias("partition")).distinct()
+        names = distinct.select(F.col("partition").cast("string")).fillna(NULL_PARTITION)
+        return {name for (name,) in names.collect()}
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, matching columns by name. `batch` labels the write for `has_batch`."""
@@ -198,10 +203,8 @@ def _conform(rows: DataFrame, layout: Layout) -> DataFrame:
 def _partition(layout: Layout) -> Column:
     column = layout.partition_by
     if isinstance(StructType.fromDDL(layout.columns)[column].dataType, IntegralType):
-        value = F.expr(f"pmod(`{column}` div {IDS_PER_BLOCK}, {ID_BLOCKS})")
-    else:
-        value = F.col(column).cast("date")
-    return F.coalesce(value.cast("string"), F.lit("none"))
+        return F.expr(f"pmod(`{column}` div {IDS_PER_BLOCK}, {ID_BLOCKS})")
+    return F.col(column).cast("date")
 
 
 def _within(folders: list[str], partitions: Collection[str] | None) -> list[str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnmill.functions.geo import Position
-from tarnmill.plans.trails.points import typed_points, with_cafe_distance
+from tarnmill.plans.trails.points import typed_points, with_cafe_distance, with_text
 from tarnmill.sources.inputs import SCHEMAS
 from tarnmill.sources.parquet_folder import ParquetFolder
 from tarnmill.sources.stage import Stage
@@ -34,5 +34,5 @@ class TrailDistances:
         return self._spark.read.schema(schema).parquet(f"{self._home}/rows")
 
     def _distances(self, raw_points: DataFrame) -> DataFrame:
-        points = typed_points(raw_points, "relative_path").drop("trail_point")
+        points = with_text(typed_points(raw_points, "relative_path")).drop("trail_point")
         return with_cafe_distance(points, self._cafe)

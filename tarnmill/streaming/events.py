@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tarnmill.operators.changes import latest_per_key, merge_insert
-from tarnmill.plans.audience.enrichment import ENRICHED_EVENTS, EVENT_KEY, Enricher
+from tarnmill.operators.changes import latest_per_key
+from tarnmill.plans.audience.enrichment import ENRICHED_EVENTS, EVENT_KEY, LOG_KEY, Enricher
 from tarnmill.plans.audience.loading import LINEAGE, LOADED_LOGS, LOG_QUARANTINE, checked_log_rows
+from tarnmill.plans.audience.maintenance import unmerged_logs
 from tarnmill.sources.stage import Stage
 from tarnmill.sources.table import Layout, Table
 from tarnmill.streaming.runs import EVERY_FIVE_MINUTES, Schedule, append_to_folder, for_each_batch
@@ -71,10 +72,10 @@ def merge_enriched(
     """Keep exactly one row per event in the enriched table. A replayed batch adds nothing."""
 
     def merge(batch: DataFrame, _: str) -> None:
-        one_per_event = latest_per_key(enrich(batch), EVENT_KEY, ["ip_address"])
-        merge_insert(enriched, one_per_event, EVENT_KEY)
+        new_events = enrich(unmerged_logs(enriched, batch))
+        enriched.append(latest_per_key(new_events, EVENT_KEY, ["ip_address"]))
 
-    return for_each_batch(logs, merge, checkpoint, every)
+    return for_each_batch(logs.select(*LOG_KEY, "ip_address"), merge, checkpoint, every)
 
 
 def _part(rows: DataFrame, accepted: bool, layout: Layout) -> DataFrame:

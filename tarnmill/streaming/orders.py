@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnmill.operators.changes import merge_update
-from tarnmill.plans.orders.book import latest_edits
+from tarnmill.plans.orders.book import EDIT_ORDER, kitchen_edits
 from tarnmill.sources.table import Layout, Table
 from tarnmill.streaming.runs import EVERY_FIVE_MINUTES, Schedule, for_each_batch
 
@@ -28,9 +28,10 @@ def apply_edits(status: Table, forms: DataFrame) -> None:
         "last_form_id IS NULL"
         " OR struct(source.submitted_at, source.form_id) > struct(last_edit_at, last_form_id)"
     )
-    assignments = {
+    news = {
         "order_filled": F.col("source.order_filled"),
         "last_form_id": F.col("source.form_id"),
         "last_edit_at": F.col("source.submitted_at"),
     }
-    merge_update(status, latest_edits(forms), ["order_uid"], assignments, is_newer)
+    edits = kitchen_edits(forms)
+    merge_update(status, edits, ["order_uid"], news, condition=is_newer, latest_by=EDIT_ORDER)
