@@ -2,12 +2,15 @@
 
 import json
 import math
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tarnmill.sources.inputs import local_rows
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -52,6 +55,20 @@ def column(df: DataFrame, name: str | int = 0) -> list:
     return df.toArrow().column(name).to_pylist()
 
 
+def evaluate(
+    spark: SparkSession, expression: Callable, values: Iterable, data_type: str = "string"
+) -> dict:
+    """What a column expression makes of each of the values."""
+    inputs = local_rows(spark, [(value,) for value in values], f"value {data_type}")
+    return dict(rows(inputs.select("value", expression(inputs["value"]).alias("result"))))
+
+
+def largest_share(df: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = column(df.groupBy(F.spark_partition_id()).count(), "count")
+    return max(sizes) / sum(sizes)
+
+
 def plan(df: DataFrame) -> str:
     """The physical plan; after an action on `df`, as adaptive execution left it."""
     return df._jdf.queryExecution().executedPlan().toString()
