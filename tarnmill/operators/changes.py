@@ -85,7 +85,7 @@ def matched_rows(
         .agg(F.max(values).alias("source"), F.count("*").alias("_matches"))
         .select(*keys, "source", "_matches")
     )
-    joined = lookup_join(target, one_per_key, keys, "left", measured_bytes(source))
+    joined = lookup_join(target, one_per_key, keys, "left", right_bytes=measured_bytes(source))
     matched = F.col("_matches").isNotNull()
     if not latest_by:
         ambiguous = F.raise_error("several source rows match one target row")

@@ -2,16 +2,22 @@
 
 The number of passes grows with the logarithm of the longest chain. No step collects a node's
 neighbours: each is a minimum, which is reduced before the shuffle, and a join that can be split.
+Between passes, every task also contracts the edges that it happens to hold, which saves passes.
 """
 
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnmill.operators.joins import split_join
+from tarnmill.operators import contraction
+from tarnmill.operators.columns import hash_first
+from tarnmill.operators.joins import lookup_join, split_join
 from tarnmill.workspace import materialize
 
+cloudpickle.register_pickle_by_value(contraction)
+
 
 def linked_groups(df: DataFrame, member: str, shared: Sequence[str]) -> DataFrame:
     """Group the members that are linked by any chain of equal values in the `shared` columns.
@@ -19,22 +25,25 @@ def linked_groups(df: DataFrame, member: str, shared: Sequence[str]) -> DataFram
     The result has one row per member, with its group's `least` member and number of `members`.
     """
     rows = df.select(F.col(member).alias("node"), *shared)
-    meetings = rows.groupBy(*shared).agg(F.min("node").alias("parent"), F.max("node").alias("last"))
-    meetings = meetings.where(F.col("parent") != F.col("last"))
-    stars = _to_stars(split_join(rows, meetings, shared))
+    meetings = (
+        rows.groupBy(*hash_first(*shared))
+        .agg(F.min("node").alias("parent"), F.max("node").alias("last"))
+        .where(F.col("parent") != F.col("last"))
+        .select(*shared, "parent")
+    )
+    stars = _to_stars(lookup_join(rows, materialize(meetings), shared))
 
-    sizes = stars.groupBy(F.col("parent").alias("least")).agg(F.count("*").alias("others"))
-    members = rows.select("node").distinct().join(stars, "node", "left")
-    labelled = members.select(F.col("node").alias(member), F.coalesce("parent", "node").alias("least"))
-    size = F.coalesce("others", F.lit(0)) + 1
-    return split_join(labelled, sizes, ["least"], "left").select(member, "least", size.alias("members"))
+    sizes = stars.groupBy(F.col("parent").alias("least")).agg((F.count("*") + 1).alias("members"))
+    nodes = rows.select("node").distinct().join(stars, "node", "left")
+    labelled = nodes.select("node", F.coalesce("parent", "node")).toDF(member, "least")
+    return split_join(labelled, sizes, ["least"], "left").fillna({"members": 1})
 
 
 def _to_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges from `node` to a smaller `parent` until each leads to its component's least."""
     while True:
-        proper = edges.select("node", "parent").where(F.col("node") != F.col("parent"))
-        edges = materialize(proper.distinct())
+        proper = edges.select("node", "parent").where(F.col("node") != F.col("parent")).distinct()
+        edges = materialize(proper.mapInArrow(contraction.contract, proper.schema))
         if _is_star_forest(edges):
             return edges
         edges = _skip_a_generation(_unite_parents(edges))
@@ -59,6 +68,6 @@ def _least_parents(edges: DataFrame, node_name: str) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node with a parent occurs in no other edge."""
-    ends = edges.unpivot([], ["node", "parent"], "role", "id")
-    uses = ends.groupBy("id").agg(F.count("*").alias("edges"), F.min("role").alias("role"))
-    return uses.where((F.col("role") == "node") & (F.col("edges") > 1)).isEmpty()
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (id, has_parent)")
+    uses = ends.groupBy("id").agg(F.count("*").alias("edges"), F.max("has_parent").alias("is_leaf"))
+    return uses.where(F.col("is_leaf") & (F.col("edges") > 1)).isEmpty()

@@ -1,0 +1,37 @@
+"""The task side of `components`. It is sent to the executors by value."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+EDGES_PER_CHUNK = 1_000_000
+
+
+def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each bounded chunk of edges by stars that connect exactly the same nodes."""
+    chunk = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= EDGES_PER_CHUNK:
+            yield _stars(pa.Table.from_batches(chunk))
+            chunk = []
+    if chunk:
+        yield _stars(pa.Table.from_batches(chunk))
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    ends = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)
+    nodes = ends.unique().sort()
+    left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+
+    itself = np.arange(len(nodes))
+    root = itself.copy()
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+
+    leaves = np.flatnonzero(root != itself)
+    return pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], schema=edges.schema)

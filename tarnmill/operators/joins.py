@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tarnmill.operators.sketches import frequent_items
+
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
 # A key is hot when it holds both this share and this number of a table's rows.
@@ -15,23 +17,26 @@ HOT_ROWS = 50_000
 TILE_ROWS = 2_000
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """About what `df` takes in memory, from its rows and not from the planner's estimate."""
-    row_bytes = F.lit(16 * len(df.columns))
+def row_bytes(df: DataFrame) -> Column:
+    """About what a row of `df` takes in a broadcast hash table."""
+    terms = [str(32 + 12 * len(df.columns))]
     for column in df.schema:
         if isinstance(column.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(column.name), F.lit(0))
+            terms.append(f"coalesce(octet_length(`{column.name}`), 0)")
         elif not isinstance(column.dataType, AtomicType):
-            row_bytes += F.coalesce(F.octet_length(F.to_json(column.name)), F.lit(0))
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+            terms.append(f"coalesce(octet_length(to_json(`{column.name}`)), 0)")
+    return F.expr(" + ".join(terms))
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """The size of `df` from its rows, where the planner would only have an estimate."""
+    return df.agg(F.sum(row_bytes(df))).first()[0] or 0
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_ROWS) -> list[int]:
-    """Hashes of the keys that are too common for one task, from one pass with a small sketch."""
-    leaders = F.expr(f"approx_top_k(key_hash, {int(1 / HOT_SHARE)}, 2000)")
-    hashes = df.select(F.xxhash64(*keys).alias("key_hash"))
-    top, rows = hashes.agg(leaders, F.count("*")).first()
-    return [key_hash for key_hash, count in top if count >= max(min_rows, rows * HOT_SHARE)]
+    """Hashes of the keys that are too common for one task. There are a few hundred at most."""
+    common = frequent_items(df, F.xxhash64(*keys), HOT_SHARE, error=HOT_SHARE / 2)
+    return [row["item"] for row in common.where(F.col("count") >= min_rows).collect()]
 
 
 def split_join(
@@ -83,6 +88,8 @@ def lookup_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    *,
+    null_safe: bool = False,
     right_bytes: int | None = None,
 ) -> DataFrame:
     """Broadcast `right` if it is small enough, and otherwise salt the hot keys of `left`.
@@ -91,8 +98,8 @@ def lookup_join(
     more, so both should be stored, cached or cheap to compute.
     """
     if (measured_bytes(right) if right_bytes is None else right_bytes) <= BROADCAST_LIMIT_BYTES:
-        return split_join(left, F.broadcast(right), keys, how)
-    return split_join(left, right, keys, how, hot=hot_keys(left, keys))
+        return split_join(left, F.broadcast(right), keys, how, null_safe=null_safe)
+    return split_join(left, right, keys, how, hot=hot_keys(left, keys), null_safe=null_safe)
 
 
 def tiled_join(

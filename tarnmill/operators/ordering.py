@@ -16,6 +16,7 @@ from tarnmill.workspace import materialize
 # `monotonically_increasing_id` keeps the partition number above this many bits of row number.
 ROW_BITS = 33
 COPIES_PER_CHUNK = 50_000
+BUCKETS_PER_WINNER = 8
 
 
 def with_next(
@@ -76,9 +77,17 @@ def with_sequence(
     return numbered.select(*df.columns, (start + step * index).alias(name))
 
 
-def top_ranked(df: DataFrame, name: str, order: Sequence[Column | str], rows: int) -> DataFrame:
-    """The first `rows` rows in order, numbered from 1 in `name`. Each task keeps only its best."""
-    best = df.orderBy(*order).limit(rows)
+def smallest_distinct(df: DataFrame, name: str, order: Sequence[str], rows: int) -> DataFrame:
+    """The first `rows` distinct rows by `order`, whose first column is never null, ranked in `name`.
+
+    Only a few rows are ever shuffled. Copies hash alike, so the minima of different hash buckets
+    belong to different rows, and `rows` of them give a bound that the winners cannot exceed.
+    """
+    bucket = F.pmod(F.xxhash64(*df.columns), BUCKETS_PER_WINNER * rows)
+    minima = df.groupBy(bucket).agg(F.min(order[0]).alias("least")).orderBy("least").limit(rows)
+    bound = minima.agg(F.when(F.count("*") == rows, F.max("least"))).scalar()
+    contenders = df.where(F.col(order[0]) <= F.coalesce(bound, order[0]))
+    best = contenders.distinct().orderBy(*order).limit(rows)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(name), *df.columns)
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnmill.operators.joins import hot_keys, measured_bytes, split_join
+from tarnmill.operators.joins import hot_keys, row_bytes, split_join
 
 # Generous, because a broadcast index saves shuffling every row that is joined to it.
 INDEX_BROADCAST_LIMIT_BYTES = 256 * 2**20
+COARSENING_BITS = 4
 
 
 class RangeIndex:
@@ -14,11 +15,12 @@ class RangeIndex:
 
     The number line is cut into blocks of `2 ** block_bits` values, and each range is listed under
     every block it touches. That turns `value BETWEEN low AND high` into an equi-join on the
-    block. Ranges that do not overlap add at most `2 ** (value_bits - block_bits)` rows in all.
-    Values outside `0 .. 2 ** value_bits` share the first or last block, and still match exactly.
+    block. Values outside `0 .. 2 ** value_bits` share the first or last block, and still match
+    exactly.
 
-    The index is measured once. It is broadcast if it fits the limit, and shuffled with salted
-    hot blocks otherwise.
+    The index is measured before it is built. Ranges that do not overlap add at most one row per
+    block; if wide, overlapping ones would add more, the blocks are made larger. The index is
+    broadcast if it fits the limit, and otherwise shuffled, with salt on the hot blocks.
     """
 
     def __init__(
@@ -30,17 +32,24 @@ class RangeIndex:
         value_bits: int = 32,
         broadcast_limit_bytes: int = INDEX_BROADCAST_LIMIT_BYTES,
     ):
-        self._low, self._high = F.col(low), F.col(high)
-        self._block_bits = block_bits
-        self._last_block = 2 ** (value_bits - block_bits) - 1
-        touched = F.explode(F.sequence(self._block(self._low), self._block(self._high)))
-        self._blocks = ranges.where(self._low <= self._high).withColumn("_block", touched)
-        self._fits_broadcast = measured_bytes(self._blocks) <= broadcast_limit_bytes
+        self._low, self._high = low, high
+        self._largest_value = 2**value_bits - 1
+        self.block_bits = block_bits
+        ranges = ranges.where(F.col(low) <= F.col(high))
+
+        added_rows, size = self._measure(ranges)
+        while added_rows > 2 ** (value_bits - block_bits + 1):
+            self.block_bits += COARSENING_BITS
+            added_rows, size = self._measure(ranges)
+
+        touched = F.sequence(self._block(low), self._block(high))
+        self._blocks = ranges.withColumn("_block", F.explode(touched))
+        self._fits_broadcast = size <= broadcast_limit_bytes
 
     def join(self, rows: DataFrame, value: str, how: str = "inner") -> DataFrame:
         """One row per row and range that holds its `value`. `how="left"` keeps the others too."""
-        rows = rows.withColumn("_block", self._block(F.col(value)))
-        holds = F.col(value).between(self._low, self._high)
+        rows = rows.withColumn("_block", self._block(value))
+        holds = F.col(value).between(F.col(self._low), F.col(self._high))
         if self._fits_broadcast:
             blocks = F.broadcast(self._blocks.withColumnRenamed("_block", "_listed"))
             joined = rows.join(blocks, (F.col("_block") == F.col("_listed")) & holds, how)
@@ -50,6 +59,12 @@ class RangeIndex:
             joined = split_join(rows, blocks, ["_block"], how, hot=hot, condition=holds)
         return joined.drop("_block", "_listed")
 
-    def _block(self, value: Column) -> Column:
-        block = F.shiftright(value.cast("bigint"), self._block_bits)
-        return F.least(F.greatest(block, F.lit(0)), F.lit(self._last_block))
+    def _measure(self, ranges: DataFrame) -> tuple[int, int]:
+        """How many more rows than `ranges` the index would have, and how many bytes in all."""
+        added = self._block(self._high) - self._block(self._low)
+        added_rows, size = ranges.agg(F.sum(added), F.sum((added + 1) * row_bytes(ranges))).first()
+        return added_rows or 0, size or 0
+
+    def _block(self, column: str) -> Column:
+        clamped = f"least(greatest(`{column}`, 0L), {self._largest_value}L)"
+        return F.expr(f"shiftright({clamped}, {self.block_bits})")

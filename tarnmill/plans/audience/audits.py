@@ -7,7 +7,7 @@ from tarnmill.functions.documents import members_at
 from tarnmill.functions.times import is_zone_name
 from tarnmill.operators.changes import unique_violations
 from tarnmill.operators.columns import with_computed
-from tarnmill.operators.joins import split_join
+from tarnmill.operators.joins import lookup_join
 from tarnmill.operators.ranges import RangeIndex
 from tarnmill.plans.audience.enrichment import LOG_KEY, address_index, with_ipv4
 from tarnmill.plans.audience.loading import log_documents, log_fields
@@ -119,7 +119,7 @@ def feed_drift(files: DataFrame) -> DataFrame:
 
 def duplicate_keys(logs: DataFrame) -> DataFrame:
     """The events that the log table holds more than once, and where their copies came from."""
-    repeated = split_join(logs, unique_violations(logs, LOG_KEY), LOG_KEY)
+    repeated = lookup_join(logs, materialize(unique_violations(logs, LOG_KEY)), LOG_KEY)
     return repeated.groupBy(*LOG_KEY, "copies").agg(
         F.count_distinct("log_file_name").alias("files"),
         F.count_distinct("ip_address").alias("addresses"),

@@ -1,6 +1,6 @@
 """The results of the game event queries in plain DuckDB SQL, over views named like the inputs."""
 
-from tarnmill.plans.duckdb_parts import stage_rows, valid_json_rows
+from tarnmill.plans.duckdb_parts import json_array_files, stage_rows
 
 IPV4 = r"""
     CASE WHEN regexp_full_match(ip_address, '[0-9]{1,3}(\.[0-9]{1,3}){3}')
@@ -45,8 +45,7 @@ HEATMAP_OF = f"""
 EVENTS = ENRICHMENT_OF.replace("<logs>", "game_logs")
 SESSIONS = SESSIONS_OF.replace("<events>", EVENTS)
 
-LOG_ARRAYS = rf"""(
-    SELECT * FROM {valid_json_rows(stage_rows("logs"), "body")} WHERE regexp_matches(body, '^\s*\['))"""
+LOG_ARRAYS = json_array_files("logs")
 
 RAW_LOGS = rf"""(
     SELECT relative_path AS log_file_name, position AS log_file_row_id, last_modified AS load_ltz,
@@ -117,6 +116,19 @@ ERASED_ROWS_SQL = f"""
           SELECT 'enriched', game_event_utc::DATE, gamer_name = 'qa_probe' FROM {EVENTS})
     GROUP BY layer, event_date"""
 
+ERASED_DOCUMENTS_SQL = f"""
+    SELECT 'raw' AS layer, datetime_iso8601::DATE AS event_date, count(*) AS rows_before,
+           count(*) FILTER (contains(raw_log, 'qa_probe')) AS rows_deleted,
+           rows_before - rows_deleted AS rows_after
+    FROM {RAW_LOGS} GROUP BY event_date"""
+
+LANDED_EVENT_COUNTS_SQL = f"""
+    SELECT game_event_utc::DATE AS event_date, count(*) AS event_count,
+           count(DISTINCT gamer_name) AS gamer_count
+    FROM (SELECT DISTINCT gamer_name, game_event_utc, game_event_name
+          FROM {ENRICHMENT_OF.replace("<logs>", ACCEPTED_LOGS)})
+    GROUP BY ALL"""
+
 CANARY_ROW = """(
     SELECT 'canary' AS log_file_name, 1 AS log_file_row_id, TIMESTAMP '2025-01-01' AS load_ltz,
            load_ltz AS datetime_iso8601, 'fake event' AS user_event, 'fake user' AS user_login,

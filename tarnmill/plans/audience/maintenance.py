@@ -1,5 +1,6 @@
 """Keep the stored event tables right: merge, correct, reload, erase and verify."""
 
+import json
 from datetime import datetime
 from functools import reduce
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarnmill.operators.changes import absent_rows, delete_where, merge_update
 from tarnmill.plans.audience.enrichment import EVENT_KEY, LOG_KEY, Enricher
-from tarnmill.plans.audience.loading import LINEAGE
+from tarnmill.plans.audience.loading import LINEAGE, log_fields
 from tarnmill.sources.inputs import local_rows
 from tarnmill.sources.table import Table
 
@@ -70,11 +71,17 @@ def erase_gamer(loaded: Table, enriched: Table, login: str) -> DataFrame:
     The loaded layer loses every login that contains the text, the enriched layer that very name.
     """
     in_loaded, in_enriched = F.col("user_login").contains(login), F.col("gamer_name") == login
-    return _delete_and_count("loaded", loaded, in_loaded, "datetime_iso8601").union(
-        _delete_and_count("enriched", enriched, in_enriched, "game_event_utc")
+    return _delete_and_count("loaded", loaded, in_loaded, F.col("datetime_iso8601")).union(
+        _delete_and_count("enriched", enriched, in_enriched, F.col("game_event_utc"))
     )
 
 
+def erase_mentions(raw: Table, text: str) -> DataFrame:
+    """Delete the raw documents that hold `text` under any key, and count like `erase_gamer`."""
+    mentions = F.to_json("raw_log").contains(json.dumps(text, ensure_ascii=False)[1:-1])
+    return _delete_and_count("raw", raw, mentions, log_fields()["datetime_iso8601"])
+
+
 def canary_check(loaded: Table, enriched: Table, enrich: Enricher) -> DataFrame:
     """Show that merging is repeatable, picks up a new row, and that the row can be taken out.
 
@@ -103,9 +110,9 @@ def canary_check(loaded: Table, enriched: Table, enrich: Enricher) -> DataFrame:
     return local_rows(loaded.spark, steps, columns)
 
 
-def _delete_and_count(layer: str, table: Table, condition: Column, time: str) -> DataFrame:
+def _delete_and_count(layer: str, table: Table, condition: Column, time: Column) -> DataFrame:
     def stored_days(is_after: bool) -> DataFrame:
-        day = F.col(time).cast("date").alias("event_date")
+        day = time.cast("date").alias("event_date")
         return table.read().select(F.lit(layer).alias("layer"), day, F.lit(is_after).alias("after"))
 
     before = stored_days(is_after=False)

@@ -20,6 +20,8 @@ from tarnmill.plans.audience.enrichment import ENRICHED_EVENTS, HOUR_LOOKUP, Enr
 from tarnmill.plans.audience.loading import LOADED_LOGS, LOG_QUARANTINE, RAW_LOGS
 from tarnmill.sources.inputs import packed_files, read_input, unpack_stage
 from tarnmill.sources.table import Table
+from tarnmill.streaming.events import LogPipe, merge_enriched
+from tarnmill.streaming.runs import ONCE
 from tarnmill.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -34,11 +36,9 @@ WORLD_CLOCKS = {
 
 def load_raw_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load log files as whole documents; the view `logs` types those that have an address."""
-    home = new_folder(spark, "raw-logs")
-    raw = Table.declare(spark, f"{home}/logs", RAW_LOGS)
-    loading.load_raw(unpack_stage(spark, sf_dir, "logs"), raw, f"{home}/unreadable_files")
     fields = loading.log_fields()
-    typed = raw.read().withColumns(fields).select(*loading.LINEAGE, *fields, "raw_log")
+    documents = _raw_table(spark, sf_dir).read()
+    typed = documents.withColumns(fields).select(*loading.LINEAGE, *fields, "raw_log")
     has_address = F.col("ip_address").isNotNull()
     typed.where(has_address).drop("agent").createOrReplaceTempView("logs")
     return typed.withColumns({"raw_log": F.to_json("raw_log"), "in_logs_view": has_address})
@@ -70,6 +70,17 @@ def landing_to_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.run(unpack_stage(spark, sf_dir, "logs"), _ranges(spark, sf_dir))
 
 
+def stream_landed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the continuous loader and the merge behind it once, and count each day's events."""
+    home = new_folder(spark, "continuous")
+    pipe = LogPipe(spark, f"{home}/loaded")
+    enriched = Table.declare(spark, f"{home}/events", ENRICHED_EVENTS)
+    enrich = Enricher(_ranges(spark, sf_dir))
+    pipe.start(unpack_stage(spark, sf_dir, "logs"), ONCE).awaitTermination()
+    merge_enriched(pipe.follow(), enrich, enriched, f"{home}/checkpoint", ONCE).awaitTermination()
+    return maintenance.daily_counts(enriched=enriched).drop("table_name")
+
+
 def erase_test_gamer(spark: SparkSession, sf_dir: str, login: str = "qa_probe") -> DataFrame:
     """Delete a test gamer from the loaded and the enriched table, and account for each day."""
     home = new_folder(spark, "erasure")
@@ -78,6 +89,11 @@ def erase_test_gamer(spark: SparkSession, sf_dir: str, login: str = "qa_probe")
     return maintenance.erase_gamer(loaded, enriched, login)
 
 
+def erase_raw_documents(spark: SparkSession, sf_dir: str, text: str = "qa_probe") -> DataFrame:
+    """Delete every raw log document that mentions a test gamer, under whichever key."""
+    return maintenance.erase_mentions(_raw_table(spark, sf_dir), text)
+
+
 def canary_merge_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verify on a copy of the log table that the merge is repeatable and picks up new rows."""
     home = new_folder(spark, "canary")
@@ -196,6 +212,13 @@ def overlapping_ip_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.overlapping_ranges(_ranges(spark, sf_dir))
 
 
+def _raw_table(spark: SparkSession, sf_dir: str) -> Table:
+    home = new_folder(spark, "raw-logs")
+    raw = Table.declare(spark, f"{home}/logs", RAW_LOGS)
+    loading.load_raw(unpack_stage(spark, sf_dir, "logs"), raw, f"{home}/unreadable_files")
+    return raw
+
+
 def _logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_input(spark, sf_dir, "game_logs")
 

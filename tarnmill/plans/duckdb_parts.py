@@ -16,6 +16,11 @@ def stage_rows(stage: str) -> str:
     return f"(SELECT * FROM stage_files WHERE stage = '{stage}')"
 
 
+def json_array_files(stage: str) -> str:
+    valid = valid_json_rows(stage_rows(stage), "body")
+    return rf"(SELECT * FROM {valid} WHERE regexp_matches(body, '^\s*\['))"
+
+
 def lookup_rows(name: str) -> str:
     return f"(SELECT file_name AS relative_path, body FROM lookup_files WHERE file_name = '{name}')"
 

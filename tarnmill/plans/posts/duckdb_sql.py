@@ -1,11 +1,16 @@
 """The results of the queries on posts in plain DuckDB SQL, over views named like the inputs."""
 
-from tarnmill.plans.duckdb_parts import stage_rows, valid_json_rows
+from tarnmill.plans.duckdb_parts import json_array_files, stage_rows, valid_json_rows
+
+TWEET_ID = """
+    CASE WHEN regexp_full_match((post -> '$.id')::VARCHAR, '-?[0-9]+|"[0-9]+"')
+    THEN try_cast(post ->> '$.id' AS BIGINT) END"""
+
+POST_ARRAYS = json_array_files("posts")
 
 POSTS = rf"""(
     SELECT post, received_at, post ->> '$.user.name' AS user_name,
-           CASE WHEN regexp_full_match((post -> '$.id')::VARCHAR, '-?[0-9]+|"[0-9]+"')
-                THEN try_cast(post ->> '$.id' AS BIGINT) END AS tweet_id,
+           {TWEET_ID} AS tweet_id,
            try_cast(regexp_extract(post ->> '$.created_at', '^\d{{4}}-\d\d-\d\d') AS DATE)
            AS created_date
     FROM (SELECT try_cast(raw_status AS JSON) AS post, received_at
@@ -53,9 +58,14 @@ EXACT_HASHTAG_USES_SQL = f"""
     WHERE hashtag_used IS NOT NULL GROUP BY ALL"""
 
 # Without `problem`, whose wording is free.
-ACCEPTED_FILES_SQL = rf"""
+ACCEPTED_FILES_SQL = f"""
     SELECT relative_path, posts IS NOT NULL AS accepted, coalesce(posts, 0)::BIGINT AS post_count
     FROM {stage_rows("posts")}
-    LEFT JOIN (SELECT relative_path, try(json_array_length(body)) AS posts
-               FROM {valid_json_rows(stage_rows("posts"), "body")}
-               WHERE regexp_matches(body, '^\s*\[')) USING (relative_path)"""
+    LEFT JOIN (SELECT relative_path, try(json_array_length(body)) AS posts FROM {POST_ARRAYS})
+         USING (relative_path)"""
+
+FILE_HASHTAGS_SQL = f"""
+    SELECT relative_path, post ->> '$.user.name' AS user_name, {TWEET_ID} AS tweet_id,
+           element ->> '$.text' AS hashtag_used
+    FROM {POST_ARRAYS}, unnest(try(json_extract(body, '$[*]'))) p(post),
+         unnest(json_extract(post, '$.entities.hashtags[*]')) t(element)"""

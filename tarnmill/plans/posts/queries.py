@@ -1,6 +1,7 @@
 """The jobs on social posts, run on the tables of a source folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnmill.plans.posts import entities, loading, trends
 from tarnmill.sources.inputs import read_input, unpack_stage
@@ -10,10 +11,15 @@ from tarnmill.workspace import new_folder
 
 def load_post_files_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load plain and compressed files of posts, refusing any that is not strictly valid JSON."""
-    home = new_folder(spark, "ingested-posts")
-    ingested = Table.declare(spark, f"{home}/posts", loading.INGESTED_POSTS)
-    quarantine = Table.declare(spark, f"{home}/quarantine", loading.REFUSED_FILES)
-    return loading.load_strictly(unpack_stage(spark, sf_dir, "posts"), ingested, quarantine)
+    _, verdicts = _ingest(spark, sf_dir)
+    return verdicts
+
+
+def hashtags_from_post_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the files of posts, and flatten the stored documents into hashtags with their file."""
+    ingested, _ = _ingest(spark, sf_dir)
+    source = F.col("relative_path")
+    return entities.hashtags(ingested.read(), source, entities.user_name(), entities.tweet_id())
 
 
 def hashtags_normalized(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,5 +58,13 @@ def approx_frequent_hashtags(
     return trends.frequent_hashtags(entities.hashtags(_posts(spark, sf_dir)), share, error)
 
 
+def _ingest(spark: SparkSession, sf_dir: str) -> tuple[Table, DataFrame]:
+    home = new_folder(spark, "ingested-posts")
+    ingested = Table.declare(spark, f"{home}/posts", loading.INGESTED_POSTS)
+    quarantine = Table.declare(spark, f"{home}/quarantine", loading.REFUSED_FILES)
+    stage = unpack_stage(spark, sf_dir, "posts")
+    return ingested, loading.load_strictly(stage, ingested, quarantine)
+
+
 def _posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return entities.parsed_posts(read_input(spark, sf_dir, "raw_posts"))

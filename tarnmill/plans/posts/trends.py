@@ -1,11 +1,10 @@
 """Which hashtags are popular, and which go together."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnmill.operators.joins import split_join, tiled_join
+from tarnmill.operators.sketches import frequent_items
 from tarnmill.workspace import materialize
 
 
@@ -26,15 +25,6 @@ def hashtag_pairs(uses: DataFrame) -> DataFrame:
 
 
 def frequent_hashtags(uses: DataFrame, share: float, error: float) -> DataFrame:
-    """Every tag with at least `share` of all uses, from one pass with a sketch of fixed size.
-
-    No tag below `share - error` is reported, and no count is off by more than `error` of all uses.
-    """
-    # A frequent-items sketch with m counters is off by at most 3.5 / m of all uses. Keeping that
-    # below half the error lets a threshold halfway between the two shares separate them.
-    counters = math.ceil(8 / error)
-    candidates = math.ceil(1 / (share - error))
-    leaders = F.expr(f"approx_top_k(hashtag_used, {candidates}, {counters})").alias("leaders")
-    summary = uses.dropna(subset="hashtag_used").agg(leaders, F.count("*").alias("total_uses"))
-    tags = summary.select(F.inline("leaders").alias("hashtag_used", "estimated_uses"), "total_uses")
-    return tags.where(F.col("estimated_uses") >= F.col("total_uses") * (share - error / 2))
+    """Every tag with at least `share` of all uses, within the bounds of `frequent_items`."""
+    frequent = frequent_items(uses, F.col("hashtag_used"), share, error)
+    return frequent.toDF("hashtag_used", "estimated_uses", "total_uses")

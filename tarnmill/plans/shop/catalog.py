@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnmill.functions.text import replace_text, title_case
-from tarnmill.operators.joins import lookup_join, split_join
+from tarnmill.operators.joins import lookup_join
 from tarnmill.plans.shop.product_files import ProductFiles
 
 FALLBACK_UPSELL = "Consider: White, Black or Grey Sweat Accessories"
@@ -41,8 +41,10 @@ def website_catalog(listed: DataFrame, files: ProductFiles) -> DataFrame:
     counted = _with_sizes(listed.groupBy(*columns).count(), files)
     repeated = F.transform("sizes", lambda size: F.array_repeat(size, F.col("count").cast("int")))
     products = counted.select(*columns, F.array_join(F.flatten(repeated), " | ").alias("size_list"))
-    suggested = split_join(products, _upsell_texts(files), ["color_or_style"], "left")
-    return suggested.fillna({"upsell_product_desc": FALLBACK_UPSELL})
+    suggested = _with_accessories(products, files)
+    bands = F.concat(F.lit("Consider: "), "headband_description", F.lit(" & "), "wristband_description")
+    upsell = F.coalesce(bands, F.lit(FALLBACK_UPSELL)).alias("upsell_product_desc")
+    return suggested.select(*products.columns, upsell)
 
 
 def product_cards(website: DataFrame, color_or_style: str | None = None) -> DataFrame:
@@ -83,12 +85,10 @@ def _with_sizes(products: DataFrame, files: ProductFiles) -> DataFrame:
     return products.withColumn("sizes", sizes).where(F.array_size("sizes") > 0)
 
 
-def _upsell_texts(files: ProductFiles) -> DataFrame:
-    """For each colour in the mapping, a text per accessory; null where the chain breaks."""
-    mapping = files.upsell_mapping.toDF("color_or_style", "upsell_code")
-    coordinated = mapping.join(
-        files.band_coordination, F.col("upsell_code") == F.col("product_code"), "left"
+def _with_accessories(products: DataFrame, files: ProductFiles) -> DataFrame:
+    """Follow a product's colour to a coordinated set and on to its bands. A miss keeps the row."""
+    return (
+        products.join(files.upsell_mapping.toDF("color_or_style", "code"), "color_or_style", "left")
+        .join(files.band_coordination, F.col("code") == F.col("product_code"), "left")
+        .join(files.band_lines, "product_code", "left")
     )
-    described = coordinated.join(files.band_lines, "product_code", "left")
-    text = F.concat(F.lit("Consider: "), "headband_description", F.lit(" & "), "wristband_description")
-    return described.select("color_or_style", text.alias("upsell_product_desc"))

@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnmill.functions.geo import Position, coord_pair, fixed_degrees, on_globe, point_wkt
+from tarnmill.functions.geo import (
+    Position,
+    coord_pair,
+    fixed_degrees,
+    great_circle,
+    on_globe,
+    point_wkt,
+)
+from tarnmill.operators.columns import with_computed
 from tarnmill.operators.components import linked_groups
 from tarnmill.operators.lines import build_lines
-from tarnmill.operators.ordering import top_ranked
+from tarnmill.operators.ordering import smallest_distinct
 from tarnmill.sources.table import Layout, Table
 
 POINT_ORDER = ("point_id", "lng", "lat")
@@ -39,7 +47,8 @@ def unusable_points(raw_points: DataFrame) -> DataFrame:
 
 
 def with_cafe_distance(points: DataFrame, cafe: Position) -> DataFrame:
-    return points.withColumn("distance_to_cafe", cafe.distance_to(F.col("lng"), F.col("lat")))
+    distance = great_circle(F.lit(cafe.lng), F.lit(cafe.lat), F.col("lng"), F.col("lat"))
+    return with_computed(points, "distance_to_cafe", distance)
 
 
 def trail_lines(points: DataFrame) -> DataFrame:
@@ -72,8 +81,8 @@ def geojson_lines(points: DataFrame) -> DataFrame:
 
 def closest_points(points: DataFrame, cafe: Position, count: int) -> DataFrame:
     """The `count` distinct points closest to the cafe, numbered by `nearness`."""
-    distinct = with_cafe_distance(points.select("trail_name", *POINT_ORDER).distinct(), cafe)
-    best = top_ranked(distinct, "nearness", ["distance_to_cafe", "trail_name", *POINT_ORDER], count)
+    order = ["distance_to_cafe", "trail_name", *POINT_ORDER]
+    best = smallest_distinct(with_cafe_distance(points, cafe), "nearness", order, count)
     trail_point = point_wkt(F.col("lng"), F.col("lat")).alias("trail_point")
     return best.select("nearness", "trail_name", "point_id", trail_point, "distance_to_cafe")
 

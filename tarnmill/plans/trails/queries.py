@@ -59,8 +59,7 @@ def export_trail_point_table(
 
 def load_geojson_trails(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read a folder of GeoJSON files in place, one typed row each (view `geojson_trails`)."""
-    stage = unpack_stage(spark, sf_dir, "trails")
-    files = stage.read(materialize(stage.list()))
+    files = unpack_stage(spark, sf_dir, "trails").read()
     report(documents.unreadable_files(files), new_folder(spark, "geojson"), "unreadable trail files")
     trails = documents.first_features(files).drop("min_lng", "max_lng", "min_lat", "max_lat")
     trails.createOrReplaceTempView("geojson_trails")

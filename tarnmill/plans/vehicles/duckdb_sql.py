@@ -93,3 +93,21 @@ UPSERTED_STOCK_SQL = f"""
            CASE WHEN row_no IS NULL THEN 'untouched' WHEN in_stock THEN 'matched'
                 ELSE 'inserted' END AS outcome
     FROM (SELECT *, true AS in_stock FROM lot_stock) stock FULL JOIN latest USING (vin)"""
+
+FILE_PROFILES_SQL = f"""
+    WITH lines AS {comma_lines(stage_rows("lots"))},
+    headers AS (SELECT relative_path, len(fields) AS width, lower(unnest(fields)) AS name
+                FROM lines WHERE row_no = 0),
+    layouts AS (SELECT relative_path, width,
+                       string_agg(DISTINCT name, ',' ORDER BY name) FILTER (column_name IS NULL)
+                       AS ignored
+                FROM headers LEFT JOIN (DESCRIBE lot_stock) ON name = column_name GROUP BY ALL)
+    SELECT relative_path, count(*) AS records,
+           count(*) FILTER (len(fields) < width) AS short_records,
+           count(*) FILTER (len(fields) > width) AS long_records,
+           coalesce(ignored, '') AS ignored_columns
+    FROM lines JOIN layouts USING (relative_path) WHERE row_no > 0 GROUP BY ALL"""
+
+STOCK_BY_MODEL_SQL = f"""
+    SELECT make_name, model_name, model_year, count(DISTINCT vin) AS vehicles
+    FROM ({DECODED_STOCK_SQL}) GROUP BY ALL"""

@@ -29,6 +29,20 @@ def preview(files: DataFrame, lines: int) -> DataFrame:
     return delimited.by_position(records, ["c1", "c2", "c3"]).withColumnRenamed("row_no", "line_no")
 
 
+def file_profiles(files: DataFrame) -> DataFrame:
+    """For each stock file with records: what a load by header name would pad or leave out."""
+    known = F.lit(StructType.fromDDL(INVENTORY.columns).names)
+    surplus = F.array_size("fields") - F.array_size("header")
+    records = delimited.split_records(files, delimited.COMMA)
+    profiles = records.groupBy("relative_path", "header").agg(
+        F.count("*").alias("records"),
+        F.count_if(surplus < 0).alias("short_records"),
+        F.count_if(surplus > 0).alias("long_records"),
+    )
+    ignored = F.array_join(F.array_sort(F.array_except("header", known)), ",")
+    return profiles.withColumn("ignored_columns", ignored).drop("header")
+
+
 def read_stock_files(stage: Stage) -> DataFrame:
     """The dealers' records under the inventory's columns, each file matched by its own header."""
     records = delimited.read_records(stage, delimited.COMMA)

@@ -20,6 +20,11 @@ def preview_lot_files(spark: SparkSession, sf_dir: str, lines: int = 5) -> DataF
     return inventory.preview(packed_files(spark, sf_dir, "lots"), lines)
 
 
+def profile_lot_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each stock file's records, and show what a lenient load would silently pad or drop."""
+    return inventory.file_profiles(packed_files(spark, sf_dir, "lots"))
+
+
 def load_lot_files_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load stock files with varying columns into the inventory, and tell where each row is from."""
     records = materialize(inventory.read_stock_files(unpack_stage(spark, sf_dir, "lots")))
@@ -43,6 +48,17 @@ def decode_vins(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decoding.decode(read_input(spark, sf_dir, "lot_stock"), lookups)
 
 
+def stock_by_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count the distinct vehicles in stock by make, model and year, through `decode_vin` in SQL."""
+    decoding.register_decoder(spark, _lookups(spark, sf_dir))
+    return spark.sql(
+        """SELECT make_name, model_name, model_year, count(DISTINCT stock.vin) AS vehicles
+        FROM (SELECT DISTINCT vin FROM {stock}) stock, LATERAL decode_vin(stock.vin)
+        GROUP BY make_name, model_name, model_year""",
+        stock=read_input(spark, sf_dir, "lot_stock"),
+    )
+
+
 def backfill_lot_stock(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fill in the decoded attributes of every inventory row that has no maker yet."""
     stock = _stored_stock(spark, sf_dir)

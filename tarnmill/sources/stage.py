@@ -6,6 +6,7 @@ so `Stage.list` and `Stage.read` work in tasks instead. The listing is then an o
 filter or anti-join it, and only the files that remain are opened.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -17,7 +18,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tarnmill.functions.text import percent_encode, replace_text
 from tarnmill.sources import transfer
 from tarnmill.sources.paths import SharedPath
-from tarnmill.workspace import new_folder
+from tarnmill.workspace import materialize, new_folder
 
 cloudpickle.register_pickle_by_value(transfer)
 
@@ -29,6 +30,11 @@ ENCODED_MARKER = "%~"
 # Folder levels that are spread over the cluster before a task lists everything below its own.
 SPREAD_LEVELS = 2
 
+# How much one task reads. Opening a file counts like reading `OPEN_COST_BYTES` of it.
+OPEN_COST_BYTES = 128 * 2**10
+LEAST_BYTES_PER_TASK = 16 * 2**20
+MOST_BYTES_PER_TASK = 256 * 2**20
+
 
 class Stage:
     """A folder of data files on storage that all executors share."""
@@ -97,13 +103,15 @@ class Stage:
         self._run(transfer.write_contents, contents)
 
     def _spread(self, listing: DataFrame) -> DataFrame:
-        """Add each file's stored `name` and deal the files out to tasks.
+        """Add each file's stored `name`, and deal the files out to tasks by their sizes.
 
-        A listing is tiny next to the work it stands for, so the number of tasks is stated rather
-        than left to adaptive execution.
+        The listing is checkpointed, so a retried task gets the same files even if more have landed.
         """
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return listing.withColumn("name", self._stored_name()).repartition(tasks, "name")
+        named = materialize(listing).withColumn("name", self._stored_name())
+        work = named.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 1
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(work / MOST_BYTES_PER_TASK, min(cores, work / LEAST_BYTES_PER_TASK))
+        return named.repartition(math.ceil(tasks), "name")
 
     def _stored_name(self) -> Column:
         return F.substr("file_url", F.lit(len(self.url) + 2))
@@ -137,7 +145,7 @@ def _small_file_session(spark: SparkSession) -> SparkSession:
             session.conf.set(name, value)
     tasks = spark.conf.get("spark.sql.shuffle.partitions")
     session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
-    session.conf.set("spark.sql.files.openCostInBytes", "128k")
+    session.conf.set("spark.sql.files.openCostInBytes", OPEN_COST_BYTES)
     return session
 
 

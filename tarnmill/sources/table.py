@@ -126,7 +126,9 @@ class Table:
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, matching columns by name. `batch` labels the write for `has_batch`."""
         pointer = self._pointer()
-        if written := self._write(rows, pointer.layout):
+        written = self._write(rows, pointer.layout)
+        # Without rows, a partitioned write makes no folder, but any other makes an empty file.
+        if written and (pointer.layout.partition_by or not self._scan(pointer, written).isEmpty()):
             folders = pointer.folders + written
             self._point_to(pointer, folders=folders, appended=written, batch=batch or pointer.batch)
 

@@ -1,5 +1,5 @@
 """Jobs that keep tables current as files and rows arrive.
 
 No job here sets a watermark, because an event counts however late it is. What a job has to
-remember is kept in Parquet tables, of which a batch reads only the part that it touches.
+remember therefore never expires, so it is kept in Parquet tables and not on the executors.
 """

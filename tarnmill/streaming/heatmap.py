@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarnmill.operators.joins import split_join
+from tarnmill.operators.joins import lookup_join
 from tarnmill.plans.audience.dashboard import SESSION_COUNTS
 from tarnmill.plans.audience.sessions import active_minutes, length_histogram, length_label
 from tarnmill.sources.table import Layout, Table
@@ -18,7 +18,8 @@ class LiveHeatmap:
     """Session counts below `location`, beside the minutes in which each gamer was active.
 
     A batch affects only the sessions of its own gamers. Their sessions are counted with and
-    without it, and the difference is added to the stored counts.
+    without it, and the difference is added to the stored counts. The minutes of other gamers
+    are scanned, but go no further.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -41,7 +42,7 @@ class LiveHeatmap:
 
     def _counts_with(self, new: DataFrame) -> DataFrame:
         gamers = new.select("gamer_name").distinct()
-        old = split_join(self.minutes.read(), gamers, ["gamer_name"], "left_semi", null_safe=True)
+        old = lookup_join(self.minutes.read(), gamers, ["gamer_name"], "left_semi", null_safe=True)
         histories = old.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
             new.withColumn("sign", F.lit(1))
         )

@@ -1,11 +1,18 @@
 import random
 
+import pytest
+
 from tarnmill.operators.components import linked_groups
 from tests.support import assert_same_rows
 
 COLUMNS = "member string, spot int"
 
 
+@pytest.fixture(autouse=True, params=["true", "false"], ids=["few tasks", "many tasks"])
+def coalescing(request, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": request.param})
+
+
 def test_long_chains_hubs_and_loners(frame):
     chain = [f"chain {n:03}" for n in range(300)]
     random.Random(5).shuffle(chain)

@@ -53,8 +53,11 @@ def test_a_sequence_has_no_gaps_across_partitions(spark, configure):
     assert ordering.with_sequence(forms.limit(0), "uid", ["id"]).isEmpty()
 
 
-def test_top_rows_are_numbered(spark):
-    assert rows(ordering.top_ranked(spark.range(50), "rank", [F.desc("id")], 2)) == [(1, 49), (2, 48)]
+@pytest.mark.parametrize("different", [0, 3, 5, 6, 500])
+def test_the_smallest_rows_count_once_however_often_they_repeat(spark, different):
+    scores = spark.range(different * 3).selectExpr("id div 6 AS score", "id div 3 AS item")
+    best = ordering.smallest_distinct(scores, "rank", ["score", "item"], 5)
+    assert rows(best) == [(item + 1, item // 2, item) for item in range(min(different, 5))]
 
 
 def test_counted_rows_are_expanded_in_order(frame):

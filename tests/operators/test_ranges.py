@@ -28,3 +28,11 @@ def test_the_measured_size_picks_the_join(spark, frame, limit_bytes, join):
     ranges = frame([(1, 9999)], "low bigint, high bigint")
     index = RangeIndex(ranges, "low", "high", broadcast_limit_bytes=limit_bytes)
     assert join in plan(index.join(spark.range(9), "id"))
+
+
+def test_wide_overlapping_ranges_get_larger_blocks(spark, frame):
+    def index(copies):
+        return RangeIndex(frame([(0, 2**32 - 1)] * copies, "low bigint, high bigint"), "low", "high")
+
+    assert index(1).block_bits == 12
+    assert index(300).block_bits == 20 and index(300).join(spark.range(2), "id").count() == 600
