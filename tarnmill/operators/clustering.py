@@ -6,6 +6,8 @@ near a centre and coarse far from it. That summary is bounded in size, so trying
 costs nothing, and the next pass checks the winner against all the data.
 """
 
+from operator import itemgetter
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +41,10 @@ def fit_centres(points: DataFrame, x: str, y: str, k: int, seed: int = 0) -> np.
     while True:
         cells = _summarize(points, centres, spread or 1.0)
         means, weights = np.column_stack([cells["x"], cells["y"]]), cells["weight"]
-        starts = [centres, *([centres[:0]] * STARTS)]
-        trials = [_lloyd(means, weights, _add_centres(means, weights, s, k, random)) for s in starts]
-        best_cost, best = min(trials, key=lambda trial: trial[0])
+        # One trial goes on from the present centres, and the others start from none.
+        kept = [centres, *[np.empty((0, 2))] * STARTS]
+        starts = [_add_centres(means, weights, some, k, random) for some in kept]
+        best_cost, best = min((_lloyd(means, weights, s) for s in starts), key=itemgetter(0))
         best_cost += cells["scatter"].sum()
         all_in_use = len(set(cells["centre"])) == len(centres) >= len(best)
         if all_in_use and best_cost >= (1 - LEAST_GAIN) * cells["cost"].sum():

@@ -2,7 +2,7 @@
 
 The number of passes grows with the logarithm of the longest chain. No step collects a node's
 neighbours: each is a minimum, which is reduced before the shuffle, and a join that can be split.
-Between passes, every task also contracts the edges that it happens to hold, which saves passes.
+Between passes, every task also collapses the edges that it happens to hold, which saves passes.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnmill.operators import contraction
+from tarnmill.operators import edge_chunks
 from tarnmill.operators.columns import hash_first
 from tarnmill.operators.joins import lookup_join, split_join
 from tarnmill.workspace import materialize
 
-cloudpickle.register_pickle_by_value(contraction)
+cloudpickle.register_pickle_by_value(edge_chunks)
 
 
 def linked_groups(df: DataFrame, member: str, shared: Sequence[str]) -> DataFrame:
@@ -43,7 +43,7 @@ def _to_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges from `node` to a smaller `parent` until each leads to its component's least."""
     while True:
         proper = edges.select("node", "parent").where(F.col("node") != F.col("parent")).distinct()
-        edges = materialize(proper.mapInArrow(contraction.contract, proper.schema))
+        edges = materialize(proper.mapInArrow(edge_chunks.collapse, proper.schema))
         if _is_star_forest(edges):
             return edges
         edges = _skip_a_generation(_unite_parents(edges))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 EDGES_PER_CHUNK = 1_000_000
 
 
-def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each bounded chunk of edges by stars that connect exactly the same nodes."""
     chunk = []
     for batch in batches:
@@ -29,7 +29,8 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     itself = np.arange(len(nodes))
     root = itself.copy()
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        smaller, greater = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, greater, smaller)
         while (root[root] != root).any():
             root = root[root]
 

@@ -34,7 +34,9 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_ROWS) -> list[int]:
-    """Hashes of the keys that are too common for one task. There are a few hundred at most."""
+    """Hashes of the keys too common for one task: a few hundred at most, none in a small table."""
+    if df.count() < 10 * min_rows:
+        return []
     common = frequent_items(df, F.xxhash64(*keys), HOT_SHARE, error=HOT_SHARE / 2)
     return [row["item"] for row in common.where(F.col("count") >= min_rows).collect()]
 

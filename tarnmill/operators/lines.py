@@ -50,7 +50,8 @@ def build_lines(
         F.array_join(texts, ",").alias("text"),
     )
 
-    linked = measured.withColumn("previous", F.lag("tail").over(Window.partitionBy(key).orderBy("piece")))
+    along_line = Window.partitionBy(key).orderBy("piece")
+    linked = measured.withColumn("previous", F.lag("tail").over(along_line))
     gap = F.coalesce(point_distance(F.col("previous"), F.col("head")), F.lit(0.0))
     texts_in_order = F.sort_array(F.collect_list(F.struct("piece", "text")))["text"]
     return linked.groupBy(key).agg(

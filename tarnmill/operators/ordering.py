@@ -78,7 +78,7 @@ def with_sequence(
 
 
 def smallest_distinct(df: DataFrame, name: str, order: Sequence[str], rows: int) -> DataFrame:
-    """The first `rows` distinct rows by `order`, whose first column is never null, ranked in `name`.
+    """The first `rows` distinct rows by `order` (led by a non-null column), ranked in `name`.
 
     Only a few rows are ever shuffled. Copies hash alike, so the minima of different hash buckets
     belong to different rows, and `rows` of them give a bound that the winners cannot exceed.

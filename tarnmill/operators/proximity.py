@@ -51,7 +51,8 @@ def within_distance(points: DataFrame, key: str, sites: DataFrame, metres: float
     spots = spots.withColumn("cube", F.xxhash64(*AXES)).drop(*AXES)
 
     chord = _norm(F.col(axis) - F.col(f"site_{axis}") for axis in AXES)
-    near = tiled_join(placed, spots, "cube").withColumn("chord", chord).where(F.col("chord") <= reach)
+    candidates = tiled_join(placed, spots, "cube").withColumn("chord", chord)
+    near = candidates.where(F.col("chord") <= reach)
     arc = 2 * EARTH_RADIUS_M * F.asin(F.least(F.min("chord") / 2, F.lit(1.0)))
     closest = near.groupBy(key, "lng", "lat").agg(arc.alias("distance_m"))
     matches = split_join(sites, closest.where(F.col("distance_m") <= metres), ["lng", "lat"])
@@ -100,7 +101,8 @@ def nearest(
         _ancestor(F.col("cube"), DEEPEST_LEVEL - last).alias("cube"),
     )
     distance = great_circle(*map(F.col, ("lng", "lat", "site_lng", "site_lat")))
-    nearness = F.row_number().over(Window.partitionBy("origin", key).orderBy("distance_m", site_key))
+    by_distance = Window.partitionBy("origin", key).orderBy("distance_m", site_key)
+    nearness = F.row_number().over(by_distance)
     return (
         _join_cubes(frontier, leaves, cubes.get(last, 0) * fullest.get(last, 0))
         .withColumn("distance_m", distance)
@@ -126,7 +128,7 @@ def _cube_tree(placed: DataFrame) -> DataFrame:
 
 def _promising(candidates: DataFrame, key: str, k: int) -> DataFrame:
     """Drop the cubes that lie beyond a distance within which an origin surely has k sites."""
-    gaps = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in AXES]
+    gaps = [(F.expr(f"low_{axis} - {axis}"), F.expr(f"{axis} - high_{axis}")) for axis in AXES]
     measured = candidates.withColumns(
         {
             "at_least": _norm(F.greatest(below, above, F.lit(0.0)) for below, above in gaps),

@@ -18,7 +18,7 @@ ROWS_PER_FILE = 10
 
 
 def ingest_status(files: DataFrame, logs: DataFrame) -> DataFrame:
-    """For each log file: is it `loaded`, `archived` (loaded and gone), `waiting` or `unreadable`."""
+    """Whether each file is `loaded`, `archived` (loaded and gone), `waiting` or `unreadable`."""
     staged = with_elements(files).select(
         F.col("relative_path").alias("log_file_name"),
         "last_modified",
@@ -94,7 +94,8 @@ def drop_reasons(logs: DataFrame, ip_locations: DataFrame) -> DataFrame:
 
 def feed_drift(files: DataFrame) -> DataFrame:
     """For every arrival day and every key ever seen: how many events have it, and with a value."""
-    members = with_computed(_documents_by_arrival(files), "members", members_at(F.col("raw_log"), "$"))
+    documents = _documents_by_arrival(files)
+    members = with_computed(documents, "members", members_at(F.col("raw_log"), "$"))
     entries = members.where(F.col("members").isNotNull()).select(
         "arrival_date", F.posexplode_outer("members").alias("position", "json_key", "value")
     )

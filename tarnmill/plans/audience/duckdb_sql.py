@@ -38,7 +38,8 @@ SESSIONS_OF = """(
 
 HEATMAP_OF = f"""
     SELECT CASE WHEN minutes >= 40 THEN '> 40 mins' WHEN minutes < 10 THEN '< 10 mins'
-                ELSE (minutes // 10) || '0 to ' || (minutes // 10) || '9 mins' END AS session_length,
+                ELSE (minutes // 10) || '0 to ' || (minutes // 10) || '9 mins'
+           END AS session_length,
            tod_name, count(*) AS sessions
     FROM {SESSIONS_OF} WHERE logout IS NOT NULL GROUP BY ALL"""
 
@@ -56,7 +57,8 @@ RAW_LOGS = rf"""(
                '^(\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)(Z|[+-]\d\d:\d\d)?$', 1)
                AS TIMESTAMP) AS datetime_iso8601,
            element::VARCHAR AS raw_log
-    FROM {LOG_ARRAYS}, unnest(try(json_extract(body, '$[*]'))) WITH ORDINALITY t(element, position))"""
+    FROM {LOG_ARRAYS},
+         unnest(try(json_extract(body, '$[*]'))) WITH ORDINALITY t(element, position))"""
 
 ACCEPTED_LOGS = f"""(
     SELECT * FROM {RAW_LOGS}
@@ -65,7 +67,8 @@ ACCEPTED_LOGS = f"""(
 
 ENRICHED_EVENTS_SQL = f"SELECT * EXCLUDE (log_file_name, log_file_row_id, load_ltz) FROM {EVENTS}"
 
-RAW_LOGS_SQL = f"SELECT * EXCLUDE (load_ltz), ip_address IS NOT NULL AS in_logs_view FROM {RAW_LOGS}"
+RAW_LOGS_SQL = f"""
+    SELECT * EXCLUDE (load_ltz), ip_address IS NOT NULL AS in_logs_view FROM {RAW_LOGS}"""
 
 # Without `load_ltz`, which is the time of the run.
 NEW_LOG_ROWS_SQL = f"""

@@ -71,8 +71,8 @@ class Enricher:
         """The columns of `ENRICHED_EVENTS`, after the log columns named in `keep`."""
         timed = logs.where(F.col("datetime_iso8601").isNotNull())
         local_time = to_local(F.col("datetime_iso8601"), F.col("timezone"))
-        located = self._index.join(with_ipv4(timed), "ipv4").withColumn("game_event_ltz", local_time)
-        return located.select(
+        located = self._index.join(with_ipv4(timed), "ipv4")
+        return located.withColumn("game_event_ltz", local_time).select(
             *keep,
             "ip_address",
             F.col("user_login").alias("gamer_name"),

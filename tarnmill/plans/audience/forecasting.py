@@ -27,7 +27,7 @@ SESSIONS_FOR_TUNING = 500
 def labelled_sessions(sessions: DataFrame) -> DataFrame:
     """The closed sessions of `paired_sessions`, each with the label `is_long`."""
     is_long = (F.col("session_minutes") >= LONG_SESSION_MINUTES).alias("is_long")
-    return sessions.where(F.col("logout_utc").isNotNull()).select("gamer_name", "login_utc", is_long)
+    return sessions.dropna(subset="logout_utc").select("gamer_name", "login_utc", is_long)
 
 
 def split_at(sessions: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
@@ -63,11 +63,9 @@ class LongSessionModel:
         """Add `long_probability`, and beside it the `yardstick_probability`."""
         known = lookup_join(sessions, self._gamers, ["gamer_name"], "left")
         long, total = (F.coalesce(name, F.lit(0)) for name in ("long_sessions", "sessions"))
-        return known.select(
-            *sessions.columns,
-            _smoothed(long, total, self.long_share, self.strength).alias("long_probability"),
-            _smoothed(long, total, self.long_share, YARDSTICK_STRENGTH).alias("yardstick_probability"),
-        )
+        model = _smoothed(long, total, self.long_share, self.strength).alias("long_probability")
+        yardstick = _smoothed(long, total, self.long_share, YARDSTICK_STRENGTH)
+        return known.select(*sessions.columns, model, yardstick.alias("yardstick_probability"))
 
 
 def mean_squared_errors(scored: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def correct_addresses(enriched: Table, later_logs: DataFrame) -> None:
 def reload_with_backup(
     enriched: Table, logs: DataFrame, enrich: Enricher, backup_location: str
 ) -> Table:
-    """Copy the table aside, replace its content by the enrichment of `logs`, and return the copy."""
+    """Copy the table aside, reload it with the enrichment of `logs`, and return the copy."""
     backup = enriched.copy_to(backup_location)
     enriched.replace(enrich(logs))
     return backup

@@ -25,7 +25,8 @@ def session_lengths(events: DataFrame) -> DataFrame:
     # Of the events at one instant, all but one are followed by another at that same instant.
     endings = F.expr("stack(2, next.login, 1L, login, count - 1) AS (logout, copies)")
     length = F.coalesce(minutes_between(login, F.col("logout")), F.lit(0))
-    counted = followed.select("gamer_name", login, endings).withColumn("game_session_length", length)
+    ended = followed.select("gamer_name", login, endings)
+    counted = ended.withColumn("game_session_length", length)
     return expand_sorted(counted, "copies", [F.desc("game_session_length")])
 
 
@@ -35,8 +36,8 @@ def active_minutes(events: DataFrame) -> DataFrame:
     return events.groupBy("gamer_name", minute, "tod_name").agg(F.count("*").alias("events"))
 
 
-def length_histogram(minutes: DataFrame, *by: str) -> DataFrame:
-    """The number of `sessions` of each length in `minutes`, by the time of day of their start.
+def counted_sessions(minutes: DataFrame, *by: str) -> DataFrame:
+    """Rows that each stand for some `sessions` of one length in `minutes`, and one time of day.
 
     The input is `active_minutes`, so a gamer has at most 1,440 rows a day. Further columns named
     in `by` keep separate histories apart.
@@ -45,8 +46,7 @@ def length_histogram(minutes: DataFrame, *by: str) -> DataFrame:
     gaps = minutes.withColumn("gap", F.lead("minute").over(gamer) - F.col("minute"))
     # Of the events in one minute, all but the last start a session of length 0.
     lengths = F.expr("stack(2, gap, 1L, 0L, events - 1) AS (minutes, sessions)")
-    sessions = gaps.select(*by, "tod_name", lengths).where("minutes IS NOT NULL AND sessions > 0")
-    return sessions.groupBy(*by, "tod_name", "minutes").agg(F.sum("sessions").alias("sessions"))
+    return gaps.select(*by, "tod_name", lengths).where("minutes IS NOT NULL AND sessions > 0")
 
 
 def length_label(minutes: Column) -> Column:
@@ -56,8 +56,8 @@ def length_label(minutes: Column) -> Column:
 
 def session_heatmap(events: DataFrame) -> DataFrame:
     """Sessions by length and local time of day. Every event but a gamer's last starts one."""
-    histogram = length_histogram(active_minutes(events))
-    cells = histogram.groupBy(length_label(F.col("minutes")), "tod_name")
+    sessions = counted_sessions(active_minutes(events))
+    cells = sessions.groupBy(length_label(F.col("minutes")), "tod_name")
     return cells.agg(F.sum("sessions").alias("sessions"))
 
 
@@ -69,7 +69,8 @@ def length_quantiles(events: DataFrame) -> DataFrame:
     day_part = Window.partitionBy("tod_name")
     total = F.sum("sessions")
     share = total.over(day_part.orderBy("minutes")) / total.over(day_part)
-    histogram = length_histogram(active_minutes(events)).withColumn("share", share)
+    lengths = counted_sessions(active_minutes(events)).groupBy("tod_name", "minutes")
+    histogram = lengths.agg(total.alias("sessions")).withColumn("share", share)
     quantiles = [
         F.min(F.when(F.col("share") >= rank, F.col("minutes"))).alias(name)
         for name, rank in QUANTILES.items()
@@ -79,13 +80,16 @@ def length_quantiles(events: DataFrame) -> DataFrame:
 
 def paired_sessions(logs: DataFrame) -> DataFrame:
     """One row per distinct login, closed by the gamer's very next event if that is a logout."""
+    kind = F.col("user_event")
     events = (
-        logs.where(F.col("user_event").isin("login", "logout"))
-        .selectExpr("user_login AS gamer_name", "datetime_iso8601 AS time", "user_event = 'logout' AS ends")
+        logs.where(kind.isin("login", "logout"))
+        .select("user_login", "datetime_iso8601", kind == "logout")
+        .toDF("gamer_name", "time", "ends")
         .dropna()
         .distinct()
     )
-    followed = with_next(events, "next", ["gamer_name"], ["time", "ends"], minute_number(F.col("time")))
+    minute = minute_number(F.col("time"))
+    followed = with_next(events, "next", ["gamer_name"], ["time", "ends"], minute)
     logout = F.when(F.col("next.ends"), F.col("next.time"))
     return followed.where(~F.col("ends")).select(
         "gamer_name",
@@ -102,8 +106,8 @@ def hourly_peaks(sessions: DataFrame) -> DataFrame:
     then over the minutes of each hour, and only then over the hours, one row each.
     """
     closed = sessions.where(F.col("logout_utc").isNotNull())
-    steps = closed.selectExpr("stack(2, login_utc, 1, 1, logout_utc, -1, 0) AS (time, net, started)")
-    instants = steps.groupBy("time").agg(F.sum("net").alias("net"), F.sum("started").alias("started"))
+    steps = F.expr("stack(2, login_utc, 1, 1, logout_utc, -1, 0) AS (time, net, started)")
+    instants = closed.select(steps).groupBy("time").agg(*_span_totals())
     own_peak = F.struct((-F.col("net")).alias("negated"), F.col("time").alias("at"))
     spans = instants.withColumn("peak", F.when(F.col("started") > 0, own_peak))
 
@@ -124,9 +128,12 @@ def _join_spans(spans: DataFrame, longer_span: Column) -> DataFrame:
     A span's `peak` is counted from the span's own beginning. It is negated, so that the least
     struct is the highest peak at its earliest time.
     """
-    placed = spans.withColumn("span", longer_span)
-    placed = placed.withColumn("before", sum_before("net", Window.partitionBy("span").orderBy("time")))
+    in_span = Window.partitionBy("span").orderBy("time")
+    placed = spans.withColumn("span", longer_span).withColumn("before", sum_before("net", in_span))
     raised = F.col("peak").withField("negated", F.col("peak.negated") - F.col("before"))
-    return placed.groupBy(F.col("span").alias("time")).agg(
-        F.sum("net").alias("net"), F.sum("started").alias("started"), F.min(raised).alias("peak")
-    )
+    longer_spans = placed.groupBy(F.col("span").alias("time"))
+    return longer_spans.agg(*_span_totals(), F.min(raised).alias("peak"))
+
+
+def _span_totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("net", "started")]

@@ -40,7 +40,7 @@ def gamer_timelines(events: DataFrame, times_per_piece: int = 1000) -> DataFrame
         instants, "before", "count", ["gamer_name"], ["time"], minute_number(F.col("time"))
     )
 
-    # The events at one instant take the places from `before` up to `after`, maybe in several pieces.
+    # The events at one instant take the places from `before` to `after`, maybe in several pieces.
     before, after = F.col("before"), F.col("before") + F.col("count")
     pieces = F.sequence(F.floor(before / times_per_piece) + 1, F.ceil(after / times_per_piece))
     piece_end = F.col("piece") * times_per_piece
@@ -58,7 +58,7 @@ def gamer_timelines(events: DataFrame, times_per_piece: int = 1000) -> DataFrame
 
 
 def find_gamer_events(logs: DataFrame, piece_of_login: str) -> DataFrame:
-    """The events with an address whose login holds the text in any case, with the address number."""
+    """The events with an address whose login holds the text in any case, plus their `ipv4`."""
     matches = contains_ignoring_case(F.col("user_login"), piece_of_login)
     return logs.where(F.col("ip_address").isNotNull() & matches).select(
         "user_login",
@@ -98,12 +98,12 @@ def active_gamers(sketches: DataFrame) -> DataFrame:
 
     A day may have several sketches, so late events only need their own to be appended.
     """
-    age = F.explode(F.sequence(F.lit(0), F.lit(6)))
-    is_own = F.col("age") == 0
-    weeks = sketches.withColumn("age", age).groupBy(F.date_add("event_date", "age").alias("event_date"))
-    estimates = weeks.agg(
-        F.sum(F.when(is_own, F.col("event_count"))).alias("event_count"),
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(is_own, F.col("gamers")))).alias("daily_gamers"),
+    # Each day's sketch goes to the seven weeks that the day is part of.
+    aged = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    own_events, own_gamers = (F.when(aged.age == 0, F.col(c)) for c in ("event_count", "gamers"))
+    estimates = aged.groupBy(F.date_add("event_date", "age").alias("event_date")).agg(
+        F.sum(own_events).alias("event_count"),
+        F.hll_sketch_estimate(F.hll_union_agg(own_gamers)).alias("daily_gamers"),
         F.hll_sketch_estimate(F.hll_union_agg("gamers")).alias("weekly_gamers"),
     )
     return estimates.where(F.col("event_count").isNotNull())

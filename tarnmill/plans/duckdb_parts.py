@@ -32,7 +32,8 @@ def comma_lines(files: str) -> str:
            row_number() OVER (PARTITION BY relative_path ORDER BY line_no) - 1 AS row_no,
            [nullif(CASE WHEN trim(piece) LIKE '"%"' THEN replace(trim(piece)[2:-2], '""', '"')
                         ELSE trim(piece) END, '')
-            FOR piece IN regexp_extract_all(line || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)] AS fields
+            FOR piece IN regexp_extract_all(line || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)]
+           AS fields
     FROM {files}, unnest(regexp_split_to_array(body, '\r?\n')) WITH ORDINALITY t(line, line_no)
     WHERE line <> '' OR line_no = 1)"""
 

@@ -83,7 +83,7 @@ def pending_orders(orders: DataFrame) -> DataFrame:
 
 
 def kitchen_edits(forms: DataFrame) -> DataFrame:
-    """The forms by which the kitchen marks an order. Of several, the last by `EDIT_ORDER` counts."""
+    """The forms by which the kitchen marks orders. An order's last by `EDIT_ORDER` counts."""
     edits = forms.where((F.col("form_kind") == "kitchen") & F.col("order_uid").isNotNull())
     return edits.select("order_uid", "order_filled", *EDIT_ORDER)
 

@@ -13,7 +13,8 @@ FRUIT_OPTIONS_SQL = """
            nullif(split_part(line, '%', 1), '') AS fruit_name, NULL::VARCHAR AS search_on
     FROM lookup_files, unnest(split(body, chr(10))[3:]) t(line)
     WHERE starts_with(file_name, 'fruit_') AND line <> ''
-    QUALIFY bool_and(regexp_full_match(line, '[^%]{0,25}%[0-9]{0,18}')) OVER (PARTITION BY file_name)"""
+    QUALIFY bool_and(regexp_full_match(line, '[^%]{0,25}%[0-9]{0,18}'))
+        OVER (PARTITION BY file_name)"""
 
 PLACED_ORDERS_SQL = f"""
     SELECT (SELECT coalesce(max(order_uid), -1) FROM smoothie_orders)

@@ -15,7 +15,8 @@ COMPETITORS_SQL = f"""
            AND amenity IN ('fast_food', 'cafe', 'restaurant', 'juice_bar'))"""
 
 BIKE_SHOP_DISTANCES_SQL = f"""
-    SELECT place_id, name, {FROM_CAFE} AS distance_to_cafe, distance_to_cafe AS distance_from_numbers
+    SELECT place_id, name, {FROM_CAFE} AS distance_to_cafe,
+           distance_to_cafe AS distance_from_numbers
     FROM places WHERE shop = 'bicycle'"""
 
 FOUND_BOOKSHOPS_SQL = f"""

@@ -23,7 +23,8 @@ def learn_areas(places: DataFrame, count: int, location: str) -> Table:
 def assign_areas(places: DataFrame, areas: Table) -> DataFrame:
     """Put any places, also new ones, in the stored area whose centre is nearest."""
     centres = np.array([(lng, lat) for _, lng, lat in sorted(areas.read().collect())])
-    assigned = located(places).withColumn("area", nearest_centre(F.col("lng"), F.col("lat"), centres))
+    area = nearest_centre(F.col("lng"), F.col("lat"), centres)
+    assigned = located(places).withColumn("area", area)
     return assigned.selectExpr(
         "place_id", "area.number AS area_no", "area.x AS centre_lng", "area.y AS centre_lat"
     )

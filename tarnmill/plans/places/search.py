@@ -8,7 +8,7 @@ from tarnmill.functions.text import contains_ignoring_case
 from tarnmill.operators.joins import split_join
 from tarnmill.operators.proximity import nearest, within_distance
 
-# What marks a seller of juice or smoothies: the kind of place with a word in its name, or a cuisine.
+# What marks a seller of juice or smoothies: a kind of place and a word in its name, or a cuisine.
 COMPETITOR_AMENITIES = ("fast_food", "cafe", "restaurant", "juice_bar")
 COMPETITOR_NAME_WORDS = ("jamba", "juice", "superfruit")
 COMPETITOR_CUISINES = ("smoothie", "juice")

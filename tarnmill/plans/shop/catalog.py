@@ -42,7 +42,7 @@ def website_catalog(listed: DataFrame, files: ProductFiles) -> DataFrame:
     repeated = F.transform("sizes", lambda size: F.array_repeat(size, F.col("count").cast("int")))
     products = counted.select(*columns, F.array_join(F.flatten(repeated), " | ").alias("size_list"))
     suggested = _with_accessories(products, files)
-    bands = F.concat(F.lit("Consider: "), "headband_description", F.lit(" & "), "wristband_description")
+    bands = F.expr("concat('Consider: ', headband_description, ' & ', wristband_description)")
     upsell = F.coalesce(bands, F.lit(FALLBACK_UPSELL)).alias("upsell_product_desc")
     return suggested.select(*products.columns, upsell)
 

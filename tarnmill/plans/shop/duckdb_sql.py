@@ -41,7 +41,8 @@ WEBSITE_CATALOG_SQL = f"""
     FROM products
     LEFT JOIN {comma_table("upsell_mapping.csv", "style code")} ON style = color_or_style
     LEFT JOIN records sets ON sets.file_name = 'band_coordination.txt' AND sets.field_1 = code
-    LEFT JOIN records bands ON bands.file_name = 'band_lines.txt' AND bands.field_1 = sets.field_1"""
+    LEFT JOIN records bands
+           ON bands.file_name = 'band_lines.txt' AND bands.field_1 = sets.field_1"""
 
 PRODUCT_CARDS_SQL = f"""
     SELECT DISTINCT color_or_style, file_name,

@@ -62,7 +62,7 @@ def signed_image_links(
     issued_at: datetime | None = None,
     lifetime: timedelta = timedelta(hours=1),
 ) -> DataFrame:
-    """Sign a link for every picture in the catalog, by default from now and by the session's key."""
+    """Sign a link for every catalog picture, by default from now and with the session's key."""
     in_catalog = _product_list(spark, sf_dir).selectExpr("file_name AS relative_path").distinct()
     credentials = credentials or links.session_credentials(spark)
     issued_at = issued_at or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)

@@ -59,7 +59,8 @@ NETWORKS_SQL = f"""
                  FROM spots a JOIN spots b USING (lng, lat)),
     reach AS (SELECT one, other FROM meetings
               UNION
-              SELECT reach.one, meetings.other FROM reach JOIN meetings ON reach.other = meetings.one)
+              SELECT reach.one, meetings.other
+              FROM reach JOIN meetings ON reach.other = meetings.one)
     SELECT one AS trail_name, min(other) AS network_name, count(*) AS network_trails
     FROM reach GROUP BY ALL"""
 

@@ -26,7 +26,7 @@ EXPORTED_POINTS = Layout(
 
 
 def typed_points(raw_points: DataFrame, *keep: str) -> DataFrame:
-    """The usable points as `point_id`, `trail_name`, `lng` and `lat`, plus the columns in `keep`."""
+    """The usable points as `point_id`, `trail_name`, `lng`, `lat` and the columns in `keep`."""
     lng, lat = map(fixed_degrees, _unswapped())
     point_id = F.col("sequence_1").alias("point_id")
     usable = raw_points.where(_is_usable())

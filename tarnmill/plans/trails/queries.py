@@ -8,7 +8,7 @@ from tarnmill.plans.places.cafe import CAFE
 from tarnmill.plans.trails import documents, extents, points
 from tarnmill.reporting import report
 from tarnmill.sources.inputs import packed_files, read_input, unpack_stage
-from tarnmill.workspace import materialize, new_folder
+from tarnmill.workspace import new_folder
 
 
 def type_trail_points(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,7 +60,8 @@ def export_trail_point_table(
 def load_geojson_trails(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read a folder of GeoJSON files in place, one typed row each (view `geojson_trails`)."""
     files = unpack_stage(spark, sf_dir, "trails").read()
-    report(documents.unreadable_files(files), new_folder(spark, "geojson"), "unreadable trail files")
+    unreadable = documents.unreadable_files(files)
+    report(unreadable, new_folder(spark, "geojson"), "unreadable trail files")
     trails = documents.first_features(files).drop("min_lng", "max_lng", "min_lat", "max_lat")
     trails.createOrReplaceTempView("geojson_trails")
     return trails

@@ -59,7 +59,8 @@ def take_deliveries(inventory: Table, records: DataFrame, listing: DataFrame) ->
     recency = ["last_modified", *delimited.LINEAGE]
     latest = latest_per_key(dated.select("vin", *COLOURS, *recency), ["vin"], recency)
     given_colours = {name: F.coalesce(f"source.{name}", name) for name in COLOURS}
-    merged = upserted_rows(inventory.read(), materialize(latest.drop(*recency)), ["vin"], given_colours)
+    source = materialize(latest.drop(*recency))
+    merged = upserted_rows(inventory.read(), source, ["vin"], given_colours)
     inventory.replace(merged)
     return merged
 
@@ -87,7 +88,7 @@ def backfill(inventory: Table, lookups: Lookups, report_location: str) -> tuple[
     inventory.replace(matched_rows(with_codes(stock), clear, list(CODES), attributes, is_pending))
 
     pending_after = pending(inventory.read()).count()
-    log.info("rows without a maker: %d before the backfill, %d after", pending_before, pending_after)
+    log.info("pending rows: %d before the backfill, %d after", pending_before, pending_after)
     return pending_before, pending_after
 
 

@@ -42,8 +42,8 @@ def load(file: TextFile, files: DataFrame, location: str) -> DataFrame:
 def with_regions(countries: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
     """Each country with its `region`, where a nation of its name in upper case is known."""
     regions_by_nation = nations.join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
-    placed = countries.join(regions_by_nation, F.upper("iso_country_name") == F.col("n_name"), "left")
-    return placed.select(
+    same_name = F.upper("iso_country_name") == F.col("n_name")
+    return countries.join(regions_by_nation, same_name, "left").select(
         "iso_country_name",
         "country_name_official",
         "alpha_code_2digit",

@@ -48,10 +48,11 @@ def monthly_weather_at_cafes(weather: DataFrame, places: DataFrame, country: str
         .groupBy(F.col("addr_postcode").alias("postal_code"))
         .agg(F.count("*").alias("cafes"))
     )
-    readings = [F.max(F.nanvl(name, F.lit(None))).alias(name) for name in ("avg_temp_f", "precip_in")]
+    readings = [F.max(F.nanvl(c, F.lit(None))).alias(c) for c in ("avg_temp_f", "precip_in")]
     dated = weather.where((F.col("country") == country) & F.col("date_valid_std").isNotNull())
     days = dated.groupBy("postal_code", "date_valid_std").agg(*readings)
-    months = days.groupBy("postal_code", F.trunc("date_valid_std", "month").alias("month_start")).agg(
+    month_start = F.trunc("date_valid_std", "month").alias("month_start")
+    months = days.groupBy("postal_code", month_start).agg(
         F.count("*").alias("days_reported"),
         F.count_if(F.col("precip_in") > 0).alias("wet_days"),
         F.min("avg_temp_f").alias("low_temp_f"),

@@ -25,7 +25,8 @@ class Namespace:
 
         `columns` is DDL text, and may use `VARCHAR(n)` and `DEFAULT`.
         """
-        if self.holds(table) and self.spark.catalog.getTable(self._id(table)).tableType == "MANAGED":
+        earlier = self.holds(table) and self.spark.catalog.getTable(self._id(table))
+        if earlier and earlier.tableType == "MANAGED":
             raise ValueError(f"replacing the managed table {table} would remove its files")
         self.spark.sql(f"DROP TABLE IF EXISTS {self._id(table)}")
         self.spark.sql(

@@ -7,6 +7,7 @@ filter or anti-join it, and only the files that remain are opened.
 """
 
 import math
+import re
 from collections.abc import Callable
 from functools import partial
 
@@ -27,6 +28,9 @@ cloudpickle.register_pickle_by_value(transfer)
 UNSCANNABLE_NAME = r"(^|/)([_./]|\z)|:|\._COPYING_(/|\z)"
 ENCODED_MARKER = "%~"
 
+URL_ORIGIN = r"^[\w+.-]+:(//[^/]*)?"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Folder levels that are spread over the cluster before a task lists everything below its own.
 SPREAD_LEVELS = 2
 
@@ -68,18 +72,19 @@ class Stage:
 
         Files ending in `.gz`, `.bz2` or `.zst` are unpacked; a damaged one has a null body.
         """
-        named = self._spread(self.list() if listing is None else listing)
-        schema = StructType([*named.schema, StructField("content", BinaryType())])
-        files = named.mapInArrow(partial(transfer.read_contents, self.url), schema)
-        return files.withColumn("body", F.col("content").cast("string")).drop("name", "content")
+        return self._with_body(self._spread(self.list() if listing is None else listing))
 
     def stream(self, max_files_per_batch: int = 100_000) -> DataFrame:
-        """`relative_path` and `body` of each file, as a stream in order of arrival."""
-        reader = _small_file_session(self.spark).readStream
-        files = reader.option("maxFilesPerTrigger", max_files_per_batch).text(
-            self.url, wholetext=True, recursiveFileLookup=True
+        """`relative_path` and `body` of each file, as a stream in order of arrival.
+
+        Spark's file source finds the files, so one of zero bytes or with a hidden name has no row.
+        """
+        reader = _small_file_session(self.spark).readStream.format("binaryFile")
+        found = reader.schema(BINARY_FILE_SCHEMA).load(
+            self.url, recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch
         )
-        return files.select(self.scanned_path(), F.col("value").alias("body"))
+        name = self._scanned_name().alias("name")
+        return self._with_body(found.select(self.scanned_path(), name))
 
     def is_scannable(self) -> Column:
         """Whether Spark's own file sources can see a listed file."""
@@ -87,10 +92,7 @@ class Stage:
 
     def scanned_path(self) -> Column:
         """The `relative_path` of a row that one of Spark's file sources read from this folder."""
-        origin = r"^[\w+.-]+:(//[^/]*)?"
-        url = F.url_decode(replace_text(F.col("_metadata.file_path"), "+", "%2B"))
-        start = F.length(F.regexp_replace(F.lit(self.url), origin, "")) + 2
-        return _decoded(F.substr(F.regexp_replace(url, origin, ""), start)).alias("relative_path")
+        return _decoded(self._scanned_name()).alias("relative_path")
 
     def write(self, files: DataFrame) -> None:
         """Store each row's `body` as the file `relative_path`, packed as its extension says."""
@@ -113,11 +115,22 @@ class Stage:
         tasks = max(work / MOST_BYTES_PER_TASK, min(cores, work / LEAST_BYTES_PER_TASK))
         return named.repartition(math.ceil(tasks), "name")
 
+    def _with_body(self, named: DataFrame) -> DataFrame:
+        schema = StructType([*named.schema, StructField("content", BinaryType())])
+        files = named.mapInArrow(partial(transfer.read_contents, self.url), schema)
+        return files.withColumn("body", F.col("content").cast("string")).drop("name", "content")
+
+    def _scanned_name(self) -> Column:
+        url = F.url_decode(replace_text(F.col("_metadata.file_path"), "+", "%2B"))
+        start = len(re.sub(URL_ORIGIN, "", self.url)) + 2
+        return F.substr(F.regexp_replace(url, URL_ORIGIN, ""), F.lit(start))
+
     def _stored_name(self) -> Column:
         return F.substr("file_url", F.lit(len(self.url) + 2))
 
     def _run(self, operation: Callable, rows: DataFrame) -> None:
-        rows.mapInArrow(partial(operation, self.url), "name string").count()
+        done = rows.mapInArrow(partial(operation, self.url), "name string")
+        done.write.format("noop").mode("append").save()
 
 
 class Inbox(Stage):

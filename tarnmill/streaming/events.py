@@ -79,4 +79,5 @@ def merge_enriched(
 
 
 def _part(rows: DataFrame, accepted: bool, layout: Layout) -> DataFrame:
-    return rows.where(F.col("accepted") == accepted).select(StructType.fromDDL(layout.columns).names)
+    columns = StructType.fromDDL(layout.columns).names
+    return rows.where(F.col("accepted") == accepted).select(columns)

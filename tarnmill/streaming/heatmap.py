@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnmill.operators.joins import lookup_join
 from tarnmill.plans.audience.dashboard import SESSION_COUNTS
-from tarnmill.plans.audience.sessions import active_minutes, length_histogram, length_label
+from tarnmill.plans.audience.sessions import active_minutes, counted_sessions, length_label
 from tarnmill.sources.table import Layout, Table
 from tarnmill.streaming.runs import EVERY_FIVE_MINUTES, Schedule, for_each_batch
 from tarnmill.workspace import cached
@@ -46,7 +46,7 @@ class LiveHeatmap:
         histories = old.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
             new.withColumn("sign", F.lit(1))
         )
-        changes = length_histogram(histories, "sign").select(
+        changes = counted_sessions(histories, "sign").select(
             length_label(F.col("minutes")),
             "tod_name",
             (F.col("sign") * F.col("sessions")).alias("sessions"),

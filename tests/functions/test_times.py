@@ -1,4 +1,5 @@
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -32,10 +33,8 @@ def test_leading_dates(spark):
 def test_minutes_count_boundaries_whatever_the_clocks_do(spark):
     start = datetime(2024, 3, 10, 1, 59, 59)
     cases = {start: 0, start + timedelta(seconds=1): 1, SKIPPED: 31, datetime(2024, 3, 11): 1321}
-    lengths = evaluate(
-        spark, lambda end: times.minutes_between(times.wall_time(start), end), cases, "timestamp_ntz"
-    )
-    assert lengths == cases
+    since_start = partial(times.minutes_between, times.wall_time(start))
+    assert evaluate(spark, since_start, cases, "timestamp_ntz") == cases
 
 
 def test_local_time_follows_each_rows_zone(spark):

@@ -19,7 +19,7 @@ def test_towns_of_very_uneven_size_and_distance_are_all_found(frame):
     assert len(centres) == 6 and cost(points, centres) <= cost(points, towns)
 
 
-@pytest.mark.parametrize("positions", [[], [(0.1, 0.7)], [(0.1, 0.7), (0.1, 0.7000001), (9.0, 9.0)]])
+@pytest.mark.parametrize("positions", [[], [(0.1, 0.7)], [(0.1, 0.7), (0.1, 0.7000001), (9, 9)]])
 def test_fewer_distinct_points_than_centres(frame, positions):
     centres = fit_centres(frame(positions * 7, COLUMNS), "x", "y", k=8)
     assert sorted(map(tuple, centres.tolist())) == positions

@@ -20,7 +20,8 @@ def test_long_chains_hubs_and_loners(frame):
     visits = [(name, spot) for n, name in enumerate(chain) for spot in (n, n + 1)]
     visits += [(name, -1) for name in hub] + [("alone", -2), ("alone", -2), ("é", -3), ("z", -3)]
 
-    expected = [(name, "chain 000", 300) for name in chain] + [(name, "hub 000", 200) for name in hub]
+    expected = [(name, "chain 000", 300) for name in chain]
+    expected += [(name, "hub 000", 200) for name in hub]
     expected += [("alone", "alone", 1), ("é", "z", 2), ("z", "z", 2)]
     assert_same_rows(linked_groups(frame(visits, COLUMNS), "member", ["spot"]), expected)
 

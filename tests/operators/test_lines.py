@@ -15,7 +15,8 @@ ORDER = ["step", "lng", "lat"]
 def test_lines_do_not_depend_on_how_they_are_cut(frame, configure, points_per_piece):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(2)
-    points = [("long", n // 2, draw.randint(-9, 9) / 4, draw.randint(-9, 9) / 4) for n in range(300)]
+    grid = [step / 4 for step in range(-9, 10)]
+    points = [("long", n // 2, draw.choice(grid), draw.choice(grid)) for n in range(300)]
     points += [("long", 7, 0.0, 0.0)] * 150 + [("dot", 1, 1.0, 2.0)]
     draw.shuffle(points)
 

@@ -45,18 +45,21 @@ def test_no_pair_within_the_distance_is_missed_anywhere(frame):
 
 @pytest.mark.parametrize(
     "positions, fan_out",
-    [(scattered(4, 60) + [(0.0, 0.0)] * 50, 4), (scattered(4, 60), 64), ([(1, 1), (2, 2)], 64), ([], 64)],
-    ids=["deep with ties", "shallow", "fewer than k", "none"],
+    [
+        pytest.param(scattered(4, 60) + [(0.0, 0.0)] * 50, 4, id="deep with ties"),
+        pytest.param(scattered(4, 60), 64, id="shallow"),
+        pytest.param([(1, 1), (2, 2)], 64, id="fewer than k"),
+        pytest.param([], 64, id="none"),
+    ],
 )
 def test_the_nearest_sites_are_exact_however_far(frame, positions, fan_out):
     far_away = [(75.0, -39.7), (0.0, -90.0), (180.0, 0.0), (0.0, 0.0)]
     origins = [(f"origin {n}", *position) for n, position in enumerate(scattered(3, 10) + far_away)]
     sites = [(n, *position) for n, position in enumerate(positions)]
-    expected = [
-        (name, rank, site, gap)
-        for name, *origin in origins
-        for rank, (gap, site) in enumerate(sorted((metres(origin, s[1:]), s[0]) for s in sites)[:3], 1)
-    ]
+    expected = []
+    for name, *origin in origins:
+        by_distance = sorted((metres(origin, position), site) for site, *position in sites)
+        expected += [(name, rank, site, gap) for rank, (gap, site) in enumerate(by_distance[:3], 1)]
     found = nearest(frame(origins, POINTS), "name", frame(sites, SITES), "site", 3, fan_out)
     assert_same_rows(found, expected)
     assert "NestedLoop" not in plan(found) and "Cartesian" not in plan(found)

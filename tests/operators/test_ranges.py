@@ -32,7 +32,8 @@ def test_the_measured_size_picks_the_join(spark, frame, limit_bytes, join):
 
 def test_wide_overlapping_ranges_get_larger_blocks(spark, frame):
     def index(copies):
-        return RangeIndex(frame([(0, 2**32 - 1)] * copies, "low bigint, high bigint"), "low", "high")
+        everything = frame([(0, 2**32 - 1)] * copies, "low bigint, high bigint")
+        return RangeIndex(everything, "low", "high")
 
     assert index(1).block_bits == 12
     assert index(300).block_bits == 20 and index(300).join(spark.range(2), "id").count() == 600

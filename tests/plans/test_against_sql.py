@@ -102,7 +102,10 @@ EXPECTED = {
 }
 
 # Columns that hold the time of the run or free wording, and columns that hold JSON text.
-OPEN_COLUMNS = {audience.load_new_log_files: ["load_ltz"], posts.load_post_files_strict: ["problem"]}
+OPEN_COLUMNS = {
+    audience.load_new_log_files: ["load_ltz"],
+    posts.load_post_files_strict: ["problem"],
+}
 JSON_COLUMNS = {
     audience.load_raw_logs: ["raw_log"],
     trails.load_geojson_trails: ["geometry", "feature_properties"],

@@ -20,7 +20,8 @@ def enrich(spark):
 
 @pytest.fixture
 def enriched(spark, enrich, tmp_path):
-    return Table.create_as(enrich(game_logs(spark, *STORED)), str(tmp_path / "live"), ENRICHED_EVENTS)
+    events = enrich(game_logs(spark, *STORED))
+    return Table.create_as(events, str(tmp_path / "live"), ENRICHED_EVENTS)
 
 
 def test_only_unknown_events_are_merged_however_old(spark, enrich, enriched):

@@ -34,7 +34,8 @@ def test_held_out_error_is_no_worse_than_a_smoothed_average(spark, sf_dir):
 def test_the_stored_model_scores_known_and_unseen_gamers(spark, frame, tmp_path):
     history = frame([("a", True), ("a", True), ("b", False), ("b", False)], COLUMNS)
     LongSessionModel.train(history, str(tmp_path))
-    scored = LongSessionModel(spark, str(tmp_path)).score(frame([("a", True), ("new", True)], COLUMNS))
+    stored = LongSessionModel(spark, str(tmp_path))
+    scored = stored.score(frame([("a", True), ("new", True)], COLUMNS))
     assert dict(rows(scored.select("gamer_name", "long_probability"))) == {"a": 0.75, "new": 0.5}
     assert rows(mean_squared_errors(scored)) == [(0.15625, 0.15625)]
 

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, column, rows
 
 # Log files made up for the test, some of them deliberately damaged.
 MIXED_FILES = {
-    "mixed.json": json.dumps([{"user_login": 7, "User_Event": "x"}, {"user_event": "x" * 26}, None]),
+    "mixed.json": json.dumps([{"user_login": 7, "User_Event": 1}, {"user_event": "x" * 26}, None]),
     "cut.json": '[{"user_login": "a"},',
     "blank.json": "",
     "none.json": "[]",
@@ -22,7 +22,8 @@ def test_raw_loading_keeps_every_element_and_reports_the_rest(spark, land, tmp_p
     raw = Table.declare(spark, str(tmp_path / "raw"), loading.RAW_LOGS)
     loading.load_raw(land(MIXED_FILES), raw, str(tmp_path / "report"))
     assert sorted(column(raw.read().select("log_file_row_id"))) == [1, 2, 3]
-    assert sorted(column(Table(spark, str(tmp_path / "report")).read())) == ["blank.json", "cut.json"]
+    reported = Table(spark, str(tmp_path / "report")).read()
+    assert sorted(column(reported)) == ["blank.json", "cut.json"]
 
 
 def test_bad_rows_are_quarantined_once_and_a_repaired_file_is_loaded(spark, land, tmp_path):
@@ -55,7 +56,7 @@ def test_the_job_resumes_between_layers_and_a_rerun_writes_nothing(spark, land,
 
 
 def test_each_file_has_one_status(spark, land):
-    loads = [("mixed.json", "03-01 00:00"), ("mixed.json", "03-02 00:00"), ("gone.json", "03-01 00:00")]
+    loads = [("mixed.json", "03-01"), ("mixed.json", "03-02"), ("gone.json", "03-01")]
     logs = game_logs(spark, *(event("a", None, file=file, loaded=time) for file, time in loads))
     status = audits.ingest_status(land(MIXED_FILES).read(), logs)
     assert_same_rows(

@@ -46,11 +46,13 @@ def test_later_batches_continue_the_sequence_and_book_no_form_twice(spark, forms
 
 def test_an_order_without_a_time_gets_the_current_one(frame, orders):
     orders.append(frame([(1,)], "order_uid bigint"))
-    assert rows(orders.read().selectExpr("order_filled", "year(order_ts) > 2023")) == [(False, True)]
+    [(filled, time)] = rows(orders.read().select("order_filled", "order_ts"))
+    assert filled is False and abs(datetime.now() - time).days < 1
 
 
 def test_the_latest_edit_wins_even_if_it_is_null(spark, frame, forms, orders):
-    orders.append(frame([(1, False), (3, True), (5, False)], "order_uid bigint, order_filled boolean"))
+    booked = [(1, False), (3, True), (5, False)]
+    orders.append(frame(booked, "order_uid bigint, order_filled boolean"))
     edits = [edit(9, 1, True), edit(1, 1, None, hour=10), edit(2, 3, True), edit(3, 3, False)]
     book.fulfil_orders(orders, forms(*edits, edit(4, 77, True), edit(5, None, True)))
     flags = dict(rows(orders.read().select("order_uid", "order_filled")))
@@ -80,7 +82,8 @@ def test_one_bad_record_aborts_its_file_which_stays_in_the_inbox(spark, files, t
 
 
 def test_no_file_is_removed_unless_its_rows_were_stored(spark, files, tmp_path):
-    inbox, missing_table = Inbox(files({"good": "x\ny\nFig%1"})), Table(spark, str(tmp_path / "none"))
+    inbox = Inbox(files({"good": "x\ny\nFig%1"}))
+    missing_table = Table(spark, str(tmp_path / "none"))
     with pytest.raises(FileNotFoundError):
         fruit.load_fruit(inbox, missing_table, str(tmp_path / "aborted"))
     assert inbox.list().count() == 1
@@ -88,5 +91,6 @@ def test_no_file_is_removed_unless_its_rows_were_stored(spark, files, tmp_path):
 
 def test_a_set_exactly_at_the_threshold_is_frequent(forms):
     sent = [order(1, ["b", "a", "a"]), order(1, ["b", "a", "a"]), order(2, ["a", "c", "b"])]
-    sets = fruit.frequent_sets(forms(*sent, order(3, ["a"]), order(4, ["d"]), order(5, [])), Fraction(1, 2))
+    sent += [order(3, ["a"]), order(4, ["d"]), order(5, [])]
+    sets = fruit.frequent_sets(forms(*sent), Fraction(1, 2))
     assert_same_rows(sets, [("a", 1, 3, 0.75), ("b", 1, 2, 0.5), ("a | b", 2, 2, 0.5)])

@@ -45,7 +45,8 @@ def test_both_sql_functions_agree_with_the_column_expression(spark, frame):
 def test_market_areas_are_settled_and_as_good_as_sparks_k_means(spark, sf_dir):
     eateries = search.located(read_input(spark, sf_dir, "places").dropna(subset="amenity"))
     assigned = eateries.join(queries.cluster_food_places(spark, sf_dir), "place_id", "full")
-    table = np.array(rows(assigned.select("area_no", "lng", "lat", "centre_lng", "centre_lat")), float)
+    numbers = assigned.select("area_no", "lng", "lat", "centre_lng", "centre_lat")
+    table = np.array(rows(numbers), float)
     areas, positions, own_centres = table[:, 0], table[:, 1:3], table[:, 3:]
     assert set(areas) == set(range(1, 9))
 

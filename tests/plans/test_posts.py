@@ -65,7 +65,7 @@ def test_frequent_tags_among_far_more_tags_than_counters(spark):
 def test_a_refused_file_loads_nothing_and_spoils_no_other(spark, land, tmp_path):
     # Files made up for the test, all but the first deliberately damaged.
     packed = gzip.compress(b'[{"a": null}, null]')
-    bad = {"cut.json.gz": packed[:-10], "twice.json": '[{}, {"a": 1, "a": 1}]', "latin": b'["\xe9"]'}
+    bad = {"cut.gz": packed[:-10], "twice.json": '[{}, {"a": 1, "a": 1}]', "latin": b'["\xe9"]'}
     ingested = Table.declare(spark, str(tmp_path / "posts"), loading.INGESTED_POSTS)
     quarantine = Table.declare(spark, str(tmp_path / "refused"), loading.REFUSED_FILES)
 

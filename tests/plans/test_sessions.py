@@ -18,8 +18,8 @@ def enriched(spark):
 
 
 def test_lengths_with_equal_times_come_longest_first(enriched):
-    events = enriched(None, "10:00:59", "10:00:59", "10:01:00", "12:00").union(enriched("a", "09:00"))
-    lengths = sessions.session_lengths(events)
+    unnamed = enriched(None, "10:00:59", "10:00:59", "10:01:00", "12:00")
+    lengths = sessions.session_lengths(unnamed.union(enriched("a", "09:00")))
     assert column(lengths, "game_session_length") == [119, 1, 0, 0, 0]
     assert_same_rows(
         lengths.where("game_session_length = 0").drop("game_session_length"),
@@ -43,9 +43,8 @@ def test_heatmap_labels_at_their_edges(enriched):
 
 def test_a_timeline_continues_in_new_pieces_even_within_one_instant(enriched):
     events = enriched(None, "09:00", *["10:00"] * 4, "10:00:00.123999", "11:00")
-    nine, ten, later, eleven = (
-        f"2024-03-01 {time}" for time in ("09:00:00.000", "10:00:00.000", "10:00:00.123", "11:00:00.000")
-    )
+    clock = ("09:00:00.000", "10:00:00.000", "10:00:00.123", "11:00:00.000")
+    nine, ten, later, eleven = (f"2024-03-01 {time}" for time in clock)
     assert_same_rows(
         summaries.gamer_timelines(events, times_per_piece=2),
         [
@@ -74,7 +73,8 @@ def test_only_the_very_next_logout_closes_a_login(spark):
 def test_peaks_count_earlier_sessions_but_not_ended_or_empty_ones(frame):
     spans = [("00:10", "02:40"), ("02:20", "02:30"), ("02:30", "02:45"), ("05:00", "05:00")]
     closed = [(at(f"03-10 {login}"), at(f"03-10 {logout}")) for login, logout in spans]
-    table = frame([*closed, (at("03-10 00:20"), None)], "login_utc timestamp_ntz, logout_utc timestamp_ntz")
+    still_open = (at("03-10 00:20"), None)
+    table = frame([*closed, still_open], "login_utc timestamp_ntz, logout_utc timestamp_ntz")
     assert_same_rows(
         sessions.hourly_peaks(table),
         [

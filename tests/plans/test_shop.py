@@ -62,8 +62,8 @@ def store_accepts(link, secret):
     query, signature = url.query.split("&X-Amz-Signature=")
     parameters = {name: value for name, [value] in parse_qs(query).items()}
     scope = parameters["X-Amz-Credential"].split("/")[1:]
-    request = "\n".join(["GET", url.path, query, f"host:{url.netloc}", "", "host", "UNSIGNED-PAYLOAD"])
-    digest = hashlib.sha256(request.encode()).hexdigest()
+    request = ["GET", url.path, query, f"host:{url.netloc}", "", "host", "UNSIGNED-PAYLOAD"]
+    digest = hashlib.sha256("\n".join(request).encode()).hexdigest()
     statement = "\n".join(["AWS4-HMAC-SHA256", parameters["X-Amz-Date"], "/".join(scope), digest])
     steps = [part.encode() for part in (f"AWS4{secret}", *scope, statement)]
     return reduce(lambda key, part: hmac.digest(key, part, "sha256"), steps).hex() == signature
@@ -71,9 +71,11 @@ def store_accepts(link, secret):
 
 def test_signed_links_verify_and_do_not_hold_the_secret(files):
     pictures = files({"old/écru slim+fit*.png": None})
-    signed = links.signed_links(pictures, "https://store.example/b/", KEY, ISSUED, timedelta(hours=1))
+    bucket = "https://store.example/b/"
+    signed = links.signed_links(pictures, bucket, KEY, ISSUED, timedelta(hours=1))
     [(path, link, expires_at)] = rows(signed)
-    assert unquote(urlsplit(link).path) == f"/b/{path}" and expires_at == datetime(2024, 3, 10, 2, 30)
+    assert unquote(urlsplit(link).path) == f"/b/{path}"
+    assert expires_at == datetime(2024, 3, 10, 2, 30)
     assert store_accepts(link, KEY.secret)
     assert not store_accepts(link.replace("Expires=3600", "Expires=7200"), KEY.secret)
     assert KEY.secret not in plan(signed) + repr(KEY)

@@ -9,7 +9,8 @@ from tests.support import assert_same_rows, column, rows
 
 def test_points_are_unswapped_and_the_unusable_ones_are_set_apart(frame):
     unusable = [(None, "a", 0, 0), (1, None, 0, 0), (1, "a", math.nan, 0), (1, "a", 39.7, -104.9)]
-    raw = frame([(1, "a", -180, 0.000000005), (1, "a", None, 0), *unusable], SCHEMAS["trail_points"])
+    unusable += [(1, "a", None, 0)]
+    raw = frame([(1, "a", -180, 0.000000005), *unusable], SCHEMAS["trail_points"])
     typed = points.with_text(points.typed_points(raw))
     assert column(typed, "trail_point") == ["POINT(-180.00000000 0.00000001)"]
     assert points.unusable_points(raw).count() == 5
@@ -24,19 +25,22 @@ def test_exported_lines_read_back_as_the_same_lines(spark, sf_dir):
     assert_same_rows(routes.select("relative_path", "point_count", "route_length"), expected)
 
     geojson_files = queries.export_trails_geojson(spark, sf_dir).selectExpr(
-        "feature_name AS relative_path", """'{"features":[{"geometry":' || geometry || '}]}' AS body"""
+        "feature_name AS relative_path",
+        """'{"features":[{"geometry":' || geometry || '}]}' AS body""",
     )
-    features = documents.first_features(geojson_files)
-    assert_same_rows(features.select("relative_path", "point_count", "trail_length").dropna(), expected)
+    features = documents.first_features(geojson_files).dropna(subset="point_count")
+    assert_same_rows(features.select("relative_path", "point_count", "trail_length"), expected)
 
 
 def test_later_features_keep_their_number_but_never_stand_in_for_the_first(files):
     line = {"type": "LineString", "coordinates": [[1, 2, 3], [4, 5]]}
-    body = json.dumps({"features": [{"geometry": None}, {"properties": {"Name": 7}, "geometry": line}]})
+    features = [{"geometry": None}, {"properties": {"Name": 7}, "geometry": line}]
+    body = json.dumps({"features": features})
     trails = files({"two": body, "cut": body[:-1]})
     first = documents.first_features(trails).select("relative_path", "geometry", "point_count")
     assert rows(first) == [("two", None, None)]
-    assert rows(documents.feature_points(trails)) == [("two", 2, 1, "7", 1, 2), ("two", 2, 2, "7", 4, 5)]
+    flattened = documents.feature_points(trails)
+    assert rows(flattened) == [("two", 2, 1, "7", 1, 2), ("two", 2, 2, "7", 4, 5)]
     assert column(documents.unreadable_files(trails)) == ["cut"]
 
 

@@ -35,7 +35,8 @@ def codes(files):
 def stock(frame, tmp_path):
     undecodable = [(vin, None, None, "note") for vin in (*FAILURES, None)]
     vehicles = [(CLEAR, None, "Typed", "note"), (CLEAR, "", None, "note"), *undecodable]
-    return Table.create_as(frame(vehicles, STOCK_COLUMNS), str(tmp_path / "stock"), inventory.INVENTORY)
+    held = frame(vehicles, STOCK_COLUMNS)
+    return Table.create_as(held, str(tmp_path / "stock"), inventory.INVENTORY)
 
 
 def test_values_of_the_wrong_type_are_reported(spark, files, tmp_path):
@@ -58,7 +59,7 @@ def test_each_failure_is_blamed_on_the_first_lookup_at_fault(codes, stock):
     assert dict(rows(reasons.select("vin", "reason"))) == FAILURES
 
 
-def test_the_backfill_fills_only_pending_rows_with_one_clear_decoding(spark, codes, stock, tmp_path):
+def test_only_pending_rows_with_one_clear_decoding_are_filled(spark, codes, stock, tmp_path):
     report = str(tmp_path / "ambiguous")
     assert inventory.backfill(stock, codes, report) == (8, 7)
     filled = stock.read()
@@ -75,9 +76,11 @@ def test_the_backfill_fills_only_pending_rows_with_one_clear_decoding(spark, cod
 def test_the_latest_delivery_wins_but_its_nulls_do_not(frame, land, tmp_path):
     held = frame([("V1", "red", "tan")], "vin string, exterior string, interior string")
     stock = Table.create_as(held, str(tmp_path / "stock"), inventory.INVENTORY)
-    stage = land({"a": "Exterior,VIN\ngrey,V1\nblue,V1\nnone,", "b": "vin,interior\nV1,black\nV2,tan"})
+    newer, older = "Exterior,VIN\ngrey,V1\nblue,V1\nnone,", "vin,interior\nV1,black\nV2,tan"
+    stage = land({"a": newer, "b": older})
     arrivals = [("a", datetime(2024, 3, 2)), ("b", datetime(2024, 3, 1))]
     listing = frame(arrivals, "relative_path string, last_modified timestamp_ntz")
     for _ in range(2):
         inventory.take_deliveries(stock, inventory.read_stock_files(stage), listing)
-    assert_same_rows(stock.read().select(*held.columns), [("V1", "blue", "tan"), ("V2", None, "tan")])
+    merged = stock.read().select(*held.columns)
+    assert_same_rows(merged, [("V1", "blue", "tan"), ("V2", None, "tan")])

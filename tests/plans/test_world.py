@@ -41,7 +41,8 @@ def test_history_lengths_agree_with_the_table_function(spark, days):
 
 
 def test_a_day_counts_once_with_its_greatest_real_readings(days, frame):
-    places = frame([("cafe", "0401")] * 2 + [("Cafe", "0401")], "amenity string, addr_postcode string")
+    tags = [("cafe", "0401"), ("cafe", "0401"), ("Cafe", "0401")]
+    places = frame(tags, "amenity string, addr_postcode string")
     assert_same_rows(
         weather.monthly_weather_at_cafes(days, places, "US"),
         [
@@ -55,4 +56,5 @@ def test_countries_match_in_any_case_but_not_with_spaces(files, frame):
     listed = countries.COUNTRIES.read(files({"countries.csv": 'h\r"Peru"\r\r Peru\r'}))
     nations = frame([(0, "PERU", 1)], SCHEMAS["nation"])
     placed = countries.with_regions(listed, nations, frame([(1, "AMERICA")], SCHEMAS["region"]))
-    assert dict(rows(placed.select("iso_country_name", "region"))) == {"Peru": "AMERICA", " Peru": None}
+    regions = dict(rows(placed.select("iso_country_name", "region")))
+    assert regions == {"Peru": "AMERICA", " Peru": None}

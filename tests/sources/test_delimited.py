@@ -51,7 +51,8 @@ def test_each_file_is_matched_by_its_own_header(files):
 def test_values_of_the_wrong_type_become_null_and_are_listed(files):
     file = TextFile("wanted.xls", COMMA, "id bigint, code string")
     checked = file.read_checked(files({"wanted.xls": "h\n01,01\nn/a", "other": "h\n5,5"}))
-    assert rows(checked.drop("relative_path")) == [(1, 1, "01", []), (2, None, None, [("id", "n/a")])]
+    expected = [(1, 1, "01", []), (2, None, None, [("id", "n/a")])]
+    assert rows(checked.drop("relative_path")) == expected
 
 
 @pytest.mark.parametrize("text_format", [COMMA, TextFormat(",", header_lines=2)])

@@ -44,4 +44,5 @@ def test_elements_of_any_type_are_numbered_and_kept_whole(files):
 
 def test_invalid_utf8_is_refused(land):
     stage = land({"latin1.json": '["é"]'.encode("latin-1")})
-    assert column(array_documents(stage.read()).select("problem")) == ["the file is not valid UTF-8"]
+    problems = array_documents(stage.read()).select("problem")
+    assert column(problems) == ["the file is not valid UTF-8"]

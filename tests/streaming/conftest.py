@@ -5,7 +5,7 @@ from tarnmill.sources.inputs import stream_input
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Append rows to the test's folder for an input table, and return the stream that follows it."""
+    """Append rows to the test's folder for an input table, and return that folder as a stream."""
 
     def deliver_rows(name, rows):
         rows.write.mode("append").parquet(str(tmp_path / name))

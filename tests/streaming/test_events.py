@@ -25,7 +25,9 @@ def test_a_paused_pipe_loses_no_file_and_feeds_the_merge(
     spark, land, enrich, enriched, checkpoint, tmp_path
 ):
     pipe = events.LogPipe(spark, str(tmp_path / "pipe"))
-    stage = land({"a.json": log_file(("ann", "03-01 10:00")), "cut.json": "["})
+    # Two damaged files, made up for the test.
+    damaged = {"cut.json": "[", "not packed.json.gz": "[]"}
+    stage = land({"a.json": log_file(("ann", "03-01 10:00")), **damaged})
     running = pipe.start(stage, every=timedelta(milliseconds=200))
     running.processAllAvailable()
     running.stop()
@@ -36,13 +38,13 @@ def test_a_paused_pipe_loses_no_file_and_feeds_the_merge(
         pipe.loaded().select("log_file_name", "log_file_row_id", "user_login"),
         [("a.json", 1, "ann"), ("sub folder/b.json", 1, "bob"), ("sub folder/b.json", 2, "ann")],
     )
-    assert column(pipe.quarantined(), "log_file_name") == ["cut.json"]
+    assert set(column(pipe.quarantined(), "log_file_name")) == damaged.keys()
 
     events.merge_enriched(pipe.follow(), enrich, enriched, checkpoint, ONCE).awaitTermination()
     assert sorted(column(enriched.read(), "gamer_name")) == ["ann", "bob"]
 
 
-def test_appending_resumes_without_loss_or_double_output(spark, deliver, enrich, checkpoint, tmp_path):
+def test_appending_resumes_without_loss_or_repeats(spark, deliver, enrich, checkpoint, tmp_path):
     folder = str(tmp_path / "appended")
     for time in ("03-09 10:00", "01-01 10:00"):
         logs = deliver("game_logs", game_logs(spark, event("ann", time), event("ann", time)))
@@ -61,7 +63,8 @@ def test_each_event_is_stored_once_through_replays_and_resends(
     crash_once(enriched, "append", after=True)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         merge(event(None, "03-09 10:00"), event("bob", "01-01 10:00", address=UNLISTED))
-    merge(event(None, "03-09 10:00", address=DENVER), event("bob", "01-01 10:00", address=OVERLAPPED))
+    resent = event(None, "03-09 10:00", address=DENVER)
+    merge(resent, event("bob", "01-01 10:00", address=OVERLAPPED))
     stored = enriched.read().select("gamer_name", "gamer_ltz_name")
     assert_same_rows(stored, [(None, "Europe/London"), ("bob", "America/Denver")])
 

@@ -42,10 +42,11 @@ def test_a_late_event_splits_a_session_once_despite_a_crash(
 
 def test_any_division_into_batches_gives_the_batch_result(spark, enrich, heatmap):
     draw = random.Random(8)
+    hours = [f"03-0{day} {hour}" for day in "1259" for hour in ("00", "07", "23")]
     sent = [
         event(
             draw.choice([None, "guest", "guest", f"gamer {draw.randrange(12)}"]),
-            f"03-0{draw.choice('1259')} {draw.choice(['00', '07', '23'])}:{draw.randrange(0, 60, 7):02}",
+            f"{draw.choice(hours)}:{draw.randrange(0, 60, 7):02}",
             address=draw.choice([LONDON, DENVER]),
         )
         for _ in range(200)
