@@ -101,7 +101,8 @@ def lookup_join(
     """
     if (measured_bytes(right) if right_bytes is None else right_bytes) <= BROADCAST_LIMIT_BYTES:
         return split_join(left, F.broadcast(right), keys, how, null_safe=null_safe)
-    return split_join(left, right, keys, how, hot=hot_keys(left, keys), null_safe=null_safe)
+    hot = hot_keys(left, keys)
+    return split_join(left, right.hint("merge"), keys, how, hot=hot, null_safe=null_safe)
 
 
 def tiled_join(
@@ -129,7 +130,7 @@ def tiled_join(
         )
 
     joined = tiled(left, "_rows", "_columns").join(
-        tiled(right, "_columns", "_rows"), [key, "_rows", "_columns"]
+        tiled(right, "_columns", "_rows").hint("merge"), [key, "_rows", "_columns"]
     )
     return joined.drop("_rows", "_columns")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnmill.functions.geo import coord_pair, line_bounds, line_length, point_distance
+from tarnmill.operators.joins import shuffle_partitions
 
 POINTS_PER_PIECE = 2**14
 
@@ -26,11 +27,13 @@ def build_lines(
     parallel and then linked by their end points. Only `vertices` is ever as large as a line, and
     it is not computed unless it is selected.
     """
-    # With their origin in the sort key, even copies of one point can be divided among tasks.
+    # With their origin in the key, even copies of one point can be divided among tasks. Copies
+    # compress to almost nothing, so the number of tasks is stated and not left to their bytes.
     ordered = (
         points.select(*dict.fromkeys([key, *order, "lng", "lat"]))
         .withColumn("_origin", F.spark_partition_id())
-        .orderBy(key, *order, "_origin")
+        .repartitionByRange(shuffle_partitions(points), key, *order, "_origin")
+        .sortWithinPartitions(key, *order)
         .withColumn("_place", F.monotonically_increasing_id())
     )
     pieces = ordered.groupBy(key, F.expr(f"_place div {points_per_piece}").alias("piece")).agg(

@@ -85,13 +85,14 @@ def nearest(
     # The work is in the search, not in the origins' bytes, so the number of tasks is stated.
     keyed = origins.select(F.xxhash64(key).alias("origin"), key, *_as_doubles())
     frontier = _with_vector(keyed.repartition(shuffle_partitions(origins), "origin"))
-    frontier = frontier.withColumn("cube", _ancestor(_smallest_cube(), DEEPEST_LEVEL))
+    whole_globe = _ancestor(_smallest_cube(), DEEPEST_LEVEL)
+    frontier = frontier.withColumns({"cube": whole_globe, "radius": F.lit(math.inf)})
     for above, level in pairwise([0, *range(first, last + 1)]):
         children = tree.where(F.col("level") == level).withColumnRenamed("cube", "child")
         children = children.withColumn("cube", _ancestor(F.col("child"), level - above))
         candidates = _join_cubes(frontier, children, cubes.get(level, 0))
         frontier = _promising(candidates, key, k).select(
-            *keyed.columns, *AXES, F.col("child").alias("cube")
+            *keyed.columns, *AXES, "radius", F.col("child").alias("cube")
         )
 
     leaves = placed.select(
@@ -127,7 +128,7 @@ def _cube_tree(placed: DataFrame) -> DataFrame:
 
 
 def _promising(candidates: DataFrame, key: str, k: int) -> DataFrame:
-    """Drop the cubes that lie beyond a distance within which an origin surely has k sites."""
+    """Tighten the `radius` within which an origin surely has k sites, and drop cubes beyond it."""
     gaps = [(F.expr(f"low_{axis} - {axis}"), F.expr(f"{axis} - high_{axis}")) for axis in AXES]
     measured = candidates.withColumns(
         {
@@ -135,11 +136,12 @@ def _promising(candidates: DataFrame, key: str, k: int) -> DataFrame:
             "at_most": _norm(F.least(below, above) for below, above in gaps),
         }
     )
+    is_in_reach = F.col("at_least") <= F.col("radius") + CHORD_SLACK
     origin = Window.partitionBy("origin", key)
     has_enough = F.sum("sites").over(origin.orderBy("at_most")) >= k
-    bounded = measured.withColumn("sure", F.when(has_enough, F.col("at_most")).otherwise(math.inf))
-    radius = F.min("sure").over(origin) + CHORD_SLACK
-    return bounded.withColumn("radius", radius).where(F.col("at_least") <= F.col("radius"))
+    tighter = F.least("radius", F.when(has_enough, F.col("at_most")))
+    bounded = measured.where(is_in_reach).withColumn("radius", tighter)
+    return bounded.withColumn("radius", F.min("radius").over(origin)).where(is_in_reach)
 
 
 def _join_cubes(frontier: DataFrame, contents: DataFrame, most_rows: int) -> DataFrame:

@@ -38,7 +38,7 @@ def merge_new_events(enriched: Table, logs: DataFrame, enrich: Enricher) -> None
 
 def correct_addresses(enriched: Table, later_logs: DataFrame) -> None:
     """Give stored events the address of their latest delivery, and mark them `was_matched`."""
-    if "was_matched" not in enriched.schema.names:
+    if "was_matched" not in enriched.layout.schema.names:
         enriched.add_column("was_matched", "boolean", default="false")
     deliveries = later_logs.withColumnsRenamed(dict(zip(LOG_KEY, EVENT_KEY)))
     corrections = {"ip_address": F.col("source.ip_address"), "was_matched": F.lit(True)}

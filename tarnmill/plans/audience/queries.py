@@ -73,10 +73,10 @@ def landing_to_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_landed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the continuous loader and the merge behind it once, and count each day's events."""
     home = new_folder(spark, "continuous")
-    pipe = LogPipe(spark, f"{home}/loaded")
+    pipe = LogPipe(unpack_stage(spark, sf_dir, "logs"), f"{home}/loaded")
     enriched = Table.declare(spark, f"{home}/events", ENRICHED_EVENTS)
     enrich = Enricher(_ranges(spark, sf_dir))
-    pipe.start(unpack_stage(spark, sf_dir, "logs"), ONCE).awaitTermination()
+    pipe.start(ONCE).awaitTermination()
     merge_enriched(pipe.follow(), enrich, enriched, f"{home}/checkpoint", ONCE).awaitTermination()
     return maintenance.daily_counts(enriched=enriched).drop("table_name")
 

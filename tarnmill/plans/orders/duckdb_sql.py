@@ -28,14 +28,14 @@ PENDING_ORDERS_SQL = """
     SELECT order_uid, ingredients, name_on_order, order_ts
     FROM smoothie_orders WHERE NOT order_filled"""
 
-ORDER_STATUS_SQL = f"""
+ORDER_STATUS = f"""(
     SELECT order_uid, if(form_id IS NULL, book.order_filled, edits.order_filled) AS order_filled,
            form_id AS last_form_id, submitted_at AS last_edit_at
-    FROM smoothie_orders book LEFT JOIN {LATEST_EDITS} edits USING (order_uid)"""
+    FROM smoothie_orders book LEFT JOIN {LATEST_EDITS} edits USING (order_uid))"""
 
 FULFILLED_ORDERS_SQL = f"""
     SELECT order_uid, ingredients, name_on_order, status.order_filled, order_ts
-    FROM smoothie_orders JOIN ({ORDER_STATUS_SQL}) status USING (order_uid)"""
+    FROM smoothie_orders JOIN {ORDER_STATUS} status USING (order_uid)"""
 
 FREQUENT_SETS_SQL = f"""
     WITH RECURSIVE

@@ -47,11 +47,6 @@ HASHTAG_PAIRS_SQL = f"""
     FROM tagged a(tweet_id, tag_a, posts_a) JOIN tagged b(tweet_id, tag_b, posts_b) USING (tweet_id)
     WHERE tag_a < tag_b GROUP BY ALL"""
 
-DAILY_HASHTAGS_SQL = f"""
-    SELECT created_date, hashtag_used, count(DISTINCT tweet_id) AS posts FROM {HASHTAG_USES}
-    WHERE created_date IS NOT NULL AND hashtag_used IS NOT NULL AND tweet_id IS NOT NULL
-    GROUP BY ALL"""
-
 # The true counts that the sketch estimates.
 EXACT_HASHTAG_USES_SQL = f"""
     SELECT hashtag_used, count(*) AS uses FROM {HASHTAG_USES}

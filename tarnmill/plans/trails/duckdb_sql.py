@@ -37,20 +37,20 @@ GEOJSON_LINES_SQL = f"""
            sum(step) AS trail_length
     FROM {STEPS} GROUP BY ALL"""
 
-POINT_DISTANCES_SQL = f"""
+POINT_DISTANCES = f"""(
     SELECT * EXCLUDE (trail_point), {metres_from_cafe("lng", "lat")} AS distance_to_cafe
-    FROM ({TYPED_POINTS_SQL})"""
+    FROM ({TYPED_POINTS_SQL}))"""
 
 CLOSEST_POINTS_SQL = f"""
     SELECT (row_number() OVER (ORDER BY distance_to_cafe, trail_name, point_id, lng, lat))::INTEGER
            AS nearness,
            trail_name, point_id, concat('POINT(', coord_pair, ')') AS trail_point, distance_to_cafe
-    FROM (SELECT DISTINCT * FROM ({POINT_DISTANCES_SQL})) QUALIFY nearness <= 100"""
+    FROM (SELECT DISTINCT * FROM {POINT_DISTANCES}) QUALIFY nearness <= 100"""
 
 EXPORTED_POINTS_SQL = f"""
     SELECT point_id, trail_name, coord_pair, distance_to_cafe,
            if(point_id = 1, 'I am amazing', 'exporter') AS user_name
-    FROM ({POINT_DISTANCES_SQL})"""
+    FROM {POINT_DISTANCES}"""
 
 NETWORKS_SQL = f"""
     WITH RECURSIVE

@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tarnmill.operators.changes import latest_per_key, matched_rows, upserted_rows
 from tarnmill.operators.joins import lookup_join, split_join
@@ -31,7 +30,7 @@ def preview(files: DataFrame, lines: int) -> DataFrame:
 
 def file_profiles(files: DataFrame) -> DataFrame:
     """For each stock file with records: what a load by header name would pad or leave out."""
-    known = F.lit(StructType.fromDDL(INVENTORY.columns).names)
+    known = F.lit(INVENTORY.schema.names)
     surplus = F.array_size("fields") - F.array_size("header")
     records = delimited.split_records(files, delimited.COMMA)
     profiles = records.groupBy("relative_path", "header").agg(
@@ -46,7 +45,7 @@ def file_profiles(files: DataFrame) -> DataFrame:
 def read_stock_files(stage: Stage) -> DataFrame:
     """The dealers' records under the inventory's columns, each file matched by its own header."""
     records = delimited.read_records(stage, delimited.COMMA)
-    return delimited.by_header(records, StructType.fromDDL(INVENTORY.columns).names)
+    return delimited.by_header(records, INVENTORY.schema.names)
 
 
 def take_deliveries(inventory: Table, records: DataFrame, listing: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from tarnmill.functions.text import sql_string, whole_number
 from tarnmill.operators.ordering import sum_before
 from tarnmill.sources.stage import Stage
-from tarnmill.workspace import materialize
+from tarnmill.workspace import checkpoint, materialize
 
 LINEAGE = ("relative_path", "row_no")
 LARGE_FILE_BYTES = 8 * 2**20
@@ -127,7 +127,7 @@ def read_records(
     stage: Stage, text_format: TextFormat, large_file_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
     """`split_records` for a folder. Small files are read whole, and large ones by many tasks."""
-    listing = materialize(stage.list())
+    listing = checkpoint(stage.list())
     is_large = (F.col("size_bytes") > large_file_bytes) & stage.is_scannable()
     records = split_records(stage.read(listing.where(~is_large)), text_format)
     if listing.where(is_large).isEmpty():

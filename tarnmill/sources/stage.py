@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tarnmill.functions.text import percent_encode, replace_text
 from tarnmill.sources import transfer
 from tarnmill.sources.paths import SharedPath
-from tarnmill.workspace import materialize, new_folder
+from tarnmill.workspace import checkpoint, new_folder
 
 cloudpickle.register_pickle_by_value(transfer)
 
@@ -49,13 +49,11 @@ class Stage:
 
     def list(self) -> DataFrame:
         """`file_url`, `relative_path`, `size_bytes` and `last_modified` of each file, unopened."""
-        entries = self.spark.range(1, numPartitions=1).selectExpr(
-            "'' AS name",
-            "true AS is_folder",
-            "CAST(NULL AS bigint) AS size_bytes",
-            "CAST(NULL AS timestamp_ntz) AS last_modified",
-        )
-        schema = entries.schema
+        # The planner cannot size an RDD. From a one-row DataFrame it would conclude that all the
+        # files, and everything parsed from them, are small enough to broadcast.
+        root = self.spark.sparkContext.parallelize([("", True, None, None)], 1)
+        schema = "name string, is_folder boolean, size_bytes bigint, last_modified timestamp_ntz"
+        entries = self.spark.createDataFrame(root, schema)
         for _ in range(SPREAD_LEVELS):
             one_level = entries.mapInArrow(partial(transfer.list_entries, self.url, False), schema)
             entries = one_level.repartition("name")
@@ -109,7 +107,7 @@ class Stage:
 
         The listing is checkpointed, so a retried task gets the same files even if more have landed.
         """
-        named = materialize(listing).withColumn("name", self._stored_name())
+        named = checkpoint(listing).withColumn("name", self._stored_name())
         work = named.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 1
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(work / MOST_BYTES_PER_TASK, min(cores, work / LEAST_BYTES_PER_TASK))

@@ -42,6 +42,10 @@ class Layout:
     partition_by: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
 
 @dataclass(frozen=True)
 class _Pointer:
@@ -86,10 +90,6 @@ class Table:
     def layout(self) -> Layout:
         return self._pointer().layout
 
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.layout.columns)
-
     def exists(self) -> bool:
         return self.version > 0
 
@@ -149,7 +149,7 @@ class Table:
         """Add a column without rewriting a file. Existing rows show the constant `default`."""
         pointer = self._pointer()
         layout = pointer.layout
-        if name.lower() in map(str.lower, StructType.fromDDL(layout.columns).names):
+        if name.lower() in map(str.lower, layout.schema.names):
             raise ValueError(f"{self.location} already has a column {name}")
         wider = replace(
             layout,
@@ -163,7 +163,7 @@ class Table:
         return Table.create_as(self.read(), location, self.layout)
 
     def _scan(self, pointer: _Pointer, folders: list[str]) -> DataFrame:
-        schema = StructType.fromDDL(pointer.layout.columns)
+        schema = pointer.layout.schema
         for name in pointer.added_columns:
             # Spark's Parquet reader supplies this value for files that lack the column.
             schema[name].metadata["EXISTS_DEFAULT"] = pointer.layout.defaults[name]
@@ -199,12 +199,12 @@ def _conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """Match columns by name, ignoring case; fill omitted ones and drop unknown ones."""
     given = {name.lower() for name in rows.columns}
     omitted = {n: F.expr(sql) for n, sql in layout.defaults.items() if n.lower() not in given}
-    return rows.withColumns(omitted).to(StructType.fromDDL(layout.columns))
+    return rows.withColumns(omitted).to(layout.schema)
 
 
 def _partition(layout: Layout) -> Column:
     column = layout.partition_by
-    if isinstance(StructType.fromDDL(layout.columns)[column].dataType, IntegralType):
+    if isinstance(layout.schema[column].dataType, IntegralType):
         return F.expr(f"pmod(`{column}` div {IDS_PER_BLOCK}, {ID_BLOCKS})")
     return F.col(column).cast("date")
 

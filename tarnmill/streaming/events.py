@@ -1,9 +1,8 @@
 """The continuous form of the event job: load arriving files, enrich, and merge."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tarnmill.operators.changes import latest_per_key
 from tarnmill.plans.audience.enrichment import ENRICHED_EVENTS, EVENT_KEY, LOG_KEY, Enricher
@@ -23,26 +22,37 @@ class LogPipe:
 
     _COLUMNS = f"{LOADED_LOGS.columns}, problem string, rejected_log string, accepted boolean"
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
+    def __init__(self, stage: Stage, location: str):
+        self._stage = stage
         self._rows = f"{location}/rows"
         self._checkpoint = f"{location}/checkpoint"
 
-    def start(self, stage: Stage, every: Schedule = EVERY_FIVE_MINUTES) -> StreamingQuery:
-        rows = checked_log_rows(stage.stream()).withColumn("accepted", F.col("problem").isNull())
-        return append_to_folder(rows, self._rows, self._checkpoint, every, "accepted")
+    def start(self, every: Schedule = EVERY_FIVE_MINUTES) -> StreamingQuery:
+        rows = checked_log_rows(self._stage.stream())
+        sorted_out = rows.withColumn("accepted", F.col("problem").isNull())
+        return append_to_folder(sorted_out, self._rows, self._checkpoint, every, "accepted")
 
     def loaded(self) -> DataFrame:
-        return _part(self._spark.read.schema(self._COLUMNS).parquet(self._rows), True, LOADED_LOGS)
-
-    def quarantined(self) -> DataFrame:
-        rows = self._spark.read.schema(self._COLUMNS).parquet(self._rows)
-        return _part(rows, False, LOG_QUARANTINE)
+        return self._part(self._stage.spark.read, "accepted", LOADED_LOGS)
 
     def follow(self) -> DataFrame:
         """The loaded rows as a stream, for the next job. The pipe must have been started."""
-        rows = self._spark.readStream.schema(self._COLUMNS).parquet(self._rows)
-        return _part(rows, True, LOADED_LOGS)
+        return self._part(self._stage.spark.readStream, "accepted", LOADED_LOGS)
+
+    def quarantined(self) -> DataFrame:
+        """Rejected elements and unreadable files, including those of zero bytes.
+
+        A stream is never shown the latter, so they are taken from the stage as it is now.
+        """
+        blank_files = self._stage.list().where("size_bytes = 0").withColumn("body", F.lit(""))
+        stored = self._part(self._stage.spark.read, "NOT accepted", LOG_QUARANTINE)
+        return stored.union(checked_log_rows(blank_files).select(stored.columns))
+
+    def _part(
+        self, reader: DataFrameReader | DataStreamReader, condition: str, layout: Layout
+    ) -> DataFrame:
+        rows = reader.schema(self._COLUMNS).parquet(self._rows)
+        return rows.where(condition).select(layout.schema.names)
 
 
 def append_enriched(
@@ -76,8 +86,3 @@ def merge_enriched(
         enriched.append(latest_per_key(new_events, EVENT_KEY, ["ip_address"]))
 
     return for_each_batch(logs.select(*LOG_KEY, "ip_address"), merge, checkpoint, every)
-
-
-def _part(rows: DataFrame, accepted: bool, layout: Layout) -> DataFrame:
-    columns = StructType.fromDDL(layout.columns).names
-    return rows.where(F.col("accepted") == accepted).select(columns)

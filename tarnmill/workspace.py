@@ -33,7 +33,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return SharedPath(spark, f"{shared_folder(spark)}/tarnmill/{label}-{uuid4().hex}").url
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage, with a checkpoint on shared storage."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
@@ -41,6 +41,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage, by writing it to shared storage.
+
+    Unlike after `checkpoint`, later steps read only the columns that they need, and the planner
+    decides on broadcasts by the size of real files and not by its earlier estimate.
+    """
+    return _write_and_read(df, new_folder(df.sparkSession, "intermediate"))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` in Spark's cache for the length of a block that runs several actions on it."""
@@ -62,10 +71,14 @@ def scratch_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """
     spark = df.sparkSession
     own_folder = new_folder(spark, "scratch")
-    df.write.parquet(own_folder)
-    frozen = spark.read.schema(df.schema).parquet(own_folder)
+    frozen = _write_and_read(df, own_folder)
     frozen.createOrReplaceTempView(name)
     yield frozen
     spark.catalog.dropTempView(name)
     made_above = SharedPath(spark, own_folder)
     made_above.filesystem.delete(made_above.path, True)
+
+
+def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

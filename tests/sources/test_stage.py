@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnmill.sources.stage import Inbox, Stage
 from tarnmill.streaming.runs import ONCE, append_to_folder
-from tests.support import column, rows
+from tests.support import column, plan, rows
 
 AWKWARD_NAMES = (
     *("plain.json", "a/b/c/d/deep.json", "with space+plus%20.json", "é/ü.json", "[glob]*.json"),
@@ -61,3 +61,8 @@ def test_an_inbox_purges_all_but_the_files_to_keep(files):
     inbox = Inbox(files({"done": "1", "_done": "2", "failed": "3"}))
     inbox.purge(keep=files({"failed": ""}))
     assert column(inbox.list(), "relative_path") == ["failed"]
+
+
+def test_file_contents_are_never_assumed_small_enough_to_broadcast(spark, land):
+    names = spark.range(10**9).selectExpr("string(id) AS relative_path")
+    assert "Broadcast" not in plan(names.join(land({"a": "1"}).read(), "relative_path"))

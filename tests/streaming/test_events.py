@@ -24,16 +24,16 @@ def enriched(spark, tmp_path):
 def test_a_paused_pipe_loses_no_file_and_feeds_the_merge(
     spark, land, enrich, enriched, checkpoint, tmp_path
 ):
-    pipe = events.LogPipe(spark, str(tmp_path / "pipe"))
-    # Two damaged files, made up for the test.
-    damaged = {"cut.json": "[", "not packed.json.gz": "[]"}
+    # Damaged files, made up for the test.
+    damaged = {"cut.json": "[", "not packed.json.gz": "[]", "blank.json": ""}
     stage = land({"a.json": log_file(("ann", "03-01 10:00")), **damaged})
-    running = pipe.start(stage, every=timedelta(milliseconds=200))
+    pipe = events.LogPipe(stage, str(tmp_path / "pipe"))
+    running = pipe.start(every=timedelta(milliseconds=200))
     running.processAllAvailable()
     running.stop()
 
     land({"sub folder/b.json": log_file(("bob", "03-01 11:00"), ("ann", "03-01 10:00"))})
-    pipe.start(stage, ONCE).awaitTermination()
+    pipe.start(ONCE).awaitTermination()
     assert_same_rows(
         pipe.loaded().select("log_file_name", "log_file_row_id", "user_login"),
         [("a.json", 1, "ann"), ("sub folder/b.json", 1, "bob"), ("sub folder/b.json", 2, "ann")],
