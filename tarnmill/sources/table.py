@@ -142,6 +142,10 @@ class Table:
         folders = kept + self._write(rows, pointer.layout)
         self._point_to(pointer, folders=folders, batch=batch or pointer.batch)
 
+    def compact(self) -> None:
+        """Rewrite the many small folders that frequent appends leave behind as few large files."""
+        self.replace(self.read().hint("rebalance"))
+
     def truncate(self) -> None:
         self._point_to(self._pointer(), folders=[])
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnmill.plans.posts import entities
 from tarnmill.sources.table import Layout, Table
 from tarnmill.streaming.runs import EVERY_FIVE_MINUTES, Schedule, for_each_batch
-from tarnmill.workspace import cached
+from tarnmill.workspace import scratch_table
 
 COUNTED_USES = Layout(
     "created_date date, hashtag_used string, tweet_id bigint", partition_by="created_date"
@@ -36,12 +36,12 @@ class DailyHashtags:
         """Take in one batch. The counts go first, as they need the uses from before it."""
         posts = entities.parsed_posts(raw_posts)
         uses = entities.hashtags(posts, entities.created_date(), entities.tweet_id()).dropna()
-        with cached(uses.distinct()) as arrived:
+        with scratch_table(uses.distinct(), "arrived_uses") as arrived:
             days = self.uses.partitions_of(arrived)
-            with cached(arrived.join(self.uses.read(days), arrived.columns, "left_anti")) as new:
-                if not self.counts.has_batch(batch):
-                    self.counts.replace(_added(self.counts.read(days), new), days, batch)
-                self.uses.append(new)
+            new = arrived.join(self.uses.read(days), arrived.columns, "left_anti")
+            if not self.counts.has_batch(batch):
+                self.counts.replace(_added(self.counts.read(days), new), days, batch)
+            self.uses.append(new)
 
 
 def _added(counts: DataFrame, uses: DataFrame) -> DataFrame:

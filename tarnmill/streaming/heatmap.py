@@ -9,7 +9,7 @@ from tarnmill.plans.audience.dashboard import SESSION_COUNTS
 from tarnmill.plans.audience.sessions import active_minutes, counted_sessions, length_label
 from tarnmill.sources.table import Layout, Table
 from tarnmill.streaming.runs import EVERY_FIVE_MINUTES, Schedule, for_each_batch
-from tarnmill.workspace import cached
+from tarnmill.workspace import scratch_table
 
 ACTIVE_MINUTES = Layout("gamer_name string, minute bigint, tod_name string, events bigint")
 
@@ -34,7 +34,7 @@ class LiveHeatmap:
 
     def apply(self, events: DataFrame, batch: str) -> None:
         """Take in one batch. The counts go first, as they need the minutes from before it."""
-        with cached(active_minutes(events)) as new:
+        with scratch_table(active_minutes(events), "new_active_minutes") as new:
             if not self.counts.has_batch(batch):
                 self.counts.replace(self._counts_with(new), batch=batch)
             if not self.minutes.has_batch(batch):

@@ -50,19 +50,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return _write_and_read(df, new_folder(df.sparkSession, "intermediate"))
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` in Spark's cache for the length of a block that runs several actions on it."""
-    if df.is_cached:
-        yield df
-        return
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 @contextmanager
 def scratch_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """Freeze `df` in a scratch table, which SQL sees as `name` in place of any earlier one.

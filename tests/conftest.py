@@ -7,13 +7,9 @@ from tarnmill.session import build_session
 from tarnmill.sources.inputs import local_rows
 from tarnmill.sources.stage import Stage
 
-# Tests run thousands of short plans, on which the JVM's optimizing compiler is wasted effort.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", JVM_OPTIONS)
     settings = {
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

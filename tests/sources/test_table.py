@@ -86,6 +86,14 @@ def test_partitions_are_read_and_replaced_on_their_own(frame, tmp_path):
     assert table.partitions_of(stored.select("id")) is None
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(table):
+    table.append(table.read())
+    before = table.read()
+    table.compact()
+    assert len(table.read().inputFiles()) == 1 < len(before.inputFiles())
+    assert_same_rows(table.read(), rows(before))
+
+
 def test_a_batch_label_outlasts_unlabelled_writes(table):
     table.append(table.read(), batch="stream#1")
     table.replace(table.read())

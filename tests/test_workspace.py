@@ -38,7 +38,7 @@ def test_a_scratch_table_is_dropped_only_after_success(spark):
     assert not spark.catalog.tableExists("edits") and not file.exists()
 
 
-def test_the_cache_is_released(spark):
-    with workspace.cached(spark.range(5)) as numbers:
-        assert numbers.storageLevel.useMemory
-    assert not numbers.storageLevel.useMemory
+@pytest.mark.parametrize("cut_lineage", [workspace.checkpoint, workspace.materialize])
+def test_a_cut_lineage_is_never_computed_again(spark, cut_lineage):
+    kept = cut_lineage(spark.range(3).selectExpr("reflect('java.util.UUID', 'randomUUID') AS id"))
+    assert set(kept.select("id").collect()) == set(kept.select("id").collect())
