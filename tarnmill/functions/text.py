@@ -31,9 +31,11 @@ def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def replace_text(text: Column, old: str, new: str = "") -> Column:
-    """Replace every occurrence of the literal `old`; without `new`, remove it."""
-    return F.replace(text, F.lit(old), F.lit(new))
+def replace_each(text: Column, replacements: Mapping[str, str]) -> Column:
+    """Replace every occurrence of each literal text, one after the other."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def title_case(text: Column) -> Column:
@@ -51,10 +53,7 @@ def percent_encode(text: Column, keep_slashes: bool = False) -> Column:
     """Encode every byte outside RFC 3986's unreserved characters as `%` and two hex digits."""
     # `url_encode` follows the rules for HTML forms, which differ in these characters.
     repairs = {"+": "%20", "*": "%2A", "%7E": "~"} | ({"%2F": "/"} if keep_slashes else {})
-    encoded = F.url_encode(text)
-    for old, new in repairs.items():
-        encoded = replace_text(encoded, old, new)
-    return encoded
+    return replace_each(F.url_encode(text), repairs)
 
 
 def whole_number(text: Column) -> Column:

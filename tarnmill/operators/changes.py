@@ -4,7 +4,7 @@ Each change reads and rewrites only the partitions that it can touch, and takes
 step: if it fails, the table stays as it was.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,12 @@ Assignments = Mapping[str, Column]
 
 def update_where(table: Table, condition: Column, assignments: Assignments) -> None:
     """Assign new values where `condition` is true. Every expression sees the old row."""
-    touched = table.partitions_of(table.read().where(condition))
-    if touched != set():
-        table.replace(_assign(table.read(touched), condition, assignments), touched)
+    _rewrite_where(table, condition, lambda rows: _assign(rows, condition, assignments))
 
 
 def delete_where(table: Table, condition: Column) -> None:
     """Delete the rows for which `condition` is true; where it is null, the row stays."""
-    touched = table.partitions_of(table.read().where(condition))
-    if touched != set():
-        table.replace(table.read(touched).where(~condition.eqNullSafe(True)), touched)
+    _rewrite_where(table, condition, lambda rows: rows.where(~condition.eqNullSafe(True)))
 
 
 def merge_insert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
@@ -118,6 +114,16 @@ def unique_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
+def _rewrite_where(
+    table: Table, condition: Column, change: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Apply `change` to the partitions in which `condition` is true for any row."""
+    hits = table.read().where(condition)
+    touched = table.partitions_of(hits)
+    if touched or (touched is None and not hits.isEmpty()):
+        table.replace(change(table.read(touched)), touched)
+
+
 def _assign(df: DataFrame, condition: Column, assignments: Assignments) -> DataFrame:
     return df.withColumns(
         {name: F.when(condition, new).otherwise(F.col(name)) for name, new in assignments.items()}

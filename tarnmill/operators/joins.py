@@ -58,7 +58,7 @@ def split_join(
     if both sides come straight from a shuffle; the salt column ensures that, even for a right side
     that has just been grouped by `keys`.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. The keys appear once in the result.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. The keys appear once, in their left types.
     """
     partner_keys = [f"_partner_{key}" for key in keys]
     right = right.select(

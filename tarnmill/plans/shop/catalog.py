@@ -6,7 +6,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnmill.functions.text import replace_text, title_case
+from tarnmill.functions.text import replace_each, title_case
 from tarnmill.operators.joins import lookup_join
 from tarnmill.plans.shop.product_files import ProductFiles
 
@@ -15,7 +15,7 @@ FALLBACK_UPSELL = "Consider: White, Black or Grey Sweat Accessories"
 
 def product_name(path: Column) -> Column:
     """A name made from a picture's path: `half-zip_TALL.png` gives `Half-Zip Tall`."""
-    return title_case(replace_text(replace_text(path, "_", " "), ".png")).alias("product_name")
+    return title_case(replace_each(path, {"_": " ", ".png": ""})).alias("product_name")
 
 
 def product_list(products: DataFrame, pictures: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnmill.functions.text import null_if_empty, replace_text
+from tarnmill.functions.text import null_if_empty, replace_each
 from tarnmill.sources.delimited import COMMA, TextFile, TextFormat
 
 SIZES = TextFile("sizes.txt", TextFormat(None, ";", trimmed=True), "sizes_available string")
@@ -58,4 +58,4 @@ class ProductFiles:
 def _without_line_breaks(table: DataFrame) -> DataFrame:
     """Editors put a line break after a record's `;`, which ends up in the next first field."""
     first = table.columns[0]
-    return table.withColumn(first, null_if_empty(F.trim(replace_text(F.col(first), "\r\n"))))
+    return table.withColumn(first, null_if_empty(F.trim(replace_each(F.col(first), {"\r\n": ""}))))

@@ -16,17 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tarnmill.functions.text import percent_encode, replace_text
+from tarnmill.functions.text import replace_each
 from tarnmill.sources import transfer
 from tarnmill.sources.paths import SharedPath
 from tarnmill.workspace import checkpoint, new_folder
 
 cloudpickle.register_pickle_by_value(transfer)
 
-# Names that Spark's own readers would skip or misread, or that would lead out of the folder, are
-# stored percent-encoded behind a marker, and decoded again by every reader here.
+# The parts of a path that Spark's own readers would skip or misread, or that would lead out of the
+# folder, are stored escaped behind a marker, and restored by every reader here.
 UNSCANNABLE_NAME = r"(^|/)([_./]|\z)|:|\._COPYING_(/|\z)"
-ENCODED_MARKER = "%~"
+ESCAPE_MARKER = "%~"
+ESCAPES = {"%": "%25", "+": "%2B", ":": "%3A", "._": ".%5F"}
 
 URL_ORIGIN = r"^[\w+.-]+:(//[^/]*)?"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -60,7 +61,7 @@ class Stage:
         files = entries.mapInArrow(partial(transfer.list_entries, self.url, True), schema)
         return files.where(~F.col("is_folder")).select(
             F.concat(F.lit(f"{self.url}/"), "name").alias("file_url"),
-            _decoded(F.col("name")).alias("relative_path"),
+            _restored(F.col("name")).alias("relative_path"),
             "size_bytes",
             "last_modified",
         )
@@ -76,6 +77,7 @@ class Stage:
         """`relative_path` and `body` of each file, as a stream in order of arrival.
 
         Spark's file source finds the files, so one of zero bytes or with a hidden name has no row.
+        The stream runs in a copy of the session, so `spark.streams` does not list it.
         """
         reader = _small_file_session(self.spark).readStream.format("binaryFile")
         found = reader.schema(BINARY_FILE_SCHEMA).load(
@@ -90,14 +92,14 @@ class Stage:
 
     def scanned_path(self) -> Column:
         """The `relative_path` of a row that one of Spark's file sources read from this folder."""
-        return _decoded(self._scanned_name()).alias("relative_path")
+        return _restored(self._scanned_name()).alias("relative_path")
 
     def write(self, files: DataFrame) -> None:
         """Store each row's `body` as the file `relative_path`, packed as its extension says."""
         folder = SharedPath(self.spark, self.url)
         folder.filesystem.mkdirs(folder.path)
         contents = files.select(
-            _encoded(F.col("relative_path")).alias("name"),
+            _escaped(F.col("relative_path")).alias("name"),
             F.col("body").cast("binary").alias("content"),
         )
         self._run(transfer.write_contents, contents)
@@ -119,7 +121,7 @@ class Stage:
         return files.withColumn("body", F.col("content").cast("string")).drop("name", "content")
 
     def _scanned_name(self) -> Column:
-        url = F.url_decode(replace_text(F.col("_metadata.file_path"), "+", "%2B"))
+        url = F.url_decode(replace_each(F.col("_metadata.file_path"), {"+": "%2B"}))
         start = len(re.sub(URL_ORIGIN, "", self.url)) + 2
         return F.substr(F.regexp_replace(url, URL_ORIGIN, ""), F.lit(start))
 
@@ -160,12 +162,18 @@ def _small_file_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-def _encoded(path: Column) -> Column:
-    escaped = F.concat(F.lit(ENCODED_MARKER), percent_encode(path))
-    is_awkward = path.rlike(UNSCANNABLE_NAME) | path.startswith(ENCODED_MARKER)
-    return F.when(is_awkward, replace_text(escaped, "._", ".%5F")).otherwise(path)
+def _escaped(path: Column) -> Column:
+    def escape(part: Column) -> Column:
+        escaped = F.concat(F.lit(ESCAPE_MARKER), replace_each(part, ESCAPES))
+        is_awkward = part.rlike(UNSCANNABLE_NAME) | part.startswith(ESCAPE_MARKER)
+        return F.when(is_awkward, escaped).otherwise(part)
 
+    return F.array_join(F.transform(F.split(path, "/"), escape), "/")
 
-def _decoded(name: Column) -> Column:
-    unescaped = F.try_url_decode(F.substr(name, F.lit(len(ENCODED_MARKER) + 1)))
-    return F.coalesce(F.when(name.startswith(ENCODED_MARKER), unescaped), name)
+
+def _restored(name: Column) -> Column:
+    def restore(part: Column) -> Column:
+        original = F.try_url_decode(F.substr(part, F.lit(len(ESCAPE_MARKER) + 1)))
+        return F.coalesce(F.when(part.startswith(ESCAPE_MARKER), original), part)
+
+    return F.array_join(F.transform(F.split(name, "/"), restore), "/")

@@ -23,7 +23,8 @@ from tarnmill.sources.paths import NumberedNotes, SharedPath
 IDS_PER_BLOCK = 10_000_000
 ID_BLOCKS = 1024
 
-# What Spark calls the folder of the rows whose partition value is null.
+# The column that names a partition's folder, and what Spark calls that folder for a null.
+PARTITION = "table_partition"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -102,7 +103,7 @@ class Table:
         return self._pointer().batch == batch
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or only those of some partitions (see `partitions_of`)."""
+        """The current rows, or only those of some partitions, such as `{"2024-03-01"}`."""
         pointer = self._pointer()
         return self._scan(pointer, _within(pointer.folders, partitions))
 
@@ -119,8 +120,8 @@ class Table:
         layout = self.layout
         if layout.partition_by not in rows.columns:
             return None
-        distinct = rows.select(_partition(layout).alias("partition")).distinct()
-        names = distinct.select(F.col("partition").cast("string")).fillna(NULL_PARTITION)
+        distinct = rows.select(_partition(layout)).distinct()
+        names = distinct.select(F.col(PARTITION).cast("string")).fillna(NULL_PARTITION)
         return {name for (name,) in names.collect()}
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
@@ -183,8 +184,8 @@ class Table:
             rows.write.parquet(path)
             return [name]
         # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        placed = rows.withColumn("partition", _partition(layout)).hint("rebalance", "partition")
-        placed.write.partitionBy("partition").parquet(path)
+        placed = rows.select("*", _partition(layout)).hint("rebalance", PARTITION)
+        placed.write.partitionBy(PARTITION).parquet(path)
         return [f"{name}/{child}" for child in SharedPath(self.spark, path).names() if "=" in child]
 
     def _pointer(self, version: int | None = None) -> _Pointer:
@@ -209,8 +210,8 @@ def _conform(rows: DataFrame, layout: Layout) -> DataFrame:
 def _partition(layout: Layout) -> Column:
     column = layout.partition_by
     if isinstance(layout.schema[column].dataType, IntegralType):
-        return F.expr(f"pmod(`{column}` div {IDS_PER_BLOCK}, {ID_BLOCKS})")
-    return F.col(column).cast("date")
+        return F.expr(f"pmod(`{column}` div {IDS_PER_BLOCK}, {ID_BLOCKS})").alias(PARTITION)
+    return F.col(column).cast("date").alias(PARTITION)
 
 
 def _within(folders: list[str], partitions: Collection[str] | None) -> list[str]:

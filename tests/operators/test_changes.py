@@ -39,8 +39,10 @@ def test_untouched_partitions_are_not_rewritten(frame, tmp_path):
     changes.delete_where(table, F.col("name") == "b")
     assert table.read().inputFiles() == first_day_files
 
+
+def test_a_change_that_finds_no_rows_writes_nothing(table):
     version = table.version
-    changes.delete_where(table, F.col("name") == "b")
+    changes.delete_where(table, F.col("name") == "nobody")
     changes.merge_insert(table, table.read(), KEY)
     assert table.version == version
 

@@ -12,7 +12,7 @@ from tests.support import column, plan, rows
 AWKWARD_NAMES = (
     *("plain.json", "a/b/c/d/deep.json", "with space+plus%20.json", "é/ü.json", "[glob]*.json"),
     *("_leading.json", "_folder/.hidden", "12:30.json", "../escape", "%~marked", "_packed.gz"),
-    "half._COPYING_",
+    *("half._COPYING_", "/rooted//twice", "_1+1:" + "é" * 100),
 )
 
 

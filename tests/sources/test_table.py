@@ -86,6 +86,12 @@ def test_partitions_are_read_and_replaced_on_their_own(frame, tmp_path):
     assert table.partitions_of(stored.select("id")) is None
 
 
+def test_a_column_called_partition_is_an_ordinary_one(frame, tmp_path):
+    layout = Layout("id bigint, partition string", partition_by="id")
+    table = Table.create_as(frame([(-1, "mine")], layout.columns), str(tmp_path), layout)
+    assert rows(table.read()) == [(-1, "mine")]
+
+
 def test_compacting_keeps_the_rows_in_fewer_files(table):
     table.append(table.read())
     before = table.read()
