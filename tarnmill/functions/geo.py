@@ -55,6 +55,7 @@ def great_circle(lng1: Column, lat1: Column, lng2: Column, lat2: Column) -> Colu
 
 
 def point_distance(a: Column, b: Column) -> Column:
+    """Metres between two points."""
     return great_circle(a["lng"], a["lat"], b["lng"], b["lat"])
 
 
@@ -78,6 +79,7 @@ def degrees_text(degrees: Column) -> Column:
 
 
 def coord_pair(lng: Column, lat: Column, separator: str = " ") -> Column:
+    """Both coordinates as text, such as `-104.90000000 39.70000000`."""
     return F.concat(degrees_text(lng), F.lit(separator), degrees_text(lat))
 
 

@@ -136,4 +136,5 @@ def tiled_join(
 
 
 def shuffle_partitions(df: DataFrame) -> int:
+    """How many partitions the session's shuffles have."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

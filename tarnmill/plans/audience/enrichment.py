@@ -99,6 +99,12 @@ def with_ipv4(rows: DataFrame) -> DataFrame:
     return with_computed(rows, "ipv4", ipv4_number(F.col("ip_address")))
 
 
+def ranges_holding(ip_locations: DataFrame, address: str) -> DataFrame:
+    """Look up one address. Its number is worked out while planning, and pushed into the scan."""
+    number = ipv4_number(F.lit(address))
+    return ip_locations.where(number.between(F.col("start_ip_int"), F.col("end_ip_int")))
+
+
 def locate_addresses(logs: DataFrame, ip_locations: DataFrame) -> DataFrame:
     """Every distinct address with each range that holds it, or with nulls if none does."""
     columns = ("start_ip", "end_ip", *PLACE_COLUMNS)

@@ -45,6 +45,7 @@ class LongSessionModel:
 
     @classmethod
     def train(cls, sessions: DataFrame, location: str) -> "LongSessionModel":
+        """Learn from `labelled_sessions`, store the model, and return it as stored."""
         spark = sessions.sparkSession
         counts = sessions.groupBy("gamer_name").agg(
             F.count("*").alias("sessions"), F.count_if("is_long").alias("long_sessions")

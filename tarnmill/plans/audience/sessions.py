@@ -50,6 +50,7 @@ def counted_sessions(minutes: DataFrame, *by: str) -> DataFrame:
 
 
 def length_label(minutes: Column) -> Column:
+    """The dashboard's `session_length` for a number of minutes."""
     step = F.least(F.floor(minutes / 10), F.lit(len(LENGTH_LABELS) - 1)).cast("int")
     return F.get(F.lit(list(LENGTH_LABELS)), step).alias("session_length")
 

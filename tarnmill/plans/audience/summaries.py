@@ -20,6 +20,7 @@ SKETCH_BITS = 14
 
 
 def gamer_cities(events: DataFrame) -> DataFrame:
+    """The distinct pairs of gamer and city. Null counts as a value of its own."""
     return events.select("gamer_name", "city").distinct()
 
 

@@ -32,6 +32,7 @@ MAX_LENGTHS = {"ingredients": 200, "name_on_order": 100}
 
 
 def order_forms(forms: DataFrame) -> DataFrame:
+    """The forms by which customers order."""
     return forms.where(F.col("form_kind") == "order")
 
 
@@ -105,4 +106,5 @@ def add_filled_flag(book: Table) -> None:
 
 
 def correct_name(book: Table, wrong: str, right: str) -> None:
+    """Replace one exact spelling of a name on all its orders."""
     update_where(book, F.col("name_on_order") == wrong, {"name_on_order": F.lit(right)})

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from tarnmill.functions.geo import EARTH_RADIUS_M, Position
 
+# The cafe's position, in degrees.
 CAFE = Position(lng=-104.97300245114094, lat=39.76471253574085)
 
 

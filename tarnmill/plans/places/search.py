@@ -15,12 +15,14 @@ COMPETITOR_CUISINES = ("smoothie", "juice")
 
 
 def competitors(places: DataFrame) -> DataFrame:
+    """The places that sell juice or smoothies, going by their name or by their cuisine."""
     is_eatery = F.col("amenity").isin(*COMPETITOR_AMENITIES)
     by_name = is_eatery & contains_ignoring_case(F.col("name"), *COMPETITOR_NAME_WORDS)
     return places.where(by_name | F.col("cuisine").rlike("|".join(COMPETITOR_CUISINES)))
 
 
 def shops(places: DataFrame, kind: str) -> DataFrame:
+    """The shops of exactly one kind, such as `bicycle`."""
     return places.where(F.col("shop") == kind)
 
 

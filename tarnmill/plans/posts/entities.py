@@ -16,14 +16,17 @@ def parsed_posts(raw_posts: DataFrame) -> DataFrame:
 
 
 def tweet_id() -> Column:
+    """A post's id, exact even above 2 ** 53."""
     return id_at(F.col("document"), "$.id").alias("tweet_id")
 
 
 def user_name() -> Column:
+    """The name of a post's author."""
     return text_at(F.col("document"), "$.user.name").alias("user_name")
 
 
 def created_date() -> Column:
+    """The date that a post states, without any shift of zone."""
     return parse_leading_date(text_at(F.col("document"), "$.created_at")).alias("created_date")
 
 

@@ -10,6 +10,7 @@ from tarnmill.functions.text import replace_each, title_case
 from tarnmill.operators.joins import lookup_join
 from tarnmill.plans.shop.product_files import ProductFiles
 
+# What the shop suggests for a colour that has no matching set of bands.
 FALLBACK_UPSELL = "Consider: White, Black or Grey Sweat Accessories"
 
 

@@ -34,6 +34,7 @@ class ProductFiles:
         self.upsell_mapping = UPSELL_MAPPING.read(files)
 
     def create_views(self) -> None:
+        """Offer the three text files to SQL by name."""
         self.sizes.createOrReplaceTempView("sweatsuit_sizes")
         self.band_lines.createOrReplaceTempView("sweatband_lines")
         self.band_coordination.createOrReplaceTempView("sweatband_coordination")

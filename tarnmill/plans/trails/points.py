@@ -47,6 +47,7 @@ def unusable_points(raw_points: DataFrame) -> DataFrame:
 
 
 def with_cafe_distance(points: DataFrame, cafe: Position) -> DataFrame:
+    """Add `distance_to_cafe`, in metres, to `typed_points`."""
     distance = great_circle(F.lit(cafe.lng), F.lit(cafe.lat), F.col("lng"), F.col("lat"))
     return with_computed(points, "distance_to_cafe", distance)
 
@@ -57,6 +58,7 @@ def trail_lines(points: DataFrame) -> DataFrame:
 
 
 def wkt_lines(points: DataFrame) -> DataFrame:
+    """Each trail as a WKT `LINESTRING`, with its number of points and its length."""
     return trail_lines(points).select(
         "trail_name",
         "point_count",

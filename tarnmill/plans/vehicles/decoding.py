@@ -17,13 +17,13 @@ STEPS = (
     ("model", "make_model_vds", ["make_id", "vds"]),
 )
 
-ATTRIBUTES = (
-    *("manuf_name", "vehicle_type", "make_name", "plant_name", "model_year", "model_name"),
-    *("desc1", "desc2", "desc3", "desc4", "desc5", "engine", "drive_type", "transmission", "mpg"),
-)
+# What a decoding tells about a vehicle, in the order of the inventory's columns.
+ORIGIN = ("manuf_name", "vehicle_type", "make_name", "plant_name", "model_year")
+TRIM = ("desc1", "desc2", "desc3", "desc4", "desc5", "engine", "drive_type", "transmission", "mpg")
+ATTRIBUTES = (*ORIGIN, "model_name", *TRIM)
 
-# Dealers type in the model's name themselves, so a backfill leaves it alone.
-BACKFILLED = tuple(name for name in ATTRIBUTES if name != "model_name")
+# A backfill leaves the model's name as it was entered.
+BACKFILLED = (*ORIGIN, *TRIM)
 
 
 def with_codes(vehicles: DataFrame) -> DataFrame:

@@ -43,9 +43,16 @@ def file_profiles(files: DataFrame) -> DataFrame:
 
 
 def read_stock_files(stage: Stage) -> DataFrame:
-    """The dealers' records under the inventory's columns, each file matched by its own header."""
+    """The numbers and colours in the dealers' files, each file matched by its own header."""
     records = delimited.read_records(stage, delimited.COMMA)
-    return delimited.by_header(records, INVENTORY.schema.names)
+    return delimited.by_header(records, ["vin", *COLOURS])
+
+
+def load_stock_files(stage: Stage, inventory: Table) -> DataFrame:
+    """Append every dealer's records by header name, and return them with their file and number."""
+    records = materialize(delimited.read_records(stage, delimited.COMMA))
+    delimited.copy_into(inventory, records, by_name=True)
+    return delimited.by_header(records, ["vin", *COLOURS])
 
 
 def take_deliveries(inventory: Table, records: DataFrame, listing: DataFrame) -> DataFrame:

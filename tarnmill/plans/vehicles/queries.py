@@ -7,7 +7,7 @@ from tarnmill.plans.vehicles.inventory import INVENTORY
 from tarnmill.plans.vehicles.lookups import Lookups, load_lookups, lookup_cells, read_lookups
 from tarnmill.sources.inputs import lookup_files, packed_files, read_input, unpack_stage
 from tarnmill.sources.table import Table
-from tarnmill.workspace import materialize, new_folder
+from tarnmill.workspace import new_folder
 
 
 def load_vin_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,9 +27,8 @@ def profile_lot_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_lot_files_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load stock files with varying columns into the inventory, and tell where each row is from."""
-    records = materialize(inventory.read_stock_files(unpack_stage(spark, sf_dir, "lots")))
-    Table.declare(spark, new_folder(spark, "inventory"), INVENTORY).append(records)
-    return records.select("relative_path", "row_no", "vin", *inventory.COLOURS)
+    stock = Table.declare(spark, new_folder(spark, "inventory"), INVENTORY)
+    return inventory.load_stock_files(unpack_stage(spark, sf_dir, "lots"), stock)
 
 
 def upsert_lot_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:

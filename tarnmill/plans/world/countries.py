@@ -52,6 +52,7 @@ def with_regions(countries: DataFrame, nations: DataFrame, regions: DataFrame) -
 
 
 def code_pairs(country_currencies: DataFrame) -> DataFrame:
+    """Which country uses which currency, as `cty_code` and `cur_code`."""
     codes = country_currencies.select("country_char_code", "currency_char_code")
     return codes.toDF("cty_code", "cur_code")
 

@@ -1,7 +1,8 @@
 """Delimited text with any separators, read by position or by each file's own header.
 
 Reading has two steps. `read_records` (for a folder) or `split_records` (for files held as rows)
-gives one row per record with its `fields`. Then `by_position` or `by_header` names the fields.
+gives one row per record with its `fields`. Then `by_position` or `by_header` names the fields,
+or `copy_into` loads them into a table.
 
 Spark's CSV reader cannot do this job: it takes one header for all files, skips at most one line,
 and does not number the records.
@@ -19,6 +20,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from tarnmill.functions.text import sql_string, whole_number
 from tarnmill.operators.ordering import sum_before
 from tarnmill.sources.stage import Stage
+from tarnmill.sources.table import Table
 from tarnmill.workspace import checkpoint, materialize
 
 LINEAGE = ("relative_path", "row_no")
@@ -124,15 +126,46 @@ def split_records(files: DataFrame, text_format: TextFormat) -> DataFrame:
 
 
 def read_records(
-    stage: Stage, text_format: TextFormat, large_file_bytes: int = LARGE_FILE_BYTES
+    stage: Stage,
+    text_format: TextFormat,
+    only: Column | None = None,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
-    """`split_records` for a folder. Small files are read whole, and large ones by many tasks."""
-    listing = checkpoint(stage.list())
+    """`split_records` for a folder, or for `only` the files with a certain `relative_path`.
+
+    Small files are read whole, and large ones by many tasks.
+    """
+    is_wanted = F.lit(True) if only is None else only
+    listing = checkpoint(stage.list().where(is_wanted))
     is_large = (F.col("size_bytes") > large_file_bytes) & stage.is_scannable()
     records = split_records(stage.read(listing.where(~is_large)), text_format)
     if listing.where(is_large).isEmpty():
         return records
-    return records.unionByName(_scan_large_files(stage, text_format, large_file_bytes))
+    return records.unionByName(_scan_large_files(stage, text_format, is_wanted, large_file_bytes))
+
+
+def copy_into(
+    table: Table,
+    records: DataFrame,
+    columns: Sequence[str] | None = None,
+    *,
+    by_name: bool = False,
+) -> None:
+    """Append records to a table, as its types. One value that does not fit aborts the load.
+
+    Fields fill `columns` (by default all of the table's) in that order, or else `by_name`.
+    """
+    schema = table.layout.schema
+    names = columns or schema.names
+
+    def checked(name: str) -> Column:
+        value = _typed(schema[name])
+        message = F.format_string("%s, record %s: unfit %s", *LINEAGE, F.lit(name))
+        return F.coalesce(value, F.when(F.col(name).isNotNull(), F.raise_error(message)))
+
+    text = by_header(records, names) if by_name else by_position(records, names)
+    typed = [name for name in names if not isinstance(schema[name].dataType, StringType)]
+    table.append(text.withColumns({name: checked(name) for name in typed}))
 
 
 def by_position(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -150,7 +183,9 @@ def by_header(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return records.selectExpr(*LINEAGE, *named)
 
 
-def _scan_large_files(stage: Stage, text_format: TextFormat, larger_than: int) -> DataFrame:
+def _scan_large_files(
+    stage: Stage, text_format: TextFormat, is_wanted: Column, larger_than: int
+) -> DataFrame:
     """Number the records within each split of a file.
 
     One row per split then carries the header and the number of earlier records across.
@@ -170,7 +205,7 @@ def _scan_large_files(stage: Stage, text_format: TextFormat, larger_than: int) -
     line_no = F.when(F.col("split") == 0, F.row_number().over(in_split))
     is_header = (F.col("line_no") <= text_format.header_lines).eqNullSafe(True)
     is_record = ~is_header & (F.col("line") != "")
-    numbered = lines.withColumn("line_no", line_no)
+    numbered = lines.where(is_wanted).withColumn("line_no", line_no)
     numbered = materialize(numbered.withColumn("so_far", F.count_if(is_record).over(in_split)))
 
     in_file = Window.partitionBy("relative_path").orderBy("split")

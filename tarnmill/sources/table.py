@@ -148,6 +148,7 @@ class Table:
         self.replace(self.read().hint("rebalance"))
 
     def truncate(self) -> None:
+        """Empty the table, keeping its layout."""
         self._point_to(self._pointer(), folders=[])
 
     def add_column(self, name: str, data_type: str, default: str | None = None) -> None:

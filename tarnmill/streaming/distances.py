@@ -24,6 +24,7 @@ class TrailDistances:
         self._home = f"{location}/from_{cafe.lng!r}_{cafe.lat!r}"
 
     def refresh(self) -> None:
+        """Add the rows of the files that have arrived since the last refresh."""
         rows = self._distances(self.points.stream())
         refresh = append_to_folder(rows, f"{self._home}/rows", f"{self._home}/checkpoint", ONCE)
         refresh.awaitTermination()

@@ -28,11 +28,13 @@ class LogPipe:
         self._checkpoint = f"{location}/checkpoint"
 
     def start(self, every: Schedule = EVERY_FIVE_MINUTES) -> StreamingQuery:
+        """Start loading, or resume where an earlier run stopped."""
         rows = checked_log_rows(self._stage.stream())
         sorted_out = rows.withColumn("accepted", F.col("problem").isNull())
         return append_to_folder(sorted_out, self._rows, self._checkpoint, every, "accepted")
 
     def loaded(self) -> DataFrame:
+        """The typed rows loaded so far."""
         return self._part(self._stage.spark.read, "accepted", LOADED_LOGS)
 
     def follow(self) -> DataFrame:

@@ -13,7 +13,7 @@ from tests.game_data import (
     game_logs,
     ip_locations,
 )
-from tests.support import assert_same_rows, plan, rows
+from tests.support import assert_same_rows, column, plan, rows
 
 
 @pytest.fixture
@@ -46,6 +46,14 @@ def test_events_get_a_local_time_for_each_usable_range(spark, logs):
     )
 
 
+def test_one_address_can_be_looked_up(spark):
+    def cities(address):
+        return sorted(column(enrichment.ranges_holding(ip_locations(spark), address), "city"))
+
+    assert cities(OVERLAPPED) == ["Boulder", "Denver"]
+    assert cities(UNLISTED) == cities("not an address") == []
+
+
 def test_every_log_row_gets_one_outcome(spark, logs):
     reasons = dict(rows(audits.drop_reasons(logs, ip_locations(spark)).drop("load_date")))
     dropped = ("no_time", "no_zone", "no_range", "bad_address", "no_address")

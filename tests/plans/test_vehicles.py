@@ -84,3 +84,9 @@ def test_the_latest_delivery_wins_but_its_nulls_do_not(frame, land, tmp_path):
         inventory.take_deliveries(stock, inventory.read_stock_files(stage), listing)
     merged = stock.read().select(*held.columns)
     assert_same_rows(merged, [("V1", "blue", "tan"), ("V2", None, "tan")])
+
+
+def test_any_of_the_inventorys_columns_can_come_from_a_file(spark, land, tmp_path):
+    stock = Table.declare(spark, str(tmp_path / "stock"), inventory.INVENTORY)
+    inventory.load_stock_files(land({"a": "MPG,lot_row,vin\n30,7,V1"}), stock)
+    assert rows(stock.read()) == [("V1", *[None] * 16, "30")]

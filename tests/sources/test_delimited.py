@@ -5,9 +5,11 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tarnmill.sources import delimited
 from tarnmill.sources.delimited import COMMA, TextFile, TextFormat
+from tarnmill.sources.table import Layout, Table
 from tests.support import assert_same_rows, column, plan, rows
 
 
@@ -66,3 +68,23 @@ def test_large_files_give_the_same_records_from_many_splits(land, configure, tex
     in_splits = delimited.read_records(stage, text_format, large_file_bytes=100)
     assert "Union" in plan(in_splits)
     assert_same_rows(in_splits, whole)
+
+
+@pytest.mark.parametrize("large_file_bytes", [0, 1000])
+def test_only_the_named_files_are_read(land, large_file_bytes):
+    stage = land({"new/a": "h\n1", "old/b": "h\n2"})
+    is_new = F.col("relative_path").startswith("new/")
+    assert column(delimited.read_records(stage, COMMA, is_new, large_file_bytes)) == ["new/a"]
+
+
+def test_copying_types_the_fields_and_one_misfit_aborts_it(spark, files, tmp_path):
+    def records(body):
+        return delimited.split_records(files({"list.csv": body}), COMMA)
+
+    layout = Layout("id int, name string, ripe boolean", defaults={"ripe": "true"})
+    table = Table.declare(spark, str(tmp_path), layout)
+    delimited.copy_into(table, records("h\nFig,1"), ["name", "id"])
+    delimited.copy_into(table, records("RIPE,Id\nfalse,"), by_name=True)
+    with pytest.raises(Exception, match="list.csv, record 2: unfit id"):
+        delimited.copy_into(table, records("h\n3,Lime\nfour,Plum"))
+    assert_same_rows(table.read(), [(1, "Fig", True), (None, None, False)])
