@@ -23,6 +23,8 @@ from tarnmill.sources.paths import NumberedNotes, SharedPath
 IDS_PER_BLOCK = 10_000_000
 ID_BLOCKS = 1024
 
+WRITE_SALTS = 4
+
 # The column that names a partition's folder, and what Spark calls that folder for a null.
 PARTITION = "table_partition"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -184,9 +186,11 @@ class Table:
         if layout.partition_by is None:
             rows.write.parquet(path)
             return [name]
-        # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        placed = rows.select("*", _partition(layout)).hint("rebalance", PARTITION)
-        placed.write.partitionBy(PARTITION).parquet(path)
+        # Rebalancing gathers each partition into few files, and splits one that has many bytes.
+        # The salt also divides one that has many rows in few bytes, as copies of a row do.
+        salt = F.pmod(F.spark_partition_id(), WRITE_SALTS).alias("_salt")
+        placed = rows.select("*", _partition(layout), salt).hint("rebalance", PARTITION, "_salt")
+        placed.drop("_salt").write.partitionBy(PARTITION).parquet(path)
         return [f"{name}/{child}" for child in SharedPath(self.spark, path).names() if "=" in child]
 
     def _pointer(self, version: int | None = None) -> _Pointer:

@@ -3,8 +3,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tarnmill.functions.times import wall_time
 from tarnmill.sources.paths import NumberedNotes
-from tarnmill.sources.table import Layout, Table
+from tarnmill.sources.table import WRITE_SALTS, Layout, Table
 from tests.support import assert_same_rows, rows
 
 COLUMNS = "id bigint, name string"
@@ -86,6 +87,20 @@ def test_partitions_are_read_and_replaced_on_their_own(frame, tmp_path):
     assert table.partitions_of(stored.select("id")) is None
 
 
+def test_a_busy_day_is_written_by_several_tasks(spark, configure, tmp_path):
+    busy_day = spark.range(20_000, numPartitions=16).withColumn("time", wall_time(MONDAY))
+
+    def files_written(name):
+        return len(Table.create_as(busy_day, str(tmp_path / name), DAILY).read().inputFiles())
+
+    assert files_written("too small to divide") == 1
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "64"})
+    assert files_written("salted") == WRITE_SALTS
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"})
+    assert files_written("split by size") > WRITE_SALTS
+
+
 def test_a_column_called_partition_is_an_ordinary_one(frame, tmp_path):
     layout = Layout("id bigint, partition string", partition_by="id")
     table = Table.create_as(frame([(-1, "mine")], layout.columns), str(tmp_path), layout)
