@@ -31,7 +31,7 @@ def linked_groups(df: DataFrame, member: str, shared: Sequence[str]) -> DataFram
         .where(F.col("parent") != F.col("last"))
         .select(*shared, "parent")
     )
-    stars = _to_stars(lookup_join(rows, materialize(meetings), shared))
+    stars = to_stars(lookup_join(rows, materialize(meetings), shared))
 
     sizes = stars.groupBy(F.col("parent").alias("least")).agg((F.count("*") + 1).alias("members"))
     nodes = rows.select("node").distinct().join(stars, "node", "left")
@@ -39,7 +39,7 @@ def linked_groups(df: DataFrame, member: str, shared: Sequence[str]) -> DataFram
     return split_join(labelled, sizes, ["least"], "left").fillna({"members": 1})
 
 
-def _to_stars(edges: DataFrame) -> DataFrame:
+def to_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges from `node` to a smaller `parent` until each leads to its component's least."""
     while True:
         proper = edges.select("node", "parent").where(F.col("node") != F.col("parent")).distinct()

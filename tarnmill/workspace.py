@@ -14,6 +14,7 @@ from tarnmill.session import is_local
 from tarnmill.sources.paths import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COMPRESSION = "zstd"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +51,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return _write_and_read(df, new_folder(df.sparkSession, "intermediate"))
 
 
+def materialize_bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, but a later join or grouping by `key` does not shuffle these rows.
+
+    A task writes one file per bucket that it holds, so each task should hold only a few.
+    """
+    spark, name = df.sparkSession, f"tarnmill_{uuid4().hex}"
+    writer = df.write.bucketBy(buckets, key).option("compression", COMPRESSION)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, "intermediate"))
+    stored = spark.table(name)
+    # Only the catalog entry goes. The DataFrame has already resolved the files and their buckets.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def scratch_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """Freeze `df` in a scratch table, which SQL sees as `name` in place of any earlier one.
@@ -67,5 +82,5 @@ def scratch_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
 
 
 def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=COMPRESSION)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
