@@ -2,9 +2,11 @@
 
 The model is each gamer's own share of long sessions, pulled toward the share of all gamers as if
 `strength` average sessions were added to their history. Training picks the strength that best
-predicts every training session from the gamer's other ones.
+predicts every training session from the gamer's other ones. Straying from the yardstick's strength
+has a fixed price, which a few sessions cannot pay by chance and many can by evidence.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +20,11 @@ from tarnmill.sources.table import Table
 LONG_SESSION_MINUTES = 30
 STRENGTHS = (1.0, 2.0, 3.0, 5.0, 8.0, 13.0, 21.0)
 
-# The yardstick is the model with this fixed strength. It also serves while there are too few
-# sessions to choose a better one.
+# The yardstick is the model with this fixed strength.
 YARDSTICK_STRENGTH = 2.0
-SESSIONS_FOR_TUNING = 500
+
+# The squared error that halving or doubling the strength must save in all.
+PRICE_OF_DOUBLING = 1.0
 
 
 def labelled_sessions(sessions: DataFrame) -> DataFrame:
@@ -52,10 +55,12 @@ class LongSessionModel:
         )
         gamers = Table.create_as(counts, f"{location}/gamers").read()
         total, long = gamers.agg(F.sum("sessions"), F.sum("long_sessions")).first()
-        long_share, strength = (long / total if total else 0.5), YARDSTICK_STRENGTH
-        if total and total >= SESSIONS_FOR_TUNING:
-            errors = gamers.agg(*(_leave_one_out_error(long_share, s) for s in STRENGTHS)).first()
-            _, strength = min(zip(errors, STRENGTHS))
+        long_share = long / total if total else 0.5
+        errors = gamers.agg(*(_leave_one_out_error(long_share, s) for s in STRENGTHS)).first()
+        _, strength = min(
+            ((error or 0) + PRICE_OF_DOUBLING * abs(math.log2(each / YARDSTICK_STRENGTH)), each)
+            for error, each in zip(errors, STRENGTHS)
+        )
         prior = local_rows(spark, [(long_share, strength)], "long_share double, strength double")
         Table.create_as(prior, f"{location}/prior")
         return cls(spark, location)

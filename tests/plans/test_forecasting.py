@@ -43,3 +43,8 @@ def test_the_stored_model_scores_known_and_unseen_gamers(spark, frame, tmp_path)
 def test_without_training_sessions_the_odds_are_even(frame, tmp_path):
     model = LongSessionModel.train(frame([], COLUMNS), str(tmp_path))
     assert column(model.score(frame([("a", True)], COLUMNS)), "long_probability") == [0.5]
+
+
+def test_evidence_moves_the_strength_at_any_size(frame, tmp_path):
+    creatures_of_habit = [(f"gamer {n}", n % 2 == 0) for n in range(20)] * 3
+    assert LongSessionModel.train(frame(creatures_of_habit, COLUMNS), str(tmp_path)).strength == 1
