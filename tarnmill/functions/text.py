@@ -27,6 +27,12 @@ def length_problem(limits: Mapping[str, int]) -> Column:
     )
 
 
+def overlong_column(limits: Mapping[str, int]) -> Column:
+    """The name of the first column with more characters than its limit; null if all fit."""
+    names = [F.when(F.length(name) > most, name) for name, most in limits.items()]
+    return F.coalesce(*names, F.lit(None).cast("string"))
+
+
 def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnmill.operators.columns import hash_first
-from tarnmill.operators.joins import hot_keys, lookup_join, measured_bytes, split_join
+from tarnmill.operators.joins import HOT_ROWS, HOT_SHARE, lookup_join, measured_bytes, split_join
 from tarnmill.sources.table import Table
 
 Assignments = Mapping[str, Column]
@@ -34,13 +34,13 @@ def merge_insert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
 def absent_rows(table: Table, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All source rows, repeats included, whose key the table lacks. Null equals null.
 
-    The source's keys are read beforehand, to find its partitions and its hot keys. If they are
-    costly to compute, cache the source.
+    The source's keys are read once beforehand, to find its partitions and its hot keys. If they
+    are costly to compute, cache the source.
     """
     if table.is_blank():
         return source
-    stored_keys = table.read(table.partitions_of(source.select(*keys))).select(*keys).distinct()
-    hot = hot_keys(source, keys)
+    partitions, hot = _partitions_and_hot_keys(table, source.select(*keys))
+    stored_keys = table.read(partitions).select(*keys).distinct()
     return split_join(source, stored_keys, keys, "left_anti", hot=hot, null_safe=True)
 
 
@@ -114,6 +114,21 @@ def unique_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
+def _partitions_and_hot_keys(table: Table, keys: DataFrame) -> tuple[set[str] | None, list[int]]:
+    """`Table.partitions_of` and `hot_keys` from one aggregate, with a sketch for each partition."""
+    layout, most = table.layout, round(1 / HOT_SHARE)
+    is_divided = layout.partition_by in keys.columns
+    leaders = F.expr(f"approx_top_k(hash, {most}, {16 * most})")
+    hashed = keys.withColumn("hash", F.xxhash64(*keys.columns))
+    groups = hashed.groupBy(layout.partition() if is_divided else F.lit("")).agg(
+        F.count("*"), F.filter(leaders, lambda key: key["count"] >= HOT_ROWS)
+    )
+    groups = groups.collect()
+    least = HOT_SHARE * sum(rows for _, rows, _ in groups)
+    hot = [key["item"] for _, _, common in groups for key in common if key["count"] >= least]
+    return ({name for name, _, _ in groups} if is_divided else None), hot
+
+
 def _rewrite_where(
     table: Table, condition: Column, change: Callable[[DataFrame], DataFrame]
 ) -> None:

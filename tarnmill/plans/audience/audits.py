@@ -19,16 +19,18 @@ ROWS_PER_FILE = 10
 
 def ingest_status(files: DataFrame, logs: DataFrame) -> DataFrame:
     """Whether each file is `loaded`, `archived` (loaded and gone), `waiting` or `unreadable`."""
-    staged = with_elements(files).select(
-        F.col("relative_path").alias("log_file_name"),
-        "last_modified",
-        F.col("elements").isNotNull().alias("readable"),
-    )
     loads = logs.groupBy("log_file_name").agg(
         F.count("*").alias("loaded_rows"),
         F.count_distinct("load_ltz").alias("load_count"),
         F.max("load_ltz").alias("last_load"),
     )
+    loads = materialize(loads)
+    # Only the files that are not loaded have to be parsed.
+    named = files.withColumnRenamed("relative_path", "log_file_name")
+    known = lookup_join(named, loads, ["log_file_name"], "left")
+    unloaded = known.withColumn("body", F.when(F.col("load_count").isNull(), F.col("body")))
+    readable = F.col("elements").isNotNull().alias("readable")
+    staged = with_elements(unloaded).select("log_file_name", "last_modified", readable)
     status = (
         F.when(F.col("readable").isNull(), "archived")
         .when(F.col("loaded_rows") > 0, "loaded")

@@ -4,28 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnmill.plans.audience.enrichment import ENRICHED_EVENTS, Enricher
 from tarnmill.plans.audience.loading import LOADED_LOGS, LOG_QUARANTINE, load_new_files
-from tarnmill.plans.audience.maintenance import merge_new_events
-from tarnmill.plans.audience.sessions import session_heatmap
+from tarnmill.plans.audience.maintenance import erase_gamer, merge_new_events
 from tarnmill.sources.change_feed import ChangeFeed
 from tarnmill.sources.stage import Stage
-from tarnmill.sources.table import Layout, Table
-
-SESSION_COUNTS = Layout("session_length string, tod_name string, sessions bigint")
+from tarnmill.sources.table import Table
+from tarnmill.streaming.heatmap import LiveHeatmap
 
 
 class AudienceWarehouse:
     """The loaded, enriched and curated layers below one folder.
 
-    Each step finds out from storage what is left to do. So `run` can be called on a schedule,
-    and called again after it was stopped at any point.
+    Each step finds out from storage what is left to do, and works on that alone. So `run` can be
+    called on a schedule, and called again after it was stopped at any point.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.loaded = Table.declare(spark, f"{location}/loaded/logs", LOADED_LOGS)
         self.quarantine = Table.declare(spark, f"{location}/loaded/quarantine", LOG_QUARANTINE)
         self.enriched = Table.declare(spark, f"{location}/enriched/events", ENRICHED_EVENTS)
-        self.heatmap = Table.declare(spark, f"{location}/curated/session_counts", SESSION_COUNTS)
+        self._curated = LiveHeatmap(spark, f"{location}/curated")
+        self.heatmap = self._curated.counts
         self._new_logs = ChangeFeed(self.loaded, consumer="enrichment")
+        self._new_events = ChangeFeed(self.enriched, consumer="dashboard", from_start=True)
 
     def run(self, stage: Stage, ip_locations: DataFrame) -> DataFrame:
         """Bring all layers up to date, and return the dashboard's session counts."""
@@ -45,7 +45,13 @@ class AudienceWarehouse:
         )
 
     def curate(self) -> None:
-        """Count the sessions again, unless the enriched table is as it was last time."""
-        state = f"enriched version {self.enriched.version}"
-        if not self.heatmap.has_batch(state):
-            self.heatmap.replace(session_heatmap(self.enriched.read()), batch=state)
+        """Add the events merged since the last run to the session counts."""
+        self._new_events.maintain(self._curated.apply, self._curated.rebuild)
+
+    def erase(self, login: str, ip_locations: DataFrame) -> DataFrame:
+        """`erase_gamer` across all layers. Rows on their way are delivered first."""
+        self.enrich(ip_locations)
+        self.curate()
+        counts = erase_gamer(self.loaded, self.enriched, login)
+        self.curate()
+        return counts

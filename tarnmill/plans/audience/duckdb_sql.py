@@ -271,3 +271,8 @@ OVERLAPPING_RANGES_SQL = """
     JOIN ranges b(second_start, second_end)
       ON first_start <= second_end AND second_start <= first_end
     WHERE first_start < second_start OR (first_start = second_start AND first_end < second_end)"""
+
+LOOKED_UP_ADDRESSES_SQL = """
+    SELECT ip_address, ip_locations.* EXCLUDE (join_key)
+    FROM (VALUES ('100.41.16.160', 1680412832), ('243.7.16.160', 4077326496)) t(ip_address, number)
+    JOIN ip_locations ON number BETWEEN start_ip_int AND end_ip_int"""

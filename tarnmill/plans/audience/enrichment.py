@@ -99,9 +99,9 @@ def with_ipv4(rows: DataFrame) -> DataFrame:
     return with_computed(rows, "ipv4", ipv4_number(F.col("ip_address")))
 
 
-def ranges_holding(ip_locations: DataFrame, address: str) -> DataFrame:
+def ranges_holding(ip_locations: DataFrame, address: str | None) -> DataFrame:
     """Look up one address. Its number is worked out while planning, and pushed into the scan."""
-    number = ipv4_number(F.lit(address))
+    number = ipv4_number(F.lit(address).cast("string"))
     return ip_locations.where(number.between(F.col("start_ip_int"), F.col("end_ip_int")))
 
 

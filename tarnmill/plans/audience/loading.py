@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from tarnmill.functions.documents import text_at
 from tarnmill.functions.text import length_problem
 from tarnmill.functions.times import parse_wall_time, utc_now
-from tarnmill.operators.changes import merge_insert
-from tarnmill.reporting import report
 from tarnmill.sources.inputs import SCHEMAS
 from tarnmill.sources.json_files import array_documents
+from tarnmill.sources.loader import Loader
 from tarnmill.sources.stage import Stage
 from tarnmill.sources.table import Layout, Table
-from tarnmill.workspace import scratch_table
 
 LINEAGE = ("log_file_name", "log_file_row_id")
 RAW_LOGS = Layout("log_file_name string, log_file_row_id bigint, raw_log variant")
+UNREADABLE_LOGS = Layout("log_file_name string, problem string")
 LOADED_LOGS = Layout(SCHEMAS["game_logs"], partition_by="load_ltz")
 LOG_QUARANTINE = Layout(
     """log_file_name string, log_file_row_id bigint, load_ltz timestamp_ntz,
@@ -41,12 +40,11 @@ def log_fields() -> dict[str, Column]:
     return {key: text_at(raw_log, f"$.{key}") for key in keys} | {"datetime_iso8601": time}
 
 
-def load_raw(stage: Stage, raw: Table, report_location: str) -> None:
-    """Append every element of every readable file as one document, and report the other files."""
-    with scratch_table(log_documents(stage.read()), "incoming_log_documents") as documents:
-        raw.append(documents.where(F.col("log_file_row_id").isNotNull()))
-        unreadable = documents.select("log_file_name", "problem").dropna()
-        report(unreadable, report_location, "unreadable log files")
+def load_raw(stage: Stage, raw: Table, report_location: str) -> Loader:
+    """Append every element of every new, readable file as a document, and report the others."""
+    loader = Loader(raw, Table.declare(raw.spark, report_location, UNREADABLE_LOGS), LINEAGE[:1])
+    loader.load(stage, lambda listing: _for_loader(log_documents(stage.read(listing))))
+    return loader
 
 
 def checked_log_rows(files: DataFrame) -> DataFrame:
@@ -67,13 +65,15 @@ def checked_log_rows(files: DataFrame) -> DataFrame:
 
 
 def load_new_files(stage: Stage, loaded: Table, quarantine: Table) -> None:
-    """Append the files whose name the table does not know; the others are not even opened.
+    """Append the typed rows of the files not loaded before, and quarantine what does not fit.
 
-    The table is its own record of what is loaded, and it is written last and in one step. So the
-    load can be stopped anywhere and run again. An unreadable file is tried again on each run.
+    Rows that the table holds before its first load tell, once, which files they came from.
     """
-    known = loaded.read().select(F.col("log_file_name").alias("relative_path")).distinct()
-    new_files = stage.read(stage.list().join(known, "relative_path", "left_anti"))
-    with scratch_table(checked_log_rows(new_files), "incoming_log_rows") as rows:
-        merge_insert(quarantine, rows.where(F.col("problem").isNotNull()), LINEAGE)
-        loaded.append(rows.where(F.col("problem").isNull()))
+    loader = Loader(loaded, quarantine, LINEAGE)
+    if not (loader.has_history() or loaded.is_blank()):
+        loader.adopt(_for_loader(loaded.read()))
+    loader.load(stage, lambda listing: _for_loader(checked_log_rows(stage.read(listing))))
+
+
+def _for_loader(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict(zip(("relative_path", "row_no"), map(F.col, LINEAGE))))

@@ -1,7 +1,9 @@
 """The game event jobs, run on the tables of a source folder."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,6 +179,20 @@ def locate_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return enrichment.locate_addresses(_logs(spark, sf_dir), _ranges(spark, sf_dir))
 
 
+def lookup_one_address(
+    spark: SparkSession, sf_dir: str, addresses: Sequence[str] = ("100.41.16.160", "243.7.16.160")
+) -> DataFrame:
+    """Look up the ranges, places and time zones of single addresses, without any log table."""
+    ranges = _ranges(spark, sf_dir).drop("join_key")
+    found = (
+        enrichment.ranges_holding(ranges, address).select(
+            F.lit(address).cast("string").alias("ip_address"), "*"
+        )
+        for address in addresses
+    )
+    return reduce(DataFrame.union, found)
+
+
 def ingest_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell for every log file whether it is loaded, archived, waiting or unreadable."""
     return audits.ingest_status(packed_files(spark, sf_dir, "logs"), _logs(spark, sf_dir))

@@ -36,14 +36,15 @@ def active_minutes(events: DataFrame) -> DataFrame:
     return events.groupBy("gamer_name", minute, "tod_name").agg(F.count("*").alias("events"))
 
 
-def counted_sessions(minutes: DataFrame, *by: str) -> DataFrame:
+def counted_sessions(minutes: DataFrame, *by: str, last_length: int | None = None) -> DataFrame:
     """Rows that each stand for some `sessions` of one length in `minutes`, and one time of day.
 
     The input is `active_minutes`, so a gamer has at most 1,440 rows a day. Further columns named
-    in `by` keep separate histories apart.
+    in `by` keep separate histories apart. A last event starts no session, or one of `last_length`.
     """
     gamer = Window.partitionBy(*hash_first("gamer_name", *by)).orderBy("minute")
-    gaps = minutes.withColumn("gap", F.lead("minute").over(gamer) - F.col("minute"))
+    gap = F.lead("minute").over(gamer) - F.col("minute")
+    gaps = minutes.withColumn("gap", F.coalesce(gap, F.lit(last_length)))
     # Of the events in one minute, all but the last start a session of length 0.
     lengths = F.expr("stack(2, gap, 1L, 0L, events - 1) AS (minutes, sessions)")
     return gaps.select(*by, "tod_name", lengths).where("minutes IS NOT NULL AND sessions > 0")

@@ -69,6 +69,7 @@ def place_orders(book: Table, forms: DataFrame, quarantine: Table) -> DataFrame:
     next_uid = FIRST_UID if last_uid is None else last_uid + UID_STEP
     orders = with_sequence(accepted, "order_uid", ["order_ts", "form_id"], next_uid, UID_STEP)
 
+    # The book is read again, in case orders were entered by hand while these were numbered.
     rivals = book.read().where(F.col("order_uid") >= next_uid).select("order_uid")
     if not unique_violations(rivals.union(orders.select("order_uid")), ["order_uid"]).isEmpty():
         raise ValueError("the new orders would make order_uid ambiguous")

@@ -8,45 +8,43 @@ from pyspark.sql import functions as F
 from tarnmill.functions.text import length_problem
 from tarnmill.operators.joins import split_join
 from tarnmill.plans.orders.book import order_forms, picks_problem
-from tarnmill.reporting import report
-from tarnmill.sources.delimited import TextFormat, split_records
+from tarnmill.sources.delimited import TextFormat, read_records
+from tarnmill.sources.loader import Loader
 from tarnmill.sources.stage import Inbox
 from tarnmill.sources.table import Layout, Table
-from tarnmill.workspace import materialize
 
 FRUIT_FORMAT = TextFormat("%", header_lines=2)
-FRUIT_OPTIONS = Layout("file_name string, fruit_id bigint, fruit_name string")
-MAX_LENGTHS = {"fruit_name": 25}
+FRUIT_OPTIONS = Layout("file_name string, fruit_id bigint, fruit_name varchar(25)")
+ABORTED_FILES = Layout("file_name string, problem string")
 
 
 def load_fruit(inbox: Inbox, fruit: Table, report_location: str) -> None:
-    """Load each fruit list all or nothing, and remove it from the inbox once its rows are stored.
+    """Load each new fruit list all or nothing, and remove it from the inbox once it is stored.
 
-    One bad record aborts its file, which is reported and stays in the inbox.
+    One bad record aborts its file, as does a damaged body. Such a file is reported and stays in the
+    inbox, and so does one that lands meanwhile. A run that is stopped can simply be repeated.
     """
-    fields = split_records(inbox.read(), FRUIT_FORMAT).withColumns(
-        {"fruit_name": F.get("fields", 0), "id_text": F.get("fields", 1)}
-    )
-    problem = (
-        F.when(F.array_size("fields") != 2, "the record does not have two fields")
-        .when(~F.col("id_text").rlike(r"^[0-9]{1,18}\z"), "fruit_id is not a whole number")
-        .otherwise(length_problem(MAX_LENGTHS))
-    )
-    records = materialize(fields.withColumn("problem", problem))
+    aborted = Table.declare(fruit.spark, report_location, ABORTED_FILES)
+    loader = Loader(fruit, aborted, ["file_name"])
+    loader.load(inbox, lambda listing: _all_or_nothing(read_records(inbox, FRUIT_FORMAT, listing)))
+    inbox.purge(stored=loader.history().where(F.col("problem").isNull()))
 
-    first_fault = F.min(F.struct("row_no", "problem")).alias("fault")
-    faults = records.dropna(subset="problem").groupBy("relative_path").agg(first_fault)
-    aborted = faults.select("relative_path", "fault.*")
-    report(aborted, report_location, "aborted fruit files")
 
-    fruit.append(
-        split_join(records, aborted.select("relative_path"), ["relative_path"], "left_anti").select(
-            F.col("relative_path").alias("file_name"),
-            F.col("id_text").try_cast("bigint").alias("fruit_id"),
-            "fruit_name",
-        )
+def _all_or_nothing(records: DataFrame) -> DataFrame:
+    """The rows of the sound files, and one row with the first fault of each of the others."""
+    fields = records.withColumns({"fruit_name": F.get("fields", 0), "id_text": F.get("fields", 1)})
+    fault = (
+        F.when(F.array_size("fields") != 2, "it does not have two fields")
+        .when(~F.col("id_text").rlike(r"^[0-9]{1,18}\z"), "fruit_id is not a whole number")
+        .otherwise(length_problem(FRUIT_OPTIONS.lengths))
+    )
+    problem = F.coalesce("problem", F.concat(F.lit("record "), "row_no", F.lit(": "), fault))
+    faults = fields.withColumn("problem", problem).dropna(subset="problem").groupBy("relative_path")
+    aborted = faults.agg(F.min(F.struct("row_no", "problem"))["problem"].alias("problem"))
+    sound = split_join(fields, aborted.drop("problem"), ["relative_path"], "left_anti")
+    return sound.unionByName(aborted, allowMissingColumns=True).withColumns(
+        {"file_name": F.col("relative_path"), "fruit_id": F.col("id_text").try_cast("bigint")}
     )
-    inbox.purge(keep=aborted)
 
 
 def frequent_sets(forms: DataFrame, least_support: Fraction) -> DataFrame:

@@ -4,22 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnmill.sources.json_files import array_documents
+from tarnmill.sources.loader import Loader
 from tarnmill.sources.stage import Stage
 from tarnmill.sources.table import Layout, Table
-from tarnmill.workspace import materialize
 
 INGESTED_POSTS = Layout("relative_path string, row_no bigint, document variant")
 REFUSED_FILES = Layout("relative_path string, file_url string, problem string")
 
 
-def load_strictly(stage: Stage, ingested: Table, quarantine: Table) -> DataFrame:
-    """Append the posts of every strictly valid file, and list the other files in the quarantine.
+def load_strictly(stage: Stage, ingested: Table, quarantine: Table) -> Loader:
+    """Append the posts of every new, strictly valid file, and quarantine the other new files."""
+    loader = Loader(ingested, quarantine, ["relative_path"])
+    loader.load(stage, lambda listing: array_documents(stage.read(listing)))
+    return loader
 
-    Returns one row per file: whether it was `accepted`, its `post_count` and any `problem`.
-    """
-    rows = materialize(array_documents(stage.read().select("relative_path", "file_url", "body")))
-    quarantine.append(rows.where(F.col("problem").isNotNull()))
-    ingested.append(rows.where(F.col("row_no").isNotNull()))
-    files = rows.groupBy("relative_path", "problem").agg(F.count("row_no").alias("post_count"))
-    accepted = F.col("problem").isNull().alias("accepted")
-    return files.select("relative_path", accepted, "post_count", "problem")
+
+def file_verdicts(loader: Loader) -> DataFrame:
+    """One row per file taken: whether it was `accepted`, its `post_count` and any `problem`."""
+    return loader.files().select(
+        "relative_path",
+        F.col("problem").isNull().alias("accepted"),
+        F.col("rows_stored").alias("post_count"),
+        "problem",
+    )

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from tarnmill.plans.posts import entities, loading, trends
 from tarnmill.sources.inputs import read_input, unpack_stage
+from tarnmill.sources.loader import Loader
 from tarnmill.sources.table import Table
 from tarnmill.workspace import new_folder
 
 
 def load_post_files_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load plain and compressed files of posts, refusing any that is not strictly valid JSON."""
-    _, verdicts = _ingest(spark, sf_dir)
-    return verdicts
+    return loading.file_verdicts(_ingest(spark, sf_dir))
 
 
 def hashtags_from_post_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the files of posts, and flatten the stored documents into hashtags with their file."""
-    ingested, _ = _ingest(spark, sf_dir)
+    ingested = _ingest(spark, sf_dir).target
     source = F.col("relative_path")
     return entities.hashtags(ingested.read(), source, entities.user_name(), entities.tweet_id())
 
@@ -58,12 +58,12 @@ def approx_frequent_hashtags(
     return trends.frequent_hashtags(entities.hashtags(_posts(spark, sf_dir)), share, error)
 
 
-def _ingest(spark: SparkSession, sf_dir: str) -> tuple[Table, DataFrame]:
+def _ingest(spark: SparkSession, sf_dir: str) -> Loader:
     home = new_folder(spark, "ingested-posts")
     ingested = Table.declare(spark, f"{home}/posts", loading.INGESTED_POSTS)
     quarantine = Table.declare(spark, f"{home}/quarantine", loading.REFUSED_FILES)
     stage = unpack_stage(spark, sf_dir, "posts")
-    return ingested, loading.load_strictly(stage, ingested, quarantine)
+    return loading.load_strictly(stage, ingested, quarantine)
 
 
 def _posts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,26 +1,38 @@
 """Which hashtags are popular, and which go together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnmill.operators.joins import split_join, tiled_join
+from tarnmill.operators.joins import lookup_join, measured_bytes, shuffle_partitions
 from tarnmill.operators.sketches import frequent_items
 from tarnmill.workspace import materialize
 
 
-def hashtag_pairs(uses: DataFrame) -> DataFrame:
+def hashtag_pairs(uses: DataFrame, chunk_tags: int = 2_000) -> DataFrame:
     """For tags that share a post: how many posts have both, and how many have each.
 
     The pairs are what is asked for, so each is produced once and counted before it is shuffled.
-    A post with very many tags is divided among tasks.
+    A post's sorted tags are paired within their own row. Only a post with more than `chunk_tags`
+    has several rows, which are joined and divided among tasks.
     """
-    tagged = materialize(uses.selectExpr("tweet_id", "hashtag_used AS tag").dropna().distinct())
-    together = tiled_join(tagged.toDF("post", "tag_a"), tagged.toDF("post", "tag_b"), "post")
+    tagged = uses.selectExpr("tweet_id AS post", "hashtag_used AS tag").dropna().distinct()
+    place = F.row_number().over(Window.partitionBy("post").orderBy("tag")) - 1
+    chunked = tagged.withColumn("chunk", F.floor(place / chunk_tags)).groupBy("post", "chunk")
+    chunks = materialize(chunked.agg(F.collect_list("tag").alias("tags")))
+
+    later = chunks.where(F.col("chunk") > 0).toDF("post", "later_chunk", "others")
+    across = chunks.join(later, "post").where("chunk < later_chunk")
+    across = across.repartition(shuffle_partitions(uses), "post", "chunk", "later_chunk")
+    sides = chunks.selectExpr("tags", "tags AS others").union(across.select("tags", "others"))
+    together = sides.withColumn("tag_a", F.explode("tags")).withColumn("tag_b", F.explode("others"))
     pairs = together.where("tag_a < tag_b").groupBy("tag_a", "tag_b")
     counted = pairs.agg(F.count("*").alias("posts_together"))
-    totals = tagged.groupBy("tag").count()
+
+    totals = materialize(chunks.select(F.explode("tags").alias("tag")).groupBy("tag").count())
+    size = measured_bytes(totals)
     for side in "ab":
-        counted = split_join(counted, totals.toDF(f"tag_{side}", f"posts_{side}"), [f"tag_{side}"])
+        named = totals.toDF(f"tag_{side}", f"posts_{side}")
+        counted = lookup_join(counted, named, [f"tag_{side}"], right_bytes=size)
     return counted
 
 

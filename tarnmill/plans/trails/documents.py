@@ -4,36 +4,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnmill.functions import geo
-from tarnmill.functions.documents import array_at, json_at, text_at, value_at
+from tarnmill.functions.documents import json_at, text_at, value_at
 from tarnmill.operators.columns import with_computed
-from tarnmill.sources.json_files import with_document
+from tarnmill.sources.json_files import with_collection
 
 
-def first_features(files: DataFrame) -> DataFrame:
-    """One row per valid GeoJSON file, for its first feature. Only a usable line has measures."""
-    document = F.col("document")
-    positions = geo.geojson_positions(value_at(document, "$.features[0].geometry"))
-    return _with_line(with_document(files, "body").where(document.isNotNull()), positions).select(
+def checked_features(files: DataFrame) -> DataFrame:
+    """One row per file: whether it `is_valid` JSON, and if so its first feature."""
+    feature = F.col("feature")
+    parsed = with_computed(with_collection(files, "features"), "feature", F.get("elements", 0))
+    return _with_line(parsed, geo.geojson_positions(value_at(feature, "$.geometry"))).select(
         "relative_path",
-        text_at(document, "$.features[0].properties.Name").alias("feature_name"),
-        text_at(document, "$.features[0].geometry.type").alias("geometry_type"),
-        text_at(document, "$.crs.properties.name").alias("specs"),
-        json_at(document, "$.features[0].geometry").alias("geometry"),
-        json_at(document, "$.features[0].properties").alias("feature_properties"),
+        F.col("document").isNotNull().alias("is_valid"),
+        text_at(feature, "$.properties.Name").alias("feature_name"),
+        text_at(feature, "$.geometry.type").alias("geometry_type"),
+        text_at(F.col("document"), "$.crs.properties.name").alias("specs"),
+        json_at(feature, "$.geometry").alias("geometry"),
+        json_at(feature, "$.properties").alias("feature_properties"),
         *_measures("trail_length"),
     )
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The names of the files that are not valid JSON."""
-    return with_document(files, "body").where(F.col("document").isNull()).select("relative_path")
+def first_features(files: DataFrame) -> DataFrame:
+    """One row per valid GeoJSON file, for its first feature. Only a usable line has measures."""
+    return checked_features(files).where("is_valid").drop("is_valid")
 
 
 def feature_points(files: DataFrame) -> DataFrame:
     """One row per position of every usable line, in any feature of any valid GeoJSON file."""
-    features = with_document(files, "body").select(
-        "relative_path",
-        F.posexplode(array_at(F.col("document"), "$.features")).alias("feature_at", "feature"),
+    features = with_collection(files, "features").select(
+        "relative_path", F.posexplode("elements").alias("feature_at", "feature")
     )
     positions = geo.geojson_positions(value_at(F.col("feature"), "$.geometry"))
     lines = _with_line(features, positions).select(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnmill.functions.documents import id_at, members_at, number_at, text_at
 from tarnmill.functions.geo import (
     Position,
     coord_pair,
@@ -15,7 +16,8 @@ from tarnmill.operators.columns import with_computed
 from tarnmill.operators.components import linked_groups
 from tarnmill.operators.lines import build_lines
 from tarnmill.operators.ordering import smallest_distinct
-from tarnmill.sources.table import Layout, Table
+from tarnmill.sources.export import Export
+from tarnmill.sources.table import Layout
 
 POINT_ORDER = ("point_id", "lng", "lat")
 EXPORTED_POINTS = Layout(
@@ -33,6 +35,23 @@ def typed_points(raw_points: DataFrame, *keep: str) -> DataFrame:
     return usable.select(point_id, "trail_name", lng.alias("lng"), lat.alias("lat"), *keep)
 
 
+def with_point_fields(documents: DataFrame) -> DataFrame:
+    """Pick the point out of each `value` by key, list its filled fields, and spell it as JSON."""
+    value = F.col("value")
+    filled = F.map_filter(members_at(value, "$"), lambda _, member: ~F.is_variant_null(member))
+    return documents.withColumns(
+        {
+            "value": F.to_json(value),
+            "field_names": F.array_join(F.array_sort(F.map_keys(filled)), ","),
+            "point_id": id_at(value, "$.sequence_1"),
+            "trail_name": text_at(value, "$.trail_name"),
+            # The source keeps each coordinate in the field named for the other.
+            "lng": fixed_degrees(number_at(value, "$.latitude")),
+            "lat": fixed_degrees(number_at(value, "$.longitude")),
+        }
+    )
+
+
 def with_text(points: DataFrame) -> DataFrame:
     """Add the position as a `coord_pair`, and as the WKT `trail_point`."""
     lng, lat = F.col("lng"), F.col("lat")
@@ -97,12 +116,14 @@ def networks(points: DataFrame) -> DataFrame:
 
 def export_points(
     points: DataFrame, cafe: Position, location: str, user_name: str | None = None
-) -> Table:
-    """Store points with their distance, signed by `user_name` or else by the session's user."""
+) -> Export:
+    """Publish points with their distance, signed by `user_name` or else by the session's user."""
     rows = with_cafe_distance(with_text(points), cafe)
     if user_name is not None:
         rows = rows.withColumn("user_name", F.lit(user_name))
-    return Table.create_as(rows, location, EXPORTED_POINTS)
+    exported = Export(points.sparkSession, location, EXPORTED_POINTS)
+    exported.replace(rows)
+    return exported
 
 
 def _unswapped() -> tuple[Column, Column]:

@@ -7,8 +7,9 @@ from tarnmill.operators.changes import update_where
 from tarnmill.plans.places.cafe import CAFE
 from tarnmill.plans.trails import documents, extents, points
 from tarnmill.reporting import report
-from tarnmill.sources.inputs import packed_files, read_input, unpack_stage
-from tarnmill.workspace import new_folder
+from tarnmill.sources.inputs import packed_files, read_input, restore_stage, unpack_stage
+from tarnmill.sources.parquet_folder import parquet_documents, unreadable_parquet_files
+from tarnmill.workspace import materialize, new_folder
 
 
 def type_trail_points(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,6 +21,14 @@ def type_trail_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     return typed
 
 
+def external_point_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Query Parquet files of any columns in place, as documents (view `point_documents`)."""
+    folder = restore_stage(spark, sf_dir, "points")
+    parquet_documents(folder).createOrReplaceTempView("point_documents")
+    report(unreadable_parquet_files(folder), new_folder(spark, "parquet"), "unreadable point files")
+    return points.with_point_fields(spark.table("point_documents"))
+
+
 def trail_linestrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each trail's points as a WKT line, with its length."""
     return points.wkt_lines(_points(spark, sf_dir))
@@ -59,10 +68,10 @@ def export_trail_point_table(
 
 def load_geojson_trails(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read a folder of GeoJSON files in place, one typed row each (view `geojson_trails`)."""
-    files = unpack_stage(spark, sf_dir, "trails").read()
-    unreadable = documents.unreadable_files(files)
+    files = materialize(documents.checked_features(unpack_stage(spark, sf_dir, "trails").read()))
+    unreadable = files.where(~F.col("is_valid")).select("relative_path")
     report(unreadable, new_folder(spark, "geojson"), "unreadable trail files")
-    trails = documents.first_features(files).drop("min_lng", "max_lng", "min_lat", "max_lat")
+    trails = files.where("is_valid").drop("is_valid", "min_lng", "max_lng", "min_lat", "max_lat")
     trails.createOrReplaceTempView("geojson_trails")
     return trails
 

@@ -1,25 +1,50 @@
 """The stored inventory of unsold vehicles: take in deliveries, and fill in what can be decoded."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnmill.functions.text import overlong_column
 from tarnmill.operators.changes import latest_per_key, matched_rows, upserted_rows
 from tarnmill.operators.joins import lookup_join, split_join
-from tarnmill.plans.vehicles.decoding import BACKFILLED, CODES, resolve_codes, with_codes
+from tarnmill.plans.vehicles.decoding import (
+    ATTRIBUTES,
+    BACKFILLED,
+    CODES,
+    resolve_codes,
+    with_codes,
+)
 from tarnmill.plans.vehicles.lookups import Lookups
 from tarnmill.reporting import report
 from tarnmill.sources import delimited
 from tarnmill.sources.inputs import SCHEMAS
+from tarnmill.sources.loader import Loader
 from tarnmill.sources.stage import Stage
 from tarnmill.sources.table import Layout, Table
 from tarnmill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-INVENTORY = Layout(SCHEMAS["lot_stock"])
+INVENTORY = Layout(SCHEMAS["lot_stock"], partition_by="vin")
 COLOURS = ("exterior", "interior")
+STOCK_COLUMNS = ("vin", *COLOURS, *ATTRIBUTES)
+
+# Inventories that also keep the file and record of each row; the second has declared lengths.
+ORIGIN = "relative_path string, row_no bigint"
+LIMITED = ", ".join(f"{name} varchar({50 if name in COLOURS else 25})" for name in STOCK_COLUMNS)
+TRACED_INVENTORY = Layout(f"{INVENTORY.columns}, {ORIGIN}", partition_by="vin")
+LIMITED_INVENTORY = Layout(f"{LIMITED}, {ORIGIN}", partition_by="vin")
+REFUSED_STOCK = Layout(f"{ORIGIN}, problem string, overlong_column string, {INVENTORY.columns}")
+
+
+class Backfill(NamedTuple):
+    """What a backfill did. `verdicts` has each pending `vin`, with a null `reason` if filled."""
+
+    pending_before: int
+    pending_after: int
+    verdicts: DataFrame
 
 
 def preview(files: DataFrame, lines: int) -> DataFrame:
@@ -42,23 +67,38 @@ def file_profiles(files: DataFrame) -> DataFrame:
     return profiles.withColumn("ignored_columns", ignored).drop("header")
 
 
-def read_stock_files(stage: Stage) -> DataFrame:
-    """The numbers and colours in the dealers' files, each file matched by its own header."""
+def read_stock_files(stage: Stage, report_location: str) -> DataFrame:
+    """The numbers and colours in the dealers' files, by their headers. Damage is reported."""
     records = delimited.read_records(stage, delimited.COMMA)
-    return delimited.by_header(records, ["vin", *COLOURS])
+    damaged = records.where(F.col("problem").isNotNull()).select("relative_path", "problem")
+    report(damaged, report_location, "damaged stock files")
+    sound = records.where(F.col("problem").isNull()).drop("problem")
+    return delimited.by_header(sound, ["vin", *COLOURS])
 
 
-def load_stock_files(stage: Stage, inventory: Table) -> DataFrame:
-    """Append every dealer's records by header name, and return them with their file and number."""
-    records = materialize(delimited.read_records(stage, delimited.COMMA))
-    delimited.copy_into(inventory, records, by_name=True)
-    return delimited.by_header(records, ["vin", *COLOURS])
+def load_stock_files(stage: Stage, inventory: Table, quarantine: Table) -> Loader:
+    """Append the records of the dealers' new files, by header name.
+
+    Damaged files go to the quarantine, and so do records with text beyond a declared length.
+    """
+    overlong = overlong_column(inventory.layout.lengths)
+    problem = F.coalesce("problem", F.concat(overlong, F.lit(" is too long")))
+
+    def parse(listing: DataFrame) -> DataFrame:
+        records = delimited.read_records(stage, delimited.COMMA, listing)
+        named = delimited.by_header(records, STOCK_COLUMNS)
+        return named.withColumns({"overlong_column": overlong, "problem": problem})
+
+    loader = Loader(inventory, quarantine)
+    loader.load(stage, parse)
+    return loader
 
 
 def take_deliveries(inventory: Table, records: DataFrame, listing: DataFrame) -> DataFrame:
     """Update the colours of known vehicles and insert new ones, by each vehicle's latest record.
 
-    `listing` tells when each file arrived. Returns the new inventory, with each row's `outcome`.
+    `listing` tells when each file arrived. Only the partitions of delivered vehicles are rewritten.
+    Returns the new inventory, with each row's `outcome`.
     """
     arrivals = listing.select("relative_path", "last_modified")
     dated = split_join(records.where(F.col("vin").isNotNull()), arrivals, ["relative_path"])
@@ -66,9 +106,13 @@ def take_deliveries(inventory: Table, records: DataFrame, listing: DataFrame) ->
     latest = latest_per_key(dated.select("vin", *COLOURS, *recency), ["vin"], recency)
     given_colours = {name: F.coalesce(f"source.{name}", name) for name in COLOURS}
     source = materialize(latest.drop(*recency))
-    merged = upserted_rows(inventory.read(), source, ["vin"], given_colours)
-    inventory.replace(merged)
-    return merged
+
+    touched = inventory.partitions_of(source)
+    merged = materialize(upserted_rows(inventory.read(touched), source, ["vin"], given_colours))
+    others = inventory.read_outside(touched).withColumn("outcome", F.lit("untouched"))
+    if touched != set():
+        inventory.replace(merged, touched)
+    return merged.unionByName(others)
 
 
 def pending(stock: DataFrame) -> DataFrame:
@@ -76,26 +120,59 @@ def pending(stock: DataFrame) -> DataFrame:
     return stock.where(F.col("manuf_name").isNull())
 
 
-def backfill(inventory: Table, lookups: Lookups, report_location: str) -> tuple[int, int]:
-    """Fill in every pending row whose number has one clear decoding, in a single pass.
+def backfill(inventory: Table, lookups: Lookups, report_location: str) -> Backfill:
+    """Fill in every pending row whose number has one clear decoding that fits the inventory.
 
-    Numbers whose decodings disagree are reported. Returns the pending rows before and after.
+    The report lists the numbers whose decodings disagree, and those whose decoding has an
+    `overlong_column`. Only partitions with something to fill are rewritten.
     """
-    stock = inventory.read()
-    pending_before = pending(stock).count()
-    resolved = materialize(resolve_codes(pending(stock), lookups))
-
-    ambiguous = _explained(pending(stock), resolved.where(F.col("reason") == "ambiguous"))
-    report(ambiguous, report_location, "vehicle numbers whose decodings disagree")
-
-    clear = resolved.where(F.col("reason").isNull())
-    attributes = {name: F.col(f"source.{name}") for name in BACKFILLED}
-    is_pending = F.col("manuf_name").isNull()
-    inventory.replace(matched_rows(with_codes(stock), clear, list(CODES), attributes, is_pending))
-
-    pending_after = pending(inventory.read()).count()
-    log.info("pending rows: %d before the backfill, %d after", pending_before, pending_after)
-    return pending_before, pending_after
+    layout = inventory.layout
+    waiting = pending(inventory.read()).groupBy("vin").agg(F.count("*").alias("stock_rows"))
+    waiting = with_codes(materialize(waiting))
+    overlong = overlong_column({n: most for n, most in layout.lengths.items() if n in BACKFILLED})
+    overlong = F.when(F.col("reason").isNull(), overlong)
+    reason = F.when(overlong.isNotNull(), "overlong").otherwise(F.col("reason"))
+    resolved = resolve_codes(waiting, lookups)
+    resolved = materialize(resolved.withColumns({"overlong_column": overlong, "reason": reason}))
+
+    outcomes = resolved.select(*CODES, "reason", "overlong_column")
+    judged = lookup_join(waiting, outcomes, list(CODES), "left")
+    refused = judged.where(F.col("reason").isin("ambiguous", "overlong"))
+    report(refused, report_location, "vehicle numbers whose decodings disagree or do not fit")
+
+    is_fillable = F.col("vin").isNotNull() & F.col("reason").isNull()
+    tallies = judged.groupBy(layout.partition(), is_fillable).sum("stock_rows").collect()
+    if touched := {partition for partition, fillable, _ in tallies if fillable}:
+        clear = resolved.where(F.col("reason").isNull())
+        attributes = {name: F.col(f"source.{name}") for name in BACKFILLED}
+        stock, is_pending = with_codes(inventory.read(touched)), F.col("manuf_name").isNull()
+        inventory.replace(matched_rows(stock, clear, list(CODES), attributes, is_pending), touched)
+
+    before = sum(rows for _, _, rows in tallies)
+    after = sum(rows for _, fillable, rows in tallies if not fillable)
+    log.info("pending rows: %d before the backfill, %d after", before, after)
+    return Backfill(before, after, judged)
+
+
+def take_in_stock(stage: Stage, lookups: Lookups, location: str) -> DataFrame:
+    """Load the dealers' files into the `LIMITED_INVENTORY` below `location`, and backfill it.
+
+    Returns every stored row and every refused record. Its `outcome` is `filled`, `fill_refused`,
+    `unchanged` or `refused`, and `overlong_column` names the first value that did not fit.
+    """
+    inventory = Table.declare(stage.spark, f"{location}/inventory", LIMITED_INVENTORY)
+    quarantine = Table.declare(stage.spark, f"{location}/quarantine", REFUSED_STOCK)
+    load_stock_files(stage, inventory, quarantine)
+    were_pending = pending(inventory.read()).select(*delimited.LINEAGE, "vin")
+    verdicts = backfill(inventory, lookups, f"{location}/unfilled").verdicts
+
+    outcome = F.when(F.col("reason").isNull(), "filled")
+    outcome = outcome.when(F.col("reason") == "overlong", "fill_refused").alias("outcome")
+    offers = lookup_join(were_pending, verdicts.select("vin", outcome, "overlong_column"), ["vin"])
+    stored = inventory.read().join(offers.drop("vin"), list(delimited.LINEAGE), "left")
+    refused = quarantine.read().dropna(subset="row_no").withColumn("outcome", F.lit("refused"))
+    rows = stored.fillna({"outcome": "unchanged"}).unionByName(refused.drop("problem"))
+    return rows.select(*delimited.LINEAGE, "outcome", "overlong_column", *STOCK_COLUMNS)
 
 
 def undecoded_reasons(stock: DataFrame, lookups: Lookups) -> DataFrame:

@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnmill.plans.vehicles import decoding, inventory
 from tarnmill.plans.vehicles.inventory import INVENTORY
 from tarnmill.plans.vehicles.lookups import Lookups, load_lookups, lookup_cells, read_lookups
-from tarnmill.sources.inputs import lookup_files, packed_files, read_input, unpack_stage
+from tarnmill.sources.delimited import LINEAGE
+from tarnmill.sources.inputs import (
+    lookup_files,
+    packed_files,
+    read_input,
+    restore_stage,
+    unpack_stage,
+)
+from tarnmill.sources.loader import REFUSALS
 from tarnmill.sources.table import Table
 from tarnmill.workspace import new_folder
 
@@ -27,13 +35,23 @@ def profile_lot_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_lot_files_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load stock files with varying columns into the inventory, and tell where each row is from."""
-    stock = Table.declare(spark, new_folder(spark, "inventory"), INVENTORY)
-    return inventory.load_stock_files(unpack_stage(spark, sf_dir, "lots"), stock)
+    home = new_folder(spark, "inventory")
+    stock = Table.declare(spark, f"{home}/stock", inventory.TRACED_INVENTORY)
+    quarantine = Table.declare(spark, f"{home}/quarantine", REFUSALS)
+    inventory.load_stock_files(unpack_stage(spark, sf_dir, "lots"), stock, quarantine)
+    return stock.read().select(*LINEAGE, "vin", *inventory.COLOURS)
+
+
+def stock_intake_with_limits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load and decode dealers' files within declared text lengths, refusing what does not fit."""
+    files, lookups = restore_stage(spark, sf_dir, "lots"), _lookups(spark, sf_dir)
+    return inventory.take_in_stock(files, lookups, new_folder(spark, "stock-intake"))
 
 
 def upsert_lot_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the dealers' stock files into the inventory: update known vehicles, insert new ones."""
-    records = inventory.read_stock_files(unpack_stage(spark, sf_dir, "lots"))
+    files = unpack_stage(spark, sf_dir, "lots")
+    records = inventory.read_stock_files(files, new_folder(spark, "damaged-lots"))
     listing = packed_files(spark, sf_dir, "lots")
     return inventory.take_deliveries(_stored_stock(spark, sf_dir), records, listing).select(
         "vin", *inventory.COLOURS, "manuf_name", "outcome"

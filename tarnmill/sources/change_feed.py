@@ -5,22 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnmill.sources.paths import NumberedNotes
 from tarnmill.sources.table import Table
 
 
 class ChangeFeed:
     """One named consumer's place in a table's appends, kept beside the table across restarts.
 
-    A new consumer starts at the present, with nothing pending. Only the appended folders are
-    read, so the cost follows the size of the change and not that of the table.
+    A new consumer starts at the present, with nothing pending, or else `from_start`. Only the
+    appended folders are read, so the cost follows the size of the change and not that of the table.
+    While rows are pending, the table refuses to have its rows changed or deleted.
     """
 
-    def __init__(self, table: Table, consumer: str):
+    def __init__(self, table: Table, consumer: str, from_start: bool = False):
         self._table = table
-        self._positions = NumberedNotes(table.spark, f"{table.location}/_consumers/{consumer}")
+        self._positions = table.consumer_positions(consumer)
         if not self._positions.last():
-            self._move_to(table.version)
+            self._move_to(0 if from_start else table.version)
 
     def pending(self) -> DataFrame:
         """The appended rows with a `change_action`. Looking does not consume them."""
@@ -33,10 +33,28 @@ class ChangeFeed:
     def consume(self, handle: Callable[[DataFrame], None]) -> None:
         """Pass any pending rows to `handle`. They stay pending unless it succeeds."""
         position, version = self._position(), self._table.version
-        if position < version:
+        if self._table.appended_folders(position, version):
             handle(self._table.read_appended(position, version))
             self._move_to(version)
 
+    def maintain(
+        self, add: Callable[[DataFrame, str], None], rebuild: Callable[[DataFrame], None]
+    ) -> None:
+        """Keep a result that is derived from the table current.
+
+        `add` gets each pending append with a label, which is the same if it has to be repeated. If
+        rows were changed or deleted meanwhile, `rebuild` gets the whole table instead.
+        """
+        position, version = self._position(), self._table.version
+        if self._table.was_rewritten(position, version):
+            rebuild(self._table.read())
+            self._move_to(version)
+            return
+        for step in range(position + 1, version + 1):
+            if self._table.appended_folders(step - 1, step):
+                add(self._table.read_appended(step - 1, step), f"{self._table.location}#{step}")
+                self._move_to(step)
+
     def _position(self) -> int:
         return int(self._positions.read(self._positions.last()))
 

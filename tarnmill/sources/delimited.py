@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tarnmill.functions.text import sql_string, whole_number
+from tarnmill.operators.columns import with_computed
+from tarnmill.operators.joins import lookup_join
 from tarnmill.operators.ordering import sum_before
-from tarnmill.sources.stage import Stage
+from tarnmill.sources.stage import SPLIT_BYTES, Stage
 from tarnmill.sources.table import Table
-from tarnmill.workspace import checkpoint, materialize
+from tarnmill.workspace import materialize
 
 LINEAGE = ("relative_path", "row_no")
-LARGE_FILE_BYTES = 8 * 2**20
+CHUNK_KEY = ("relative_path", "start", "number")
 
 
 @dataclass(frozen=True)
@@ -111,37 +113,55 @@ class TextFile:
 
 def split_records(files: DataFrame, text_format: TextFormat) -> DataFrame:
     """`relative_path`, `row_no`, `header` and `fields` for each record of each file's `body`."""
-    after_header = f"slice(lines, {text_format.header_lines + 1}, array_size(lines))"
-    lines = files.selectExpr("relative_path", f"{text_format.lines_sql('body')} AS lines")
-    headed = lines.withColumn("header", F.expr(text_format.header_sql("lines[0]")))
-    records = headed.selectExpr(
-        "relative_path", "header", f"posexplode(array_remove({after_header}, '')) AS (place, line)"
-    )
-    return records.selectExpr(
-        "relative_path",
-        "place + 1L AS row_no",
-        "header",
-        f"{text_format.fields_sql('line')} AS fields",
-    )
+    unmarked = files.withColumn("body", F.regexp_replace("body", "^\ufeff", ""))
+    lines = unmarked.selectExpr("relative_path", f"{text_format.lines_sql('body')} AS lines")
+    whole = {"first_line": F.get("lines", 0), "skip": F.lit(text_format.header_lines)}
+    return _records(lines.withColumns({**whole, "earlier": F.lit(0)}), text_format)
 
 
 def read_records(
     stage: Stage,
     text_format: TextFormat,
-    only: Column | None = None,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    listing: DataFrame | None = None,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
-    """`split_records` for a folder, or for `only` the files with a certain `relative_path`.
+    """`split_records` for the listed files of a folder (all by default), with a null `problem`.
 
-    Small files are read whole, and large ones by many tasks.
+    A file whose archive is damaged, or that is not UTF-8, gives no record but one row with only its
+    `relative_path` and `problem`. Files of every size are read in chunks, plain ones by a task for
+    every `split_bytes`. One small row per chunk then carries header, numbering and damage across.
     """
-    is_wanted = F.lit(True) if only is None else only
-    listing = checkpoint(stage.list().where(is_wanted))
-    is_large = (F.col("size_bytes") > large_file_bytes) & stage.is_scannable()
-    records = split_records(stage.read(listing.where(~is_large)), text_format)
-    if listing.where(is_large).isEmpty():
-        return records
-    return records.unionByName(_scan_large_files(stage, text_format, is_wanted, large_file_bytes))
+    listing = stage.list() if listing is None else listing
+    chunks = stage.read_chunks(listing, text_format.record_separator, split_bytes)
+    text, lines = F.col("text"), F.expr(text_format.lines_sql("try_validate_utf8(text)"))
+    damage = F.when(text.isNull(), "the archive is damaged")
+    chunks = with_computed(chunks, "lines", lines).select(
+        *CHUNK_KEY,
+        "lines",
+        damage.when(F.col("lines").isNull(), "the file is not valid UTF-8").alias("damage"),
+        (F.array_size("lines") - 1).alias("ended_lines"),
+        F.array_size(F.array_remove("lines", "")).alias("filled_lines"),
+        F.slice("lines", 1, text_format.header_lines).alias("leading_lines"),
+    )
+    chunks = materialize(chunks)
+
+    file = Window.partitionBy("relative_path")
+    in_order = file.orderBy("start", "number")
+    skip = F.greatest(text_format.header_lines - sum_before("ended_lines", in_order), F.lit(0))
+    skipped = F.array_size(F.array_remove(F.slice("leading_lines", 1, F.col("skip")), ""))
+    counted = chunks.withColumn("skip", skip.cast("int"))
+    carried = counted.withColumn("records", F.col("filled_lines") - skipped).select(
+        *CHUNK_KEY,
+        "skip",
+        sum_before("records", in_order).alias("earlier"),
+        F.first(F.get("leading_lines", 0)).over(in_order).alias("first_line"),
+        F.min("damage").over(file).alias("problem"),
+    )
+    carried = materialize(carried)
+    sound = carried.where(F.col("problem").isNull())
+    placed = lookup_join(chunks.select(*CHUNK_KEY, "lines"), sound, CHUNK_KEY)
+    damaged = carried.select("relative_path", "problem").dropna().distinct()
+    return _records(placed, text_format).unionByName(damaged, allowMissingColumns=True)
 
 
 def copy_into(
@@ -151,8 +171,9 @@ def copy_into(
     *,
     by_name: bool = False,
 ) -> None:
-    """Append records to a table, as its types. One value that does not fit aborts the load.
+    """Append records to a table, as its types and within its lengths.
 
+    One value that does not fit, or one damaged file, aborts the load.
     Fields fill `columns` (by default all of the table's) in that order, or else `by_name`.
     """
     schema = table.layout.schema
@@ -163,6 +184,10 @@ def copy_into(
         message = F.format_string("%s, record %s: unfit %s", *LINEAGE, F.lit(name))
         return F.coalesce(value, F.when(F.col(name).isNotNull(), F.raise_error(message)))
 
+    if "problem" in records.columns:
+        damage = F.raise_error(F.concat_ws(": ", "relative_path", "problem"))
+        records = records.where(F.when(F.col("problem").isNull(), True).otherwise(damage))
+        records = records.drop("problem")
     text = by_header(records, names) if by_name else by_position(records, names)
     typed = [name for name in names if not isinstance(schema[name].dataType, StringType)]
     table.append(text.withColumns({name: checked(name) for name in typed}))
@@ -171,7 +196,7 @@ def copy_into(
 def by_position(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Name the leading fields. Missing ones are null and surplus ones are ignored."""
     named = [f"get(fields, {position}) AS `{name}`" for position, name in enumerate(names)]
-    return records.selectExpr(*LINEAGE, *named)
+    return records.selectExpr(*_origin(records), *named)
 
 
 def by_header(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -180,49 +205,23 @@ def by_header(records: DataFrame, names: Sequence[str]) -> DataFrame:
         f"get(fields, int(array_position(header, {sql_string(name.lower())})) - 1) AS `{name}`"
         for name in names
     ]
-    return records.selectExpr(*LINEAGE, *named)
+    return records.selectExpr(*_origin(records), *named)
 
 
-def _scan_large_files(
-    stage: Stage, text_format: TextFormat, is_wanted: Column, larger_than: int
-) -> DataFrame:
-    """Number the records within each split of a file.
+def _origin(records: DataFrame) -> list[str]:
+    return [name for name in (*LINEAGE, "problem") if name in records.columns]
 
-    One row per split then carries the header and the number of earlier records across.
-    """
-    text = stage.spark.read.text(
-        stage.url, lineSep=text_format.record_separator, recursiveFileLookup=True
-    )
-    line = F.regexp_replace("value", r"\r\z", "") if text_format.crlf else F.col("value")
-    lines = text.where(F.col("_metadata.file_size") > larger_than).select(
-        stage.scanned_path(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        line.alias("line"),
-    )
 
-    in_split = Window.partitionBy("relative_path", "split").orderBy("place")
-    line_no = F.when(F.col("split") == 0, F.row_number().over(in_split))
-    is_header = (F.col("line_no") <= text_format.header_lines).eqNullSafe(True)
-    is_record = ~is_header & (F.col("line") != "")
-    numbered = lines.where(is_wanted).withColumn("line_no", line_no)
-    numbered = materialize(numbered.withColumn("so_far", F.count_if(is_record).over(in_split)))
-
-    in_file = Window.partitionBy("relative_path").orderBy("split")
-    splits = numbered.groupBy("relative_path", "split").agg(
-        F.max("so_far").alias("records"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("first_line"),
-    )
-    carried = splits.withColumn("first_line", F.first("first_line").over(in_file)).select(
-        "relative_path",
-        "split",
-        sum_before("records", in_file).alias("earlier"),
-        F.expr(text_format.header_sql("first_line")).alias("header"),
+def _records(chunks: DataFrame, text_format: TextFormat) -> DataFrame:
+    """The records among `lines` after the first `skip`, numbered on from `earlier`."""
+    headed = chunks.withColumn("header", F.expr(text_format.header_sql("first_line")))
+    lines = "array_remove(slice(lines, skip + 1, array_size(lines)), '')"
+    records = headed.selectExpr(
+        "relative_path", "earlier", "header", f"posexplode({lines}) AS (place, line)"
     )
-    records = numbered.where(is_record).join(carried, ["relative_path", "split"])
     return records.selectExpr(
         "relative_path",
-        "earlier + so_far AS row_no",
+        "earlier + place + 1L AS row_no",
         "header",
         f"{text_format.fields_sql('line')} AS fields",
     )

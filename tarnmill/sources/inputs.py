@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tarnmill.sources.arrivals import stream_reader
 from tarnmill.sources.stage import Stage
 from tarnmill.workspace import new_folder
 
@@ -42,6 +43,12 @@ SCHEMAS = {
     "order_forms": """
         form_id bigint, submitted_at timestamp_ntz, form_kind string, name_on_order string,
         picks array<string>, order_uid bigint, order_filled boolean""",
+    "landed_files": """
+        relative_path string, stage string, landed_at timestamp_ntz, last_modified timestamp_ntz,
+        content binary""",
+    "store_keys": """
+        stage string, host string, bucket string, region string, access_key_id string,
+        secret_key string""",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "region": "r_regionkey int, r_name string",
 }
@@ -56,7 +63,7 @@ def stream_input(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = 2**38
 ) -> DataFrame:
     """Follow a folder that receives Parquet files shaped like the input table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = stream_reader(spark, SCHEMAS[name])
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(folder)
 
 
@@ -80,6 +87,18 @@ def unpack_stage(spark: SparkSession, sf_dir: str, stage: str) -> Stage:
     return folder
 
 
+def landed_files(spark: SparkSession, sf_dir: str, stage: str) -> DataFrame:
+    """The files of one landing folder, from the table that holds their bytes as they landed."""
+    return read_input(spark, sf_dir, "landed_files").where(F.col("stage") == stage).drop("stage")
+
+
+def restore_stage(spark: SparkSession, sf_dir: str, stage: str) -> Stage:
+    """Restore one folder of `landed_files` with its own names, bytes and dates."""
+    folder = Stage(spark, new_folder(spark, stage))
+    folder.restore(landed_files(spark, sf_dir, stage))
+    return folder
+
+
 def local_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A few literal rows. By way of Arrow they become part of the plan and need no Python task."""
     schema = StructType.fromDDL(columns)

@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnmill.functions.documents import value_at
+from tarnmill.functions.documents import array_at, value_at
 from tarnmill.operators.columns import with_computed
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's limits for one value. Text of up to `SAFE_VALUE_BYTES` always fits the first.
+BEYOND_LIMITS = "has an element over 128 MiB or nested over 1,000 deep"
+SAFE_VALUE_BYTES = 16 * 2**20
+
 
 def with_document(df: DataFrame, text: str) -> DataFrame:
     """Add `document`: the column `text` parsed as one value; null unless it is strictly valid."""
@@ -16,6 +20,44 @@ def with_document(df: DataFrame, text: str) -> DataFrame:
     return with_computed(parsed, "document", _if_intact(value, seal, text)).drop("_sealed")
 
 
+def with_collection(files: DataFrame, key: str) -> DataFrame:
+    """Add `document` as `with_document` does for `body`, and the `elements` of its array `key`.
+
+    Where the whole does not fit one `variant`, the array is parsed element by element and left
+    empty in the document. A single element too large to be checked fails the job, naming its file.
+    """
+    parsed = with_document(files, "body")
+    rest = F.when(F.col("document").isNull(), F.col("body"))
+    texts = F.from_json(_sealed("_rest"), "array<string>", STRICT_OPTIONS)
+    parsed = with_computed(parsed.withColumn("_rest", rest), "_texts", texts)
+    is_one_value = F.get("_texts", 1) == F.format_string("[%d]", F.xxhash64("_rest"))
+    whole = F.when(is_one_value & F.col("_rest").rlike(r"^\s*\{"), F.get("_texts", 0))
+    parsed = with_computed(parsed, "_whole", whole)
+
+    def member(text: Column, data_type: str) -> Column:
+        return F.from_json(text, f"`{key}` {data_type}", STRICT_OPTIONS)[key]
+
+    whole, label = F.col("_whole"), f'"{key}":'
+    hollow = F.replace(whole, F.concat(F.lit(label), member(whole, "string")), F.lit(f"{label}[]"))
+    parsed = with_computed(parsed, "_hollow", hollow)
+    elements = member(F.when(whole.isNotNull(), F.col("_rest")), "array<variant>")
+    parsed = with_computed(parsed, "_elements", elements)
+
+    pieces = F.array_append(F.coalesce(member(whole, "array<string>"), F.array()), F.col("_hollow"))
+    longest = F.array_max(F.transform(pieces, lambda piece: F.octet_length(piece)))
+    is_unchecked = is_one_value & (F.coalesce(longest, F.octet_length("_rest")) > SAFE_VALUE_BYTES)
+    complaint = F.concat("relative_path", F.lit(f" has a key twice, or {BEYOND_LIMITS}"))
+    document = F.coalesce(
+        "document",
+        F.when(F.col("_elements").isNotNull(), F.try_parse_json("_hollow")),
+        F.when(is_unchecked, F.raise_error(complaint)),
+    )
+    parsed = with_computed(parsed, "document", document)
+    found = F.coalesce("_elements", array_at(F.col("document"), f"$.{key}"))
+    parsed = with_computed(parsed, "elements", F.when(F.col("document").isNotNull(), found))
+    return parsed.select(*files.columns, "document", "elements")
+
+
 def with_elements(files: DataFrame) -> DataFrame:
     """Add `elements`: each file's `body` as an array of documents; null unless it is one.
 
@@ -40,7 +82,7 @@ def array_documents(files: DataFrame) -> DataFrame:
         .when(~F.is_valid_utf8(body), "the file is not valid UTF-8")
         .when(~body.rlike(r"\S"), "the file is blank")
         .when(~body.rlike(r"^\s*\["), "the top-level value is not an array")
-        .otherwise("the JSON is cut short, malformed or has a key twice")
+        .otherwise(f"the JSON is cut short, malformed, has a key twice, or {BEYOND_LIMITS}")
     )
     kept = [name for name in files.columns if name != "body"]
     checked = with_elements(files).select(*kept, problem.alias("problem"), "elements")

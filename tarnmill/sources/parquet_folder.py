@@ -1,13 +1,22 @@
-"""A folder that others fill with Parquet files, queried in place like a table."""
+"""Folders that others fill with Parquet files, queried in place like tables."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnmill.operators.columns import with_computed
+from tarnmill.operators.joins import shuffle_partitions
+from tarnmill.sources import transfer
+from tarnmill.sources.arrivals import stream_reader
 from tarnmill.sources.stage import Stage
 
 
 class ParquetFolder:
-    """The files of a stage under declared `columns`, each row with its file's `relative_path`."""
+    """The files of a stage under declared `columns`, each row with its file's `relative_path`.
+
+    This is Spark's own reader, with its pruning and its convention for writers: a name that starts
+    with `_` or `.` marks an unfinished file. `parquet_documents` reads files of any name.
+    """
 
     def __init__(self, stage: Stage, columns: str):
         self._stage = stage
@@ -20,15 +29,31 @@ class ParquetFolder:
         row_no = (F.col("_metadata.row_index") + 1).alias("row_no")
         return rows.select("*", self._stage.scanned_path(), row_no)
 
-    def documents(self) -> DataFrame:
-        """Each row as one `document`, for the same path functions that read JSON."""
-        rows = self.read()
-        lineage = ("relative_path", "row_no")
-        record = F.struct(*(name for name in rows.columns if name not in lineage))
-        return rows.select(*lineage, F.to_variant_object(record).alias("document"))
-
     def stream(self) -> DataFrame:
         """The rows of each file, once, as the files arrive."""
-        reader = self._stage.spark.readStream.schema(self._columns)
+        reader = stream_reader(self._stage.spark, self._columns)
         rows = reader.parquet(self._stage.url, recursiveFileLookup=True)
         return rows.select("*", self._stage.scanned_path())
+
+
+def parquet_documents(stage: Stage) -> DataFrame:
+    """`file_name`, `row_no` and the document `value` for each record, whatever its file's columns.
+
+    The folder is listed whenever the result is queried, so a view of it sees later files and their
+    new columns. A file that is not whole Parquet gives no rows.
+    """
+    rows = stage.open_each(_all_files(stage), transfer.read_parquet_records, transfer.RECORD_SCHEMA)
+    documents = with_computed(rows.dropna(subset="record"), "value", F.parse_json("record"))
+    return documents.select(F.col("relative_path").alias("file_name"), "row_no", "value")
+
+
+def unreadable_parquet_files(stage: Stage) -> DataFrame:
+    """`relative_path` and `problem` of the files that `parquet_documents` passes over."""
+    added = pa.schema({"problem": pa.string()})
+    checked = stage.open_each(_all_files(stage), transfer.check_parquet_files, added)
+    return checked.select("relative_path", "problem").dropna()
+
+
+def _all_files(stage: Stage) -> DataFrame:
+    listing = stage.list().select("file_url", "relative_path")
+    return listing.repartition(shuffle_partitions(listing), "file_url")

@@ -33,6 +33,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self.filesystem.exists(self.path)
 
+    def rename(self, target: "SharedPath") -> None:
+        if not self.filesystem.rename(self.path, target.path):
+            raise OSError(f"{self.url} could not be renamed to {target.url}")
+
     def read_text(self) -> str:
         stream = self.filesystem.open(self.path)
         try:

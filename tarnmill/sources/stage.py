@@ -2,19 +2,21 @@
 
 Spark's file sources keep the whole listing in one process, pass over empty files and names that
 start with `_`, and fail the job on one damaged archive. A loader has to account for every file,
-so `Stage.list` and `Stage.read` work in tasks instead. The listing is then an ordinary DataFrame:
-filter or anti-join it, and only the files that remain are opened.
+so a `Stage` lists and reads in tasks instead. The listing is then an ordinary DataFrame: filter
+or anti-join it, and only the files that remain are opened.
 """
 
 import math
 import re
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tarnmill.functions.text import replace_each
 from tarnmill.sources import transfer
@@ -23,14 +25,16 @@ from tarnmill.workspace import checkpoint, new_folder
 
 cloudpickle.register_pickle_by_value(transfer)
 
-# The parts of a path that Spark's own readers would skip or misread, or that would lead out of the
-# folder, are stored escaped behind a marker, and restored by every reader here.
-UNSCANNABLE_NAME = r"(^|/)([_./]|\z)|:|\._COPYING_(/|\z)"
+# A part of a path that would lead out of the folder, or pass for a bookkeeping file, is stored
+# behind a marker, which every reader here takes off again.
 ESCAPE_MARKER = "%~"
-ESCAPES = {"%": "%25", "+": "%2B", ":": "%3A", "._": ".%5F"}
+UNSAFE_PART = rf"^(?=(\.{{0,2}}|{transfer.SIDE_FILE})\z|{ESCAPE_MARKER})"
 
 URL_ORIGIN = r"^[\w+.-]+:(//[^/]*)?"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+ARCHIVE_NAME = rf"\.({'|'.join(transfer.CODECS)})\z"
+
+# What tells a file from another that later lands under its name.
+FILE_IDENTITY = ["relative_path", "size_bytes", "last_modified"]
 
 # Folder levels that are spread over the cluster before a task lists everything below its own.
 SPREAD_LEVELS = 2
@@ -39,6 +43,7 @@ SPREAD_LEVELS = 2
 OPEN_COST_BYTES = 128 * 2**10
 LEAST_BYTES_PER_TASK = 16 * 2**20
 MOST_BYTES_PER_TASK = 256 * 2**20
+SPLIT_BYTES = 16 * 2**20
 
 
 class Stage:
@@ -67,70 +72,88 @@ class Stage:
         )
 
     def read(self, listing: DataFrame | None = None) -> DataFrame:
-        """The listed files (all by default) with their text in `body`.
+        """The listed files (all by default) with their text in `body`; the listing may be a stream.
 
-        Files ending in `.gz`, `.bz2` or `.zst` are unpacked; a damaged one has a null body.
+        Files ending in `.gz`, `.bz2` or `.zst` are unpacked; a damaged one has a null body. A
+        leading byte order mark is no part of the text.
         """
-        return self._with_body(self._spread(self.list() if listing is None else listing))
+        spread = self._spread(self.list() if listing is None else listing)
+        files = self.open_each(spread, transfer.read_contents, transfer.CONTENT_SCHEMA)
+        return files.withColumn("body", F.col("content").cast("string")).drop("content")
 
-    def stream(self, max_files_per_batch: int = 100_000) -> DataFrame:
-        """`relative_path` and `body` of each file, as a stream in order of arrival.
+    def read_chunks(
+        self, listing: DataFrame, separator: str, split_bytes: int = SPLIT_BYTES
+    ) -> DataFrame:
+        """The same text in chunks that end with `separator`, so that no file is ever held whole.
 
-        Spark's file source finds the files, so one of zero bytes or with a hidden name has no row.
-        The stream runs in a copy of the session, so `spark.streams` does not list it.
+        The rows have `relative_path`, `text`, and `start` and `number` for their order. Plain files
+        are divided among tasks every `split_bytes`. A damaged archive ends in a null `text`.
         """
-        reader = _small_file_session(self.spark).readStream.format("binaryFile")
-        found = reader.schema(BINARY_FILE_SCHEMA).load(
-            self.url, recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch
+        size, is_archive = F.col("size_bytes"), F.col("file_url").rlike(ARCHIVE_NAME)
+        last = F.when(is_archive, 0).otherwise(F.greatest(size - 1, F.lit(0)))
+        splits = listing.select(
+            "file_url",
+            "relative_path",
+            F.least(size, F.when(~is_archive, split_bytes)).alias("size_bytes"),
+            F.explode(F.sequence(F.lit(0), last, F.lit(split_bytes))).alias("start"),
+        )
+        spread = self._spread(splits.withColumn("end", F.col("start") + split_bytes))
+        chunks = self.open_each(
+            spread, transfer.read_chunks, transfer.CHUNK_SCHEMA, separator.encode()
         )
-        name = self._scanned_name().alias("name")
-        return self._with_body(found.select(self.scanned_path(), name))
+        text = F.col("content").cast("string").alias("text")
+        return chunks.select("relative_path", "start", "number", text)
 
-    def is_scannable(self) -> Column:
-        """Whether Spark's own file sources can see a listed file."""
-        return ~self._stored_name().rlike(UNSCANNABLE_NAME)
+    def open_each(
+        self, listing: DataFrame, reader: Callable, added: pa.Schema, *arguments
+    ) -> DataFrame:
+        """Extend the listed files by the columns that one of the readers in `transfer` adds."""
+        named = listing.withColumn("name", self._stored_name())
+        schema = StructType([*named.schema, *from_arrow_schema(added)])
+        return named.mapInArrow(partial(reader, self.url, *arguments), schema).drop("name")
 
     def scanned_path(self) -> Column:
         """The `relative_path` of a row that one of Spark's file sources read from this folder."""
-        return _restored(self._scanned_name()).alias("relative_path")
+        url = F.url_decode(replace_each(F.col("_metadata.file_path"), {"+": "%2B"}))
+        start = len(re.sub(URL_ORIGIN, "", self.url)) + 2
+        name = F.substr(F.regexp_replace(url, URL_ORIGIN, ""), F.lit(start))
+        return _restored(name).alias("relative_path")
 
     def write(self, files: DataFrame) -> None:
         """Store each row's `body` as the file `relative_path`, packed as its extension says."""
+        self._write(files, F.col("body").cast("binary"), F.lit(None), pack=True)
+
+    def restore(self, files: DataFrame) -> None:
+        """Store each row's `content` byte for byte; on a mounted disk, dated `last_modified`."""
+        self._write(files, F.col("content"), F.col("last_modified"), pack=False)
+
+    def _write(self, files: DataFrame, content: Column, date: Column, pack: bool) -> None:
         folder = SharedPath(self.spark, self.url)
         folder.filesystem.mkdirs(folder.path)
-        contents = files.select(
-            _escaped(F.col("relative_path")).alias("name"),
-            F.col("body").cast("binary").alias("content"),
-        )
-        self._run(transfer.write_contents, contents)
+        name = _escaped(F.col("relative_path"))
+        contents = files.select(name, content, date.cast("timestamp_ntz"))
+        writer = partial(transfer.write_contents, self.url, pack)
+        self._run(writer, contents.toDF("name", "content", "last_modified"))
 
     def _spread(self, listing: DataFrame) -> DataFrame:
-        """Add each file's stored `name`, and deal the files out to tasks by their sizes.
+        """Deal the files out to tasks by their sizes.
 
         The listing is checkpointed, so a retried task gets the same files even if more have landed.
         """
-        named = checkpoint(listing).withColumn("name", self._stored_name())
-        work = named.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 1
+        if listing.isStreaming:
+            return listing.repartition("file_url")
+        frozen = checkpoint(listing)
+        work = frozen.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 1
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(work / MOST_BYTES_PER_TASK, min(cores, work / LEAST_BYTES_PER_TASK))
-        return named.repartition(math.ceil(tasks), "name")
-
-    def _with_body(self, named: DataFrame) -> DataFrame:
-        schema = StructType([*named.schema, StructField("content", BinaryType())])
-        files = named.mapInArrow(partial(transfer.read_contents, self.url), schema)
-        return files.withColumn("body", F.col("content").cast("string")).drop("name", "content")
-
-    def _scanned_name(self) -> Column:
-        url = F.url_decode(replace_each(F.col("_metadata.file_path"), {"+": "%2B"}))
-        start = len(re.sub(URL_ORIGIN, "", self.url)) + 2
-        return F.substr(F.regexp_replace(url, URL_ORIGIN, ""), F.lit(start))
+        return frozen.repartition(math.ceil(tasks), *frozen.columns)
 
     def _stored_name(self) -> Column:
-        return F.substr("file_url", F.lit(len(self.url) + 2))
+        return F.substr("file_url", F.lit(len(self.url) + 2)).alias("name")
 
-    def _run(self, operation: Callable, rows: DataFrame) -> None:
-        done = rows.mapInArrow(partial(operation, self.url), "name string")
-        done.write.format("noop").mode("append").save()
+    @staticmethod
+    def _run(operation: Callable, rows: DataFrame) -> None:
+        rows.mapInArrow(operation, "name string").write.format("noop").mode("append").save()
 
 
 class Inbox(Stage):
@@ -138,42 +161,26 @@ class Inbox(Stage):
 
     def __init__(self, files: DataFrame):
         super().__init__(files.sparkSession, new_folder(files.sparkSession, "inbox"))
+        self._written = []
         self.write(files)
 
-    def purge(self, keep: DataFrame) -> None:
-        """Remove this inbox's copies of its files, except those named by `keep.relative_path`."""
-        done = self.list().join(keep.select("relative_path"), "relative_path", "left_anti")
-        self._run(transfer.remove_files, self._spread(done).select("name"))
+    def purge(self, stored: DataFrame) -> None:
+        """Remove the files of the listing `stored` that this inbox wrote and that are unchanged."""
+        own = self.list().join(reduce(DataFrame.union, self._written), "relative_path", "left_semi")
+        done = self._spread(own.join(stored.select(*FILE_IDENTITY), FILE_IDENTITY, "left_semi"))
+        self._run(partial(transfer.remove_files, self.url), done.select(self._stored_name()))
 
-
-def _small_file_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session that gives each task many small files.
-
-    By default, each batch of a file stream spends one task per file on looking it up, and one
-    task and one output file per 32 files on reading them.
-    """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
-            session.conf.set(name, value)
-    tasks = spark.conf.get("spark.sql.shuffle.partitions")
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
-    session.conf.set("spark.sql.files.openCostInBytes", OPEN_COST_BYTES)
-    return session
+    def _write(self, files: DataFrame, content: Column, date: Column, pack: bool) -> None:
+        super()._write(files, content, date, pack)
+        self._written.append(checkpoint(files.select("relative_path")))
 
 
 def _escaped(path: Column) -> Column:
     def escape(part: Column) -> Column:
-        escaped = F.concat(F.lit(ESCAPE_MARKER), replace_each(part, ESCAPES))
-        is_awkward = part.rlike(UNSCANNABLE_NAME) | part.startswith(ESCAPE_MARKER)
-        return F.when(is_awkward, escaped).otherwise(part)
+        return F.regexp_replace(part, UNSAFE_PART, ESCAPE_MARKER)
 
     return F.array_join(F.transform(F.split(path, "/"), escape), "/")
 
 
 def _restored(name: Column) -> Column:
-    def restore(part: Column) -> Column:
-        original = F.try_url_decode(F.substr(part, F.lit(len(ESCAPE_MARKER) + 1)))
-        return F.coalesce(F.when(part.startswith(ESCAPE_MARKER), original), part)
-
-    return F.array_join(F.transform(F.split(name, "/"), restore), "/")
+    return F.regexp_replace(name, f"(^|/){ESCAPE_MARKER}", "$1")

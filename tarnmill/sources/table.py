@@ -4,18 +4,20 @@ Plain Parquet has no row-level changes, and overwriting a folder destroys the ol
 new ones exist. So every write goes to a new folder, and a small pointer file, written last, names
 the folders that now make up the table. A job that fails never moves the pointer.
 
-A table has one writer at a time. Nothing is ever removed: a DataFrame stays valid after the table
-has changed, and folders that the pointer no longer names are left to the storage's retention.
+A table has one writer at a time. No change removes a file, so a DataFrame stays valid after the
+table has changed, until the folders that `superseded_folders` names are cleaned up.
 """
 
 import json
-from collections.abc import Collection, Mapping
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType, VarcharType
 
 from tarnmill.sources.paths import NumberedNotes, SharedPath
 
@@ -25,9 +27,20 @@ ID_BLOCKS = 1024
 
 WRITE_SALTS = 4
 
+# This many folders of a partition and tier are merged into one of the next tier. Both the number
+# of folders and the number of times that a row is rewritten grow with the logarithm of the appends.
+FOLDERS_PER_TIER = 8
+TIER_MARK = "~"
+WRITE_NAME = f"[0-9a-f]{{32}}{TIER_MARK}*"
+
 # The column that names a partition's folder, and what Spark calls that folder for a null.
 PARTITION = "table_partition"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ASIDE = "set_aside"
+
+
+class ConsumerBehind(RuntimeError):
+    """Rows cannot be changed while a consumer could still be handed them as they were."""
 
 
 @dataclass(frozen=True)
@@ -35,19 +48,57 @@ class Layout:
     """What a table holds and how it is divided.
 
     Attributes:
-        columns: The schema as DDL text.
-        partition_by: A time column (one partition per day) or an id column (one per block of
-            ids). Changes read and rewrite only the partitions that they touch.
+        columns: The schema as DDL text. Writing longer text to a `varchar(n)` fails.
+        partition_by: A time column (one partition per day), an id column (one per block of ids)
+            or a text column (`hash_partitions` by its hash). Changes read and rewrite only the
+            partitions that they touch.
         defaults: SQL expressions that fill the columns an insert leaves out.
     """
 
     columns: str
     partition_by: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
+    hash_partitions: int = 16
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.columns)
+        schema = StructType.fromDDL(self.columns)
+        for column in schema:
+            if isinstance(column.dataType, VarcharType):
+                column.dataType = StringType()
+        return schema
+
+    @property
+    def lengths(self) -> dict[str, int]:
+        """The most characters that each `varchar` column takes."""
+        columns = StructType.fromDDL(self.columns)
+        return {c.name: c.dataType.length for c in columns if isinstance(c.dataType, VarcharType)}
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Match columns by name, ignoring case; fill omitted ones and drop unknown ones."""
+        given = {name.lower() for name in rows.columns}
+        omitted = {n: F.expr(sql) for n, sql in self.defaults.items() if n.lower() not in given}
+        checked = {
+            name: F.when(
+                F.length(name) > most, F.raise_error(f"{name} is longer than {most} characters")
+            ).otherwise(F.col(name))
+            for name, most in self.lengths.items()
+        }
+        return rows.withColumns(omitted).to(self.schema).withColumns(checked)
+
+    def partition(self) -> Column:
+        """The name of the partition that a row belongs to."""
+        column = self.partition_by
+        data_type = column and self.schema[column].dataType
+        if data_type is None:
+            value = F.lit(None)
+        elif isinstance(data_type, IntegralType):
+            value = F.expr(f"pmod(`{column}` div {IDS_PER_BLOCK}, {ID_BLOCKS})")
+        elif isinstance(data_type, StringType):
+            value = F.pmod(F.xxhash64(column), self.hash_partitions)
+        else:
+            value = F.col(column).cast("date")
+        return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)).alias(PARTITION)
 
 
 @dataclass(frozen=True)
@@ -56,8 +107,9 @@ class _Pointer:
     layout: Layout
     folders: list[str] = field(default_factory=list)
     appended: list[str] = field(default_factory=list)
+    rewritten: bool = False
     added_columns: list[str] = field(default_factory=list)
-    batch: str | None = None
+    batches: dict[str, str] = field(default_factory=dict)
 
 
 class Table:
@@ -67,6 +119,7 @@ class Table:
         self.spark = spark
         self.location = location
         self._pointers = NumberedNotes(spark, f"{location}/_versions")
+        self._own_writes = set()
 
     @classmethod
     def declare(cls, spark: SparkSession, location: str, layout: Layout) -> "Table":
@@ -81,7 +134,9 @@ class Table:
         """Store `rows` in place of any earlier table, by default under their own schema."""
         table = cls(rows.sparkSession, location)
         layout = layout or Layout(rows.schema.toNullable().toDDL())
-        table._point_to(_Pointer(table.version, layout), folders=table._write(rows, layout))
+        table._require_consumers_current()
+        folders = table._write(layout.conform(rows), layout)
+        table._point_to(_Pointer(table.version, layout), folders=folders, rewritten=True)
         return table
 
     @property
@@ -101,57 +156,126 @@ class Table:
         return not self._pointer().folders
 
     def has_batch(self, batch: str) -> bool:
-        """Whether `batch` is the label of the last labelled write, which must not be repeated."""
-        return self._pointer().batch == batch
+        """Whether `batch`, a label of the form `writer#name`, marks the writer's last write."""
+        writer, _, name = batch.rpartition("#")
+        return self.last_batch(writer) == name
+
+    def last_batch(self, writer: str) -> str | None:
+        return self._pointer().batches.get(writer)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions, such as `{"2024-03-01"}`."""
         pointer = self._pointer()
         return self._scan(pointer, _within(pointer.folders, partitions))
 
+    def read_outside(self, partitions: Collection[str] | None) -> DataFrame:
+        """The current rows that `read(partitions)` leaves out."""
+        pointer = self._pointer()
+        return self._scan(pointer, _without(pointer.folders, _within(pointer.folders, partitions)))
+
     def read_appended(self, after: int, through: int) -> DataFrame:
         """The rows that `append` added between two versions."""
-        pointers = [self._pointer(version) for version in range(after + 1, through + 1)]
-        return self._scan(self._pointer(), [name for each in pointers for name in each.appended])
+        return self._scan(self._pointer(), self.appended_folders(after, through))
+
+    def appended_folders(self, after: int, through: int) -> list[str]:
+        return [name for pointer in self._pointers_in(after, through) for name in pointer.appended]
+
+    def was_rewritten(self, after: int, through: int) -> bool:
+        """Whether rows were replaced or deleted between two versions."""
+        return any(pointer.rewritten for pointer in self._pointers_in(after, through))
+
+    def consumer_positions(self, consumer: str) -> NumberedNotes:
+        """Where a `ChangeFeed` notes the version up to which it has taken the appends."""
+        return NumberedNotes(self.spark, f"{self.location}/_consumers/{consumer}")
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions that `rows` belong to, or None (all) if their columns do not tell.
 
-        There is at most one per calendar day or id block, however many rows there are.
+        There is at most one per calendar day, id block or hash, however many rows there are.
         """
         layout = self.layout
         if layout.partition_by not in rows.columns:
             return None
-        distinct = rows.select(_partition(layout)).distinct()
-        names = distinct.select(F.col(PARTITION).cast("string")).fillna(NULL_PARTITION)
-        return {name for (name,) in names.collect()}
+        return {name for (name,) in rows.select(layout.partition()).distinct().collect()}
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, matching columns by name. `batch` labels the write for `has_batch`."""
         pointer = self._pointer()
-        written = self._write(rows, pointer.layout)
+        written = self._write(pointer.layout.conform(rows), pointer.layout)
         # Without rows, a partitioned write makes no folder, but any other makes an empty file.
         if written and (pointer.layout.partition_by or not self._scan(pointer, written).isEmpty()):
-            folders = pointer.folders + written
-            self._point_to(pointer, folders=folders, appended=written, batch=batch or pointer.batch)
+            self.commit(written, batch)
+
+    def draft(self, rows: DataFrame, note: Column) -> tuple[list[str], DataFrame | None]:
+        """Write rows for a later `commit`, and in the same pass set those with a `note` aside.
+
+        Returns the folders to commit, and the fields of the notes if there are any.
+        """
+        layout, is_kept = self.layout, F.col(ASIDE).isNull()
+        noted = rows.withColumn(ASIDE, note)
+        blanked = noted.withColumns({name: F.when(is_kept, F.col(name)) for name in rows.columns})
+        wider = replace(layout, columns=f"{layout.columns}, {noted.select(ASIDE).schema.toDDL()}")
+        partition = F.when(is_kept, layout.partition()).otherwise(ASIDE)
+        folders = self._write(wider.conform(blanked), layout, partition)
+        aside = _within(folders, {ASIDE})
+        notes = self._scan(_Pointer(0, wider), aside).select(f"{ASIDE}.*") if aside else None
+        return [folder for folder in folders if folder not in aside], notes
+
+    def commit(self, folders: list[str], batch: str | None = None) -> None:
+        """Add drafted folders, and merge small ones where they have piled up."""
+        pointer = self._pointer()
+        held = pointer.folders + folders
+        while crowded := _crowded_tier(held):
+            tier = crowded[0].count(TIER_MARK) + 1
+            rows = self._scan(pointer, crowded)
+            rows = rows if pointer.layout.partition_by else rows.hint("rebalance")
+            held = _without(held, crowded) + self._write(rows, pointer.layout, tier=tier)
+        self._point_to(pointer, batch, folders=held, appended=folders)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, batch: str | None = None
     ) -> None:
         """Swap the whole content, or that of some partitions, for `rows`, which may read it."""
+        self._require_consumers_current()
         pointer = self._pointer()
-        outgoing = set(_within(pointer.folders, partitions))
-        kept = [folder for folder in pointer.folders if folder not in outgoing]
-        folders = kept + self._write(rows, pointer.layout)
-        self._point_to(pointer, folders=folders, batch=batch or pointer.batch)
+        kept = _without(pointer.folders, _within(pointer.folders, partitions))
+        folders = kept + self._write(pointer.layout.conform(rows), pointer.layout)
+        self._point_to(pointer, batch, folders=folders, rewritten=True)
 
     def compact(self) -> None:
-        """Rewrite the many small folders that frequent appends leave behind as few large files."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite the whole table in as few files as its size allows."""
+        pointer = self._pointer()
+        self._point_to(pointer, folders=self._write(self.read().hint("rebalance"), pointer.layout))
 
     def truncate(self) -> None:
-        """Empty the table, keeping its layout."""
-        self._point_to(self._pointer(), folders=[])
+        """Empty the table, keeping its layout. Its writers start afresh, so files load again."""
+        self._require_consumers_current()
+        self._point_to(self._pointer(), folders=[], rewritten=True, batches={})
+
+    def superseded_folders(self) -> list[str]:
+        """The table's data folders that neither its current rows nor any consumer needs."""
+        needed = {*self._pointer().folders, *self._unconsumed_folders()}
+        home = SharedPath(self.spark, self.location)
+        found = []
+        for name in (name for name in home.names() if re.fullmatch(WRITE_NAME, name)):
+            parts = [f"{name}/{child}" for child in home.child(name).names() if "=" in child]
+            if name not in needed:
+                found += _without(parts, needed) if needed.intersection(parts) else [name]
+        return found
+
+    def clean_up(self) -> list[str]:
+        """Remove the superseded folders that this object wrote itself.
+
+        Returns the locations of those from earlier runs, for the storage's own tools to remove.
+        """
+        others = []
+        for folder in self.superseded_folders():
+            path = SharedPath(self.spark, f"{self.location}/{folder}")
+            if folder.partition("/")[0] in self._own_writes:
+                path.filesystem.delete(path.path, True)
+            else:
+                others.append(path.url)
+        return others
 
     def add_column(self, name: str, data_type: str, default: str | None = None) -> None:
         """Add a column without rewriting a file. Existing rows show the constant `default`."""
@@ -178,21 +302,37 @@ class Table:
         paths = [f"{self.location}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, layout: Layout) -> list[str]:
+    def _write(
+        self, rows: DataFrame, layout: Layout, partition: Column | None = None, tier: int = 0
+    ) -> list[str]:
         """Write rows where no reader looks yet, and return the folders that hold them."""
-        name = uuid4().hex
+        name = uuid4().hex + TIER_MARK * tier
         path = f"{self.location}/{name}"
-        rows = _conform(rows, layout)
-        if layout.partition_by is None:
+        self._own_writes.add(name)
+        if partition is None and layout.partition_by is None:
             rows.write.parquet(path)
             return [name]
-        # Rebalancing gathers each partition into few files, and splits one that has many bytes.
-        # The salt also divides one that has many rows in few bytes, as copies of a row do.
-        salt = F.pmod(F.spark_partition_id(), WRITE_SALTS).alias("_salt")
-        placed = rows.select("*", _partition(layout), salt).hint("rebalance", PARTITION, "_salt")
-        placed.drop("_salt").write.partitionBy(PARTITION).parquet(path)
+        placed = rows.withColumn(PARTITION, layout.partition() if partition is None else partition)
+        if layout.partition_by:
+            # Rebalancing gathers each partition into few files, and splits one that has many bytes.
+            # The salt also divides one that has many rows in few bytes, as copies of a row do.
+            salted = placed.withColumn("_salt", F.pmod(F.spark_partition_id(), WRITE_SALTS))
+            placed = salted.hint("rebalance", PARTITION, "_salt").drop("_salt")
+        placed.write.partitionBy(PARTITION).parquet(path)
         return [f"{name}/{child}" for child in SharedPath(self.spark, path).names() if "=" in child]
 
+    def _unconsumed_folders(self) -> list[str]:
+        consumers = SharedPath(self.spark, f"{self.location}/_consumers")
+        if not consumers.exists():
+            return []
+        notes = [each for each in map(self.consumer_positions, consumers.names()) if each.last()]
+        slowest = min((int(each.read(each.last())) for each in notes), default=self.version)
+        return self.appended_folders(slowest, self.version)
+
+    def _require_consumers_current(self) -> None:
+        if self._unconsumed_folders():
+            raise ConsumerBehind(f"a consumer of {self.location} must first take its pending rows")
+
     def _pointer(self, version: int | None = None) -> _Pointer:
         version = version or self.version
         if not version:
@@ -200,26 +340,36 @@ class Table:
         stored = json.loads(self._pointers.read(version))
         return _Pointer(**{**stored, "layout": Layout(**stored["layout"])})
 
-    def _point_to(self, previous: _Pointer, **changes) -> None:
-        pointer = replace(previous, **{"version": previous.version + 1, "appended": [], **changes})
-        self._pointers.write(pointer.version, json.dumps(asdict(pointer)))
-
+    def _pointers_in(self, after: int, through: int) -> Iterator[_Pointer]:
+        return map(self._pointer, range(after + 1, through + 1))
 
-def _conform(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Match columns by name, ignoring case; fill omitted ones and drop unknown ones."""
-    given = {name.lower() for name in rows.columns}
-    omitted = {n: F.expr(sql) for n, sql in layout.defaults.items() if n.lower() not in given}
-    return rows.withColumns(omitted).to(layout.schema)
+    def _point_to(self, previous: _Pointer, batch: str | None = None, **changes) -> None:
+        pointer = replace(previous, version=previous.version + 1, appended=[], rewritten=False)
+        if batch:
+            writer, _, name = batch.rpartition("#")
+            changes["batches"] = {**previous.batches, writer: name}
+        self._pointers.write(pointer.version, json.dumps(asdict(replace(pointer, **changes))))
 
 
-def _partition(layout: Layout) -> Column:
-    column = layout.partition_by
-    if isinstance(layout.schema[column].dataType, IntegralType):
-        return F.expr(f"pmod(`{column}` div {IDS_PER_BLOCK}, {ID_BLOCKS})").alias(PARTITION)
-    return F.col(column).cast("date").alias(PARTITION)
+def _partition_of(folder: str) -> str:
+    return folder.partition("=")[2] or NULL_PARTITION
 
 
 def _within(folders: list[str], partitions: Collection[str] | None) -> list[str]:
     if partitions is None:
         return folders
-    return [folder for folder in folders if folder.rpartition("=")[2] in partitions]
+    return [folder for folder in folders if _partition_of(folder) in partitions]
+
+
+def _without(folders: list[str], outgoing: Collection[str]) -> list[str]:
+    outgoing = set(outgoing)
+    return [folder for folder in folders if folder not in outgoing]
+
+
+def _crowded_tier(folders: list[str]) -> list[str]:
+    """The folders to merge next: of the lowest tier, in the partitions where it is full."""
+    groups = defaultdict(list)
+    for folder in folders:
+        groups[folder.count(TIER_MARK), _partition_of(folder)].append(folder)
+    full = sorted(key for key, group in groups.items() if len(group) >= FOLDERS_PER_TIER)
+    return [folder for key in full if key[0] == full[0][0] for folder in groups[key]]

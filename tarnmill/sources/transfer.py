@@ -4,13 +4,22 @@ This module imports nothing from the package and is sent to the executors by val
 PyArrow but not Tarnmill.
 """
 
+import base64
+import json
+import math
+import os
 import re
-from collections.abc import Iterator
+from codecs import BOM_UTF8
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timezone
+from itertools import islice
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 Batches = Iterator[pa.RecordBatch]
@@ -23,10 +32,26 @@ ENTRY_SCHEMA = pa.schema(
         "last_modified": pa.timestamp("us"),
     }
 )
+CONTENT_SCHEMA = pa.schema({"content": pa.binary()})
+CHUNK_SCHEMA = pa.schema({"number": pa.int64(), "content": pa.binary()})
+RECORD_SCHEMA = pa.schema({"row_no": pa.int64(), "record": pa.string(), "problem": pa.string()})
+
 CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 DRAFT_SUFFIX = ".tarnmill-draft"
+SIDE_FILE = rf"\..*(\.crc|{re.escape(DRAFT_SUFFIX)})"
+
+BATCH_ROWS = 10_000
 BATCH_BYTES = 16 * 2**20
+CHUNK_BYTES = 2**16
+
+# Small files are fetched ahead by several threads, as each costs a round trip to the store.
+FILES_AHEAD = 16
+SMALL_FILE_BYTES = 2**20
+
+
+class Damaged(Exception):
+    """The bytes of a file are at fault, and not the store or the way to it."""
 
 
 def list_entries(url: str, recursive: bool, batches: Batches) -> Batches:
@@ -35,38 +60,78 @@ def list_entries(url: str, recursive: bool, batches: Batches) -> Batches:
     for batch in batches:
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
         yield batch.filter(~is_folder).cast(ENTRY_SCHEMA)
-        for name in batch["name"].filter(is_folder).to_pylist():
-            folder = f"{root}/{name}" if name else root
-            found = system.get_file_info(fs.FileSelector(folder, recursive=recursive))
-            rows = [
-                {
-                    "name": info.path[len(root) + 1 :],
-                    "is_folder": not info.is_file,
-                    "size_bytes": info.size,
-                    "last_modified": info.mtime and info.mtime.astimezone(timezone.utc),
-                }
-                for info in found
-                if not _is_side_file(info.base_name)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, ENTRY_SCHEMA)
+        folders = batch["name"].filter(is_folder).to_pylist()
+        while folders:
+            for page in _pages(system, f"{root}/{folders.pop()}".rstrip("/")):
+                rows = [
+                    (
+                        info.path[len(root) + 1 :],
+                        not info.is_file,
+                        info.size,
+                        info.mtime and info.mtime.astimezone(timezone.utc),
+                    )
+                    for info in page
+                    if info.type != fs.FileType.NotFound
+                    and not re.fullmatch(SIDE_FILE, info.base_name)
+                ]
+                folders += [name for name, is_folder, _, _ in rows if is_folder and recursive]
+                yield _to_batch(rows, ENTRY_SCHEMA)
 
 
 def read_contents(url: str, batches: Batches) -> Batches:
-    """Add each named file's unpacked bytes as `content`, in batches of bounded size."""
-    system, root = _connect(url)
-    for batch in batches:
-        contents, held = [], 0
-        for done, name in enumerate(batch["name"].to_pylist(), start=1):
-            with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                contents.append(_unpack(stream.read(), _codec(name)))
-            held += len(contents[-1] or b"")
-            if held >= BATCH_BYTES or done == len(batch):
-                rows = batch.slice(done - len(contents), len(contents))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, held = [], 0
-
-
-def write_contents(url: str, batches: Batches) -> Batches:
+    """Add each file's `content`: unpacked and without a byte order mark, or null if damaged."""
+
+    def whole(file: pa.NativeFile, entry: dict) -> Iterator[tuple]:
+        try:
+            yield (b"".join(_unpacked(file, _codec(entry["name"]))).removeprefix(BOM_UTF8),)
+        except Damaged:
+            yield (None,)
+
+    return _expand(url, batches, whole, CONTENT_SCHEMA)
+
+
+def read_chunks(url: str, separator: bytes, batches: Batches) -> Batches:
+    """The lines that begin from `start` to before `end` of each file, in chunks with a `number`.
+
+    An archive is always read to its end. If it is damaged, its last chunk has no `content`.
+    """
+
+    def chunks(file: pa.NativeFile, entry: dict) -> Iterator[tuple]:
+        codec, number = _codec(entry["name"]), 0
+        if codec is None:
+            start, end = (_line_start(file, entry[edge], separator) for edge in ("start", "end"))
+            file = file.get_stream(start, end - start)
+        try:
+            for chunk in _whole_lines(_unpacked(file, codec), separator):
+                yield number, chunk.removeprefix(b"" if number or entry["start"] else BOM_UTF8)
+                number += 1
+        except Damaged:
+            yield number, None
+
+    return _expand(url, batches, chunks, CHUNK_SCHEMA)
+
+
+def read_parquet_records(url: str, batches: Batches) -> Batches:
+    """Each `record` of each Parquet file as JSON text, or one row with the file's `problem`."""
+
+    def records(file: pa.NativeFile, _: dict) -> Iterator[tuple]:
+        if problem := _parquet_problem(file):
+            yield None, None, problem
+            return
+        rows = (row for batch in _parquet_batches(file) for row in batch.to_pylist())
+        for row_no, row in enumerate(rows, start=1):
+            yield row_no, json.dumps(_as_json(row), default=str), None
+
+    return _expand(url, batches, records, RECORD_SCHEMA)
+
+
+def check_parquet_files(url: str, batches: Batches) -> Batches:
+    """Add a `problem` to each file that is not whole Parquet."""
+    schema = pa.schema([RECORD_SCHEMA.field("problem")])
+    return _expand(url, batches, lambda file, _: [(_parquet_problem(file),)], schema)
+
+
+def write_contents(url: str, pack: bool, batches: Batches) -> Batches:
     """Write each file under a draft name and then rename it, so a retried task does no harm."""
     system, root = _connect(url)
     draft = f"{root}/.{uuid4().hex}{DRAFT_SUFFIX}"
@@ -74,9 +139,11 @@ def write_contents(url: str, batches: Batches) -> Batches:
         paths = [f"{root}/{name}" for name in batch["name"].to_pylist()]
         for folder in {path.rpartition("/")[0] for path in paths}:
             system.create_dir(folder)
-        for path, content in zip(paths, batch["content"]):
-            with system.open_output_stream(draft, compression=_codec(path)) as stream:
+        for path, content, date in zip(paths, batch["content"], batch["last_modified"].to_pylist()):
+            with system.open_output_stream(draft, _codec(path) if pack else None) as stream:
                 stream.write(content.as_py() or b"")
+            if date and isinstance(system, fs.LocalFileSystem):
+                os.utime(draft, (date.replace(tzinfo=timezone.utc).timestamp(),) * 2)
             system.move(draft, path)
         yield batch.select(["name"])
 
@@ -99,8 +166,60 @@ def _connect(url: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/")
 
 
-def _is_side_file(name: str) -> bool:
-    return name.startswith(".") and name.endswith((DRAFT_SUFFIX, ".crc"))
+def _pages(system: fs.FileSystem, folder: str) -> Iterator[list[fs.FileInfo]]:
+    """A folder's own entries. A mounted disk is streamed; Arrow lists other stores in one call."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            while paths := [entry.path for entry in islice(entries, BATCH_ROWS)]:
+                yield system.get_file_info(paths)
+    else:
+        entries = iter(system.get_file_info(fs.FileSelector(folder)))
+        while page := list(islice(entries, BATCH_ROWS)):
+            yield page
+
+
+def _expand(url: str, batches: Batches, read: Callable, schema: pa.Schema) -> Batches:
+    """Repeat each file's row for every row that `read` makes of it, in batches of bounded size."""
+    system, root = _connect(url)
+
+    def extended(batch: pa.RecordBatch, origins: list[int], rows: list[tuple]) -> pa.RecordBatch:
+        columns = batch.take(origins).columns + _to_batch(rows, schema).columns
+        return pa.record_batch(columns, batch.column_names + schema.names)
+
+    for batch in batches:
+        entries, origins, rows, held = batch.to_pylist(), [], [], 0
+        for origin, file in enumerate(_opened(system, [f"{root}/{e['name']}" for e in entries])):
+            with file:
+                for row in read(file, entries[origin]):
+                    origins.append(origin)
+                    rows.append(row)
+                    held += sum(len(value) for value in row if isinstance(value, (bytes, str)))
+                    if held >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
+                        yield extended(batch, origins, rows)
+                        origins, rows, held = [], [], 0
+        if rows:
+            yield extended(batch, origins, rows)
+
+
+def _opened(system: fs.FileSystem, paths: list[str]) -> Iterator[pa.NativeFile]:
+    def fetch(path: str) -> pa.NativeFile:
+        file = system.open_input_file(path)
+        if file.size() > SMALL_FILE_BYTES:
+            return file
+        with file:
+            return pa.BufferReader(file.read())
+
+    with ThreadPoolExecutor(FILES_AHEAD) as threads:
+        ahead = deque()
+        for path in paths:
+            ahead.append(threads.submit(fetch, path))
+            if len(ahead) == FILES_AHEAD:
+                yield ahead.popleft().result()
+        yield from (fetched.result() for fetched in ahead)
+
+
+def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
 def _codec(name: str) -> str | None:
@@ -108,11 +227,68 @@ def _codec(name: str) -> str | None:
     return CODECS.get(extension) if dot else None
 
 
-def _unpack(content: bytes, codec: str | None) -> bytes | None:
-    """The unpacked bytes, or None for a damaged archive."""
+def _unpacked(file: pa.NativeFile, codec: str | None) -> Iterator[bytes]:
     if codec is None:
-        return content
+        yield from iter(lambda: file.read(CHUNK_BYTES), b"")
+        return
+    if not file.size():
+        raise Damaged
     try:
-        return pa.input_stream(pa.py_buffer(content), compression=codec).read()
-    except OSError:
-        return None
+        yield from _unpacked(pa.CompressedInputStream(file.get_stream(0, file.size()), codec), None)
+    except OSError as error:
+        _require_readable(file)
+        raise Damaged from error
+
+
+def _require_readable(file: pa.NativeFile) -> None:
+    """Arrow reports bad bytes and a failing store alike. The latter must fail the task."""
+    deque(_unpacked(file.get_stream(0, file.size()), None), maxlen=0)
+
+
+def _line_start(file: pa.NativeFile, offset: int, separator: bytes) -> int:
+    """Where the first line at or after `offset` starts."""
+    if offset == 0:
+        return 0
+    for position in range(max(offset - len(separator), 0), file.size(), CHUNK_BYTES):
+        found = file.read_at(CHUNK_BYTES + len(separator), position).find(separator)
+        if found >= 0:
+            return position + found + len(separator)
+    return file.size()
+
+
+def _whole_lines(pieces: Iterable[bytes], separator: bytes) -> Iterator[bytes]:
+    """The same bytes, cut only after separators."""
+    unfinished = []
+    for piece in pieces:
+        lines, last_separator, rest = piece.rpartition(separator)
+        if last_separator and len(piece) == CHUNK_BYTES:
+            yield b"".join([*unfinished, lines, last_separator])
+            unfinished, piece = [], rest
+        unfinished.append(piece)
+    yield b"".join(unfinished)
+
+
+def _parquet_batches(file: pa.NativeFile) -> Batches:
+    reader = pq.ParquetFile(file, page_checksum_verification=True)
+    return reader.iter_batches(BATCH_ROWS, use_threads=False)
+
+
+def _parquet_problem(file: pa.NativeFile) -> str | None:
+    try:
+        for batch in _parquet_batches(file):
+            batch.validate(full=True)
+    except (OSError, pa.ArrowInvalid) as error:
+        _require_readable(file)
+        return f"the file is not whole Parquet: {error}"
+    return None
+
+
+def _as_json(value: object) -> object:
+    """The value with what JSON lacks spelled as text: NaN, infinities and bytes."""
+    if isinstance(value, dict):
+        return {key: _as_json(member) for key, member in value.items()}
+    if isinstance(value, (list, tuple)):
+        return [*map(_as_json, value)]
+    if isinstance(value, float) and not math.isfinite(value):
+        return json.dumps(value)
+    return base64.b64encode(value).decode() if isinstance(value, bytes) else value

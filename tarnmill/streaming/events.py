@@ -8,9 +8,16 @@ from tarnmill.operators.changes import latest_per_key
 from tarnmill.plans.audience.enrichment import ENRICHED_EVENTS, EVENT_KEY, LOG_KEY, Enricher
 from tarnmill.plans.audience.loading import LINEAGE, LOADED_LOGS, LOG_QUARANTINE, checked_log_rows
 from tarnmill.plans.audience.maintenance import unmerged_logs
+from tarnmill.sources.arrivals import Arrivals, stream_reader
 from tarnmill.sources.stage import Stage
 from tarnmill.sources.table import Layout, Table
-from tarnmill.streaming.runs import EVERY_FIVE_MINUTES, Schedule, append_to_folder, for_each_batch
+from tarnmill.streaming.runs import (
+    EVERY_FIVE_MINUTES,
+    FedStream,
+    Schedule,
+    append_to_folder,
+    for_each_batch,
+)
 
 
 class LogPipe:
@@ -23,38 +30,37 @@ class LogPipe:
     _COLUMNS = f"{LOADED_LOGS.columns}, problem string, rejected_log string, accepted boolean"
 
     def __init__(self, stage: Stage, location: str):
-        self._stage = stage
+        self._spark = stage.spark
+        self._arrivals = Arrivals(stage, f"{location}/arrivals")
         self._rows = f"{location}/rows"
         self._checkpoint = f"{location}/checkpoint"
 
-    def start(self, every: Schedule = EVERY_FIVE_MINUTES) -> StreamingQuery:
+    def start(self, every: Schedule = EVERY_FIVE_MINUTES) -> FedStream:
         """Start loading, or resume where an earlier run stopped."""
-        rows = checked_log_rows(self._stage.stream())
-        sorted_out = rows.withColumn("accepted", F.col("problem").isNull())
-        return append_to_folder(sorted_out, self._rows, self._checkpoint, every, "accepted")
+
+        def load() -> StreamingQuery:
+            rows = checked_log_rows(self._arrivals.stream())
+            sorted_out = rows.withColumn("accepted", F.col("problem").isNull())
+            return append_to_folder(sorted_out, self._rows, self._checkpoint, every, "accepted")
+
+        return FedStream(self._spark, self._arrivals.discover, load, every)
 
     def loaded(self) -> DataFrame:
         """The typed rows loaded so far."""
-        return self._part(self._stage.spark.read, "accepted", LOADED_LOGS)
+        return self._part(self._spark.read.schema(self._COLUMNS), "accepted", LOADED_LOGS)
 
     def follow(self) -> DataFrame:
         """The loaded rows as a stream, for the next job. The pipe must have been started."""
-        return self._part(self._stage.spark.readStream, "accepted", LOADED_LOGS)
+        return self._part(stream_reader(self._spark, self._COLUMNS), "accepted", LOADED_LOGS)
 
     def quarantined(self) -> DataFrame:
-        """Rejected elements and unreadable files, including those of zero bytes.
-
-        A stream is never shown the latter, so they are taken from the stage as it is now.
-        """
-        blank_files = self._stage.list().where("size_bytes = 0").withColumn("body", F.lit(""))
-        stored = self._part(self._stage.spark.read, "NOT accepted", LOG_QUARANTINE)
-        return stored.union(checked_log_rows(blank_files).select(stored.columns))
+        """Rejected elements and unreadable files, including those of zero bytes."""
+        return self._part(self._spark.read.schema(self._COLUMNS), "NOT accepted", LOG_QUARANTINE)
 
     def _part(
         self, reader: DataFrameReader | DataStreamReader, condition: str, layout: Layout
     ) -> DataFrame:
-        rows = reader.schema(self._COLUMNS).parquet(self._rows)
-        return rows.where(condition).select(layout.schema.names)
+        return reader.parquet(self._rows).where(condition).select(layout.schema.names)
 
 
 def append_enriched(
@@ -84,7 +90,11 @@ def merge_enriched(
     """Keep exactly one row per event in the enriched table. A replayed batch adds nothing."""
 
     def merge(batch: DataFrame, _: str) -> None:
-        new_events = enrich(unmerged_logs(enriched, batch))
-        enriched.append(latest_per_key(new_events, EVENT_KEY, ["ip_address"]))
+        batch.persist()
+        try:
+            new_events = enrich(unmerged_logs(enriched, batch))
+            enriched.append(latest_per_key(new_events, EVENT_KEY, ["ip_address"]))
+        finally:
+            batch.unpersist()
 
     return for_each_batch(logs.select(*LOG_KEY, "ip_address"), merge, checkpoint, every)

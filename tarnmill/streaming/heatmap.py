@@ -1,30 +1,41 @@
 """Keep the dashboard's session counts current, also when late events split earlier sessions."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarnmill.operators.joins import lookup_join
-from tarnmill.plans.audience.dashboard import SESSION_COUNTS
+from tarnmill.operators.changes import latest_per_key
+from tarnmill.operators.joins import lookup_join, measured_bytes
 from tarnmill.plans.audience.sessions import active_minutes, counted_sessions, length_label
 from tarnmill.sources.table import Layout, Table
 from tarnmill.streaming.runs import EVERY_FIVE_MINUTES, Schedule, for_each_batch
 from tarnmill.workspace import scratch_table
 
-ACTIVE_MINUTES = Layout("gamer_name string, minute bigint, tod_name string, events bigint")
+MINUTES_PER_DAY = 1440
+SESSION_COUNTS = Layout("session_length string, tod_name string, sessions bigint")
+ACTIVE_MINUTES = Layout(
+    "gamer_name string, minute bigint, tod_name string, events bigint, day date", partition_by="day"
+)
+LAST_MINUTES = Layout(
+    "gamer_name string, minute bigint, tod_name string", partition_by="gamer_name"
+)
 
 
 class LiveHeatmap:
-    """Session counts below `location`, beside the minutes in which each gamer was active.
+    """Session counts below `location`, beside each gamer's active minutes and last minute.
 
-    A batch affects only the sessions of its own gamers. Their sessions are counted with and
-    without it, and the difference is added to the stored counts. The minutes of other gamers
-    are scanned, but go no further.
+    The longest label is open-ended and far shorter than a day. So every event is counted as a
+    session by what follows it within a day, and one longest session is taken off for each gamer's
+    last event. A batch then reads the minutes of its own and the neighbouring days only: they are
+    counted with and without it, and the difference is added to the stored counts.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.counts = Table.declare(spark, f"{location}/counts", SESSION_COUNTS)
         self.minutes = Table.declare(spark, f"{location}/active_minutes", ACTIVE_MINUTES)
+        self.last_minutes = Table.declare(spark, f"{location}/last_minutes", LAST_MINUTES)
         self._checkpoint = f"{location}/checkpoint"
 
     def start(self, events: DataFrame, every: Schedule = EVERY_FIVE_MINUTES) -> StreamingQuery:
@@ -34,22 +45,49 @@ class LiveHeatmap:
 
     def apply(self, events: DataFrame, batch: str) -> None:
         """Take in one batch. The counts go first, as they need the minutes from before it."""
-        with scratch_table(active_minutes(events), "new_active_minutes") as new:
+        day = F.date_from_unix_date(F.floor(F.col("minute") / MINUTES_PER_DAY).cast("int"))
+        with scratch_table(active_minutes(events).withColumn("day", day), "new_minutes") as new:
+            touched = self.last_minutes.partitions_of(new)
+            old_last = self.last_minutes.read(touched)
             if not self.counts.has_batch(batch):
-                self.counts.replace(self._counts_with(new), batch=batch)
+                self.counts.replace(self._counts_with(new, old_last), batch=batch)
+            if not self.last_minutes.has_batch(batch):
+                self.last_minutes.replace(_last_of(old_last, new), touched, batch)
             if not self.minutes.has_batch(batch):
                 self.minutes.append(new, batch=batch)
 
-    def _counts_with(self, new: DataFrame) -> DataFrame:
-        gamers = new.select("gamer_name").distinct()
-        old = lookup_join(self.minutes.read(), gamers, ["gamer_name"], "left_semi", null_safe=True)
-        histories = old.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
-            new.withColumn("sign", F.lit(1))
-        )
-        changes = counted_sessions(histories, "sign").select(
+    def rebuild(self, events: DataFrame) -> None:
+        """Start over from all events, after some were changed or deleted."""
+        for table in (self.counts, self.minutes, self.last_minutes):
+            table.truncate()
+        self.apply(events, f"rebuild#{uuid4().hex}")
+
+    def _counts_with(self, new: DataFrame, old_last: DataFrame) -> DataFrame:
+        gamers, size = new.select("gamer_name").distinct(), measured_bytes(new.select("gamer_name"))
+
+        def of_these_gamers(rows: DataFrame) -> DataFrame:
+            keys = gamers.columns
+            return lookup_join(rows, gamers, keys, "left_semi", null_safe=True, right_bytes=size)
+
+        def signed(rows: DataFrame, *signs: int) -> DataFrame:
+            return rows.withColumn("sign", F.explode(F.lit(list(signs))))
+
+        days = signed(new.select("day").distinct(), -1, 0, 1).selectExpr("day + sign AS day")
+        old = of_these_gamers(self.minutes.read(self.minutes.partitions_of(days)))
+        histories = signed(old, -1, 1).unionByName(signed(new, 1))
+        sessions = counted_sessions(histories, "sign", last_length=MINUTES_PER_DAY)
+
+        old_last = of_these_gamers(old_last)
+        ends = signed(old_last, 1).unionByName(signed(_last_of(old_last, new), -1))
+        no_sessions = ends.select("sign", "tod_name", F.lit(MINUTES_PER_DAY), F.lit(1))
+        changes = sessions.union(no_sessions).select(
             length_label(F.col("minutes")),
             "tod_name",
             (F.col("sign") * F.col("sessions")).alias("sessions"),
         )
         cells = self.counts.read().unionByName(changes).groupBy("session_length", "tod_name")
         return cells.agg(F.sum("sessions").alias("sessions")).where(F.col("sessions") != 0)
+
+
+def _last_of(old_last: DataFrame, new: DataFrame) -> DataFrame:
+    return latest_per_key(old_last.union(new.select(old_last.columns)), ["gamer_name"], ["minute"])

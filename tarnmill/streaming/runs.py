@@ -3,9 +3,11 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tarnmill.workspace import new_folder
+
 EVERY_FIVE_MINUTES = timedelta(minutes=5)
 
 # As a job's `every`: work off what has arrived, and then stop.
@@ -36,3 +38,35 @@ def for_each_batch(
     """Call `apply` with each batch and a label, which is the same if Spark replays the batch."""
     writer = rows.writeStream.foreachBatch(lambda batch, n: apply(batch, f"{checkpoint}#{n}"))
     return start(writer, checkpoint, every)
+
+
+class FedStream:
+    """A stream, and the polling that feeds it on the same schedule. They stop and fail together."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        poll: Callable[[], None],
+        start_stream: Callable[[], StreamingQuery],
+        every: Schedule,
+    ):
+        poll()
+        self.query = start_stream()
+        self._queries = [self.query]
+        if every is not ONCE:
+            ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+            self._queries.append(
+                for_each_batch(ticks, lambda *_: poll(), new_folder(spark, "ticks"), every)
+            )
+
+    def awaitTermination(self) -> None:
+        """Wait until the stream has ended, and raise its error or that of the polling."""
+        try:
+            while not any(query.awaitTermination(1) for query in self._queries):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in reversed(self._queries):
+            query.stop()

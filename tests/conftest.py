@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -70,3 +71,21 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def crash_once(monkeypatch):
+    """Make the next call of a method fail, either before or after it has done its work."""
+
+    def arm(target, method, after):
+        original = getattr(target, method)
+
+        def crashing(*args, **kwargs):
+            monkeypatch.setattr(target, method, original)
+            if after:
+                original(*args, **kwargs)
+            raise RuntimeError("simulated crash")
+
+        monkeypatch.setattr(target, method, crashing)
+
+    return arm

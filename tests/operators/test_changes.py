@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tarnmill.operators import changes
 from tarnmill.sources.table import Layout, Table
-from tests.support import assert_same_rows
+from tarnmill.workspace import materialize
+from tests.support import assert_same_rows, executed_plans, largest_share
 
 COLUMNS = "day date, name string, note string"
 KEY = ["day", "name"]
@@ -55,6 +56,19 @@ def test_an_insert_merge_keeps_repeats_and_can_be_rerun(table, frame):
     assert_same_rows(table.read(), STORED + new)
 
 
+def test_an_insert_merge_reads_its_source_twice(spark, table):
+    source = spark.range(7777).selectExpr(f"DATE '{ONE}' AS day", "string(id) AS name")
+    with executed_plans(spark) as plans:
+        changes.merge_insert(table, source, KEY)
+    assert sum("Range (0, 7777" in plan for plan in plans) == 2
+
+
+def test_a_hot_key_of_an_insert_merge_is_spread_over_tasks(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    source = spark.range(0, 80_000, 1, 8).selectExpr(f"DATE '{ONE}' AS day", "'guest' AS name")
+    assert largest_share(changes.absent_rows(table, materialize(source), KEY)) < 0.7
+
+
 def test_a_matched_null_overwrites_and_a_null_key_never_matches(table, frame):
     source = frame([(ONE, "a", None), (ONE, None, "new"), (TWO, "z", "new")], COLUMNS)
     changes.merge_update(table, source, KEY, {"note": F.col("source.note")})

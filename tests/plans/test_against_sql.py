@@ -1,6 +1,7 @@
 """Every query with a fixed result gives the rows that its plain SQL gives."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarnmill.plans.audience import duckdb_sql as audience_sql
 from tarnmill.plans.audience import queries as audience
@@ -20,7 +21,8 @@ from tarnmill.plans.vehicles import duckdb_sql as vehicles_sql
 from tarnmill.plans.vehicles import queries as vehicles
 from tarnmill.plans.world import duckdb_sql as world_sql
 from tarnmill.plans.world import queries as world
-from tests.support import assert_matches_sql, plan
+from tarnmill.sources.table import Table
+from tests.support import assert_matches_sql, executed_plans
 
 EXPECTED = {
     audience.load_raw_logs: audience_sql.RAW_LOGS_SQL,
@@ -42,6 +44,7 @@ EXPECTED = {
     audience.find_gamer_events: audience_sql.FOUND_GAMER_EVENTS_SQL,
     audience.event_times_in_zones: audience_sql.TIMES_IN_ZONES_SQL,
     audience.locate_addresses: audience_sql.LOCATED_ADDRESSES_SQL,
+    audience.lookup_one_address: audience_sql.LOOKED_UP_ADDRESSES_SQL,
     audience.ingest_status: audience_sql.INGEST_STATUS_SQL,
     audience.reconcile_layer_counts: audience_sql.LAYER_COUNTS_SQL,
     audience.enrichment_drop_reasons: audience_sql.DROP_REASONS_SQL,
@@ -117,6 +120,18 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql_with_a_scalable_plan(spark, sf_dir, query):
-    result = query(spark, sf_dir).drop(*OPEN_COLUMNS.get(query, ()))
-    assert_matches_sql(result, EXPECTED[query], sf_dir, JSON_COLUMNS.get(query, ()))
-    assert not [name for name in UNSCALABLE_OPERATORS if name in plan(result)]
+    with executed_plans(spark) as plans:
+        result = query(spark, sf_dir).drop(*OPEN_COLUMNS.get(query, ()))
+        assert_matches_sql(result, EXPECTED[query], sf_dir, JSON_COLUMNS.get(query, ()))
+    assert plans and not unscalable(plans)
+
+
+def test_the_plan_of_a_stored_write_is_checked_too(spark, tmp_path):
+    pairs = spark.range(3).join(spark.range(3).toDF("other"), F.col("id") < F.col("other"))
+    with executed_plans(spark) as plans:
+        Table.create_as(pairs, str(tmp_path)).read().count()
+    assert unscalable(plans) == ["BroadcastNestedLoopJoin"]
+
+
+def unscalable(plans):
+    return [name for name in UNSCALABLE_OPERATORS if any(name in plan for plan in plans)]

@@ -81,3 +81,12 @@ def test_enrichment_shuffles_nothing_and_reads_only_what_it_needs(spark, sf_dir)
     physical = plan(queries.gamer_cities(spark, sf_dir))
     assert physical.count("Exchange hashpartitioning") == 1
     assert "log_file_name" not in physical and "IsNotNull(datetime_iso8601)" in physical
+
+
+def test_single_addresses_are_looked_up_and_bad_ones_find_nothing(spark, tmp_path):
+    ip_locations(spark).write.parquet(f"{tmp_path}/ip_locations.parquet")
+    asked = ["010.1.5.9", "200.0.0.1", "99.0.0.5", "10.0.0.256", "10.0.0", " 10.0.0.1", None]
+    assert_same_rows(
+        queries.lookup_one_address(spark, str(tmp_path), asked).select("ip_address", "city"),
+        [("010.1.5.9", "Denver"), ("010.1.5.9", "Boulder"), ("200.0.0.1", "Kathmandu")],
+    )

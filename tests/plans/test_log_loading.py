@@ -1,11 +1,13 @@
 import json
 from datetime import date
 
-from tarnmill.plans.audience import audits, loading
+import pytest
+
+from tarnmill.plans.audience import audits, loading, maintenance
 from tarnmill.plans.audience.dashboard import AudienceWarehouse
-from tarnmill.sources.table import Table
+from tarnmill.sources.table import ConsumerBehind, Table
 from tests.game_data import at, event, game_logs, ip_locations, log_file
-from tests.support import assert_same_rows, column, rows
+from tests.support import assert_same_rows, column, rows, spoil_files
 
 # Log files made up for the test, some of them deliberately damaged.
 MIXED_FILES = {
@@ -20,7 +22,8 @@ LATE = {"late.json": log_file(("ann", "03-01 10:15"), ("ann", "03-01 10:45"))}
 
 def test_raw_loading_keeps_every_element_and_reports_the_rest(spark, land, tmp_path):
     raw = Table.declare(spark, str(tmp_path / "raw"), loading.RAW_LOGS)
-    loading.load_raw(land(MIXED_FILES), raw, str(tmp_path / "report"))
+    for landed in (MIXED_FILES, {}):
+        loading.load_raw(land(landed), raw, str(tmp_path / "report"))
     assert sorted(column(raw.read().select("log_file_row_id"))) == [1, 2, 3]
     reported = Table(spark, str(tmp_path / "report")).read()
     assert sorted(column(reported)) == ["blank.json", "cut.json"]
@@ -55,6 +58,34 @@ def test_the_job_resumes_between_layers_and_a_rerun_writes_nothing(spark, land,
     assert [table.version for table in tables] == versions
 
 
+def test_a_run_reads_no_rows_of_earlier_days_and_counts_a_repeated_step_once(
+    spark, land, tmp_path, crash_once
+):
+    warehouse, ranges = AudienceWarehouse(spark, str(tmp_path / "warehouse")), ip_locations(spark)
+    warehouse.run(land(FIRST), ranges)
+    spoil_files(warehouse.loaded.read())
+    spoil_files(warehouse.enriched.read())
+
+    crash_once(warehouse.heatmap, "replace", after=True)
+    with pytest.raises(RuntimeError, match="simulated crash"):
+        warehouse.run(land({"second.json": log_file(("ann", "03-09 10:00"))}), ranges)
+    counts = warehouse.run(land({"third.json": log_file(("ann", "03-09 10:05"))}), ranges)
+    assert_same_rows(counts, [("> 40 mins", "Mid-morning", 2), ("< 10 mins", "Mid-morning", 1)])
+
+
+def test_an_erased_gamer_does_not_come_back(spark, land, tmp_path):
+    warehouse, ranges = AudienceWarehouse(spark, str(tmp_path / "warehouse")), ip_locations(spark)
+    stage = land(FIRST | {"bob.json": log_file(("bob", "03-01 10:00"), ("bob", "03-01 10:05"))})
+    warehouse.load(stage)
+    with pytest.raises(ConsumerBehind):
+        maintenance.erase_gamer(warehouse.loaded, warehouse.enriched, "ann")
+
+    warehouse.erase("ann", ranges)
+    assert rows(warehouse.run(stage, ranges)) == [("< 10 mins", "Mid-morning", 1)]
+    assert column(warehouse.loaded.read(), "user_login") == ["bob", "bob"]
+    assert column(warehouse.enriched.read(), "gamer_name") == ["bob", "bob"]
+
+
 def test_each_file_has_one_status(spark, land):
     loads = [("mixed.json", "03-01"), ("mixed.json", "03-02"), ("gone.json", "03-01")]
     logs = game_logs(spark, *(event("a", None, file=file, loaded=time) for file, time in loads))

@@ -1,8 +1,10 @@
+import gzip
 from datetime import datetime
 from fractions import Fraction
 
 import pytest
 
+from tarnmill.operators.ordering import with_sequence
 from tarnmill.plans.orders import book, fruit
 from tarnmill.sources.inputs import SCHEMAS
 from tarnmill.sources.stage import Inbox
@@ -44,6 +46,18 @@ def test_later_batches_continue_the_sequence_and_book_no_form_twice(spark, forms
     assert sorted(column(refused.read(), "form_id")) == list(range(10, 16))
 
 
+def test_a_rival_order_stops_the_batch(spark, frame, forms, orders, tmp_path, monkeypatch):
+    def number_while_a_rival_books(*args):
+        orders.append(frame([(1,)], "order_uid bigint"))
+        return with_sequence(*args)
+
+    monkeypatch.setattr(book, "with_sequence", number_while_a_rival_books)
+    refused = Table.declare(spark, str(tmp_path / "refused"), book.REFUSED_FORMS)
+    with pytest.raises(ValueError, match="ambiguous"):
+        book.place_orders(orders, forms(order(1, ["a"])), refused)
+    assert orders.read().count() == 1
+
+
 def test_an_order_without_a_time_gets_the_current_one(frame, orders):
     orders.append(frame([(1,)], "order_uid bigint"))
     [(filled, time)] = rows(orders.read().select("order_filled", "order_ts"))
@@ -89,6 +103,29 @@ def test_no_file_is_removed_unless_its_rows_were_stored(spark, files, tmp_path):
     assert inbox.list().count() == 1
 
 
+def test_late_and_damaged_files_stay_and_a_crash_before_the_purge_doubles_nothing(
+    spark, frame, files, tmp_path, crash_once, monkeypatch
+):
+    inbox, report = Inbox(files({"good": "x\ny\nFig%1"})), str(tmp_path / "aborted")
+    # The cut archive is made up for the test.
+    cut = [("cut.gz", gzip.compress(b"x\ny\nLime%2")[:-9], None)]
+    inbox.restore(frame(cut, "relative_path string, content binary, last_modified timestamp_ntz"))
+    options = Table.declare(spark, str(tmp_path / "fruit"), fruit.FRUIT_OPTIONS)
+    crash_once(inbox, "purge", after=False)
+    with pytest.raises(RuntimeError, match="simulated crash"):
+        fruit.load_fruit(inbox, options, report)
+
+    def land_then_purge(stored):
+        inbox.write(files({"late": "x\ny\nPlum%3"}))
+        Inbox.purge(inbox, stored)
+
+    monkeypatch.setattr(inbox, "purge", land_then_purge)
+    fruit.load_fruit(inbox, options, report)
+    assert rows(options.read()) == [("good", 1, "Fig")]
+    assert sorted(column(inbox.list(), "relative_path")) == ["cut.gz", "late"]
+    assert column(Table(spark, report).read()) == ["cut.gz"]
+
+
 def test_a_set_exactly_at_the_threshold_is_frequent(forms):
     sent = [order(1, ["b", "a", "a"]), order(1, ["b", "a", "a"]), order(2, ["a", "c", "b"])]
     sent += [order(3, ["a"]), order(4, ["d"]), order(5, [])]

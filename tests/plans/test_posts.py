@@ -1,6 +1,7 @@
 import gzip
 import json
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,12 @@ def test_pairs_count_each_post_once(posts):
     assert rows(trends.hashtag_pairs(uses)) == [("a", "b", 1, 2, 1)]
 
 
+def test_a_post_cut_into_chunks_has_each_pair_once(frame):
+    uses = frame([(1, tag) for tag in "gcaebfd"], "tweet_id bigint, hashtag_used string")
+    expected = [(*pair, 1, 1, 1) for pair in combinations("abcdefg", 2)]
+    assert_same_rows(trends.hashtag_pairs(uses, chunk_tags=3), expected)
+
+
 def assert_within_bounds(reported, true_uses):
     total = sum(true_uses.values())
     estimates = {tag: uses for tag, uses, _ in reported}
@@ -69,7 +76,9 @@ def test_a_refused_file_loads_nothing_and_spoils_no_other(spark, land, tmp_path)
     ingested = Table.declare(spark, str(tmp_path / "posts"), loading.INGESTED_POSTS)
     quarantine = Table.declare(spark, str(tmp_path / "refused"), loading.REFUSED_FILES)
 
-    verdicts = loading.load_strictly(land({"good.json.gz": packed, **bad}), ingested, quarantine)
+    stage = land({"good.json.gz": packed, **bad})
+    for _ in range(2):
+        verdicts = loading.file_verdicts(loading.load_strictly(stage, ingested, quarantine))
     expected = [("good.json.gz", True, 2), *((name, False, 0) for name in bad)]
     assert_same_rows(verdicts.drop("problem"), expected)
     assert sorted(column(ingested.read().select(F.to_json("document")))) == ["null", '{"a":null}']

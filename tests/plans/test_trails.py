@@ -1,6 +1,11 @@
 import json
 import math
 
+import duckdb
+import pytest
+from pyspark.sql import functions as F
+
+from tarnmill.operators.changes import update_where
 from tarnmill.plans.places.cafe import CAFE
 from tarnmill.plans.trails import documents, extents, points, queries
 from tarnmill.sources.inputs import SCHEMAS
@@ -41,7 +46,7 @@ def test_later_features_keep_their_number_but_never_stand_in_for_the_first(files
     assert rows(first) == [("two", None, None)]
     flattened = documents.feature_points(trails)
     assert rows(flattened) == [("two", 2, 1, "7", 1, 2), ("two", 2, 2, "7", 4, 5)]
-    assert column(documents.unreadable_files(trails)) == ["cut"]
+    assert column(documents.checked_features(trails).where("NOT is_valid")) == ["cut"]
 
 
 def test_without_trails_the_box_is_all_null(frame, files):
@@ -55,3 +60,46 @@ def test_an_export_is_signed_by_the_sessions_user_by_default(spark, frame, tmp_p
     [exported] = points.export_points(typed, CAFE, str(tmp_path)).read().collect()
     assert exported.user_name == spark.sql("SELECT current_user()").first()[0]
     assert exported.distance_to_cafe < 0.01
+
+
+def large_file(spark, features, notes_each):
+    """A short line, followed by features that each hold some notes of 10 MB."""
+    first = {"geometry": {"type": "LineString", "coordinates": [[1, 2], [3, 4]]}}
+    note = F.concat(F.lit('"'), F.repeat(F.col("id").cast("string"), 10**7), F.lit('",'))
+    feature = F.concat(F.lit(', {"properties": ['), F.repeat(note, notes_each), F.lit("0]}"))
+    ends = f'{{"features": [{json.dumps(first)}', '], "crs": {"properties": {"name": "x"}}}'
+    body = F.concat(F.lit(ends[0]), F.repeat(feature, features), F.lit(ends[1]))
+    return spark.range(1).select(F.lit("big.json").alias("relative_path"), body.alias("body"))
+
+
+def test_a_file_too_large_for_one_variant_gives_its_rows(spark):
+    first = documents.first_features(large_file(spark, features=14, notes_each=1))
+    assert rows(first.select("specs", "point_count")) == [("x", 2)]
+
+
+def test_a_feature_too_large_for_one_variant_fails_by_name(spark):
+    with pytest.raises(Exception, match="big.json .* over 128 MiB"):
+        documents.feature_points(large_file(spark, features=1, notes_each=14)).count()
+
+
+def test_other_tools_read_exactly_the_current_rows_of_an_export(spark, frame, tmp_path):
+    def signatures():
+        by_duckdb = duckdb.sql(f"SELECT user_name FROM '{tmp_path}/**/*.parquet'").fetchall()
+        assert_same_rows(spark.read.parquet(exported.location).select("user_name"), by_duckdb)
+        return sorted(name for (name,) in by_duckdb)
+
+    typed = points.typed_points(frame([(1, "a", 0, 0), (2, "a", 0, 1)], SCHEMAS["trail_points"]))
+    exported = points.export_points(typed, CAFE, str(tmp_path / "points"), "ann")
+    update_where(exported, F.col("point_id") == 1, {"user_name": F.lit("bob")})
+    assert signatures() == ["ann", "bob"]
+    with pytest.raises(Exception, match="broken"):
+        update_where(exported, F.col("point_id") == 2, {"user_name": F.raise_error("broken")})
+    assert signatures() == ["ann", "bob"]
+
+
+def test_an_export_removes_nothing_that_it_did_not_write(frame, tmp_path):
+    (tmp_path / "points").mkdir()
+    (tmp_path / "points" / "letter").write_text("keep me")
+    typed = points.typed_points(frame([(1, "a", 0, 0)], SCHEMAS["trail_points"]))
+    assert points.export_points(typed, CAFE, str(tmp_path / "points")).read().count() == 1
+    assert [file.read_text() for file in tmp_path.glob("points-replaced-*/*")] == ["keep me"]

@@ -61,7 +61,7 @@ def test_each_failure_is_blamed_on_the_first_lookup_at_fault(codes, stock):
 
 def test_only_pending_rows_with_one_clear_decoding_are_filled(spark, codes, stock, tmp_path):
     report = str(tmp_path / "ambiguous")
-    assert inventory.backfill(stock, codes, report) == (8, 7)
+    assert inventory.backfill(stock, codes, report)[:2] == (8, 7)
     filled = stock.read()
     assert_same_rows(
         filled.where(filled.vin == CLEAR).select("manuf_name", "model_name", "desc1"),
@@ -69,7 +69,9 @@ def test_only_pending_rows_with_one_clear_decoding_are_filled(spark, codes, stoc
     )
     assert column(Table(spark, report).read(), "vin") == ["AAATRIMS0YP1"]
 
-    assert inventory.backfill(stock, codes, report) == (7, 7)
+    version = stock.version
+    assert inventory.backfill(stock, codes, report)[:2] == (7, 7)
+    assert stock.version == version
     assert_same_rows(stock.read(), rows(filled))
 
 
@@ -81,12 +83,43 @@ def test_the_latest_delivery_wins_but_its_nulls_do_not(frame, land, tmp_path):
     arrivals = [("a", datetime(2024, 3, 2)), ("b", datetime(2024, 3, 1))]
     listing = frame(arrivals, "relative_path string, last_modified timestamp_ntz")
     for _ in range(2):
-        inventory.take_deliveries(stock, inventory.read_stock_files(stage), listing)
+        records = inventory.read_stock_files(stage, str(tmp_path / "damaged"))
+        inventory.take_deliveries(stock, records, listing)
     merged = stock.read().select(*held.columns)
     assert_same_rows(merged, [("V1", "blue", "tan"), ("V2", None, "tan")])
 
 
 def test_any_of_the_inventorys_columns_can_come_from_a_file(spark, land, tmp_path):
     stock = Table.declare(spark, str(tmp_path / "stock"), inventory.INVENTORY)
-    inventory.load_stock_files(land({"a": "MPG,lot_row,vin\n30,7,V1"}), stock)
+    quarantine = Table.declare(spark, str(tmp_path / "quarantine"), inventory.REFUSED_STOCK)
+    stage = land({"a": "MPG,lot_row,vin\n30,7,V1"})
+    for _ in range(2):
+        inventory.load_stock_files(stage, stock, quarantine)
     assert rows(stock.read()) == [("V1", *[None] * 16, "30")]
+
+
+def test_one_delivered_vehicle_rewrites_one_partition(spark, land, tmp_path):
+    held = spark.range(200).selectExpr("'V' || id AS vin")
+    stock = Table.create_as(held, str(tmp_path / "stock"), inventory.INVENTORY)
+    before, stage = set(stock.read().inputFiles()), land({"a": "vin,exterior\nV7,red"})
+    records = inventory.read_stock_files(stage, str(tmp_path / "damaged"))
+    outcomes = inventory.take_deliveries(stock, records, stage.list()).groupBy("outcome").count()
+    assert dict(rows(outcomes)) == {"matched": 1, "untouched": 199}
+    assert len(before) == 16 and len(before - set(stock.read().inputFiles())) == 1
+
+
+def test_what_does_not_fit_the_declared_lengths_is_refused_and_never_cut(files, land, tmp_path):
+    trims = f"h\n10,1,{'n' * 26},CLEAR,{'é' * 25}\n10,2,Two,WORDY,fits,{'w' * 26},{'w' * 26}"
+    codes = lookups.read_lookups(files(LOOKUP_TEXTS | {"make_model_vds.csv": trims}))
+    records = [CLEAR, "AAAWORDY0YP1,red", f"{CLEAR},{'r' * 51},{'9' * 26}", "," + "r" * 50]
+    stage = land({"a": "\n".join(["vin,exterior,mpg", *records]), "damaged": b"vin\n\xe9"})
+    result = inventory.take_in_stock(stage, codes, str(tmp_path / "intake"))
+    assert_same_rows(
+        result.select("row_no", "outcome", "overlong_column", "exterior", "desc1"),
+        [
+            (1, "filled", None, None, "é" * 25),
+            (2, "fill_refused", "desc2", "red", None),
+            (3, "refused", "exterior", "r" * 51, None),
+            (4, "unchanged", None, "r" * 50, None),
+        ],
+    )

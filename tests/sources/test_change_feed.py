@@ -1,7 +1,7 @@
 import pytest
 
 from tarnmill.sources.change_feed import ChangeFeed
-from tarnmill.sources.table import Table
+from tarnmill.sources.table import ConsumerBehind, Table
 from tests.support import assert_same_rows, rows
 
 
@@ -47,3 +47,13 @@ def test_rewritten_rows_are_not_new(table):
     feed = ChangeFeed(table, "one")
     table.replace(table.read())
     assert not feed.has_pending()
+
+
+def test_rows_cannot_be_deleted_while_a_consumer_could_still_get_them(spark, table):
+    feed = ChangeFeed(table, "one")
+    table.append(spark.range(1))
+    with pytest.raises(ConsumerBehind):
+        table.truncate()
+    feed.consume(lambda _: None)
+    table.truncate()
+    assert table.is_blank()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarnmill.sources import delimited
 from tarnmill.sources.delimited import COMMA, TextFile, TextFormat
 from tarnmill.sources.table import Layout, Table
-from tests.support import assert_same_rows, column, plan, rows
+from tests.support import assert_same_rows, column, rows
 
 
 def fields(files, body, text_format):
@@ -57,24 +57,42 @@ def test_values_of_the_wrong_type_become_null_and_are_listed(files):
     assert rows(checked.drop("relative_path")) == expected
 
 
-@pytest.mark.parametrize("text_format", [COMMA, TextFormat(",", header_lines=2)])
-def test_large_files_give_the_same_records_from_many_splits(land, configure, text_format):
-    lines = "".join(f'{n},"v,{n}"\r\n' + "\n" * (n % 3) for n in range(600))
-    large = {"a.csv": f"N,V\n{lines}", "b b/+.csv": f"V,N\n{lines}x", "_hidden.csv": f"N\n{lines}"}
-    stage = land({**large, "c.csv.gz": gzip.compress(f"V\n{lines}".encode()), "small": "n\n1\n2"})
-    whole = rows(delimited.read_records(stage, text_format))
-
-    configure({"spark.sql.files.maxPartitionBytes": "1500"})
-    in_splits = delimited.read_records(stage, text_format, large_file_bytes=100)
-    assert "Union" in plan(in_splits)
-    assert_same_rows(in_splits, whole)
+@pytest.mark.parametrize(
+    "text_format", [COMMA, TextFormat(",", header_lines=2), TextFormat(",", "\r\n")]
+)
+@pytest.mark.parametrize("split_bytes", [3, 1500, 10**9])
+def test_files_give_the_same_records_however_they_are_split(land, files, text_format, split_bytes):
+    lines = "".join(f'{n},"é,{n}"\r\n' + "\n" * (n % 3) for n in range(300))
+    texts = {"a.csv": f"\ufeffN,V\n{lines}", "b b/+.csv": f"V,N\n{lines}x", "_c.csv": f"\n{lines}"}
+    texts |= {"small": "n\n1\n2", "empty": "", "d.csv.gz": "\ufeffV\n" + lines * 40}
+    # The damaged files are made up for the test. Their beginnings are sound.
+    packed = gzip.compress(texts["d.csv.gz"].encode())
+    damaged = {"cut.csv.gz": packed[:-9], "latin.csv": lines.encode() + b"\xe9"}
+    stage = land({**texts, "d.csv.gz": packed, **damaged})
+
+    records = delimited.read_records(stage, text_format, split_bytes=split_bytes)
+    expected = [(*row, None) for row in rows(delimited.split_records(files(texts), text_format))]
+    expected += [
+        ("cut.csv.gz", None, None, None, "the archive is damaged"),
+        ("latin.csv", None, None, None, "the file is not valid UTF-8"),
+    ]
+    assert_same_rows(records, expected)
+
+
+def test_only_the_listed_files_are_read(land):
+    stage = land({"new/a": "h\n1", "old/b": "h\n2"})
+    new = stage.list().where(F.col("relative_path").startswith("new/"))
+    assert column(delimited.read_records(stage, COMMA, new)) == ["new/a"]
 
 
-@pytest.mark.parametrize("large_file_bytes", [0, 1000])
-def test_only_the_named_files_are_read(land, large_file_bytes):
-    stage = land({"new/a": "h\n1", "old/b": "h\n2"})
-    is_new = F.col("relative_path").startswith("new/")
-    assert column(delimited.read_records(stage, COMMA, is_new, large_file_bytes)) == ["new/a"]
+@pytest.mark.parametrize(
+    "content, complaint", [(b"h\nFig\nLime", "longer than 3"), (b"h\n\xe9", "not valid UTF-8")]
+)
+def test_overlong_text_or_a_damaged_file_aborts_a_copy(spark, land, tmp_path, content, complaint):
+    table = Table.declare(spark, str(tmp_path / "table"), Layout("name varchar(3)"))
+    with pytest.raises(Exception, match=complaint):
+        delimited.copy_into(table, delimited.read_records(land({"list.csv": content}), COMMA))
+    assert table.is_blank()
 
 
 def test_copying_types_the_fields_and_one_misfit_aborts_it(spark, files, tmp_path):

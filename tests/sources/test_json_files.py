@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tarnmill.sources.json_files import array_documents, with_document
+from tarnmill.sources.json_files import array_documents, with_collection, with_document
 from tests.support import assert_same_rows, column, rows
 
 # Deliberately broken JSON, made up for the test.
@@ -46,3 +46,13 @@ def test_invalid_utf8_is_refused(land):
     stage = land({"latin1.json": '["é"]'.encode("latin-1")})
     problems = array_documents(stage.read()).select("problem")
     assert column(problems) == ["the file is not valid UTF-8"]
+
+
+def test_a_collection_is_exactly_as_strict_as_a_whole_document(files):
+    valid = ['{"k": [1, {"k": []}]}', '{"k": "[1]"}', '{"k": {}}', "{}", "[1]", '"{}"', "null"]
+    broken = ['{"k": [1], "k": [1]}', '{"k": [{"a": 1, "a": 1}]}']
+    broken += ['{"k": [], "b": {"a": 1, "a": 1}}']
+    broken += ['{"k": [1]} x', '{"k": [1],}', '{"k": [01]}', '{"k": [NaN]}', '{"k": [1]', *BROKEN]
+    parsed = with_collection(files({repr(body): body for body in valid + broken}), "k")
+    kept = parsed.where(F.col("document").isNotNull()).select("body", F.array_size("elements"))
+    assert dict(rows(kept)) == dict.fromkeys(valid) | {valid[0]: 2}

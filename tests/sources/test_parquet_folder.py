@@ -1,11 +1,15 @@
+import math
+
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
-from tarnmill.functions.documents import text_at
-from tarnmill.sources.parquet_folder import ParquetFolder
+from tarnmill.sources.parquet_folder import (
+    ParquetFolder,
+    parquet_documents,
+    unreadable_parquet_files,
+)
 from tarnmill.sources.stage import Stage
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, column
 
 
 def test_new_files_are_seen_with_their_lineage(spark, tmp_path):
@@ -16,5 +20,26 @@ def test_new_files_are_seen_with_their_lineage(spark, tmp_path):
     pq.write_table(pa.table({"other": [1], "name": ["c"]}), tmp_path / "second.parquet")
     expected = [("a", "first file.parquet", 1), ("b", "first file.parquet", 2)]
     assert_same_rows(folder.read(), [*expected, ("c", "second.parquet", 1)])
-    names = folder.documents().select(text_at(F.col("document"), "$.name"))
-    assert_same_rows(names, [("a",), ("b",), ("c",)])
+
+
+def test_a_view_of_documents_sees_later_files_of_any_name_and_shape(spark, tmp_path):
+    stage = Stage(spark, str(tmp_path))
+    parquet_documents(stage).createOrReplaceTempView("in_place")
+    assert spark.sql("SELECT * FROM in_place").isEmpty()
+
+    pq.write_table(pa.table({"name": ["a", None], "x": [math.nan, 0.5]}), tmp_path / "_first")
+    pq.write_table(pa.table({"device": [{"tags": [1, 2]}]}), tmp_path / ".second.parquet")
+    # The damaged files are made up for the test.
+    whole = (tmp_path / "_first").read_bytes()
+    damaged = {"cut": whole[:-20], "empty": b"", "bad page": whole[:4] + b"\xff" * 40 + whole[44:]}
+    for name, content in damaged.items():
+        (tmp_path / name).write_bytes(content)
+    assert_same_rows(
+        spark.sql("SELECT file_name, row_no, to_json(value) FROM in_place"),
+        [
+            ("_first", 1, '{"name":"a","x":"NaN"}'),
+            ("_first", 2, '{"name":null,"x":0.5}'),
+            (".second.parquet", 1, '{"device":{"tags":[1,2]}}'),
+        ],
+    )
+    assert set(column(unreadable_parquet_files(stage))) == damaged.keys()

@@ -2,17 +2,23 @@ import bz2
 import gzip
 import os
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tarnmill.sources import transfer
+from tarnmill.sources.arrivals import Arrivals
 from tarnmill.sources.stage import Inbox, Stage
 from tarnmill.streaming.runs import ONCE, append_to_folder
+from tarnmill.workspace import checkpoint
 from tests.support import column, plan, rows
 
 AWKWARD_NAMES = (
     *("plain.json", "a/b/c/d/deep.json", "with space+plus%20.json", "é/ü.json", "[glob]*.json"),
     *("_leading.json", "_folder/.hidden", "12:30.json", "../escape", "%~marked", "_packed.gz"),
-    *("half._COPYING_", "/rooted//twice", "_1+1:" + "é" * 100),
+    *("half._COPYING_", "/rooted//twice", "_1+1:" + "é" * 100, ".a.crc", "a/./b"),
 )
 
 
@@ -53,14 +59,43 @@ def test_any_name_comes_back_from_batch_and_stream_and_stays_inside(spark, files
     assert bodies(stage.read()) == written
 
     copy = str(tmp_path / "copy")
-    append_to_folder(stage.stream(), copy, str(tmp_path / "checkpoint"), ONCE).awaitTermination()
+    arrivals = Arrivals(stage, str(tmp_path / "arrivals"))
+    arrivals.discover()
+    append_to_folder(arrivals.stream(), copy, str(tmp_path / "checkpoint"), ONCE).awaitTermination()
     assert bodies(spark.read.parquet(copy)) == written
 
 
-def test_an_inbox_purges_all_but_the_files_to_keep(files):
-    inbox = Inbox(files({"done": "1", "_done": "2", "failed": "3"}))
-    inbox.purge(keep=files({"failed": ""}))
-    assert column(inbox.list(), "relative_path") == ["failed"]
+def test_an_inbox_purges_only_stored_files_of_its_own_that_are_unchanged(files):
+    inbox = Inbox(files({"done": "1", "_done": "2", "failed": "3", "sent again": "4"}))
+    Path(urlsplit(inbox.url).path, "foreign").write_text("5")
+    stored = checkpoint(inbox.list().where("relative_path <> 'failed'"))
+    inbox.write(files({"sent again": "44", "late": "6"}))
+    inbox.purge(stored)
+    assert set(column(inbox.list(), "relative_path")) == {"failed", "foreign", "sent again", "late"}
+
+
+def test_restored_files_keep_their_names_bytes_and_dates(spark, frame, tmp_path):
+    landed = [("_a/.b.gz", b"not packed", datetime(1970, 1, 2))]
+    columns = "relative_path string, content binary, last_modified timestamp_ntz"
+    Stage(spark, str(tmp_path)).restore(frame(landed, columns))
+    file = tmp_path / "_a" / ".b.gz"
+    assert (file.read_bytes(), file.stat().st_mtime) == (b"not packed", 86400)
+
+
+def test_marks_members_and_checksums(land):
+    # The damaged archives are made up for the test.
+    packed = gzip.compress("\ufeffa".encode())
+    wrong_sum = packed[:-8] + b"sum!" + packed[-4:]
+    damaged = {"empty.gz": b"", "sum.gz": wrong_sum, "second.gz": packed + packed[:-3]}
+    stage = land({"marked": "\ufeffa", "members.gz": packed + gzip.compress(b"b"), **damaged})
+    assert bodies(stage.read()) == {"marked": "a", "members.gz": "ab", **dict.fromkeys(damaged)}
+
+
+def test_a_flat_folder_is_listed_in_bounded_batches(land, monkeypatch):
+    monkeypatch.setattr(transfer, "BATCH_ROWS", 10)
+    stage = land({str(number): "" for number in range(25)})
+    root = pa.RecordBatch.from_pylist([{"name": "", "is_folder": True}], transfer.ENTRY_SCHEMA)
+    assert [*map(len, transfer.list_entries(stage.url, True, [root]))] == [0, 10, 10, 5]
 
 
 def test_file_contents_are_never_assumed_small_enough_to_broadcast(spark, land):

@@ -1,12 +1,16 @@
 from datetime import datetime
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tarnmill.functions.times import wall_time
+from tarnmill.operators.changes import delete_where, update_where
+from tarnmill.sources.change_feed import ChangeFeed
 from tarnmill.sources.paths import NumberedNotes
 from tarnmill.sources.table import WRITE_SALTS, Layout, Table
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, column, rows
 
 COLUMNS = "id bigint, name string"
 DAILY = Layout("id bigint, time timestamp_ntz", partition_by="time")
@@ -129,3 +133,42 @@ def test_notes_are_counted_and_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         notes.write(3, "again")
     assert notes.read(3) == "é2"
+
+
+def test_declared_lengths_hold_for_every_kind_of_write(spark, frame, tmp_path):
+    table = Table.declare(spark, str(tmp_path), Layout("id bigint, name varchar(3)"))
+    table.append(frame([(1, "é🙂é"), (2, None)], COLUMNS))
+    overlong = frame([(3, "abc ")], COLUMNS)
+    update = partial(update_where, table, F.col("id") == 2, {"name": F.lit("abcd")})
+    for write in partial(table.append, overlong), partial(table.replace, overlong), update:
+        with pytest.raises(Exception, match="name is longer than 3"):
+            write()
+    assert_same_rows(table.read(), [(1, "é🙂é"), (2, None)])
+
+
+@pytest.mark.parametrize("partition_by", ["time", None])
+def test_many_appends_leave_few_folders(spark, frame, tmp_path, monkeypatch, partition_by):
+    monkeypatch.setattr("tarnmill.sources.table.FOLDERS_PER_TIER", 3)
+    table = Table.declare(spark, str(tmp_path), Layout(DAILY.columns, partition_by))
+    feed = ChangeFeed(table, "slow")
+    for number in range(10):
+        table.append(frame([(number, TUESDAY)], DAILY.columns))
+    assert len({url.rpartition("/")[0] for url in table.read().inputFiles()}) == 2
+    table.clean_up()
+    assert sorted(column(table.read())) == sorted(column(feed.pending())) == list(range(10))
+
+
+def test_cleaning_up_removes_only_superseded_folders_of_this_run(spark, frame, tmp_path):
+    def ids_on_disk():
+        files = map(pq.read_table, tmp_path.rglob("*.parquet"))
+        return sorted(number for file in files for number in file["id"].to_pylist())
+
+    Table.create_as(frame([(1, MONDAY), (2, TUESDAY)], DAILY.columns), str(tmp_path), DAILY)
+    table = Table(spark, str(tmp_path))
+    table.append(frame([(3, MONDAY), (4, TUESDAY)], DAILY.columns))
+    (tmp_path / "notes").mkdir()
+    delete_where(table, F.col("id") % 2 == 1)
+    [from_the_earlier_run] = table.clean_up()
+    assert column(spark.read.parquet(from_the_earlier_run)) == [1]
+    assert ids_on_disk() == [1, 2, 4] and (tmp_path / "notes").exists()
+    assert sorted(column(table.read())) == [2, 4]

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tarnmill.sources.inputs import stream_input
@@ -7,8 +9,10 @@ from tarnmill.sources.inputs import stream_input
 def deliver(spark, tmp_path):
     """Append rows to the test's folder for an input table, and return that folder as a stream."""
 
-    def deliver_rows(name, rows):
+    def deliver_rows(name, rows, old=False):
         rows.write.mode("append").parquet(str(tmp_path / name))
+        for file in (tmp_path / name).iterdir() if old else ():
+            os.utime(file, (86400, 86400))
         return stream_input(spark, str(tmp_path / name), name)
 
     return deliver_rows
@@ -17,21 +21,3 @@ def deliver(spark, tmp_path):
 @pytest.fixture
 def checkpoint(tmp_path):
     return str(tmp_path / "checkpoint")
-
-
-@pytest.fixture
-def crash_once(monkeypatch):
-    """Make the next call of a method fail, either before or after it has done its work."""
-
-    def arm(target, method, after):
-        original = getattr(target, method)
-
-        def crashing(*args, **kwargs):
-            monkeypatch.setattr(target, method, original)
-            if after:
-                original(*args, **kwargs)
-            raise RuntimeError("simulated crash")
-
-        monkeypatch.setattr(target, method, crashing)
-
-    return arm

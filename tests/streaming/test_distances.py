@@ -11,7 +11,8 @@ def test_a_refresh_adds_new_files_only_and_a_moved_cafe_rebuilds(spark, frame, d
 
     distances, stored_files = view(Position(0, 0)), []
     for step in (1, 2):
-        deliver("trail_points", frame([(step, "a", step, 0)], SCHEMAS["trail_points"]))
+        point = frame([(step, "a", step, 0)], SCHEMAS["trail_points"])
+        deliver("trail_points", point, old=step == 2)
         distances.refresh()
         stored_files.append(set(distances.read().inputFiles()))
     distances.refresh()

@@ -1,3 +1,5 @@
+import os
+import time
 from datetime import timedelta
 
 import pytest
@@ -29,7 +31,7 @@ def test_a_paused_pipe_loses_no_file_and_feeds_the_merge(
     stage = land({"a.json": log_file(("ann", "03-01 10:00")), **damaged})
     pipe = events.LogPipe(stage, str(tmp_path / "pipe"))
     running = pipe.start(every=timedelta(milliseconds=200))
-    running.processAllAvailable()
+    running.query.processAllAvailable()
     running.stop()
 
     land({"sub folder/b.json": log_file(("bob", "03-01 11:00"), ("ann", "03-01 10:00"))})
@@ -44,10 +46,51 @@ def test_a_paused_pipe_loses_no_file_and_feeds_the_merge(
     assert sorted(column(enriched.read(), "gamer_name")) == ["ann", "bob"]
 
 
+def test_no_name_size_or_date_hides_a_file_from_a_resumed_pipe(land, tmp_path):
+    body = log_file(("ann", "03-01 10:00"))
+    stage, folder = land({"a.json": body}), tmp_path / "landing zone"
+
+    def resume():
+        pipe = events.LogPipe(stage, str(tmp_path / "pipe"))
+        pipe.start(ONCE).awaitTermination()
+        return pipe
+
+    resume()
+    names = ["_x.json", ".x.json", "_retry/x.json", "old.json"]
+    land(dict.fromkeys(names, body) | {"blank.json": ""})
+    os.utime(folder / "old.json", (86400, 86400))
+    resume()
+    (folder / "blank.json").unlink()
+    pipe = resume()
+    assert sorted(column(pipe.loaded())) == sorted(["a.json", *names])
+    assert column(pipe.quarantined()) == ["blank.json"]
+
+
+def test_a_running_pipe_finds_files_that_land_later(land, tmp_path):
+    pipe = events.LogPipe(land({}), str(tmp_path / "pipe"))
+    running = pipe.start(every=timedelta(milliseconds=200))
+    try:
+        land({"_late.json": log_file(("ann", "03-01 10:00"))})
+        deadline = time.monotonic() + 120
+        while pipe.loaded().isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        running.stop()
+    assert column(pipe.loaded()) == ["_late.json"]
+
+
+def test_an_old_dated_parquet_file_is_streamed(spark, deliver, enrich, checkpoint, tmp_path):
+    folder = str(tmp_path / "appended")
+    for old in (False, True):
+        logs = deliver("game_logs", game_logs(spark, event("ann", "03-01 10:00")), old)
+        events.append_enriched(logs, enrich, folder, checkpoint, ONCE).awaitTermination()
+    assert events.read_appended_events(spark, folder).count() == 2
+
+
 def test_appending_resumes_without_loss_or_repeats(spark, deliver, enrich, checkpoint, tmp_path):
     folder = str(tmp_path / "appended")
-    for time in ("03-09 10:00", "01-01 10:00"):
-        logs = deliver("game_logs", game_logs(spark, event("ann", time), event("ann", time)))
+    for moment in ("03-09 10:00", "01-01 10:00"):
+        logs = deliver("game_logs", game_logs(spark, event("ann", moment), event("ann", moment)))
         events.append_enriched(logs, enrich, folder, checkpoint, ONCE).awaitTermination()
     days = column(events.read_appended_events(spark, folder), "dow_name")
     assert sorted(days) == ["Mon", "Mon", "Sat", "Sat"]

@@ -8,7 +8,7 @@ from tarnmill.plans.audience.sessions import session_heatmap
 from tarnmill.streaming.heatmap import LiveHeatmap
 from tarnmill.streaming.runs import ONCE
 from tests.game_data import DENVER, LONDON, event, game_logs, ip_locations
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, spoil_files
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +54,14 @@ def test_any_division_into_batches_gives_the_batch_result(spark, enrich, heatmap
     for start in range(0, 200, 50):
         heatmap.apply(enrich(game_logs(spark, *sent[start : start + 50])), f"batch {start}")
     assert_same_rows(heatmap.counts.read(), rows(session_heatmap(enrich(game_logs(spark, *sent)))))
+
+
+def test_a_batch_reads_no_minutes_of_distant_days(spark, enrich, heatmap):
+    earlier = [event("ann", moment) for moment in ("03-01 10:00", "03-09 23:50", "03-20 10:00")]
+    earlier += [event("bob", "03-01 10:00"), event("ann", "03-11 00:05")]
+    later = [event("ann", "03-10 00:10"), event("ann", "03-10 23:59"), event("bob", "03-10 12:00")]
+    heatmap.apply(enrich(game_logs(spark, *earlier)), "earlier")
+    spoil_files(heatmap.minutes.read({"2024-03-01", "2024-03-20"}))
+    heatmap.apply(enrich(game_logs(spark, *later)), "later")
+    expected = session_heatmap(enrich(game_logs(spark, *earlier, *later)))
+    assert_same_rows(heatmap.counts.read(), rows(expected))

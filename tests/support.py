@@ -2,8 +2,11 @@
 
 import json
 import math
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -74,6 +77,28 @@ def plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that receives the physical plan of everything that runs in the block, writes too."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        held = store.executionsList()
+        return (held.apply(place) for place in reversed(range(held.size())))
+
+    newest = next((execution.executionId() for execution in executions()), -1)
+    yield plans
+    later = takewhile(lambda execution: execution.executionId() > newest, executions())
+    plans.extend(execution.physicalPlanDescription() for execution in later)
+
+
+def spoil_files(df: DataFrame) -> None:
+    """Overwrite the files behind a test's DataFrame, so that reading them fails."""
+    for url in df.inputFiles():
+        Path(unquote(urlsplit(url).path)).write_bytes(b"not to be read")
+
+
 def _tuples(table: pa.Table, json_columns: Collection[str]) -> list[tuple]:
     columns = [
         [text and json.dumps(json.loads(text, parse_int=float), sort_keys=True) for text in values]
