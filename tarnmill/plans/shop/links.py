@@ -2,20 +2,16 @@
 
 import hashlib
 import hmac
-import logging
-import secrets
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from urllib.parse import quote, urlencode, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnmill.functions.text import percent_encode
 from tarnmill.functions.times import wall_time
 
-log = logging.getLogger(__name__)
-
 STORE_SETTINGS = "spark.tarnmill.store"
 SIGNING_ALGORITHM = "AWS4-HMAC-SHA256"
 LONGEST_SIGNED_LIFETIME = timedelta(days=7)
@@ -30,17 +26,26 @@ class StoreCredentials:
     region: str = "us-east-1"
 
 
-def session_credentials(spark: SparkSession) -> StoreCredentials:
-    """The key in the settings `spark.tarnmill.store.keyId`, `.secret` and `.region`.
+def find_store(store_keys: DataFrame, stage: str) -> tuple[str, StoreCredentials] | None:
+    """The URL of the bucket behind a stage and its key, or None if there is none on record.
 
-    Without one this is a dry run: links are signed by a random key, which no store accepts.
+    The settings `spark.tarnmill.store.url`, `.keyId`, `.secret` and `.region` go before the table.
     """
-    key_id = spark.conf.get(f"{STORE_SETTINGS}.keyId", None)
-    if key_id is None:
-        log.warning("%s.keyId is not set, so no store will accept these links", STORE_SETTINGS)
-        return StoreCredentials("dry-run", secrets.token_hex())
-    region = spark.conf.get(f"{STORE_SETTINGS}.region", StoreCredentials.region)
-    return StoreCredentials(key_id, spark.conf.get(f"{STORE_SETTINGS}.secret"), region)
+    entry = store_keys.where(F.col("stage") == stage).select(
+        F.format_string("https://%s/%s", "host", "bucket"), "access_key_id", "secret_key", "region"
+    )
+    recorded = entry.first() or (None, None, None, StoreCredentials.region)
+    url, *key = (
+        store_keys.sparkSession.conf.get(f"{STORE_SETTINGS}.{name}", value)
+        for name, value in zip(("url", "keyId", "secret", "region"), recorded)
+    )
+    return None if None in (url, *key) else (url, StoreCredentials(*key))
+
+
+def unsignable_links(pictures: DataFrame, expires_at: datetime) -> DataFrame:
+    """What stands in for `signed_links` without a store: it fails on the first picture."""
+    complaint = F.raise_error(f"no store is on record, and {STORE_SETTINGS}.* does not name one")
+    return _with_link(pictures, complaint.cast("string"), expires_at)
 
 
 def expiring_links(

@@ -58,15 +58,16 @@ def expiring_image_links(
 def signed_image_links(
     spark: SparkSession,
     sf_dir: str,
-    credentials: links.StoreCredentials | None = None,
     issued_at: datetime | None = None,
     lifetime: timedelta = timedelta(hours=1),
 ) -> DataFrame:
-    """Sign a link for every catalog picture, by default from now and with the session's key."""
+    """Sign a link for every catalog picture, with the key of the store that holds them."""
     in_catalog = _product_list(spark, sf_dir).selectExpr("file_name AS relative_path").distinct()
-    credentials = credentials or links.session_credentials(spark)
     issued_at = issued_at or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    return links.signed_links(in_catalog, PICTURES_URL, credentials, issued_at, lifetime)
+    store = links.find_store(read_input(spark, sf_dir, "store_keys"), "images")
+    if store is None:
+        return links.unsignable_links(in_catalog, issued_at + lifetime)
+    return links.signed_links(in_catalog, *store, issued_at, lifetime)
 
 
 def _pictures(spark: SparkSession, sf_dir: str) -> DataFrame:

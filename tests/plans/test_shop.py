@@ -9,7 +9,8 @@ import pytest
 
 from tarnmill.plans.shop import catalog, links, queries
 from tarnmill.plans.shop.product_files import ProductFiles
-from tests.support import assert_same_rows, column, plan, rows
+from tarnmill.sources.inputs import SCHEMAS
+from tests.support import assert_same_rows, column, plan, rows, run_sql
 
 PRODUCT_TEXTS = {
     "sizes.txt": "b;\r\n Z ;;\r\n",
@@ -92,3 +93,19 @@ def test_every_catalog_picture_is_signed_by_the_sessions_key(spark, sf_dir, conf
     in_catalog = set(column(queries.product_catalog(spark, sf_dir), "file_name"))
     assert sorted(path for path, _, _ in signed) == sorted(in_catalog)
     assert all(store_accepts(link, KEY.secret) for _, link, _ in signed)
+
+
+def test_links_lead_to_the_store_on_record_or_to_the_one_that_is_set(spark, sf_dir, configure):
+    [store] = run_sql("FROM store_keys WHERE stage = 'images'", sf_dir).to_pylist()
+    link = queries.signed_image_links(spark, sf_dir).first().link
+    assert link.startswith(f"https://{store['host']}/{store['bucket']}/")
+    assert store_accepts(link, store["secret_key"]) and store["access_key_id"] in link
+
+    configure({"spark.tarnmill.store.url": "https://other.example/b"})
+    assert queries.signed_image_links(spark, sf_dir).first().link.startswith("https://other.exa")
+
+
+def test_no_key_is_invented(frame, files):
+    assert links.find_store(frame([], SCHEMAS["store_keys"]), "images") is None
+    with pytest.raises(Exception, match="no store is on record"):
+        links.unsignable_links(files({"a.png": None}), ISSUED).collect()
