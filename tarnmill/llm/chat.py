@@ -57,8 +57,8 @@ def format_conversations(
     sliced = lookup_join(turns, long, ["conv_id"], "left", null_safe=True).select(
         *turns.columns, F.zeroifnull(own_slice).alias("slice")
     )
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    ordered = sliced.repartition("conv_id", "slice").sortWithinPartitions("conv_id", "slice", *order)
+    order = map(F.asc_nulls_last, ("conv_id", "slice", "turn", "role", "text"))
+    ordered = sliced.repartition("conv_id", "slice").sortWithinPartitions(*order)
     rows = ordered.select("conv_id", "slice", text_or_empty("role"), text_or_empty())
     return map_rows(rows, partial(_format_parts, loss_role, part_chars), FORMATTED_COLUMNS)
 

@@ -64,7 +64,7 @@ class LogBilinear:
         contexts = context_vectors.take(examples[:, :2], axis=0).reshape(len(examples), -1)
         predicted = contexts @ positions
         true, false = target_vectors.take(examples[:, 2], axis=0), target_vectors[noise]
-        # The bias cancels against the noise probability, leaving odds of exp(product) to len(noise).
+        # Bias and noise probability cancel, leaving odds of exp(product) to len(noise).
         true_error = _share(np.einsum("ij,ij->i", predicted, true), len(noise))[:, None] - 1
         false_error = _share(predicted @ false.T, len(noise))
         at_prediction = true_error * true + false_error @ false
@@ -94,7 +94,8 @@ class LogBilinear:
     def log_probabilities(self, examples: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each example's last symbol."""
         context_vectors, target_vectors, positions = self._parts(self.weights)
-        result = np.log(self.prior)[examples[:, 2]] - log_normalisers[examples[:, 0], examples[:, 1]]
+        earlier, later, symbols = examples.T
+        result = np.log(self.prior)[symbols] - log_normalisers[earlier, later]
         for start in range(0, len(examples), LARGEST_STEP):
             part = examples[start : start + LARGEST_STEP]
             contexts = context_vectors.take(part[:, :2], axis=0).reshape(len(part), -1)

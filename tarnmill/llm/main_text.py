@@ -52,8 +52,8 @@ def extract_main_text(
     parsed = materialize(parsed)
     hosted = parsed.dropna(subset=["host"])
 
-    different = hosted.select("host", F.array_distinct("marks.subtree").alias("subtrees")).distinct()
-    different = materialize(different)
+    different = hosted.select("host", F.array_distinct("marks.subtree").alias("subtrees"))
+    different = materialize(different.distinct())
     sites = different.groupBy("host").agg(F.count("*").alias("site_pages"))
     counts = different.select("host", F.explode("subtrees").alias("subtree"))
     counts = counts.groupBy("host", "subtree").count().where(F.col("count") >= min_pages)

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from operator import attrgetter
 from typing import NamedTuple
 
 import xxhash
@@ -193,7 +194,7 @@ def _summarise(element: _Element) -> None:
 
 def _marked_article(elements: list[_Element]) -> _Element | None:
     """The element that the page marks as its article: one with the title, or else the longest."""
-    aside, best = set(), None
+    aside = set()
     for element in elements:
         if element.is_furniture or element.parent in aside:
             aside.add(element)
@@ -202,9 +203,7 @@ def _marked_article(elements: list[_Element]) -> _Element | None:
         for element in elements
         if element.rank and (element.has_title or element.tag == "main" or element not in aside)
     ]
-    if marked:
-        best = max(marked, key=lambda element: (element.has_title, element.rank, element.weight))
-    return best
+    return max(marked, key=attrgetter("has_title", "rank", "weight"), default=None)
 
 
 def _runs_within(top: _Element):

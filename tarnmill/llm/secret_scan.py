@@ -124,7 +124,7 @@ def redact(docs: DataFrame, findings: DataFrame, marker: str = "<SECRET>") -> Da
     )
 
     def without_secrets(data: Column) -> Column:
-        kept = F.transform("kept", lambda part: F.substr(data, part.start + 1, part.end - part.start))
+        kept = F.transform("kept", lambda run: F.substr(data, run.start + 1, run.end - run.start))
         parts = F.array_append(kept, F.substr(data, F.col("rest") + 1))
         return F.array_join(parts.cast("array<string>"), marker)
 

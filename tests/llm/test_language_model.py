@@ -26,7 +26,7 @@ def unigram_scores(training, docs):
         yield doc_id, len(found), sum(map(bool, found)), score
 
 
-def test_the_query_counts_exactly_and_beats_the_unigram_model_on_unseen_texts(spark, sf_dir, corpus):
+def test_the_query_counts_exactly_and_beats_unigrams_on_unseen_texts(spark, sf_dir, corpus):
     unseen = {doc_id for doc_id in corpus if zlib.crc32(str(doc_id).encode()) % 10 == 0}
     training = [text for doc_id, text in corpus.items() if doc_id not in unseen]
     result = queries.language_model_scores(spark, sf_dir).collect()

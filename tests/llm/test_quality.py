@@ -35,7 +35,7 @@ def test_the_query_equals_brute_force_and_agrees_with_the_labels(spark, sf_dir,
 
 def test_awkward_and_odd_rows_equal_brute_force(spark, documents, tmp_path):
     generator = random.Random(0)
-    pieces = ["a ", "a ", "b ", "\n", "\n", "\r", " ", "é", "🙂", "\xa0", "\x1c", "\x85", "#", "\x0b"]
+    pieces = ["a ", "a ", "b ", *"\n\n\r é🙂\xa0\x1c\x85#\x0b"]
     docs = [(n, "".join(generator.choices(pieces, k=60))) for n in range(400)]
     docs += [(None, None), (1, ""), (1, ""), (2, prose(40_000, 0) * 2)]
     documents(docs).write.parquet(f"{tmp_path}/documents.parquet")

@@ -51,7 +51,8 @@ def test_the_longest_term_is_found_in_a_longer_word():
 
 
 @pytest.mark.parametrize(
-    "text", ["a NITWIT!!", "what a n1twit", "nit*it", "ok,nitwitt", "dundrhed", "you said it, nitwit"]
+    "text",
+    ["a NITWIT!!", "what a n1twit", "nit*it", "ok,nitwitt", "dundrhed", "you said it, nitwit"],
 )
 def test_abuse_is_caught_however_it_is_spelled(text):
     assert score(text) >= THRESHOLD
