@@ -32,8 +32,18 @@ def share(spark: SparkSession, value: object) -> Callable[[], object]:
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], columns: str) -> DataFrame:
     """`mapInArrow` over small batches."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
     keep_batches_small(df.sparkSession)
-    return df.mapInArrow(function, columns)
+    return df.mapInArrow(run, columns)
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A Python worker would hold on to it while it waits idle."""
+    pa.default_memory_pool().release_unused()
 
 
 def map_rows(

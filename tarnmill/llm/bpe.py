@@ -3,24 +3,27 @@
 Spark splits the texts into words, and each distinct word of the corpus is encoded once. Joining
 that table to every occurrence would shuffle many times the corpus, a twentieth of it to the task
 for "the". So texts are stored in blocks, as positions in the block's own list of distinct words.
-Only those lists are joined: a word has one row per block, however often it occurs there.
+Only those lists travel, cut up by the hash bucket of the word table that each word falls in, and
+compressed. Each bucket builds its part of the table, and sends the ids back by position.
 """
 
 import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tarnmill.llm.batches import Batches, map_batches, offsets_of
+from tarnmill.llm.batches import Batches, map_batches, offsets_of, release_memory
 from tarnmill.llm.corpus import text_or_empty
 from tarnmill.operators.joins import BROADCAST_LIMIT_BYTES, shuffle_partitions
 from tarnmill.workspace import materialize_bucketed
@@ -31,11 +34,23 @@ from tarnmill.workspace import materialize_bucketed
 STOPS = ".,;:!?"
 WORD = rf"(?U)\s*+(?:\p{{L}}++(?:(?=[{STOPS}])|\S*+)|\S++)|\s++"
 
-WORDS_PER_BLOCK = 8_000_000
-WORDS_PER_BATCH = 500_000
+WORDS_PER_BLOCK = 3_000_000
+WORDS_PER_BATCH = 200_000
 BLOCK_COLUMNS = "doc_ids array<bigint>, n_words array<int>, positions binary, words array<string>"
+ENCODED_NAMES = ["doc_id", "ids", "packed"]
 ID_LISTS = pa.list_(pa.int32())
 
+# A bucket's part of the word table is held in memory. More buckets than needed make tiny parcels.
+WORDS_PER_BUCKET = 1_000_000
+ENOUGH_BUCKETS = 1024
+WORDS_PER_CALL = 10_000
+PARCEL_COLUMNS = "bucket bigint, block bigint, parcel binary"
+QUESTION = pa.schema({"position": pa.int32(), "word": pa.string()})
+ANSWER = pa.schema({"position": pa.int32(), "ids": ID_LISTS})
+
+# A row costs far more than a lookup, so the ids are joined to their pieces several to a row.
+IDS_PER_ROW = 8
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -79,26 +94,36 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id` and the token `ids` of each whole text, without truncation, padding or additions.
 
-    A special token's string in a text becomes that token. Null and empty texts have no ids. Every
-    row gives one row, also with a null or repeated id. Other columns are ignored.
+    `packed` has the same ids as little-endian unsigned 32-bit integers, the form that trainers map
+    from disk. A special token's string in a text becomes that token. Null and empty texts have no
+    ids. Every row gives one row, also with a null or repeated id. Other columns are ignored.
     """
-    words = F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0).alias("words")
-    split = docs.select(F.col("doc_id").cast("bigint"), words)
+    split = docs.select(
+        F.col("doc_id").cast("bigint"),
+        F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0).alias("words"),
+    )
     blocks = map_batches(split, _pack_blocks, BLOCK_COLUMNS)
     blocks = blocks.withColumn("block", F.monotonically_increasing_id())
-    blocks = materialize_bucketed(blocks, "block", shuffle_partitions(docs))
+    partitions = shuffle_partitions(docs)
+    blocks = materialize_bucketed(blocks, "block", partitions)
 
-    uses = blocks.select(
-        F.col("block").alias("used_in"), F.posexplode("words").alias("position", "word")
-    )
-    ids_of = _word_encoder(docs.sparkSession, vocabulary)
-    word_table = uses.select("word").distinct().withColumn("ids", ids_of("word"))
-    encoded = uses.join(word_table.hint("merge"), "word").drop("word")
+    words = blocks.select(F.explode("words").alias("word"))
+    n_distinct = words.agg(F.approx_count_distinct("word")).first()[0]
+    buckets = max(n_distinct // WORDS_PER_BUCKET + 1, min(partitions, ENOUGH_BUCKETS))
+    lists = blocks.select("block", "words")
+    asked = map_batches(lists, partial(_ask_buckets, buckets), PARCEL_COLUMNS)
+    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
+
+    def answer(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _answer_from_word_table(definition.value, parcels)
+        release_memory()
+
+    answered = asked.groupBy("bucket").applyInArrow(answer, PARCEL_COLUMNS)
     return (
         blocks.drop("words")
         .groupBy("block")
-        .cogroup(encoded.groupBy("used_in"))
-        .applyInArrow(_unpack_block, "doc_id bigint, ids array<int>")
+        .cogroup(answered.groupBy("block"))
+        .applyInArrow(_unpack_block, "doc_id bigint, ids array<int>, packed binary")
     )
 
 
@@ -111,49 +136,27 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     others = [encoded[f"`{name}`"] for name in encoded.drop("ids", "text").columns]
     rows = encoded.select(F.struct(F.lit(True).alias("ids"), *others).alias("row"), "ids")
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("opening")
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size("ids"), F.lit(1)), F.lit(IDS_PER_ROW))
+    runs = F.transform(starts, lambda start: F.slice("ids", start, IDS_PER_ROW))
+    places = range(IDS_PER_ROW)
+    tokens = rows.select("row", F.posexplode(runs).alias("number", "run")).select(
+        F.when(F.col("number") == 0, F.col("row")).alias("opening"),
+        *(F.get("run", place).alias(f"id_{place}") for place in places),
+    )
     pieces = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces()))
-    spelled = tokens.select(opening, "id").join(pieces, "id", "left").select("opening", "piece")
+    for place in places:
+        tokens = tokens.join(pieces.toDF(f"id_{place}", f"piece_{place}"), f"id_{place}", "left")
+    piece = F.concat(*(F.coalesce(f"piece_{place}", F.lit(b"")) for place in places))
+    spelled = tokens.select("opening", piece.alias("piece"))
     columns = StructType([spelled.schema["opening"], StructField("text", StringType())])
     return map_batches(spelled, _concatenate, columns).select("opening.*", "text").drop("ids")
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form that trainers map from disk."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(4 * lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-        data = lists.flatten().to_numpy().astype("<u4")
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
-
-    return F.arrow_udf(pack, "binary")(ids)
-
-
 def _may_span_words(token: dict) -> bool:
     has_cut = any(letter.isspace() or letter in STOPS for letter in token["content"])
     return has_cut or token["lstrip"] or token["rstrip"] or token["single_word"]
 
 
-def _word_encoder(spark: SparkSession, vocabulary: Vocabulary):
-    definition = spark.sparkContext.broadcast(vocabulary.definition)
-
-    def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A task has one core; the library would otherwise start a thread for each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = None
-        for words in batches:
-            if tokenizer is None:
-                tokenizer = Tokenizer.from_str(definition.value)
-                tokenizer.no_truncation()
-                tokenizer.no_padding()
-            encodings = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in encodings], ID_LISTS)
-
-    return F.arrow_udf(encode_words, "array<int>")
-
-
 def _pack_blocks(batches: Batches) -> Batches:
     doc_ids, n_words, coded = [], [], []
     for batch in batches:
@@ -194,9 +197,58 @@ def _block(doc_ids: list, n_words: list, coded: list[pa.DictionaryArray]) -> pa.
     )
 
 
-def _unpack_block(block: pa.Table, encoded: pa.Table) -> pa.Table:
+def _ask_buckets(buckets: int, batches: Batches) -> Batches:
+    """Cut each block's list of words into one parcel for each bucket."""
+    for batch in batches:
+        for block, listed in zip(batch["block"], batch["words"]):
+            spellings = listed.values.cast(pa.binary()).to_numpy(zero_copy_only=False)
+            bucket = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64) % buckets
+            order = np.argsort(bucket, kind="stable")
+            question = pa.record_batch([order, listed.values.take(order)], schema=QUESTION)
+            used, sizes = np.unique(bucket, return_counts=True)
+            parcels = [_pack(question.slice(*part)) for part in zip(offsets_of(sizes), sizes)]
+            columns = {"bucket": used, "block": pa.repeat(block, len(used))}
+            yield pa.record_batch({**columns, "parcel": pa.array(parcels, pa.binary())})
+
+
+def _answer_from_word_table(definition: str, batches: Batches) -> Batches:
+    """Join one bucket's parcels to its part of the word table, adding each word when first seen."""
+    # A task has one core; the library would otherwise start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    table = pa.schema({"word": pa.string(), "ids": ID_LISTS}).empty_table()
+    for batch in batches:
+        questions = [_unpack(parcel, QUESTION) for parcel in batch["parcel"]]
+        asked = pa.concat_batches(questions)
+        new = asked["word"].filter(pc.invert(pc.is_in(asked["word"], table["word"]))).unique()
+        for start in range(0, len(new), WORDS_PER_CALL):
+            words = new[start : start + WORDS_PER_CALL]
+            encodings = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
+            table = pa.concat_tables([table, pa.table([words, ids], schema=table.schema)])
+
+        ids = table["ids"].take(pc.index_in(asked["word"], table["word"])).combine_chunks()
+        answer, sizes = pa.record_batch([asked["position"], ids], ANSWER), [*map(len, questions)]
+        parcels = [_pack(answer.slice(*part)) for part in zip(offsets_of(sizes), sizes)]
+        yield batch.drop_columns("parcel").append_column("parcel", pa.array(parcels))
+
+
+def _pack(rows: pa.RecordBatch) -> bytes:
+    return pa.compress(rows.serialize(), "zstd", asbytes=True)
+
+
+def _unpack(parcel: pa.BinaryScalar, schema: pa.Schema) -> pa.RecordBatch:
+    message = pa.input_stream(parcel.as_buffer(), "zstd").read()
+    return pa.ipc.read_record_batch(pa.py_buffer(message), schema)
+
+
+def _unpack_block(block: pa.Table, parcels: pa.Table) -> pa.Table:
     """Put the ids of a block's words at every position where its texts use them."""
-    word_ids = encoded.sort_by("position")["ids"].combine_chunks().cast(ID_LISTS)
+    answers = pa.Table.from_batches([_unpack(each, ANSWER) for each in parcels["parcel"]], ANSWER)
+    word_ids = answers.sort_by("position")["ids"].combine_chunks()
     doc_ids, starts = block["doc_ids"][0].values, offsets_of(block["n_words"][0].values.to_numpy())
     planes = pa.input_stream(block["positions"][0].as_buffer(), "zstd").read_buffer(4 * starts[-1])
     planes = np.frombuffer(planes, np.uint8).reshape(4, -1)
@@ -208,7 +260,9 @@ def _unpack_block(block: pa.Table, encoded: pa.Table) -> pa.Table:
         placed = word_ids.take(positions)
         offsets = placed.offsets.take(starts[first : last + 1] - starts[first])
         ids = pa.ListArray.from_arrays(offsets, placed.values)
-        results.append(pa.record_batch({"doc_id": doc_ids[first:last], "ids": ids}))
+        contents = 4 * offsets.to_numpy(), placed.values.to_numpy().astype("<i4", copy=False)
+        packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, contents)])
+        results.append(pa.record_batch([doc_ids[first:last], ids, packed], ENCODED_NAMES))
     return pa.Table.from_batches(results)
 
 

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnmill.llm.bpe import Vocabulary, decode, encode, packed_ids
+from tarnmill.llm.bpe import Vocabulary, decode, encode
 from tarnmill.llm.corpus import DOCUMENT_KEY, document_key, fold, read_table
 from tarnmill.llm.decontamination import find_contamination
 from tarnmill.llm.language_model import LanguageModel
@@ -35,9 +35,9 @@ def token_round_trip(
     """Encode and decode every document, and give the digests of its ids and its decoded text."""
     vocabulary = Vocabulary.load(VOCABULARY_FILE, tokenizer_dir)
     encoded = encode(_documents(spark, sf_dir), vocabulary).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2(packed_ids("ids"), 256)}
+        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2("packed", 256)}
     )
-    return decode(encoded, vocabulary).select(
+    return decode(encoded.drop("packed"), vocabulary).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
     )
 

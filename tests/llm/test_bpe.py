@@ -38,7 +38,8 @@ def test_the_query_equals_the_library(spark, sf_dir, corpus, library):
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False).encode()
         return doc_id, len(ids), *(hashlib.sha256(each).hexdigest() for each in contents)
 
-    assert_same_rows(queries.token_round_trip(spark, sf_dir), map(expected, corpus, corpus.values()))
+    result = queries.token_round_trip(spark, sf_dir)
+    assert_same_rows(result, map(expected, corpus, corpus.values()))
 
 
 def test_awkward_texts_across_many_blocks(documents, vocabulary, library, configure, monkeypatch):
@@ -47,7 +48,7 @@ def test_awkward_texts_across_many_blocks(documents, vocabulary, library, config
     monkeypatch.setattr(bpe, "WORDS_PER_BATCH", 70)
     generator = random.Random(0)
     texts = ["".join(generator.choices(FRAGMENTS, k=generator.randrange(14))) for _ in range(3000)]
-    encoded = encode(documents(texts), vocabulary)
+    encoded = encode(documents(texts), vocabulary).drop("packed")
     assert_same_rows(encoded, [(n, ids_of(library, text)) for n, text in enumerate(texts)])
     assert_same_rows(decode(encoded, vocabulary), enumerate(texts))
 
@@ -56,6 +57,8 @@ def test_odd_rows(documents, vocabulary, library):
     docs = [(1, None), (2, ""), (None, "a b"), (3, "x"), (3, "x"), (3, "y"), (4, prose(80_000, 0))]
     docs += [(5, "z" * 50_000), (6, " " * 50_000)]
     encoded = encode(documents(docs), vocabulary)
+    assert all(packed == struct.pack(f"<{len(ids)}I", *ids) for _, ids, packed in rows(encoded))
+    encoded = encoded.drop("packed")
     assert_same_rows(encoded, [(doc_id, ids_of(library, text)) for doc_id, text in docs])
     assert_same_rows(decode(encoded, vocabulary), [(doc_id, text or "") for doc_id, text in docs])
 
