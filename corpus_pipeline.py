@@ -42,7 +42,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id`, `n_tokens`, the token `ids` and the `text` that they decode to."""
     vocabulary = Vocabulary.load(VOCABULARY_FILE)
-    encoded = encode(docs, vocabulary).withColumn("tokens", F.col("ids"))
+    encoded = encode(docs, vocabulary).select("doc_id", "ids", F.col("ids").alias("tokens"))
     return decode(encoded, vocabulary).select(
         "doc_id",
         F.size("tokens").cast("bigint").alias("n_tokens"),
