@@ -15,14 +15,14 @@ class Export:
     """The published folder at `location`. `update_where` and `delete_where` take it as a table.
 
     New content is written beside the folder and then renamed into its place, so a change that fails
-    leaves the old rows readable. Content that an earlier run left there is set aside, not removed.
+    leaves the old rows readable. Content that this object did not write is set aside, not removed.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout):
         self.spark = spark
         self.location = location.rstrip("/")
         self.layout = layout
-        self._holds_own_content = False
+        self._own_files = None
 
     def read(self, partitions: None = None) -> DataFrame:
         """The published rows. The DataFrame is valid until they are replaced."""
@@ -45,11 +45,11 @@ class Export:
                 outgoing.rename(published)
             draft.filesystem.delete(draft.path, True)
 
-        if self._holds_own_content:
+        if outgoing.exists() and outgoing.names() == self._own_files:
             outgoing.filesystem.delete(outgoing.path, True)
         elif outgoing.exists():
             log.warning("what %s held before is now in %s", self.location, outgoing.url)
-        self._holds_own_content = True
+        self._own_files = published.names()
 
     def _sibling(self, purpose: str) -> SharedPath:
         parent, _, name = SharedPath(self.spark, self.location).url.rpartition("/")
