@@ -1,6 +1,12 @@
 """Moving texts between Spark and Python in Arrow batches of bounded size."""
 
+import ctypes
+import sys
+import threading
+import time
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +23,8 @@ Batches = Iterator[pa.RecordBatch]
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
 
+STALL_SECONDS = 3
+
 
 def keep_batches_small(spark: SparkSession) -> None:
     """Lower the size of Arrow batches, unless the session has chosen one."""
@@ -34,16 +42,51 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], columns:
     """`mapInArrow` over small batches."""
 
     def run(batches: Batches) -> Batches:
-        yield from function(batches)
+        yield from reading_while_stalled(function, batches)
         release_memory()
 
     keep_batches_small(df.sparkSession)
     return df.mapInArrow(run, columns)
 
 
+def reading_while_stalled(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """`function(batches)`, reading a batch ahead whenever sending a result takes too long.
+
+    Spark fills a worker's socket with input before it reads any output. With both directions full,
+    Linux can discard the very acknowledgements that the output waits for, and the task then hangs
+    until some input is taken.
+    """
+    reader, ahead, done = ThreadPoolExecutor(1), deque(), threading.Event()
+    turn, sending_since = threading.Lock(), None
+
+    def next_batch() -> pa.RecordBatch | None:
+        with turn:
+            return ahead.popleft().result() if ahead else next(batches, None)
+
+    def watch() -> None:
+        while not done.wait(STALL_SECONDS):
+            with turn:
+                since = sending_since
+                is_stalled = since is not None and time.monotonic() - since >= STALL_SECONDS
+                if is_stalled and all(read.done() for read in ahead):
+                    ahead.append(reader.submit(next, batches, None))
+
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        for result in function(iter(next_batch, None)):
+            sending_since = time.monotonic()
+            yield result
+            sending_since = None
+    finally:
+        done.set()
+        reader.shutdown(wait=False)
+
+
 def release_memory() -> None:
-    """Hand back what Arrow has freed. A Python worker would hold on to it while it waits idle."""
+    """Hand freed memory back. A Python worker would hold on to it while it waits idle."""
     pa.default_memory_pool().release_unused()
+    if trim := sys.platform == "linux" and getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def map_rows(

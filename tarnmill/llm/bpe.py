@@ -9,9 +9,11 @@ compressed. Each bucket builds its part of the table, and sends the ids back by
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -23,8 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tarnmill.llm.batches import Batches, map_batches, offsets_of, release_memory
+from tarnmill.llm.batches import Batches, map_batches, offsets_of, share
 from tarnmill.llm.corpus import text_or_empty
+from tarnmill.llm.parcels import (
+    NUMBER_LISTS,
+    PARCEL_ROWS,
+    from_byte_lists,
+    pack_numbers,
+    pack_parcels,
+    to_byte_lists,
+    unpack_numbers,
+    unpack_parcel,
+)
 from tarnmill.operators.joins import BROADCAST_LIMIT_BYTES, shuffle_partitions
 from tarnmill.workspace import materialize_bucketed
 
@@ -34,19 +46,15 @@ from tarnmill.workspace import materialize_bucketed
 STOPS = ".,;:!?"
 WORD = rf"(?U)\s*+(?:\p{{L}}++(?:(?=[{STOPS}])|\S*+)|\S++)|\s++"
 
-WORDS_PER_BLOCK = 3_000_000
+BYTES_PER_BLOCK = 26 * 2**20
 WORDS_PER_BATCH = 200_000
 BLOCK_COLUMNS = "doc_ids array<bigint>, n_words array<int>, positions binary, words array<string>"
-ENCODED_NAMES = ["doc_id", "ids", "packed"]
-ID_LISTS = pa.list_(pa.int32())
 
 # A bucket's part of the word table is held in memory. More buckets than needed make tiny parcels.
-WORDS_PER_BUCKET = 1_000_000
+WORD_BYTES_PER_BUCKET = 12 * 2**20
 ENOUGH_BUCKETS = 1024
-WORDS_PER_CALL = 10_000
+WORDS_PER_CALL = 2_000
 PARCEL_COLUMNS = "bucket bigint, block bigint, parcel binary"
-QUESTION = pa.schema({"position": pa.int32(), "word": pa.string()})
-ANSWER = pa.schema({"position": pa.int32(), "ids": ID_LISTS})
 
 # A row costs far more than a lookup, so the ids are joined to their pieces several to a row.
 IDS_PER_ROW = 8
@@ -108,23 +116,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     blocks = materialize_bucketed(blocks, "block", partitions)
 
     words = blocks.select(F.explode("words").alias("word"))
-    n_distinct = words.agg(F.approx_count_distinct("word")).first()[0]
-    buckets = max(n_distinct // WORDS_PER_BUCKET + 1, min(partitions, ENOUGH_BUCKETS))
+    size = words.agg(F.approx_count_distinct("word") * F.avg(F.octet_length("word"))).first()[0]
+    buckets = max(int(size or 0) // WORD_BYTES_PER_BUCKET + 1, min(partitions, ENOUGH_BUCKETS))
     lists = blocks.select("block", "words")
     asked = map_batches(lists, partial(_ask_buckets, buckets), PARCEL_COLUMNS)
-    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
-
-    def answer(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _answer_from_word_table(definition.value, parcels)
-        release_memory()
-
-    answered = asked.groupBy("bucket").applyInArrow(answer, PARCEL_COLUMNS)
-    return (
-        blocks.drop("words")
-        .groupBy("block")
-        .cogroup(answered.groupBy("block"))
-        .applyInArrow(_unpack_block, "doc_id bigint, ids array<int>, packed binary")
-    )
+    asked = asked.repartition(partitions, "bucket").sortWithinPartitions("bucket")
+    answer = partial(_answer_buckets, share(docs.sparkSession, vocabulary.definition))
+    answers = map_batches(asked, answer, PARCEL_COLUMNS).groupBy("block")
+    answers = answers.agg(F.collect_list("parcel").alias("parcels"))
+    answered = blocks.drop("words").join(answers.hint("merge"), "block", "left")
+    return map_batches(answered, _unpack_blocks, "doc_id bigint, ids array<int>, packed binary")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -158,40 +159,33 @@ def _may_span_words(token: dict) -> bool:
 
 
 def _pack_blocks(batches: Batches) -> Batches:
-    doc_ids, n_words, coded = [], [], []
+    doc_ids, n_words, coded, size = [], [], [], 0
     for batch in batches:
         # Copies, as a view would keep the whole batch in memory.
         doc_ids += batch["doc_id"].to_pylist()
         n_words += batch["words"].value_lengths().to_pylist()
         coded.append(batch["words"].flatten().dictionary_encode())
-        if len(doc_ids) + sum(map(len, coded)) >= WORDS_PER_BLOCK:
+        size += batch.nbytes
+        if size >= BYTES_PER_BLOCK:
             yield _block(doc_ids, n_words, coded)
-            doc_ids, n_words, coded = [], [], []
+            doc_ids, n_words, coded, size = [], [], [], 0
     if doc_ids:
         yield _block(doc_ids, n_words, coded)
 
 
 def _block(doc_ids: list, n_words: list, coded: list[pa.DictionaryArray]) -> pa.RecordBatch:
-    """One row for many texts.
-
-    Common words come first in the list, and each byte of the positions is stored apart. Compressed,
-    that takes little more than the words' entropy.
-    """
+    """One row for many texts. Common words come first in its list, so most positions are small."""
     chunks = pa.chunked_array(coded).unify_dictionaries().chunks
-    words, codes = chunks[0].dictionary, [chunk.indices.to_numpy() for chunk in chunks]
-    counts = sum(np.bincount(part, minlength=len(words)) for part in codes)
+    words, codes = chunks[0].dictionary, np.concatenate([chunk.indices for chunk in chunks])
+    counts = np.bincount(codes, minlength=len(words))
     by_use = [("count", "descending"), ("word", "ascending")]
     order = pc.sort_indices(pa.table({"count": counts, "word": words}), by_use).to_numpy()
-    position_bytes = np.argsort(order).astype("<u4").view(np.uint8).reshape(-1, 4).T
-    packed = pa.BufferOutputStream()
-    with pa.CompressedOutputStream(packed, "zstd") as stream:
-        for plane in position_bytes:
-            stream.writelines(plane[part] for part in codes)
+    positions = np.argsort(order).astype(np.int32)[codes]
     return pa.record_batch(
         {
             "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
             "n_words": pa.array([n_words], pa.list_(pa.int32())),
-            "positions": [packed.getvalue().to_pybytes()],
+            "positions": [pack_numbers(positions)],
             "words": pa.ListArray.from_arrays([0, len(words)], words.take(order)),
         }
     )
@@ -204,66 +198,74 @@ def _ask_buckets(buckets: int, batches: Batches) -> Batches:
             spellings = listed.values.cast(pa.binary()).to_numpy(zero_copy_only=False)
             bucket = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64) % buckets
             order = np.argsort(bucket, kind="stable")
-            question = pa.record_batch([order, listed.values.take(order)], schema=QUESTION)
             used, sizes = np.unique(bucket, return_counts=True)
-            parcels = [_pack(question.slice(*part)) for part in zip(offsets_of(sizes), sizes)]
-            columns = {"bucket": used, "block": pa.repeat(block, len(used))}
-            yield pa.record_batch({**columns, "parcel": pa.array(parcels, pa.binary())})
+            parcels = pack_parcels(order, to_byte_lists(listed.values.take(order)), sizes)
+            blocks = pa.repeat(block, len(used))
+            yield pa.record_batch({"bucket": used, "block": blocks, "parcel": parcels})
 
 
-def _answer_from_word_table(definition: str, batches: Batches) -> Batches:
-    """Join one bucket's parcels to its part of the word table, adding each word when first seen."""
+def _answer_buckets(definition: Callable[[], str], batches: Batches) -> Batches:
+    """Replace the words in each parcel by their ids. The parcels come in order of buckets."""
+    runs = (
+        (bucket, batch.filter(pc.equal(batch["bucket"], bucket)))
+        for batch in batches
+        for bucket in batch["bucket"].unique()
+    )
+    for _, own in groupby(runs, key=itemgetter(0)):
+        yield from _answer_from_word_table(_tokenizer(definition()), map(itemgetter(1), own))
+
+
+def _tokenizer(definition: str) -> Tokenizer:
     # A task has one core; the library would otherwise start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # No word comes twice, and the library's cache would outlive this tokenizer in the worker.
+    tokenizer.model._resize_cache(0)
+    return tokenizer
+
 
-    table = pa.schema({"word": pa.string(), "ids": ID_LISTS}).empty_table()
+def _answer_from_word_table(tokenizer: Tokenizer, batches: Batches) -> Batches:
+    """Join one bucket's parcels to its part of the word table, adding each word when first seen."""
+    table = pa.schema({"word": pa.string(), "ids": NUMBER_LISTS}).empty_table()
     for batch in batches:
-        questions = [_unpack(parcel, QUESTION) for parcel in batch["parcel"]]
-        asked = pa.concat_batches(questions)
-        new = asked["word"].filter(pc.invert(pc.is_in(asked["word"], table["word"]))).unique()
+        questions = [unpack_parcel(parcel) for parcel in batch["parcel"]]
+        positions, spellings = pa.concat_batches(questions).columns
+        asked = from_byte_lists(spellings)
+        new = asked.filter(pc.invert(pc.is_in(asked, table["word"]))).unique()
         for start in range(0, len(new), WORDS_PER_CALL):
             words = new[start : start + WORDS_PER_CALL]
             encodings = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
             ids = [encoding.ids for encoding in encodings]
             table = pa.concat_tables([table, pa.table([words, ids], schema=table.schema)])
 
-        ids = table["ids"].take(pc.index_in(asked["word"], table["word"])).combine_chunks()
-        answer, sizes = pa.record_batch([asked["position"], ids], ANSWER), [*map(len, questions)]
-        parcels = [_pack(answer.slice(*part)) for part in zip(offsets_of(sizes), sizes)]
-        yield batch.drop_columns("parcel").append_column("parcel", pa.array(parcels))
+        ids = table["ids"].take(pc.index_in(asked, table["word"])).combine_chunks()
+        answers = pack_parcels(positions.to_numpy(), ids, np.array([*map(len, questions)]))
+        yield batch.drop_columns("parcel").append_column("parcel", answers)
 
 
-def _pack(rows: pa.RecordBatch) -> bytes:
-    return pa.compress(rows.serialize(), "zstd", asbytes=True)
-
-
-def _unpack(parcel: pa.BinaryScalar, schema: pa.Schema) -> pa.RecordBatch:
-    message = pa.input_stream(parcel.as_buffer(), "zstd").read()
-    return pa.ipc.read_record_batch(pa.py_buffer(message), schema)
+def _unpack_blocks(batches: Batches) -> Batches:
+    for batch in batches:
+        for block in batch.to_struct_array():
+            yield from _unpack_block(block)
 
 
-def _unpack_block(block: pa.Table, parcels: pa.Table) -> pa.Table:
+def _unpack_block(block: pa.StructScalar) -> Batches:
     """Put the ids of a block's words at every position where its texts use them."""
-    answers = pa.Table.from_batches([_unpack(each, ANSWER) for each in parcels["parcel"]], ANSWER)
-    word_ids = answers.sort_by("position")["ids"].combine_chunks()
-    doc_ids, starts = block["doc_ids"][0].values, offsets_of(block["n_words"][0].values.to_numpy())
-    planes = pa.input_stream(block["positions"][0].as_buffer(), "zstd").read_buffer(4 * starts[-1])
-    planes = np.frombuffer(planes, np.uint8).reshape(4, -1)
+    answers = pa.Table.from_batches(map(unpack_parcel, block["parcels"].values or ()), PARCEL_ROWS)
+    word_ids = answers.sort_by("position")["numbers"].combine_chunks()
+    doc_ids, starts = block["doc_ids"].values, offsets_of(block["n_words"].values.to_numpy())
+    positions = unpack_numbers(block["positions"])
 
-    results = []
     cuts = np.flatnonzero(np.diff(starts[:-1] // WORDS_PER_BATCH, prepend=-1))
     for first, last in zip(cuts, [*cuts[1:], len(doc_ids)]):
-        positions = planes[:, starts[first] : starts[last]].T.ravel().view("<u4")
-        placed = word_ids.take(positions)
+        placed = word_ids.take(positions[starts[first] : starts[last]])
         offsets = placed.offsets.take(starts[first : last + 1] - starts[first])
         ids = pa.ListArray.from_arrays(offsets, placed.values)
         contents = 4 * offsets.to_numpy(), placed.values.to_numpy().astype("<i4", copy=False)
         packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, contents)])
-        results.append(pa.record_batch([doc_ids[first:last], ids, packed], ENCODED_NAMES))
-    return pa.Table.from_batches(results)
+        yield pa.record_batch({"doc_id": doc_ids[first:last], "ids": ids, "packed": packed})
 
 
 def _concatenate(batches: Batches) -> Batches:

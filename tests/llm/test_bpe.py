@@ -44,7 +44,7 @@ def test_the_query_equals_the_library(spark, sf_dir, corpus, library):
 
 def test_awkward_texts_across_many_blocks(documents, vocabulary, library, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
-    monkeypatch.setattr(bpe, "WORDS_PER_BLOCK", 500)
+    monkeypatch.setattr(bpe, "BYTES_PER_BLOCK", 5000)
     monkeypatch.setattr(bpe, "WORDS_PER_BATCH", 70)
     generator = random.Random(0)
     texts = ["".join(generator.choices(FRAGMENTS, k=generator.randrange(14))) for _ in range(3000)]
