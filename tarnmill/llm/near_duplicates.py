@@ -7,7 +7,8 @@ of half keys, and every pair of them keys a table (Andoni and Indyk, 2006), so `
 No bucket is expanded into pairs. Each names its most central member as pivot, and the buckets of
 one pivot are merged into a group. A task compares a bounded tile of a group, and returns only the
 links that connect something new. A group too large for one tile takes two steps: its parts meet the
-pivot, and then those members that did not reach the pivot meet all the others.
+pivot, and then those members that did not reach the pivot meet all the others. For the second step
+a member is only its difference from the pivot, so that a tile holds many thousands of near copies.
 """
 
 from collections.abc import Iterator
@@ -16,22 +17,28 @@ from fractions import Fraction
 from functools import partial
 from itertools import count, groupby
 
+import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnmill.llm.batches import map_rows
 from tarnmill.llm.corpus import DOCUMENT_KEY, document_key, join_documents
-from tarnmill.llm.shingle_sets import HalfKeys, shingle_set, spanning_links
+from tarnmill.llm.shingle_sets import HalfKeys, Member, members_of, shingle_set, spanning_links
 from tarnmill.operators.components import to_stars
 from tarnmill.operators.joins import lookup_join, shuffle_partitions, split_join
 from tarnmill.workspace import materialize
 
 SKETCH_COLUMNS = """
     doc_id bigint, text_hash bigint, n_shingles bigint, fingerprint binary, halves array<bigint>"""
+# A row is either a link from `node` to `parent`, or the member `node` of the large group `pivot`.
+FINDING_COLUMNS = "node bigint, parent bigint, pivot bigint, size bigint, difference array<bigint>"
 
-# What a document adds to a tile's load besides its shingles, which also bounds their number.
-DOCUMENT_LOAD = 100
+# What a text, and a difference, add to a tile's load besides their shingles.
+TEXT_LOAD, DIFFERENCE_LOAD = 1000, 30
+
+# Comparisons grow faster than bytes, so a group that would fit one tile is still cut a few times.
+FEW_STRIPS, MEMBERS_PER_CUT = 4, 400
 
 
 @dataclass(frozen=True)
@@ -44,7 +51,8 @@ class Similarity:
         shingle_words: The words in a shingle.
         threshold: The least Jaccard similarity of the two sets of shingles.
         miss_rate: The greatest chance that a pair right at the threshold shares no bucket.
-        half_key_hashes: The MinHash values in a half key; a table's key has twice as many.
+        half_key_hashes: The MinHash values in a half key; a table's key has twice as many. More
+            cost more hashing, and keep texts that only share a passage out of each other's buckets.
         tile_shingles: About how many shingles a side of a tile holds. Changes no result.
     """
 
@@ -59,6 +67,10 @@ class Similarity:
         if not (0 < self.threshold <= 1 and self.miss_rate > 0):
             raise ValueError("threshold must be in (0, 1] and miss_rate above 0")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def half_keys(self) -> int:
         """The fewest half keys of which, but for `miss_rate`, near copies share at least two."""
@@ -103,20 +115,20 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     # Documents with equal sets are linked at once, and only the first of them goes on.
     linkable = sketches.dropna(subset=["doc_id", "fingerprint"])
-    firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("parent"), F.max("doc_id"))
-    firsts = firsts.where(F.col("parent") < F.col("max(doc_id)")).select("fingerprint", "parent")
+    extremes = F.min("doc_id").alias("parent"), F.max("doc_id").alias("last")
+    firsts = linkable.groupBy("fingerprint").agg(*extremes).where("parent < last").drop("last")
     linkable = lookup_join(linkable, materialize(firsts), ["fingerprint"], "left")
     is_copy = F.coalesce(F.col("doc_id") > F.col("parent"), F.lit(False))
     copies = linkable.where(is_copy).select(F.col("doc_id").alias("node"), "parent")
 
     members = materialize(_groups(linkable.where(~is_copy)))
-    sizes = members.groupBy("pivot").agg(_strips(F.lit(True), similarity).alias("strips"))
-    large = materialize(sizes.where(F.col("strips") > 1))
-    members = lookup_join(members, large, ["pivot"], "left")
-    stars = to_stars(copies.union(_links(_tiles_with_pivot(members), docs, similarity)))
-    if not large.isEmpty():
-        tiles = _tiles_for_stragglers(members.dropna(subset=["strips"]), stars, similarity)
-        stars = to_stars(stars.union(_links(tiles, docs, similarity)))
+    findings = _compare_with_pivots(members, docs, similarity)
+    findings = materialize(findings.withColumn("member", F.monotonically_increasing_id()))
+    stars = to_stars(copies.union(findings.select("node", "parent").dropna()))
+    divided = findings.drop("parent").dropna(subset=["pivot"])
+    if not divided.isEmpty():
+        hopeful = _without_loners(divided, similarity)
+        stars = to_stars(stars.union(_link_stragglers(hopeful, stars, similarity)))
 
     labelled = split_join(sketches, stars.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
     return labelled.withColumns(
@@ -126,7 +138,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _groups(sketches: DataFrame) -> DataFrame:
     """Each document, with its `load`, once for each `pivot` of the buckets that it shares."""
-    load = (F.col("n_shingles") + DOCUMENT_LOAD).alias("load")
+    load = (F.col("n_shingles") + TEXT_LOAD).alias("load")
     halves = sketches.select(*DOCUMENT_KEY, load, F.explode("halves").alias("half"))
     # A half key that nobody else has cannot be part of a shared key, so most documents end here.
     common = materialize(halves.groupBy("half").count().where(F.col("count") > 1))
@@ -152,52 +164,72 @@ def _groups(sketches: DataFrame) -> DataFrame:
 def _strips(condition: Column, similarity: Similarity) -> Column:
     """Into how many sides of tiles the members that meet `condition` must be divided."""
     load = F.zeroifnull(F.sum(F.when(condition, F.col("load"))))
-    return F.least(F.ceil(load / similarity.tile_shingles), F.count_if(condition)).cast("int")
+    members = F.count_if(condition)
+    cuts = F.least(members / MEMBERS_PER_CUT, F.lit(FEW_STRIPS))
+    return F.least(F.ceil(F.greatest(load / similarity.tile_shingles, cuts)), members).cast("int")
 
 
-def _own_strip(strips: Column) -> Column:
-    return F.pmod(F.xxhash64(*DOCUMENT_KEY), strips).cast("int")
+def _compare_with_pivots(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send every member's text to one strip of its group, and the pivot's to all of them."""
+    sizes = members.groupBy("pivot").agg(_strips(F.lit(True), similarity).alias("strips"))
+    sized = lookup_join(members, materialize(sizes.where(F.col("strips") > 1)), ["pivot"], "left")
+    strips, is_pivot = F.coalesce("strips", F.lit(1)), F.col("doc_id") == F.col("pivot")
+    own = F.array(F.pmod(F.hash(*DOCUMENT_KEY), strips))
+    strip = F.explode(F.when(is_pivot, F.sequence(F.lit(0), strips - 1)).otherwise(own))
+    places = sized.select("pivot", strip.alias("strip"), (strips > 1).alias("large"), *DOCUMENT_KEY)
 
+    text = F.col("document.text").cast("binary").alias("text")
+    texts = join_documents(docs, materialize(places), "inner").select(*places.columns, text)
+    tiles = _gathered(texts, ["pivot", "strip"], ~is_pivot, "text_hash")
+    return map_rows(tiles, partial(_compare_texts, similarity), FINDING_COLUMNS)
 
-def _tiles_with_pivot(members: DataFrame) -> DataFrame:
-    """Every member in one tile of its group, and the pivot in all of them."""
-    strips = F.coalesce("strips", F.lit(1))
-    everywhere = F.sequence(F.lit(0), strips - 1)
-    tiles = F.when(F.col("doc_id") == F.col("pivot"), everywhere)
-    tiled = members.withColumn("row", F.explode(tiles.otherwise(F.array(_own_strip(strips)))))
-    return tiled.withColumns({"column": F.col("row"), "component": F.col("doc_id")})
+
+def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members that differ from all others of their group in more than a link allows.
+
+    This settles, without any comparison, the many texts that merely share a common passage.
+    It changes no result, and is skipped for groups that are quicker compared than counted.
+    """
+    loads = members.groupBy("pivot").agg(F.sum(F.size("difference")).alias("load"))
+    heavy = materialize(loads.where(F.col("load") > FEW_STRIPS * similarity.tile_shingles))
+    if heavy.isEmpty():
+        return members
+    shingles = lookup_join(members, heavy, ["pivot"]).withColumn("shingle", F.explode("difference"))
+    holders = shingles.groupBy("pivot", "shingle").agg(
+        F.count("*").alias("holders"), F.min("member").alias("member"), F.min("size").alias("size")
+    )
+    own = holders.where(F.col("holders") == 1).groupBy("member", "size").count()
+    allowed = 1 / similarity.exact_threshold - 1
+    loners = own.where(F.col("count") * allowed.denominator > F.col("size") * allowed.numerator)
+    return materialize(members.join(loners, "member", "left_anti"))
 
 
-def _tiles_for_stragglers(
-    members: DataFrame, stars: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Tiles in which each member outside its pivot's component meets every other member."""
-    for own, label in (("doc_id", "component"), ("pivot", "home")):
-        labelled = split_join(members, stars.toDF(own, label), [own], "left")
+def _link_stragglers(members: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
+    """Let each member outside its pivot's component meet every other member, in tiles."""
+    for own, label in (("node", "component"), ("pivot", "home")):
+        labelled = lookup_join(members, stars.toDF(own, label), [own], "left")
         members = labelled.withColumn(label, F.coalesce(label, own))
-    members = materialize(members.withColumn("astray", F.col("component") != F.col("home")))
-    astray, rows, columns = F.col("astray"), F.col("rows"), F.col("columns")
+    astray, rows, columns = F.col("component") != F.col("home"), F.col("rows"), F.col("columns")
+    members = materialize(members.withColumn("load", F.size("difference") + DIFFERENCE_LOAD))
     shapes = members.groupBy("pivot").agg(
         _strips(astray, similarity).alias("rows"), _strips(~astray, similarity).alias("columns")
     )
-    shaped = lookup_join(members, shapes.where(rows > 0), ["pivot"])
-    own = F.when(astray, _own_strip(rows)).otherwise(rows + _own_strip(columns))
+    shaped = lookup_join(members, materialize(shapes.where(rows > 0)), ["pivot"])
+
+    lot = F.hash("node")
+    own = F.when(astray, F.pmod(lot, rows)).otherwise(rows + F.pmod(lot, columns))
     others = F.sequence(F.lit(0), F.when(astray, rows + columns).otherwise(rows) - 1)
-    tiled = shaped.withColumn("other", F.explode(others))
-    return tiled.withColumns({"row": F.least(own, "other"), "column": F.greatest(own, "other")})
+    placed = shaped.withColumn("other", F.explode(others)).withColumns(
+        {"row": F.least(own, "other"), "column": F.greatest(own, "other")}
+    )
+    tile = ["pivot", "row", "column"]
+    tiles = _gathered(placed, tile, astray).select(*tile, "component", "size", "difference")
+    return map_rows(tiles, partial(_compare_members, similarity), "node bigint, parent bigint")
 
 
-def _links(tiles: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send the texts to their tiles, and link components there, from `node` to `parent`."""
-    tile = ["pivot", "row", "column"]
-    places = materialize(tiles.select(*tile, "component", *DOCUMENT_KEY))
-    texts = join_documents(docs, places, "inner").select(
-        *tile, "component", *DOCUMENT_KEY, F.col("document.text").cast("binary").alias("text")
-    )
+def _gathered(rows: DataFrame, tile: list[str], *order: Column | str) -> DataFrame:
     # The work is in the comparisons, not in the bytes, so the number of tasks is stated.
-    texts = texts.repartition(shuffle_partitions(docs), *tile)
-    texts = texts.sortWithinPartitions(*tile, F.col("doc_id") != F.col("pivot")).drop("doc_id")
-    return map_rows(texts, partial(_link_tiles, similarity), "node bigint, parent bigint")
+    return rows.repartition(shuffle_partitions(rows), *tile).sortWithinPartitions(*tile, *order)
 
 
 def _sketch(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -211,11 +243,20 @@ def _sketch(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
             yield doc_id, text_hash, 0, None, None
 
 
-def _link_tiles(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
-    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
-    for _, tile in groupby(rows, key=lambda row: row[:3]):
+def _compare_texts(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for (pivot, _, is_large), tile in groupby(rows, key=lambda row: row[:3]):
         sets = {
-            (component, text_hash): shingle_set(text, similarity.shingle_words)
-            for *_, component, text_hash, text in tile
+            (doc_id, text_hash): shingle_set(text, similarity.shingle_words)
+            for *_, doc_id, text_hash, text in tile
         }
-        yield from spanning_links([key[0] for key in sets], list(sets.values()), threshold)
+        members = members_of([doc_id for doc_id, _ in sets], list(sets.values()))
+        for link in spanning_links(members, similarity.exact_threshold):
+            yield *link, None, None, None
+        for doc_id, size, difference in members if is_large else ():
+            yield doc_id, None, pivot, size, difference.view(np.int64)
+
+
+def _compare_members(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+    for _, tile in groupby(rows, key=lambda row: row[:3]):
+        members = [Member(*row[3:5], np.array(row[5], np.int64)) for row in tile]
+        yield from spanning_links(members, similarity.exact_threshold)

@@ -2,10 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
 
+from tarnmill.llm.batches import expand_ranges, offsets_of
+
 SHINGLES_PER_STEP = 4096
 
 # An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
@@ -48,30 +51,48 @@ class HalfKeys:
         return (minhashes * self._factors).sum(axis=1).view(np.int64)
 
 
-def spanning_links(
-    components: Sequence[int], sets: Sequence[np.ndarray], threshold: Fraction
-) -> Iterator[tuple[int, int]]:
-    """The fewest links, larger component first, that connect all that similar sets connect.
+class Member(NamedTuple):
+    """A set of a group, as its `size` and its symmetric `difference` with the group's pivot.
+
+    That is little among near copies, and two sets differ exactly as their differences do.
+    """
+
+    component: int
+    size: int
+    difference: np.ndarray
+
+
+def members_of(components: Sequence[int], sets: Sequence[np.ndarray]) -> list[Member]:
+    """The sets as members of a group whose pivot is the first."""
+    differences = (np.setxor1d(each, sets[0], assume_unique=True) for each in sets)
+    return list(map(Member, components, map(len, sets), differences))
+
+
+def spanning_links(members: Sequence[Member], threshold: Fraction) -> Iterator[tuple[int, int]]:
+    """The fewest links, larger component first, that connect all that similar members connect.
 
-    Each set is reduced to how it differs from the first, which is little among near copies. Two
-    sets differ exactly as these differences do, and only what several of them share can cancel.
+    Each member is compared with all earlier ones at once, through an inverted index of the
+    differences. That step is skipped while they all belong to its own component.
     """
-    differences = [np.setxor1d(each, sets[0], assume_unique=True) for each in sets]
-    sizes, apart = np.array([*map(len, sets)]), np.array([*map(len, differences)])
-    _, number, uses = np.unique(np.concatenate(differences), return_inverse=True, return_counts=True)
-    shared = [set(own[uses[own] > 1].tolist()) for own in np.split(number, apart.cumsum()[:-1])]
-    n_shared = np.array([*map(len, shared)])
+    components, sizes, differences = zip(*members)
+    labels, sizes, apart = np.array(components), np.array(sizes), np.array([*map(len, differences)])
+    shingles, bounds = np.concatenate(differences), offsets_of(apart)
+    order = np.argsort(shingles, kind="stable")
+    holders = np.repeat(np.arange(len(members)), apart)[order]
+    first_use, own_use = np.searchsorted(shingles[order], shingles), np.argsort(order)
 
     slack = (1 - threshold) / (1 + threshold)
-    labels = np.array(components)
-    for this in range(1, len(sets)):
-        allowed = (sizes[:this] + sizes[this]) * slack.numerator // slack.denominator
-        must_cancel = (apart[:this] + apart[this] - allowed + 1) // 2
-        possible = np.minimum(n_shared[:this], n_shared[this]) >= must_cancel
-        for other in np.flatnonzero(possible & (labels[:this] != labels[this])).tolist():
-            if labels[other] == labels[this]:
-                continue
-            if len(shared[this] & shared[other]) >= must_cancel[other]:
-                smaller, larger = sorted((int(labels[this]), int(labels[other])))
-                labels[labels == larger] = smaller
-                yield larger, smaller
+    leeway = sizes * slack.numerator - apart * slack.denominator
+    for this in range(1, len(members)):
+        foreign = labels[:this] != labels[this]
+        if not foreign.any():
+            continue
+        own = slice(bounds[this], bounds[this + 1])
+        _, earlier_uses = expand_ranges(first_use[own], own_use[own])
+        cancelled = 2 * slack.denominator * np.bincount(holders[earlier_uses], minlength=this)
+        similar = foreign & (leeway[:this] + cancelled >= -leeway[this])
+        if similar.any():
+            least, *others = sorted({int(labels[this]), *labels[:this][similar].tolist()})
+            for other in others:
+                labels[labels == other] = least
+                yield other, least

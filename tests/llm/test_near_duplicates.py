@@ -6,7 +6,7 @@ import pytest
 
 from tarnmill.llm import queries
 from tarnmill.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
-from tarnmill.llm.shingle_sets import HalfKeys, shingle_set, spanning_links
+from tarnmill.llm.shingle_sets import HalfKeys, members_of, shingle_set, spanning_links
 from tests.llm.texts import edited, lowered_words, prose, shingles
 from tests.support import assert_same_rows, rows
 
@@ -32,12 +32,13 @@ def test_a_large_frayed_group_and_a_chain_equal_brute_force(documents, tile_shin
     centre, chain = prose(150, 0), [prose(200, 1)]
     texts = [edited(centre, seed % 9, seed) for seed in range(150)]
     texts += [edited(text, 1, 1000 + seed) for seed, text in enumerate(texts[:60])]
+    texts += [f"{centre} {prose(seed, 2000 + seed % 20)}" for seed in range(30, 90)]
     for seed in range(40):
         chain.append(edited(chain[-1], 4, seed))
     texts = dict(enumerate(reversed(texts + chain), start=-5))
     similarity = Similarity(tile_shingles=tile_shingles)
     expected = brute_force(texts, 5, 80)
-    assert 10 < sum(row[3] for row in expected) < 150
+    assert 10 < sum(row[3] for row in expected) < 200
     assert_same_rows(find_near_duplicates(documents(texts.items()), similarity), expected)
 
 
@@ -76,4 +77,4 @@ def test_half_keys_agree_as_often_as_the_similarity_predicts():
 
 def test_a_group_of_near_copies_gives_a_tree_and_not_all_pairs():
     sets = [shingle_set(edited(prose(300, 0), 1, seed).encode(), 5) for seed in range(500)]
-    assert len(list(spanning_links(range(500), sets, Fraction(4, 5)))) == 499
+    assert len(list(spanning_links(members_of(range(500), sets), Fraction(4, 5)))) == 499
