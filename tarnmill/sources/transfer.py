@@ -43,7 +43,10 @@ SIDE_FILE = rf"\..*(\.crc|{re.escape(DRAFT_SUFFIX)})"
 
 BATCH_ROWS = 10_000
 BATCH_BYTES = 16 * 2**20
-CHUNK_BYTES = 2**16
+REQUEST_BYTES = 8 * 2**20
+
+# Chunks are stored, and Spark reads stored rows some thousands at a time.
+CHUNK_BYTES = 2**14
 
 # Small files are fetched ahead by several threads, as each costs a round trip to the store.
 FILES_AHEAD = 16
@@ -98,11 +101,13 @@ def read_chunks(url: str, separator: bytes, batches: Batches) -> Batches:
 
     def chunks(file: pa.NativeFile, entry: dict) -> Iterator[tuple]:
         codec, number = _codec(entry["name"]), 0
-        if codec is None:
+        if codec:
+            pieces = _unpacked(file, codec)
+        else:
             start, end = (_line_start(file, entry[edge], separator) for edge in ("start", "end"))
-            file = file.get_stream(start, end - start)
+            pieces = _pieces(_stream(file, start, end))
         try:
-            for chunk in _whole_lines(_unpacked(file, codec), separator):
+            for chunk in _whole_lines(pieces, separator):
                 yield number, chunk.removeprefix(b"" if number or entry["start"] else BOM_UTF8)
                 number += 1
         except Damaged:
@@ -227,14 +232,24 @@ def _codec(name: str) -> str | None:
     return CODECS.get(extension) if dot else None
 
 
+def _stream(file: pa.NativeFile, start: int = 0, end: int | None = None) -> pa.NativeFile:
+    """A stretch of the file, fetched from the store in large requests."""
+    length = (file.size() if end is None else end) - start
+    return pa.BufferedInputStream(file.get_stream(start, length), min(length + 1, REQUEST_BYTES))
+
+
+def _pieces(stream: pa.NativeFile) -> Iterator[bytes]:
+    return iter(lambda: stream.read(CHUNK_BYTES), b"")
+
+
 def _unpacked(file: pa.NativeFile, codec: str | None) -> Iterator[bytes]:
     if codec is None:
-        yield from iter(lambda: file.read(CHUNK_BYTES), b"")
+        yield from _pieces(_stream(file))
         return
     if not file.size():
         raise Damaged
     try:
-        yield from _unpacked(pa.CompressedInputStream(file.get_stream(0, file.size()), codec), None)
+        yield from _pieces(pa.CompressedInputStream(_stream(file), codec))
     except OSError as error:
         _require_readable(file)
         raise Damaged from error
@@ -242,7 +257,7 @@ def _unpacked(file: pa.NativeFile, codec: str | None) -> Iterator[bytes]:
 
 def _require_readable(file: pa.NativeFile) -> None:
     """Arrow reports bad bytes and a failing store alike. The latter must fail the task."""
-    deque(_unpacked(file.get_stream(0, file.size()), None), maxlen=0)
+    deque(_pieces(_stream(file)), maxlen=0)
 
 
 def _line_start(file: pa.NativeFile, offset: int, separator: bytes) -> int:
