@@ -1,5 +1,6 @@
 """Where texts mention the terms of a lexicon, and whether they use them or merely quote them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,10 +71,12 @@ class Mentions:
     context: np.ndarray
 
 
-def find_mentions(texts: pa.Array, trie: LexiconTrie) -> Mentions:
-    """All mentions in the texts. Each distinct word of the batch is looked up once."""
+def find_mentions(texts: pa.Array, trie: LexiconTrie, ordinary: Sequence[str]) -> Mentions:
+    """All mentions other than `ordinary` words. Each distinct word is looked up once."""
     spellings = Spellings.of(texts)
     matches = trie.search(spellings.values)
+    is_ordinary = pc.is_in(spellings.values.take(matches[:, 0]), pa.array(ordinary, pa.string()))
+    matches = matches[~is_ordinary.to_numpy(zero_copy_only=False)]
     positions, match = spellings.occurrences(matches[:, 0])
     text = spellings.words.text_of(positions)
     context = _context_scores(spellings, positions, text)

@@ -3,14 +3,16 @@
 The lexicon comes from labelled documents: Spark counts every word by label, and the words most
 typical of toxic texts are the candidates. A text's evidence for a term is its mentions within 0, 1
 and 2 edits, weighted by their context windows. A sparse logistic model then decides which terms
-matter, and how far each may be misspelled before it is another, harmless word.
+matter, and how far each may be misspelled. Everyday words near a term are exempt.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +30,17 @@ THRESHOLD = 0.3
 EDIT_LENGTHS = (4, 6)
 RADII = MOST_EDITS + 1
 
+# A word that clean texts use this often is no misspelling. So many of them are checked.
+EVERYDAY_USES, MOST_EVERYDAY_WORDS = 3, 50_000
+
 # Penalties on the sum of the weights and on half the sum of their squares.
 SPARSITY, SHRINKAGE = 0.3, 0.05
 FIT_STEPS = 400
 
+# A long toxic text holds many words by chance, so in training each says less about its label. Its
+# evidence shrinks with the square root of its length beyond this many characters.
+SHORT_TEXT_CHARS = 600
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -41,16 +50,18 @@ class Lexicon:
         weights: For each term in lower case, the log-odds added by a word within 0 edits of it, by
             one within 1 edit, and so on up to 2. An exact mention earns them all.
         bias: The log-odds of a text without any mention.
+        ordinary: Words in their own right, which are no misspelling however near a term they lie.
     """
 
     weights: dict[str, tuple[float, ...]]
     bias: float
+    ordinary: Sequence[str] = ()
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The scores of a batch of texts, none of them null."""
         radii = np.array([len(row) - 1 for row in self.weights.values()], np.int64)
         weights = np.ravel([[*row, *[0.0] * RADII][:RADII] for row in self.weights.values()])
-        text, feature, value = _evidence(texts, LexiconTrie(list(self.weights), radii), radii)
+        text, feature, value = _evidence(texts, list(self.weights), radii, self.ordinary)
         return _logistic(self.bias + np.bincount(text, weights[feature] * value, len(texts)))
 
 
@@ -66,17 +77,19 @@ def learn_lexicon(
     """
     docs = docs.select("doc_id", "text")
     examples = materialize(_distinct_examples(docs, labels))
-    terms = _typical_words(_texts_of(examples, docs), max_terms)
+    counts = materialize(_word_counts(_texts_of(examples, docs)))
+    terms = _typical_words(counts, max_terms)
     radii = np.searchsorted(EDIT_LENGTHS, [*map(len, terms)], side="right")
+    ordinary = _ordinary_neighbours(counts, LexiconTrie(terms, radii))
 
     sample = materialize(examples.orderBy("text_hash").limit(fit_rows))
-    describe = partial(_describe, LexiconTrie(terms, radii), radii)
-    columns = "text_hash bigint, toxic boolean, features array<bigint>, values array<double>"
+    describe = partial(_describe, terms, radii, ordinary)
+    columns = "text_hash bigint, toxic boolean, features array<int>, values array<float>"
     rows = map_batches(_texts_of(sample, docs), describe, columns)
     rows = rows.dropDuplicates(["text_hash"]).toArrow().sort_by("text_hash")
     weights, bias = _fit(rows, RADII * len(terms))
     fitted = zip(terms, (np.trim_zeros(row, "b") for row in weights.reshape(-1, RADII)))
-    return Lexicon({term: tuple(row.tolist()) for term, row in fitted if len(row)}, bias)
+    return Lexicon({term: tuple(row.tolist()) for term, row in fitted if len(row)}, bias, ordinary)
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon, name: str = "score") -> DataFrame:
@@ -113,21 +126,32 @@ def _texts_of(examples: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.select("text_hash", "toxic", text_or_empty())
 
 
-def _typical_words(examples: DataFrame, most: int) -> list[str]:
-    """The words whose use in toxic texts is least likely to be chance, by the G statistic.
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """How often each `word` is used in `toxic` and in `clean` texts.
 
     Toxic uses count once per pair of neighbours. An insult turns up in ever new surroundings,
     while the rare words of a much-copied toxic text do not.
     """
     uses = map_batches(examples, _word_uses, "word string, neighbours bigint, clean bigint")
     uses = uses.where(F.length("word") <= LONGEST_TERM)
-    counts = (
+    return (
         uses.groupBy("word", "neighbours")
         .agg(F.sum("clean").alias("clean"))
         .groupBy("word")
         .agg(F.count("neighbours").alias("toxic"), F.sum("clean").alias("clean"))
     )
-    counts = materialize(counts)
+
+
+def _ordinary_neighbours(counts: DataFrame, trie: LexiconTrie) -> list[str]:
+    """The everyday words that the automata would take for a misspelled term."""
+    everyday = counts.where((F.col("clean") >= EVERYDAY_USES) & (F.col("clean") > F.col("toxic")))
+    commonest = everyday.orderBy(F.desc("clean"), "word").limit(MOST_EVERYDAY_WORDS)
+    words = commonest.toArrow()["word"].combine_chunks()
+    return words.take(np.unique(trie.search(words)[:, 0])).to_pylist()
+
+
+def _typical_words(counts: DataFrame, most: int) -> list[str]:
+    """The words whose use in toxic texts is least likely to be chance, by the G statistic."""
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).fillna(0).first()
     usual = (all_toxic + 1) / (all_toxic + all_clean + 2)
 
@@ -163,13 +187,15 @@ def _word_uses(batches: Batches) -> Batches:
         )
 
 
-def _evidence(texts: pa.Array, trie: LexiconTrie, radii: np.ndarray) -> tuple[np.ndarray, ...]:
+def _evidence(
+    texts: pa.Array, terms: list[str], radii: np.ndarray, ordinary: Sequence[str]
+) -> tuple[np.ndarray, ...]:
     """A sparse matrix of texts by features, as text, feature and value, in order of texts.
 
     A feature is a term with a radius. Its value is the highest context score of the text's
     mentions within that radius, and grows slowly with their number.
     """
-    mentions = find_mentions(texts, trie)
+    mentions = find_mentions(texts, LexiconTrie(terms, radii), ordinary)
     mention, radius = expand_ranges(mentions.edits, radii[mentions.term] + 1)
     width = max(RADII * len(radii), 1)
     cells = mentions.text[mention] * width + mentions.term[mention] * RADII + radius
@@ -179,17 +205,27 @@ def _evidence(texts: pa.Array, trie: LexiconTrie, radii: np.ndarray) -> tuple[np
     return *np.divmod(cells, width), strongest * np.log2(1 + counts)
 
 
-def _describe(trie: LexiconTrie, radii: np.ndarray, batches: Batches) -> Batches:
+def _describe(
+    terms: list[str], radii: np.ndarray, ordinary: Sequence[str], batches: Batches
+) -> Batches:
     for batch in batches:
-        text, feature, value = _evidence(batch["text"], trie, radii)
+        text, feature, value = _evidence(batch["text"], terms, radii, ordinary)
+        chars = np.maximum(pc.utf8_length(batch["text"]).to_numpy(), SHORT_TEXT_CHARS)
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        value *= np.where(is_toxic, np.sqrt(SHORT_TEXT_CHARS / chars), 1)[text]
         offsets = np.searchsorted(text, np.arange(len(batch) + 1))
-        described = batch.select(["text_hash", "toxic"])
-        described = described.append_column("features", pa.ListArray.from_arrays(offsets, feature))
-        yield described.append_column("values", pa.ListArray.from_arrays(offsets, value))
+        yield pa.record_batch(
+            {
+                "text_hash": batch["text_hash"],
+                "toxic": is_toxic,
+                "features": pa.ListArray.from_arrays(offsets, feature.astype(np.int32)),
+                "values": pa.ListArray.from_arrays(offsets, value.astype(np.float32)),
+            }
+        )
 
 
 def _fit(rows: pa.Table, n_features: int) -> tuple[np.ndarray, float]:
-    """Logistic regression with an elastic net and no negative weight, by projected AdaGrad."""
+    """Logistic regression with an elastic net and no negative weight, by projected RMSProp."""
     toxic = rows["toxic"].to_numpy()
     features = rows["features"].combine_chunks()
     text, feature = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()

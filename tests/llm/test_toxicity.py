@@ -82,6 +82,13 @@ def test_the_lexicon_holds_the_insult_and_not_the_words_of_a_much_copied_text(do
     assert score("such a blorthed", lexicon) >= THRESHOLD > score("quokka zeppelin", lexicon)
 
 
+def test_an_everyday_neighbour_does_not_cost_a_term_its_misspellings(documents, frame):
+    texts = [f"{prose(20, n)} {'snarf' if n < 30 else 'scarf'} {prose(9, -n)}" for n in range(120)]
+    labels = frame([(n, int(n < 30)) for n in range(120)], LABELS)
+    lexicon = learn_lexicon(documents(texts), labels)
+    assert score("a sn4rf", lexicon) >= THRESHOLD > score("a scarf", lexicon)
+
+
 def test_the_query_is_accurate_on_labels_that_it_has_not_seen(spark, sf_dir, table, corpus):
     result = queries.toxicity_scores(spark, sf_dir).collect()
     assert sorted(row.doc_id for row in result) == sorted(corpus)
