@@ -14,7 +14,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -150,8 +150,7 @@ class LanguageModel:
 
 def _vocabulary(counts: DataFrame, head_words: int) -> Vocabulary:
     n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    short = counts.where(F.octet_length("token") <= LONGEST_HEAD_WORD_BYTES)
-    head = short.orderBy(F.desc("count"), "token").limit(head_words).toArrow().combine_chunks()
+    head = _commonest(counts.where(F.octet_length("token") <= LONGEST_HEAD_WORD_BYTES), head_words)
     endings = (
         counts.groupBy(F.right("token", F.lit(ENDING_CHARS)).alias("ending"))
         .agg((F.sum("count") + SMOOTHING * F.count("*")).alias("total"))
@@ -169,6 +168,16 @@ def _vocabulary(counts: DataFrame, head_words: int) -> Vocabulary:
     return Vocabulary(symbols, head, np.maximum(totals, SMOOTHING), n_tokens, n_distinct)
 
 
+def _commonest(counts: DataFrame, most: int) -> pa.Table:
+    """The commonest tokens. Only those in reach are merged, and not `most` from each partition."""
+    magnitude = F.floor(F.log2("count")).alias("magnitude")
+    histogram = sorted(counts.groupBy(magnitude).count().collect(), reverse=True)
+    reached = accumulate(tokens for _, tokens in histogram)
+    lowest = next((row.magnitude for row, tokens in zip(histogram, reached) if tokens >= most), 0)
+    best = counts.where(magnitude >= lowest).orderBy(F.desc("count"), "token").limit(most)
+    return best.toArrow().combine_chunks()
+
+
 def _train_and_average(
     texts: DataFrame, symbols: Symbols, network: LogBilinear, seed: list[int]
 ) -> LogBilinear:
