@@ -5,28 +5,34 @@ page is parsed once, into blocks that carry the hash of their element's subtree.
 subtrees per host, deletes those that recur, and joins the rest.
 
 Counting alone cannot see an advert that changes on every page, or the template of a host with one
-page, so what the markup declares to be a menu, advert or comment goes as well (`page_blocks`).
+page. So of the blocks that remain, those that the markup declares to be furniture go as well.
 """
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnmill.llm.batches import map_rows
 from tarnmill.llm.corpus import text_or_empty
 from tarnmill.llm.page_blocks import page_blocks
+from tarnmill.operators.columns import with_computed
 from tarnmill.operators.joins import lookup_join, split_join
 from tarnmill.workspace import materialize
 
 HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]+)"
 PARSED_COLUMNS = """
     page_id bigint, url string, texts array<string>,
-    marks array<struct<subtree: bigint, is_prose: boolean>>"""
+    marks array<struct<subtree: bigint, is_prose: boolean, is_furniture: boolean>>"""
 
 
 def extract_main_text(
-    pages: DataFrame, *, min_pages: int = 3, prose_pages: int = 5, prose_share: float = 0.8
+    pages: DataFrame,
+    *,
+    min_pages: int = 3,
+    prose_pages: int = 5,
+    prose_share: float = 0.8,
+    trust_markup: bool = True,
 ) -> DataFrame:
     """`page_id`, `url` and the main `text` of each row's whole `html`.
 
@@ -36,6 +42,8 @@ def extract_main_text(
     A subtree is template if it stands in the same place on `min_pages` pages of a host. Articles
     repeat sentences too, so one of their paragraphs must be on `prose_pages` pages and on
     `prose_share` of the host's pages. Copies of a page count once, and so never erase each other.
+    `n_template` counts the blocks deleted as template, and `n_furniture` the further ones deleted
+    for their markup, unless `trust_markup` is off.
 
     Null and empty pages have empty text. A page without a host has no template. Every row gives
     one row, also with a null or repeated id. Other columns are ignored.
@@ -52,8 +60,10 @@ def extract_main_text(
     parsed = materialize(parsed)
     hosted = parsed.dropna(subset=["host"])
 
-    different = hosted.select("host", F.array_distinct("marks.subtree").alias("subtrees"))
-    different = materialize(different.distinct())
+    own = F.filter("marks", lambda mark: ~mark.is_furniture)["subtree"]
+    different = hosted.groupBy("host", F.xxhash64(own).alias("content"))
+    different = different.agg(F.min(F.array_distinct("marks.subtree")).alias("subtrees"))
+    different = materialize(different)
     sites = different.groupBy("host").agg(F.count("*").alias("site_pages"))
     counts = different.select("host", F.explode("subtrees").alias("subtree"))
     counts = counts.groupBy("host", "subtree").count().where(F.col("count") >= min_pages)
@@ -67,15 +77,24 @@ def extract_main_text(
         lookup_join(marks, materialize(recurring), ["host", "subtree"])
         .where(F.col("site_wide") | ~F.col("is_prose"))
         .groupBy("row")
-        .agg(F.collect_list(F.struct("subtree", "is_prose")).alias("template"))
+        .agg(F.collect_list(F.xxhash64("subtree", "is_prose")).alias("template"))
     )
     judged = lookup_join(parsed, materialize(template), ["row"], "left")
-    kept = F.zip_with(
-        "texts",
-        "marks",
-        lambda text, mark: F.when(F.array_contains("template", mark), None).otherwise(text),
+
+    def fate(mark: Column) -> Column:
+        is_template = F.array_contains("template", F.xxhash64(mark.subtree, mark.is_prose))
+        return F.when(is_template, "template").when(mark.is_furniture & trust_markup, "furniture")
+
+    def deleted_as(reason: str) -> Column:
+        return F.size(F.filter("fates", lambda each: each == reason)).alias(f"n_{reason}")
+
+    kept = F.zip_with("texts", "fates", lambda text, each: F.when(each.isNull(), text))
+    return with_computed(judged, "fates", F.transform("marks", fate)).select(
+        "page_id",
+        "url",
+        F.array_join(kept, " ").alias("text"),
+        *map(deleted_as, ("template", "furniture")),
     )
-    return judged.select("page_id", "url", F.array_join(kept, " ").alias("text"))
 
 
 def _parse(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from operator import attrgetter
@@ -50,11 +51,14 @@ class Block(NamedTuple):
         subtree: The hash of its element's place and whole content; for an item or a cell, that of
             its list or table. A recurring subtree makes all the subtrees inside it recur too.
         is_prose: Whether it stands among the paragraphs of the page's main part.
+        is_furniture: Whether the markup speaks against it: it lies in a menu, advert, comment or
+            the like, or outside the article of a page that marks one, or is mostly links.
     """
 
     text: str
     subtree: int
     is_prose: bool
+    is_furniture: bool
 
 
 @dataclass(slots=True, eq=False)
@@ -83,29 +87,24 @@ class _Open(NamedTuple):
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks that may belong to the main text, in page order.
-
-    What the markup itself declares to be something else is left out, and so is everything outside
-    the article of a page that marks one.
-    """
+    """All visible blocks of text, in page order."""
     elements = _TreeBuilder().build(html)
     article = _marked_article(elements)
-    runs = list(_runs_within(article or elements[0]))
-    if not article:
-        runs = [(run, unit) for run, unit in runs if unit.tag == "h1" or not _is_link(run, unit)]
+    runs = list(_placed_runs(elements[0], article))
     # The paragraphs are the blocks of one tag, under one parent, that hold the most text.
     weights = Counter()
-    for run, unit in runs:
-        weights[unit.parent, unit.tag] += len(run.text) * (3 if unit.tag == "p" else 1)
+    for run, unit, is_furniture in runs:
+        if not is_furniture:
+            weights[unit.parent, unit.tag] += len(run.text) * (3 if unit.tag == "p" else 1)
     container, usual_tag = max(weights, key=weights.get, default=(None, None))
 
     blocks = []
-    for run, unit in runs:
-        in_main = article is not None or container in (unit, unit.parent)
+    for run, unit, is_furniture in runs:
+        in_main = not is_furniture and (article is not None or container in (unit, unit.parent))
         is_prose = in_main and (unit.tag in PROSE_TAGS or unit.tag == usual_tag)
         # Loose text beside other elements of a box is a subtree of its own.
         digest = unit.digest if unit.tag in PROSE_TAGS else _hash(run.text, unit.place)
-        blocks.append(Block(run.text, digest - 2**63, is_prose))
+        blocks.append(Block(run.text, digest - 2**63, is_prose, is_furniture))
     return blocks
 
 
@@ -206,26 +205,28 @@ def _marked_article(elements: list[_Element]) -> _Element | None:
     return max(marked, key=attrgetter("has_title", "rank", "weight"), default=None)
 
 
-def _runs_within(top: _Element):
-    """Each run outside furniture, with its element, or the list or table of an item."""
-    waiting = [(child, top) for child in reversed(top.content)]
+def _placed_runs(root: _Element, article: _Element | None) -> Iterator[tuple[_Run, _Element, bool]]:
+    """Each run with its element (for an item, its list or table), and whether it is furniture."""
+    waiting = [(root, root, False, article is not None)]
     while waiting:
-        node, unit = waiting.pop()
+        node, unit, in_article, aside = waiting.pop()
         if isinstance(node, _Run):
-            yield node, unit
+            yield node, unit, aside or (not in_article and _is_link(node, unit))
             continue
-        is_comment = node.tag == top.tag == "article" and top.has_title and not node.has_title
-        children = node.content
-        if node.is_furniture or is_comment:
-            # Of an article's own header, the title stays.
-            titled = (child for child in children if getattr(child, "has_title", False))
-            children = (children if node.tag == "h1" else list(titled)) if top.rank else []
+        # Of an article's own header, the title stays. An article within it is a comment.
+        if node is article or (in_article and node.tag == "h1"):
+            in_article, aside = True, False
+        elif in_article and node.tag == article.tag == "article":
+            aside |= node.is_furniture or (article.has_title and not node.has_title)
+        else:
+            aside |= node.is_furniture
         inner = unit if node.tag in ITEM_TAGS else node
-        waiting += [(child, inner) for child in reversed(children)]
+        waiting += [(child, inner, in_article, aside) for child in reversed(node.content)]
 
 
 def _is_link(run: _Run, unit: _Element) -> bool:
-    return run.linked_chars >= (0.9 if unit.tag == "p" else 0.5) * len(run.text)
+    share = 0.9 if unit.tag == "p" else 0.5
+    return unit.tag != "h1" and run.linked_chars >= share * len(run.text)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -132,9 +132,10 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The main text of every web page, with its length."""
+    """The main text of every web page, with its length and the numbers of deleted blocks."""
     extracted = extract_main_text(read_table(spark, sf_dir, "pages"))
-    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template", "n_furniture")
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,16 +13,17 @@ from tests.llm.texts import prose
 from tests.support import assert_same_rows, rows
 
 PAGES = "page_id bigint, url string, html string"
+TALLIES = ("n_template", "n_furniture")
 STORY = prose(60, 0)
 
 
 def text_of(page):
-    return " ".join(block.text for block in page_blocks(page))
+    return " ".join(block.text for block in page_blocks(page) if not block.is_furniture)
 
 
-def extracted(frame, pages):
-    result = extract_main_text(frame([(n, *page) for n, page in enumerate(pages)], PAGES))
-    return [text for _, _, text in sorted(rows(result))]
+def extracted(frame, pages, **options):
+    numbered = frame([(n, *page) for n, page in enumerate(pages)], PAGES)
+    return [row[2] for row in sorted(rows(extract_main_text(numbered, **options)))]
 
 
 def test_the_query_gives_exactly_the_articles(spark, sf_dir, table):
@@ -31,7 +32,8 @@ def test_the_query_gives_exactly_the_articles(spark, sf_dir, table):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         return page["page_id"], page["url"], text, len(text)
 
-    assert_same_rows(queries.page_texts(spark, sf_dir), map(expected, table("pages")))
+    result = queries.page_texts(spark, sf_dir).drop(*TALLIES)
+    assert_same_rows(result, map(expected, table("pages")))
 
 
 def test_a_template_without_telling_markup_goes_on_its_own_host_only(frame):
@@ -55,6 +57,16 @@ def test_inside_an_article_only_what_is_site_wide_goes(frame):
     assert extracted(frame, pages) == [text_of(article(n)) for n in range(10)]
 
 
+def test_counting_removes_what_recurs_and_markup_only_the_rest(frame):
+    def page(n):
+        return f'<nav>Home</nav><div class="ad">Buy {n}</div><article><p>Story {n}</p></article>'
+
+    pages = [("http://a.example", page(n)) for n in range(3)]
+    assert extracted(frame, pages, trust_markup=False) == [f"Buy {n} Story {n}" for n in range(3)]
+    result = extract_main_text(frame([(1, *each) for each in pages], PAGES))
+    assert_same_rows(result.select("text", *TALLIES), [(f"Story {n}", 1, 1) for n in range(3)])
+
+
 def test_copies_of_a_page_do_not_erase_each_other(frame):
     pages = [(f"http://a.example/{n}", f"<nav>{n}</nav><p>{STORY}</p>") for n in range(20)]
     assert extracted(frame, pages) == [STORY] * 20
@@ -96,7 +108,8 @@ def test_odd_rows(frame, no_broadcasts):
     pages += [(3, "http://a.example", "<p>".join(paragraphs))]
     texts = ["", "", "a", "a", "b", " ".join(paragraphs)]
     clashing = frame(pages, PAGES).withColumns({name: F.lit(0) for name in ("text", "host", "row")})
-    assert_same_rows(extract_main_text(clashing), [(*p[:2], t) for p, t in zip(pages, texts)])
+    result = extract_main_text(clashing).drop(*TALLIES)
+    assert_same_rows(result, [(*p[:2], t) for p, t in zip(pages, texts)])
 
 
 def test_an_empty_table(frame):
