@@ -9,6 +9,9 @@ from tarnmill.operators.joins import hot_keys, row_bytes, split_join
 INDEX_BROADCAST_LIMIT_BYTES = 256 * 2**20
 COARSENING_BITS = 4
 
+# A stream's hot blocks cannot be measured beforehand, so all of its blocks are salted a little.
+STREAM_SALTS = 8
+
 
 class RangeIndex:
     """Ranges with inclusive bounds, prepared for any number of joins.
@@ -53,11 +56,15 @@ class RangeIndex:
         if self._fits_broadcast:
             blocks = F.broadcast(self._blocks.withColumnRenamed("_block", "_listed"))
             joined = rows.join(blocks, (F.col("_block") == F.col("_listed")) & holds, how)
+        elif rows.isStreaming:
+            salts = F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1)))
+            blocks = self._blocks.withColumn("_share", salts).hint("merge")
+            salted = rows.withColumn("_share", F.pmod(F.spark_partition_id(), STREAM_SALTS))
+            joined = split_join(salted, blocks, ["_block", "_share"], how, condition=holds)
         else:
-            hot = [] if rows.isStreaming else hot_keys(rows, ["_block"])
-            blocks = self._blocks.hint("merge")
+            hot, blocks = hot_keys(rows, ["_block"]), self._blocks.hint("merge")
             joined = split_join(rows, blocks, ["_block"], how, hot=hot, condition=holds)
-        return joined.drop("_block", "_listed")
+        return joined.drop("_block", "_listed", "_share")
 
     def _measure(self, ranges: DataFrame) -> tuple[int, int]:
         """How many more rows than `ranges` the index would have, and how many bytes in all."""

@@ -3,6 +3,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tarnmill.operators.ranges import RangeIndex
+from tarnmill.streaming.runs import ONCE, append_to_folder
 from tests.support import assert_same_rows, plan
 
 NUMBERS = st.integers(-20, 80) | st.sampled_from([None, -(2**63), 2**63 - 1])
@@ -37,3 +38,16 @@ def test_wide_overlapping_ranges_get_larger_blocks(spark, frame):
 
     assert index(1).block_bits == 12
     assert index(300).block_bits == 20 and index(300).join(spark.range(2), "id").count() == 600
+
+
+def test_a_stream_with_one_hot_value_is_spread_over_tasks(spark, frame, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    spark.range(0, 800, 1, 8).selectExpr("5L AS value").write.parquet(source)
+    ranges = frame([(0, 9), (5, 5), (6, 7)], "low bigint, high bigint")
+    index = RangeIndex(ranges, "low", "high", broadcast_limit_bytes=0)
+    joined = index.join(spark.readStream.schema("value bigint").parquet(source), "value")
+    append_to_folder(joined, sink, checkpoint, ONCE).awaitTermination()
+    stored = spark.read.parquet(sink)
+    assert_same_rows(stored, [(5, 0, 9), (5, 5, 5)] * 800)
+    assert stored.select("_metadata.file_name").distinct().count() > 1
