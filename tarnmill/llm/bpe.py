@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tarnmill.llm.batches import Batches, map_batches, offsets_of, share
+from tarnmill.llm.batches import Batches, map_batches, offsets_of, release_memory, share
 from tarnmill.llm.corpus import text_or_empty
 from tarnmill.llm.parcels import (
     NUMBER_LISTS,
@@ -47,7 +47,7 @@ STOPS = ".,;:!?"
 WORD = rf"(?U)\s*+(?:\p{{L}}++(?:(?=[{STOPS}])|\S*+)|\S++)|\s++"
 
 BYTES_PER_BLOCK = 26 * 2**20
-WORDS_PER_BATCH = 200_000
+WORDS_PER_BATCH = 100_000
 BLOCK_COLUMNS = "doc_ids array<bigint>, n_words array<int>, positions binary, words array<string>"
 
 # A bucket's part of the word table is held in memory. More buckets than needed make tiny parcels.
@@ -169,6 +169,7 @@ def _pack_blocks(batches: Batches) -> Batches:
         if size >= BYTES_PER_BLOCK:
             yield _block(doc_ids, n_words, coded)
             doc_ids, n_words, coded, size = [], [], [], 0
+            release_memory()
     if doc_ids:
         yield _block(doc_ids, n_words, coded)
 
@@ -176,11 +177,14 @@ def _pack_blocks(batches: Batches) -> Batches:
 def _block(doc_ids: list, n_words: list, coded: list[pa.DictionaryArray]) -> pa.RecordBatch:
     """One row for many texts. Common words come first in its list, so most positions are small."""
     chunks = pa.chunked_array(coded).unify_dictionaries().chunks
-    words, codes = chunks[0].dictionary, np.concatenate([chunk.indices for chunk in chunks])
-    counts = np.bincount(codes, minlength=len(words))
+    coded.clear()
+    release_memory()
+    words, codes = chunks[0].dictionary, [chunk.indices.to_numpy() for chunk in chunks]
+    counts = sum(np.bincount(part, minlength=len(words)) for part in codes)
     by_use = [("count", "descending"), ("word", "ascending")]
     order = pc.sort_indices(pa.table({"count": counts, "word": words}), by_use).to_numpy()
-    positions = np.argsort(order).astype(np.int32)[codes]
+    position_of = np.argsort(order).astype(np.int32)
+    positions = np.concatenate([position_of[part] for part in codes])
     return pa.record_batch(
         {
             "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
@@ -257,6 +261,7 @@ def _unpack_block(block: pa.StructScalar) -> Batches:
     word_ids = answers.sort_by("position")["numbers"].combine_chunks()
     doc_ids, starts = block["doc_ids"].values, offsets_of(block["n_words"].values.to_numpy())
     positions = unpack_numbers(block["positions"])
+    release_memory()
 
     cuts = np.flatnonzero(np.diff(starts[:-1] // WORDS_PER_BATCH, prepend=-1))
     for first, last in zip(cuts, [*cuts[1:], len(doc_ids)]):

@@ -11,7 +11,7 @@ PARCEL_ROWS = pa.schema({"position": pa.int32(), "numbers": NUMBER_LISTS})
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
     """Each byte of the numbers is stored apart, so that the high ones compress to nothing."""
-    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
+    planes = numbers.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T
     return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
