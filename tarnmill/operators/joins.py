@@ -1,12 +1,14 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tarnmill.operators.sketches import frequent_items
+from tarnmill.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
@@ -16,6 +18,10 @@ HOT_ROWS = 50_000
 
 TILE_ROWS = 2_000
 
+# A Bloom filter is a table of 64-bit words. The first number bounds its broadcast.
+MOST_FILTER_WORDS = 2**20
+MOST_BITS_PER_KEY = 6
+
 
 def row_bytes(df: DataFrame) -> Column:
     """About what a row of `df` takes in a broadcast hash table."""
@@ -28,9 +34,10 @@ def row_bytes(df: DataFrame) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """The size of `df` from its rows, where the planner would only have an estimate."""
-    return df.agg(F.sum(row_bytes(df))).first()[0] or 0
+def measured_bytes(*tables: DataFrame) -> int:
+    """The size of all `tables` from their rows, where the planner would only have an estimate."""
+    sizes = reduce(DataFrame.union, (df.select(row_bytes(df).alias("bytes")) for df in tables))
+    return sizes.agg(F.sum("bytes")).first()[0] or 0
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_ROWS) -> list[int]:
@@ -105,6 +112,49 @@ def lookup_join(
     return split_join(left, right.hint("merge"), keys, how, hot=hot, null_safe=null_safe)
 
 
+def sparse_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+) -> DataFrame:
+    """An `inner` or `left_semi` `lookup_join` for a vast `left` of which few rows have a partner.
+
+    If `right` is too large to broadcast, a Bloom filter of its keys goes instead, and only the rows
+    that pass it are stored and shuffled. Either way, `left` is computed once.
+    """
+    if how not in ("inner", "left_semi"):
+        raise ValueError(f"a {how} join needs the rows without a partner")
+    right_bytes = measured_bytes(right)
+    if right_bytes > BROADCAST_LIMIT_BYTES:
+        left = materialize(possible_matches(left, right, keys))
+    return lookup_join(left, right, keys, how, null_safe=null_safe, right_bytes=right_bytes)
+
+
+def possible_matches(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of `left` whose `keys` occur in `right`, and a few others, without shuffling them.
+
+    Each key sets some bits of one word (a blocked Bloom filter; Putze et al., 2007). Beyond about
+    ten million keys the filter fills up, and lets ever more of the other rows pass.
+    """
+    n_keys = max(right.count(), 1)
+    words = min(n_keys, MOST_FILTER_WORDS)
+    bits = min(max(32 * words // n_keys, 1), MOST_BITS_PER_KEY)
+    word = F.pmod(F.shiftrightunsigned("_key", 6 * MOST_BITS_PER_KEY), words)
+    own_bits = (f"shiftleft(1L, int(shiftright(_key, {6 * bit}) & 63))" for bit in range(bits))
+    mask = F.expr(" | ".join(own_bits))
+
+    def hashed(side: DataFrame) -> DataFrame:
+        typed = (F.col(key).cast(left.schema[key].dataType) for key in keys)
+        return side.withColumn("_key", F.xxhash64(*typed))
+
+    table = hashed(right).groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return hashed(left).join(F.broadcast(table), passes, "left_semi").drop("_key")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:

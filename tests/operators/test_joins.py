@@ -37,6 +37,29 @@ def test_salting_does_not_change_a_join(facts, labels, how, null_safe):
     )
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_a_bloom_filter_does_not_change_a_join(facts, labels, how, null_safe, no_broadcasts):
+    assert_same_rows(
+        joins.sparse_join(facts, labels, ["key"], how, null_safe=null_safe),
+        rows(joins.split_join(facts, labels, ["key"], how, null_safe=null_safe)),
+    )
+
+
+def test_a_sparse_join_cannot_keep_rows_without_a_partner(facts, labels):
+    with pytest.raises(ValueError):
+        joins.sparse_join(facts, labels, ["key"], "left")
+
+
+# 128 words are four bits a key, at which 15 % of the other rows pass in theory.
+@pytest.mark.parametrize("words, most_others", [(2**20, 100), (128, 32_000), (1, 198_000)])
+def test_a_bloom_filter_loses_no_match_however_full(spark, monkeypatch, words, most_others):
+    monkeypatch.setattr(joins, "MOST_FILTER_WORDS", words)
+    passed = joins.possible_matches(spark.range(200_000), spark.range(0, 200_000, 100), ["id"])
+    assert passed.where("id % 100 = 0").count() == 2000
+    assert passed.where("id % 100 > 0").count() <= most_others
+
+
 def test_a_hot_key_is_spread_over_tasks(facts, labels, configure):
     configure(NO_BROADCAST | NO_COALESCING)
     hot = joins.hot_keys(facts, ["key"], min_rows=100)
