@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnmill.functions.text import replace_each, title_case
-from tarnmill.operators.joins import lookup_join
+from tarnmill.operators.joins import lookup_join, measured_bytes
 from tarnmill.plans.shop.product_files import ProductFiles
 
 # What the shop suggests for a colour that has no matching set of bands.
@@ -88,8 +88,12 @@ def _with_sizes(products: DataFrame, files: ProductFiles) -> DataFrame:
 
 def _with_accessories(products: DataFrame, files: ProductFiles) -> DataFrame:
     """Follow a product's colour to a coordinated set and on to its bands. A miss keeps the row."""
-    return (
-        products.join(files.upsell_mapping.toDF("color_or_style", "code"), "color_or_style", "left")
-        .join(files.band_coordination, F.col("code") == F.col("product_code"), "left")
-        .join(files.band_lines, "product_code", "left")
-    )
+    chain = {
+        "color_or_style": files.upsell_mapping.toDF("color_or_style", "code"),
+        "code": files.band_coordination.withColumn("code", F.col("product_code")),
+        "product_code": files.band_lines,
+    }
+    size = measured_bytes(*chain.values())
+    for key, lookup in chain.items():
+        products = lookup_join(products, lookup, [key], "left", right_bytes=size)
+    return products

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnmill.operators.joins import lookup_join, measured_bytes
 from tarnmill.plans.vehicles.lookups import Lookups
 
 # The codes inside a vehicle number, by first character (from 1) and length.
@@ -75,8 +76,9 @@ def register_decoder(spark: SparkSession, lookups: Lookups) -> None:
 
 
 def _join_lookups(coded: DataFrame, lookups: Lookups, how: str) -> DataFrame:
-    """Follow the `STEPS`, flagging each hit. Spark broadcasts the lookups while they are small."""
+    """Follow the `STEPS`, flagging each hit. Lookups too large to broadcast are joined with salt."""
+    size = measured_bytes(*lookups.values())
     for step, lookup, keys in STEPS:
         records = lookups[lookup].withColumn(f"has_{step}", F.lit(True))
-        coded = coded.join(records, keys, how)
+        coded = lookup_join(coded, records, keys, how, right_bytes=size)
     return coded.withColumnRenamed("model_year_name", "model_year")

@@ -45,6 +45,12 @@ def test_sizes_repeat_with_the_product_and_a_broken_chain_falls_back(listed, fil
     )
 
 
+def test_small_accessory_files_are_broadcast_whatever_is_estimated(listed, files, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    website = catalog.website_catalog(listed, ProductFiles(files(PRODUCT_TEXTS)))
+    assert "SortMergeJoin" not in plan(website)
+
+
 def test_quotes_in_a_picked_style_are_harmless(listed, files):
     website = catalog.website_catalog(listed, ProductFiles(files(PRODUCT_TEXTS)))
     assert column(catalog.product_cards(website, "Kid's"), "price_label") == ["$64.50"] * 2

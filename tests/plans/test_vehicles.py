@@ -4,7 +4,7 @@ import pytest
 
 from tarnmill.plans.vehicles import decoding, inventory, lookups
 from tarnmill.sources.table import Table
-from tests.support import assert_same_rows, column, rows
+from tests.support import assert_same_rows, column, plan, rows
 
 # Lookups and vehicle numbers made up for the test.
 LOOKUP_TEXTS = {
@@ -54,6 +54,17 @@ def test_sql_decodes_one_number_or_a_whole_table(spark, codes, stock):
     assert_same_rows(every, rows(decoding.decode(stock.read(), codes).select(*one.columns)))
 
 
+def test_small_lookups_are_broadcast_whatever_the_planner_estimates(codes, stock, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "Exchange hashpartitioning" not in plan(decoding.decode(stock.read(), codes))
+
+
+def test_lookups_too_large_to_broadcast_decode_alike(codes, stock, no_broadcasts):
+    decoded = decoding.decode(stock.read(), codes)
+    assert "Broadcast" not in plan(decoded)
+    assert sorted(column(decoded, "model_name")) == ["One", "One", "Two", "Two", "X", "X"]
+
+
 def test_each_failure_is_blamed_on_the_first_lookup_at_fault(codes, stock):
     reasons = inventory.undecoded_reasons(stock.read(), codes)
     assert dict(rows(reasons.select("vin", "reason"))) == FAILURES
