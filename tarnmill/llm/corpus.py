@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnmill.operators.joins import lookup_join
+from tarnmill.operators.joins import lookup_join, sparse_join
 
 # What tells documents apart even where an id is null or used twice.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -35,4 +35,5 @@ def join_documents(docs: DataFrame, notes: DataFrame, how: str) -> DataFrame:
     Each document stays whole in the struct `document`, where no column name of it can clash.
     """
     keyed = docs.select(*document_key(), F.struct("*").alias("document"))
-    return lookup_join(keyed, notes, DOCUMENT_KEY, how, null_safe=True)
+    join = sparse_join if how in ("inner", "left_semi") else lookup_join
+    return join(keyed, notes, DOCUMENT_KEY, how, null_safe=True)

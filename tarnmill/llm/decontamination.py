@@ -12,12 +12,12 @@ Candidates are then verified on the shingles themselves. All of it is built-in S
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnmill.llm.corpus import DOCUMENT_KEY, document_key, join_documents
 from tarnmill.operators.columns import with_computed
-from tarnmill.operators.joins import lookup_join
+from tarnmill.operators.joins import lookup_join, sparse_join, split_join
 from tarnmill.workspace import materialize
 
 # Case, punctuation and line breaks do not disguise an item.
@@ -26,6 +26,9 @@ WORD = r"[\p{L}\p{N}\p{M}]+"
 # Sketch values beyond those that a document may lack. One common phrase then makes no candidate.
 SPARE_HASHES = 3
 
+# A shingle of more items than this is a stock phrase, such as the instruction before each question.
+STOCK_PHRASE_ITEMS = 8
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
@@ -53,27 +56,24 @@ def _matches(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     docs = docs.select("doc_id", "text")
-    items = materialize(_sketched_items(benchmark, width, Fraction(str(threshold))))
+    items = materialize(_sized_items(benchmark, width, Fraction(str(threshold))))
     widths = items.agg(F.collect_set("width")).first()[0] or [width]
 
-    candidates = materialize(_candidates(docs, items, widths))
-    suspects = join_documents(docs, candidates, "inner")
-    suspects = with_computed(suspects, "words", _words("document.text"))
-    held = with_computed(suspects, "held", F.concat(*(_shingles(F.lit(each)) for each in widths)))
-    pairs = held.select(*DOCUMENT_KEY, "held", F.explode("items").alias("item"))
-    pairs = lookup_join(pairs, items.select("item", "item_id", "shingles", "needed"), ["item"])
-    counted = with_computed(pairs, "n_shared", F.size(F.array_intersect("held", "shingles")))
+    candidates = materialize(_candidates(docs, materialize(_sketches(items)), widths))
+    size = F.size("shingles").cast("bigint").alias("n_item_shingles")
+    shared = _shared_shingles(docs, candidates, items, widths)
+    counted = split_join(shared, items.select("item", "item_id", "needed", size), ["item"])
     return counted.where(F.col("n_shared") >= F.col("needed")).select(
         *DOCUMENT_KEY,
         "item_id",
-        F.col("n_shared").cast("bigint"),
-        F.size("shingles").cast("bigint").alias("n_item_shingles"),
-        (F.col("n_shared") / F.size("shingles")).alias("containment"),
+        "n_shared",
+        "n_item_shingles",
+        (F.col("n_shared") / F.col("n_item_shingles")).alias("containment"),
     )
 
 
-def _sketched_items(benchmark: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each item with its `shingles`, how many are `needed`, its `sketch` and the `least_hits`."""
+def _sized_items(benchmark: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Each item's `shingles` and `hashes`, how many are `needed`, and what its sketch must be."""
 
     def may_lack(size: Column) -> Column:
         share = 1 - threshold
@@ -88,24 +88,39 @@ def _sketched_items(benchmark: DataFrame, width: int, threshold: Fraction) -> Da
         "item_id",
         own_width.alias("width"),
         F.array_distinct(_shingles(own_width)).alias("shingles"),
-        F.sort_array(F.array_distinct(hashes)).alias("hashes"),
+        F.array_distinct(hashes).alias("hashes"),
     )
     size = F.size("shingles")
     partition_bound = F.pow(2, F.ceil(F.log2(size)))
-    sketch = F.slice("hashes", 1, may_lack(partition_bound) + SPARE_HASHES)
+    sketch_size = F.least(F.size("hashes"), may_lack(partition_bound) + SPARE_HASHES)
     return items.select(
         F.monotonically_increasing_id().alias("item"),
         "item_id",
         "width",
         "shingles",
+        "hashes",
         (size - may_lack(size)).alias("needed"),
-        sketch.alias("sketch"),
-        (F.size(sketch) - may_lack(size)).alias("least_hits"),
+        sketch_size.alias("sketch_size"),
+        (sketch_size - may_lack(size)).alias("least_hits"),
     )
 
 
-def _candidates(docs: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
-    """The documents that hit enough of some sketches, each with a list of those `items`."""
+def _sketches(items: DataFrame) -> DataFrame:
+    """A row for each of an item's smallest hashes, as many as its size partition asks for.
+
+    Stock phrases rank last. Any order misses nothing, and in this one a document that quotes such
+    a phrase is not paired with every item that has it.
+    """
+    hashes = items.withColumn("hash", F.explode("hashes"))
+    stock = hashes.groupBy("hash").count().where(F.col("count") > STOCK_PHRASE_ITEMS)
+    order = Window.partitionBy("item").orderBy(F.asc_nulls_first("count"), "hash")
+    ranked = split_join(hashes, stock, ["hash"], "left")
+    ranked = ranked.withColumn("rank", F.row_number().over(order))
+    return ranked.where("rank <= sketch_size").select("item", "needed", "least_hits", "hash")
+
+
+def _candidates(docs: DataFrame, sketches: DataFrame, widths: list[int]) -> DataFrame:
+    """Each document with each `item` of whose sketch it hits enough."""
     worded = docs.select(*document_key(), _words("text").alias("words"))
     placed = worded.select("*", F.posexplode_outer("words").alias("start", "word"))
     hashes = F.array(*(_shingle_hash(F.col("start"), width) for width in widths))
@@ -113,15 +128,37 @@ def _candidates(docs: DataFrame, items: DataFrame, widths: list[int]) -> DataFra
         *DOCUMENT_KEY, F.size("words").alias("n_words"), hashes.alias("hashes")
     ).select(*DOCUMENT_KEY, "n_words", F.explode_outer("hashes").alias("hash"))
 
-    index = items.select("item", "needed", "least_hits", F.explode("sketch").alias("hash"))
-    hits = lookup_join(probes, index, ["hash"]).where(F.col("n_words") >= F.col("needed"))
+    hits = sparse_join(probes, sketches, ["hash"]).where(F.col("n_words") >= F.col("needed"))
     return (
         hits.groupBy(*DOCUMENT_KEY, "item", "least_hits")
         .agg(F.count_distinct("hash").alias("hits"))
         .where(F.col("hits") >= F.col("least_hits"))
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_list("item").alias("items"))
+        .select(*DOCUMENT_KEY, "item")
+    )
+
+
+def _shared_shingles(
+    docs: DataFrame, candidates: DataFrame, items: DataFrame, widths: list[int]
+) -> DataFrame:
+    """For each row of `docs` and each of its candidate items, `n_shared`, by comparing the words.
+
+    A document is cut into shingles once, even if it holds a whole benchmark, and only those that
+    occur in a candidate item leave its task.
+    """
+    named = items.join(candidates.select("item").distinct(), "item", "left_semi")
+    wanted = materialize(named.select("item", F.explode("shingles").alias("shingle")))
+
+    suspects = join_documents(docs, candidates.select(*DOCUMENT_KEY), "left_semi")
+    worded = with_computed(suspects, "words", _words("document.text"))
+    own = F.array_distinct(F.concat(*(_shingles(F.lit(width)) for width in widths)))
+    shingles = worded.withColumn("row", F.monotonically_increasing_id()).select(
+        "row", *DOCUMENT_KEY, F.explode_outer(own).alias("shingle")
     )
+    held = sparse_join(shingles, wanted.select("shingle").distinct(), ["shingle"], "left_semi")
+
+    expected = lookup_join(candidates, wanted, ["item"]).hint("merge")
+    found = split_join(materialize(held), expected, [*DOCUMENT_KEY, "shingle"], null_safe=True)
+    return found.groupBy("row", *DOCUMENT_KEY, "item").agg(F.count("*").alias("n_shared"))
 
 
 def _words(text: str) -> Column:

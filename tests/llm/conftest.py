@@ -35,10 +35,3 @@ def corpus(table):
 @pytest.fixture
 def tiny_batches(configure):
     configure({BATCH_BYTES_SETTING: "200"})
-
-
-@pytest.fixture
-def no_broadcasts(monkeypatch, configure):
-    """Take the way that sides too large to broadcast would."""
-    monkeypatch.setattr("tarnmill.operators.joins.BROADCAST_LIMIT_BYTES", -1)
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

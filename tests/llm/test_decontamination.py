@@ -1,11 +1,13 @@
 import re
+from collections import Counter
+from fractions import Fraction
 
 import pytest
 
-from tarnmill.llm import queries
+from tarnmill.llm import decontamination, queries
 from tarnmill.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.texts import edited, prose, shingles
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, column, rows
 
 ITEMS = "item_id bigint, text string"
 
@@ -43,6 +45,20 @@ def test_no_item_is_missed_near_the_threshold_in_any_size_partition(documents, f
     assert_same_rows(found, brute_force(enumerate(texts), items, percent))
 
 
+def test_a_page_with_a_whole_benchmark_whose_items_share_an_instruction(documents, frame):
+    instruction = prose(25, 999)
+    items = [(n, f"{instruction} {prose(2 if n < 3 else 30, n)}") for n in range(300)]
+    texts = ["\n".join(edited(text, n % 4, n) for n, text in items), instruction, items[7][1]]
+    found = find_contamination(documents(texts), frame(items, ITEMS))
+    assert_same_rows(found, brute_force(enumerate(texts), items))
+
+
+def test_a_shared_instruction_stays_out_of_the_sketches(frame):
+    items = frame([(n, f"{prose(25, 999)} {prose(30, n)}") for n in range(300)], ITEMS)
+    sketches = decontamination._sketches(decontamination._sized_items(items, 5, Fraction(4, 5)))
+    assert max(Counter(column(sketches, "hash")).values()) <= decontamination.STOCK_PHRASE_ITEMS
+
+
 def test_odd_rows(documents, frame, no_broadcasts):
     item = "Qué color tiene el cielo, y por qué es así?"
     items = [(1, item), (1, item), (None, "two words"), (2, None), (3, ""), (4, "?!")]
