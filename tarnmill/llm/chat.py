@@ -10,13 +10,13 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnmill.llm.batches import map_rows
 from tarnmill.llm.chat_template import END, START, Turn, parse, render, unescape
 from tarnmill.llm.corpus import text_or_empty
-from tarnmill.operators.joins import lookup_join
+from tarnmill.operators.joins import lookup_join, shuffle_partitions
 from tarnmill.workspace import materialize
 
 FORMATTED_COLUMNS = """
@@ -39,27 +39,29 @@ def format_conversations(
 
     The columns are `conv_id`, `part`, `text`, `n_escaped` and `loss_spans`: where the texts of
     `loss_role` lie in `text`, in code points from 0 with the end exclusive. A conversation of more
-    than about `part_turns` turns or `part_chars` characters is cut between turns, and formatted in
-    several tasks. Its rows, in order of `part`, make up its whole text.
+    than `part_turns` turns is formatted in several tasks, and a row ends with the turn that reaches
+    `part_chars` characters. A conversation's rows, in order of `part`, make up its whole text.
 
     Turns are ordered by `turn` (null last), then `role` and `text`. Repeated rows all stay. A null
     role or text is empty, and null ids form one conversation. Other columns are ignored.
     """
     turns = turns.select(F.col("conv_id").cast("bigint"), "turn", "role", "text")
-    extents = turns.groupBy("conv_id").agg(
-        F.min("turn").alias("first"),
-        F.max("turn").alias("last"),
-        F.ceil(F.count("*") / part_turns).alias("slices"),
-    )
-    long = materialize(extents.where(F.col("slices") > 1))
-    numbered = F.zeroifnull(F.width_bucket("turn", "first", "last", "slices"))
-    own_slice = F.when(F.col("turn").isNull(), F.col("slices") + 2).otherwise(numbered)
-    sliced = lookup_join(turns, long, ["conv_id"], "left", null_safe=True).select(
-        *turns.columns, F.zeroifnull(own_slice).alias("slice")
-    )
-    order = map(F.asc_nulls_last, ("conv_id", "slice", "turn", "role", "text"))
-    ordered = sliced.repartition("conv_id", "slice").sortWithinPartitions(*order)
-    rows = ordered.select("conv_id", "slice", text_or_empty("role"), text_or_empty())
+    sizes = turns.groupBy("conv_id").count()
+    long = materialize(sizes.where(F.col("count") > part_turns).select("conv_id"))
+    order = [F.asc_nulls_last(name) for name in turns.columns]
+
+    def in_order(placed: DataFrame, own_slice: Column) -> DataFrame:
+        fields = own_slice.alias("slice"), text_or_empty("role"), text_or_empty()
+        return placed.sortWithinPartitions(*order).select("conv_id", *fields)
+
+    whole = lookup_join(turns, long, ["conv_id"], "left_anti", null_safe=True)
+    rows = in_order(whole.repartition("conv_id"), F.lit(0))
+    if not long.isEmpty():
+        # Ranges follow the rows, however the turns are numbered. Equal rows part by their origin.
+        cut = lookup_join(turns, long, ["conv_id"], "left_semi", null_safe=True)
+        cut = cut.withColumn("origin", F.spark_partition_id())
+        ranges = cut.repartitionByRange(shuffle_partitions(turns), *order, "origin")
+        rows = rows.union(in_order(ranges, F.spark_partition_id()))
     return map_rows(rows, partial(_format_parts, loss_role, part_chars), FORMATTED_COLUMNS)
 
 

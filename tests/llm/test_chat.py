@@ -74,5 +74,23 @@ def test_odd_rows_and_a_huge_conversation_in_parts(frame, tiny_batches):
     assert ["".join(texts)] == column(format_conversations(turns).where("conv_id = 1"), "text")
 
 
+@pytest.mark.parametrize(
+    "turn, text",
+    [("if(id = 0, 1000000000, id)", "id"), ("7", "id"), ("NULL", "id"), ("7", "'again'")],
+    ids=["outlier", "ties", "nulls", "copies"],
+)
+def test_a_huge_conversation_is_spread_however_its_turns_are_numbered(spark, turn, text):
+    turns = spark.range(0, 4000, 1, 16).selectExpr(
+        "if(id < 3900, 1, id) conv_id",
+        f"bigint({turn}) turn",
+        "'assistant' role",
+        f"string({text}) text",
+    )
+    parts = format_conversations(turns, part_turns=100)
+    loads = parts.groupBy(F.spark_partition_id()).agg(F.sum(F.size("loss_spans")).alias("turns"))
+    assert max(column(loads, "turns")) < 1000
+    assert_same_rows(read_back(parts).drop("formatted_chars"), brute_force(rows(turns)))
+
+
 def test_an_empty_table(frame):
     assert rows(read_back(format_conversations(frame([], TURNS)))) == []
