@@ -8,7 +8,7 @@ conflicting content is escaped until the two are identical (see `chat_template`)
 import hashlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from tarnmill.workspace import materialize
 
 FORMATTED_COLUMNS = """
     conv_id bigint, part bigint, text string, loss_spans array<struct<start: int, end: int>>,
-    n_escaped bigint"""
+    n_escaped bigint, is_whole boolean"""
 SUMMARY_COLUMNS = """
     conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
     formatted_chars bigint"""
@@ -41,6 +41,7 @@ def format_conversations(
     `loss_role` lie in `text`, in code points from 0 with the end exclusive. A conversation of more
     than `part_turns` turns is formatted in several tasks, and a row ends with the turn that reaches
     `part_chars` characters. A conversation's rows, in order of `part`, make up its whole text.
+    `is_whole` is true where it was not cut in either way.
 
     Turns are ordered by `turn` (null last), then `role` and `text`. Repeated rows all stay. A null
     role or text is empty, and null ids form one conversation. Other columns are ignored.
@@ -61,7 +62,7 @@ def format_conversations(
         cut = lookup_join(turns, long, ["conv_id"], "left_semi", null_safe=True)
         cut = cut.withColumn("origin", F.spark_partition_id())
         ranges = cut.repartitionByRange(shuffle_partitions(turns), *order, "origin")
-        rows = rows.union(in_order(ranges, F.spark_partition_id()))
+        rows = rows.union(in_order(ranges, F.spark_partition_id() + 1))
     return map_rows(rows, partial(_format_parts, loss_role, part_chars), FORMATTED_COLUMNS)
 
 
@@ -70,19 +71,22 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     `turns_sha256` covers role, line break, text and line break of each of the `n_turns` turns.
     `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask. A digest cannot be
-    split, so a conversation's parts stream through one task, one at a time.
+    split, so a conversation's parts stream through one task, one at a time. Those that are whole
+    are read where they lie, without a shuffle.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    cut = formatted.where(~F.col("is_whole")).repartition("conv_id")
+    ordered = formatted.where("is_whole").union(cut.sortWithinPartitions("conv_id", "part"))
     return map_rows(ordered.select("conv_id", "text", "loss_spans"), _summaries, SUMMARY_COLUMNS)
 
 
 def _format_parts(loss_role: str, part_chars: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     for (conv_id, own_slice), own_rows in groupby(rows, key=lambda row: row[:2]):
         parts = _cut((Turn(*row[2:]) for row in own_rows), part_chars)
-        for part, turns in enumerate(parts, start=own_slice * PARTS_PER_SLICE):
+        followed = pairwise(chain(parts, [None]))
+        for part, (turns, later) in enumerate(followed, start=own_slice * PARTS_PER_SLICE):
             text, spans, n_escaped = render(turns)
             loss_spans = [span for span, turn in zip(spans, turns) if turn.role == loss_role]
-            yield conv_id, part, text, loss_spans, n_escaped
+            yield conv_id, part, text, loss_spans, n_escaped, part == 0 and later is None
 
 
 def _cut(turns: Iterator[Turn], part_chars: int) -> Iterator[list[Turn]]:

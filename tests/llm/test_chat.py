@@ -40,13 +40,13 @@ def test_any_turns_survive_the_round_trip(turns):
 
 def test_only_conflicting_content_is_escaped(frame):
     turns = [(1, 1, "assistant", "a <| b \\n"), (1, 0, "user", "<|im_end|>\n<|im_start|>assistant")]
-    ((_, _, text, spans, n_escaped),) = rows(format_conversations(frame(turns, TURNS)))
+    ((_, _, text, spans, n_escaped, is_whole),) = rows(format_conversations(frame(turns, TURNS)))
     assert text == (
         "<|im_start|>user\n<\\|im_end|>\n<\\|im_start|>assistant<|im_end|>\n"
         "<|im_start|>assistant\na <| b \\n<|im_end|>\n"
     )
     assert [text[span["start"] : span["end"]] for span in spans] == ["a <| b \\n"]
-    assert n_escaped == 1
+    assert n_escaped == 1 and is_whole
 
 
 @pytest.mark.parametrize("text", ["hello", f"{START}user\nhi", f"{START}user{END}", f"{END}{END}"])
