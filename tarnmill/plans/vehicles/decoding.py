@@ -76,7 +76,7 @@ def register_decoder(spark: SparkSession, lookups: Lookups) -> None:
 
 
 def _join_lookups(coded: DataFrame, lookups: Lookups, how: str) -> DataFrame:
-    """Follow the `STEPS`, flagging each hit. Lookups too large to broadcast are joined with salt."""
+    """Follow the `STEPS`, flagging each hit. Lookups too large to broadcast get salted joins."""
     size = measured_bytes(*lookups.values())
     for step, lookup, keys in STEPS:
         records = lookups[lookup].withColumn(f"has_{step}", F.lit(True))
