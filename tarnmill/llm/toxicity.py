@@ -30,8 +30,8 @@ THRESHOLD = 0.3
 EDIT_LENGTHS = (4, 6)
 RADII = MOST_EDITS + 1
 
-# A word that clean texts use this often is no misspelling. So many of them are checked.
-EVERYDAY_USES, MOST_EVERYDAY_WORDS = 3, 50_000
+# A word that clean texts use this often is no misspelling.
+EVERYDAY_USES = 3
 
 # Penalties on the sum of the weights and on half the sum of their squares.
 SPARSITY, SHRINKAGE = 0.3, 0.05
@@ -145,9 +145,13 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 def _ordinary_neighbours(counts: DataFrame, trie: LexiconTrie) -> list[str]:
     """The everyday words that the automata would take for a misspelled term."""
     everyday = counts.where((F.col("clean") >= EVERYDAY_USES) & (F.col("clean") > F.col("toxic")))
-    commonest = everyday.orderBy(F.desc("clean"), "word").limit(MOST_EVERYDAY_WORDS)
-    words = commonest.toArrow()["word"].combine_chunks()
-    return words.take(np.unique(trie.search(words)[:, 0])).to_pylist()
+    near = map_batches(everyday.select("word"), partial(_words_in_reach, trie), "word string")
+    return sorted(near.toArrow()["word"].to_pylist())
+
+
+def _words_in_reach(trie: LexiconTrie, batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.take(np.unique(trie.search(batch["word"])[:, 0]))
 
 
 def _typical_words(counts: DataFrame, most: int) -> list[str]:

@@ -89,6 +89,16 @@ def test_an_everyday_neighbour_does_not_cost_a_term_its_misspellings(documents,
     assert score("a sn4rf", lexicon) >= THRESHOLD > score("a scarf", lexicon)
 
 
+def test_an_everyday_neighbour_is_known_however_many_words_are_commoner(documents, frame):
+    commoner = ["".join(4 * f"item{n} " for n in range(start, 60_000, 87)) for start in range(87)]
+    middles = 30 * ["snarf"] + 3 * ["scarf"] + commoner
+    texts = [f"{prose(20, n)} {middle} {prose(9, -n)}" for n, middle in enumerate(middles)]
+    labels = frame([(n, int(n < 30)) for n in range(len(texts))], LABELS)
+    lexicon = learn_lexicon(documents(texts), labels)
+    assert "scarf" in lexicon.ordinary
+    assert score("a sn4rf", lexicon) >= THRESHOLD > score("a scarf", lexicon)
+
+
 def test_the_query_is_accurate_on_labels_that_it_has_not_seen(spark, sf_dir, table, corpus):
     result = queries.toxicity_scores(spark, sf_dir).collect()
     assert sorted(row.doc_id for row in result) == sorted(corpus)
