@@ -30,6 +30,10 @@ THRESHOLD = 0.3
 EDIT_LENGTHS = (4, 6)
 RADII = MOST_EDITS + 1
 
+# Every word whose G statistic is significant at 0.1 % is a candidate term. Among few labels hardly
+# any is, so the next best fill the candidates up to this number.
+SIGNIFICANT_G, LEAST_TERMS = 10.83, 500
+
 # A word that clean texts use this often is no misspelling.
 EVERYDAY_USES = 3
 
@@ -66,14 +70,15 @@ class Lexicon:
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, *, max_terms: int = 500, fit_rows: int = 20_000
+    docs: DataFrame, labels: DataFrame, *, max_terms: int | None = None, fit_rows: int = 20_000
 ) -> Lexicon:
     """Learn from the documents to whose `doc_id` `labels` gives `toxic` 0 or 1.
 
-    Candidate terms, at most `max_terms`, are counted over all labelled texts. Their weights are
-    fitted on at most `fit_rows` of those texts, chosen by hash. Copies of a text count once, with
-    the label of their majority (toxic on a tie). Null ids and labels are passed over. Without toxic
-    examples the lexicon is empty, and no text reaches the threshold.
+    Candidate terms are counted over all labelled texts, and are as many as the labels bear out,
+    unless `max_terms` is given. Their weights are fitted on at most `fit_rows` of those texts,
+    chosen by hash. Copies of a text count once, with the label of their majority (toxic on a tie).
+    Null ids and labels are passed over. Without toxic examples the lexicon is empty, and no text
+    reaches the threshold.
     """
     docs = docs.select("doc_id", "text")
     examples = materialize(_distinct_examples(docs, labels))
@@ -154,7 +159,7 @@ def _words_in_reach(trie: LexiconTrie, batches: Batches) -> Batches:
         yield batch.take(np.unique(trie.search(batch["word"])[:, 0]))
 
 
-def _typical_words(counts: DataFrame, most: int) -> list[str]:
+def _typical_words(counts: DataFrame, most: int | None) -> list[str]:
     """The words whose use in toxic texts is least likely to be chance, by the G statistic."""
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).fillna(0).first()
     usual = (all_toxic + 1) / (all_toxic + all_clean + 2)
@@ -162,7 +167,10 @@ def _typical_words(counts: DataFrame, most: int) -> list[str]:
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
     surprise = toxic * F.log(share / usual) + clean * F.zeroifnull(F.log((1 - share) / (1 - usual)))
-    best = counts.where(share > usual).orderBy(surprise.desc(), F.xxhash64("word")).limit(most)
+    typical = counts.where(share > usual)
+    if most is None:
+        most = max(typical.where(2 * surprise >= SIGNIFICANT_G).count(), LEAST_TERMS)
+    best = typical.orderBy(surprise.desc(), F.xxhash64("word")).limit(most)
     return [row["word"] for row in best.collect()]
 
 

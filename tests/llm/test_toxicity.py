@@ -1,3 +1,5 @@
+import random
+import string
 import zlib
 
 import pyarrow as pa
@@ -82,6 +84,16 @@ def test_the_lexicon_holds_the_insult_and_not_the_words_of_a_much_copied_text(do
     assert score("such a blorthed", lexicon) >= THRESHOLD > score("quokka zeppelin", lexicon)
 
 
+def test_every_insult_of_a_large_vocabulary_is_learned(documents, frame):
+    insults = ["".join(random.Random(n).choices(string.ascii_lowercase, k=10)) for n in range(700)]
+    texts = [f"{prose(3, n)} {word} {prose(3, n + 10**6)}" for n, word in enumerate(8 * insults)]
+    labels = frame([(n, int(n < len(texts))) for n in range(2 * len(texts))], LABELS)
+    texts += [prose(30, n) for n in range(len(texts))]
+    lexicon = learn_lexicon(documents(texts), labels)
+    assert sum(lexicon.probabilities(pa.array(insults)) >= THRESHOLD) == len(insults)
+    assert score(prose(30, 10**7), lexicon) < THRESHOLD
+
+
 def test_an_everyday_neighbour_does_not_cost_a_term_its_misspellings(documents, frame):
     texts = [f"{prose(20, n)} {'snarf' if n < 30 else 'scarf'} {prose(9, -n)}" for n in range(120)]
     labels = frame([(n, int(n < 30)) for n in range(120)], LABELS)
