@@ -1,7 +1,6 @@
 """Folders that others fill with Parquet files, queried in place like tables."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnmill.operators.columns import with_computed
@@ -40,20 +39,29 @@ def parquet_documents(stage: Stage) -> DataFrame:
     """`file_name`, `row_no` and the document `value` for each record, whatever its file's columns.
 
     The folder is listed whenever the result is queried, so a view of it sees later files and their
-    new columns. A file that is not whole Parquet gives no rows.
+    new columns. A large file is divided among tasks by row groups. A file that is not whole Parquet
+    gives no rows, not even from its sound row groups.
     """
-    rows = stage.open_each(_all_files(stage), transfer.read_parquet_records, transfer.RECORD_SCHEMA)
-    documents = with_computed(rows.dropna(subset="record"), "value", F.parse_json("record"))
+    problems = F.count("problem").over(Window.partitionBy("file_url"))
+    parts = _checked_parts(stage).withColumn("problems", problems)
+    sound = _spread(parts.where(F.col("problems") == 0), "first_row_no")
+    rows = stage.open_each(sound, transfer.read_parquet_records, transfer.RECORD_SCHEMA)
+    documents = with_computed(rows, "value", F.parse_json("record"))
     return documents.select(F.col("relative_path").alias("file_name"), "row_no", "value")
 
 
 def unreadable_parquet_files(stage: Stage) -> DataFrame:
-    """`relative_path` and `problem` of the files that `parquet_documents` passes over."""
-    added = pa.schema({"problem": pa.string()})
-    checked = stage.open_each(_all_files(stage), transfer.check_parquet_files, added)
-    return checked.select("relative_path", "problem").dropna()
+    """`relative_path` and first `problem` of the files that `parquet_documents` passes over."""
+    damaged = _checked_parts(stage).dropna(subset="problem").groupBy("file_url", "relative_path")
+    return damaged.agg(F.min_by("problem", "first_row_no").alias("problem")).drop("file_url")
 
 
-def _all_files(stage: Stage) -> DataFrame:
-    listing = stage.list().select("file_url", "relative_path")
-    return listing.repartition(shuffle_partitions(listing), "file_url")
+def _checked_parts(stage: Stage) -> DataFrame:
+    files = _spread(stage.list().select("file_url", "relative_path"))
+    parts = stage.open_each(files, transfer.split_parquet_files, transfer.PART_SCHEMA)
+    spread = _spread(parts, "first_row_no")
+    return stage.open_each(spread, transfer.check_parquet_parts, transfer.PROBLEM_SCHEMA)
+
+
+def _spread(files: DataFrame, *keys: str) -> DataFrame:
+    return files.repartition(shuffle_partitions(files), "file_url", *keys)

@@ -34,7 +34,9 @@ ENTRY_SCHEMA = pa.schema(
 )
 CONTENT_SCHEMA = pa.schema({"content": pa.binary()})
 CHUNK_SCHEMA = pa.schema({"number": pa.int64(), "content": pa.binary()})
-RECORD_SCHEMA = pa.schema({"row_no": pa.int64(), "record": pa.string(), "problem": pa.string()})
+PART_SCHEMA = pa.schema({"start": pa.int32(), "end": pa.int32(), "first_row_no": pa.int64()})
+PROBLEM_SCHEMA = pa.schema({"problem": pa.string()})
+RECORD_SCHEMA = pa.schema({"row_no": pa.int64(), "record": pa.string()})
 
 CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -48,6 +50,9 @@ REQUEST_BYTES = 8 * 2**20
 # Chunks are stored, and Spark reads stored rows some thousands at a time.
 CHUNK_BYTES = 2**14
 
+# Each part of a Parquet file costs a reading of the footer, so small row groups go together.
+PART_ROWS = 50_000
+
 # Small files are fetched ahead by several threads, as each costs a round trip to the store.
 FILES_AHEAD = 16
 SMALL_FILE_BYTES = 2**20
@@ -116,24 +121,45 @@ def read_chunks(url: str, separator: bytes, batches: Batches) -> Batches:
     return _expand(url, batches, chunks, CHUNK_SCHEMA)
 
 
-def read_parquet_records(url: str, batches: Batches) -> Batches:
-    """Each `record` of each Parquet file as JSON text, or one row with the file's `problem`."""
+def split_parquet_files(url: str, batches: Batches) -> Batches:
+    """Cut each file into parts: the row groups from `start` to before `end`, or nulls for all."""
 
-    def records(file: pa.NativeFile, _: dict) -> Iterator[tuple]:
-        if problem := _parquet_problem(file):
-            yield None, None, problem
+    def parts(file: pa.NativeFile, _: dict) -> Iterator[tuple]:
+        try:
+            footer = pq.ParquetFile(file).metadata
+        except (OSError, pa.ArrowInvalid):
+            # The check of this part tells whether the file or the store is at fault.
+            yield None, None, 1
             return
-        rows = (row for batch in _parquet_batches(file) for row in batch.to_pylist())
-        for row_no, row in enumerate(rows, start=1):
-            yield row_no, json.dumps(_as_json(row), default=str), None
+        start, first_row_no, n_rows = 0, 1, 0
+        for end in range(1, footer.num_row_groups + 1):
+            n_rows += footer.row_group(end - 1).num_rows
+            if n_rows >= PART_ROWS or end == footer.num_row_groups:
+                yield start, end, first_row_no
+                start, first_row_no, n_rows = end, first_row_no + n_rows, 0
 
-    return _expand(url, batches, records, RECORD_SCHEMA)
+    return _expand(url, batches, parts, PART_SCHEMA)
+
+
+def check_parquet_parts(url: str, batches: Batches) -> Batches:
+    """Add a `problem` to each part that is not whole Parquet."""
 
+    def problem(file: pa.NativeFile, part: dict) -> Iterator[tuple]:
+        yield (_parquet_problem(file, part),)
 
-def check_parquet_files(url: str, batches: Batches) -> Batches:
-    """Add a `problem` to each file that is not whole Parquet."""
-    schema = pa.schema([RECORD_SCHEMA.field("problem")])
-    return _expand(url, batches, lambda file, _: [(_parquet_problem(file),)], schema)
+    return _expand(url, batches, problem, PROBLEM_SCHEMA)
+
+
+def read_parquet_records(url: str, batches: Batches) -> Batches:
+    """Each `record` of each sound part as JSON text, with its `row_no` in the file."""
+
+    def records(file: pa.NativeFile, part: dict) -> Iterator[tuple]:
+        decoded = _parquet_batches(file, part)
+        rows = (row for batch in decoded for row in batch.to_pylist())
+        for row_no, row in enumerate(rows, start=part["first_row_no"]):
+            yield row_no, json.dumps(_as_json(row), default=str)
+
+    return _expand(url, batches, records, RECORD_SCHEMA)
 
 
 def write_contents(url: str, pack: bool, batches: Batches) -> Batches:
@@ -283,14 +309,15 @@ def _whole_lines(pieces: Iterable[bytes], separator: bytes) -> Iterator[bytes]:
     yield b"".join(unfinished)
 
 
-def _parquet_batches(file: pa.NativeFile) -> Batches:
+def _parquet_batches(file: pa.NativeFile, part: dict) -> Batches:
     reader = pq.ParquetFile(file, page_checksum_verification=True)
-    return reader.iter_batches(BATCH_ROWS, use_threads=False)
+    row_groups = None if part["start"] is None else range(part["start"], part["end"])
+    return reader.iter_batches(BATCH_ROWS, row_groups, use_threads=False)
 
 
-def _parquet_problem(file: pa.NativeFile) -> str | None:
+def _parquet_problem(file: pa.NativeFile, part: dict) -> str | None:
     try:
-        for batch in _parquet_batches(file):
+        for batch in _parquet_batches(file, part):
             batch.validate(full=True)
     except (OSError, pa.ArrowInvalid) as error:
         _require_readable(file)

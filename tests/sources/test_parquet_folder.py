@@ -43,3 +43,22 @@ def test_a_view_of_documents_sees_later_files_of_any_name_and_shape(spark, tmp_p
         ],
     )
     assert set(column(unreadable_parquet_files(stage))) == damaged.keys()
+
+
+def test_a_large_file_is_divided_among_tasks_and_refused_as_a_whole(spark, tmp_path):
+    n_rows = 210_000
+    pq.write_table(pa.table({"n": range(1, n_rows + 1)}), tmp_path / "large", row_group_size=25_000)
+    # The damage, to two row groups far apart, is made up for the test.
+    content = bytearray((tmp_path / "large").read_bytes())
+    for group in (3, 8):
+        start = pq.read_metadata(tmp_path / "large").row_group(group).column(0).data_page_offset
+        content[start : start + 40] = b"\xff" * 40
+    (tmp_path / "damaged").write_bytes(content)
+
+    stage = Stage(spark, str(tmp_path))
+    columns = ("file_name", "row_no", "value:n::bigint AS n", "spark_partition_id() AS task")
+    read = parquet_documents(stage).selectExpr(*columns).toArrow().sort_by("row_no").to_pydict()
+    assert set(read["file_name"]) == {"large"}
+    assert read["row_no"] == read["n"] == list(range(1, n_rows + 1))
+    assert len(set(read["task"])) > 1
+    assert column(unreadable_parquet_files(stage)) == ["damaged"]
